@@ -6,7 +6,7 @@ from collections.abc import Iterable, Mapping
 import duckdb
 from pyspark.sql import DataFrame
 
-from tillmark.crosscheck import with_shared_relations
+from tillmark.crosscheck import expected_sql, with_shared_relations
 from tillmark.sources.staging import TEXT_COLUMNS
 
 
@@ -19,6 +19,11 @@ def run_sql(staging: str, sql: str) -> list[dict]:
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
 
 
+def expected(staging: str, statement: str) -> list[dict]:
+    """The result of one of the library's own statements."""
+    return run_sql(staging, expected_sql(statement))
+
+
 def ask(staging: str, sql: str) -> list[dict]:
     """Run SQL that may read the library's own statements by name."""
     return run_sql(staging, with_shared_relations(sql))

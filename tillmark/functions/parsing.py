@@ -6,49 +6,60 @@ Spark's casts also accept exponents, plus signs, partial dates and trailing text
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillmark.functions.arithmetic import ColumnOrName
+from tillmark.functions.arithmetic import ColumnOrName, column
 
 MONEY = "decimal(14,4)"
 RATE = "decimal(6,4)"
 
-# `\z` rather than `$`, which would also match before a final line break.
-INTEGER_SHAPE = r"^-?[0-9]++\z"
-DECIMAL_SHAPE = r"^-?[0-9]++(?:\.[0-9]++)?\z"
-YEAR_SHAPE = r"^[0-9]{4}\z"
+INTEGER_SHAPE = r"-?[0-9]++"
+DECIMAL_SHAPE = r"-?[0-9]++(?:\.[0-9]++)?"
+YEAR_SHAPE = r"[0-9]{4}"
 
-# The date formats that the source systems write, commonest first.
+# The date formats that the source systems write, commonest first. There was no year zero.
 DATE_SHAPES = {
-    "M/D/YYYY": r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z",
-    "YYYY-MM-DD": r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
-    "DD-MM-YYYY": r"^[0-9]{2}-[0-9]{2}-[0-9]{4}\z",
+    "M/D/YYYY": r"[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}",
+    "YYYY-MM-DD": r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "DD-MM-YYYY": r"[0-9]{2}-[0-9]{2}-(?!0000)[0-9]{4}",
 }
 
 
-def _cast_if(text: Column, shape: str, data_type: str) -> Column:
-    return F.when(text.rlike(shape), text).try_cast(data_type)
+def has_shape(text: ColumnOrName, shape: str) -> Column:
+    r"""Whether the whole text matches. `$` in place of `\z` would let a final line break through."""
+    return F.rlike(text, F.lit(rf"^(?:{shape})\z"))
+
+
+def _has_padded_shape(text: ColumnOrName, shape: str) -> Column:
+    """Matching the padding is cheaper than trimming, which copies every value; the casts ignore it anyway."""
+    return has_shape(text, f" *+{shape} *+")
+
+
+def _cast_if(text: ColumnOrName, shape: str, data_type: str) -> Column:
+    return F.when(_has_padded_shape(text, shape), column(text)).try_cast(data_type)
 
 
 def read_integer(text: ColumnOrName) -> Column:
-    return _cast_if(F.trim(text), INTEGER_SHAPE, "int")
+    return _cast_if(text, INTEGER_SHAPE, "int")
 
 
 def read_year(text: ColumnOrName) -> Column:
-    return _cast_if(F.trim(text), YEAR_SHAPE, "int")
+    return _cast_if(text, YEAR_SHAPE, "int")
 
 
 def read_decimal(text: ColumnOrName, data_type: str) -> Column:
     """The number rounded half away from zero to `data_type`; null if it doesn't fit."""
-    return _cast_if(F.trim(text), DECIMAL_SHAPE, data_type)
+    return _cast_if(text, DECIMAL_SHAPE, data_type)
 
 
 def read_money(text: ColumnOrName) -> Column:
     """An amount that may be written with thousands commas."""
-    return _cast_if(F.replace(F.trim(text), F.lit(",")), DECIMAL_SHAPE, MONEY)
+    without_commas = F.replace(F.trim(text), F.lit(","))
+    plain = F.when(_has_padded_shape(text, DECIMAL_SHAPE), column(text))
+    return plain.when(has_shape(without_commas, DECIMAL_SHAPE), without_commas).try_cast(MONEY)
 
 
 def date_shape(text: ColumnOrName) -> Column:
     """The name of the format that the text is shaped like, whether or not it is a real day."""
-    return F.coalesce(*(F.when(F.trim(text).rlike(shape), name) for name, shape in DATE_SHAPES.items()))
+    return F.coalesce(*(F.when(_has_padded_shape(text, shape), name) for name, shape in DATE_SHAPES.items()))
 
 
 def read_date(text: ColumnOrName) -> Column:
@@ -56,15 +67,12 @@ def read_date(text: ColumnOrName) -> Column:
 
     The text is rearranged to year-month-day and cast, which doesn't depend on the session's date parser policy.
     """
-    text = F.trim(text)
-    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    month_first = F.concat_ws("-", F.substring_index(text, "/", -1), month_and_day)
-    day_first = F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 4, 2), F.substring(text, 1, 2))
-    in_year_zero = text.contains("0000")
-    return (
-        F.when(in_year_zero, None)
-        .when(text.rlike(DATE_SHAPES["M/D/YYYY"]), month_first)
-        .when(text.rlike(DATE_SHAPES["YYYY-MM-DD"]), text)
-        .when(text.rlike(DATE_SHAPES["DD-MM-YYYY"]), day_first)
-        .try_cast("date")
-    )
+    bare = F.trim(text)
+    month_and_day = F.replace(F.substring_index(bare, "/", 2), F.lit("/"), F.lit("-"))
+    year_first = {
+        "M/D/YYYY": F.concat_ws("-", F.substring_index(bare, "/", -1), month_and_day),
+        "YYYY-MM-DD": bare,
+        "DD-MM-YYYY": F.array_join(F.reverse(F.split(bare, "-")), "-"),
+    }
+    rearranged = (F.when(_has_padded_shape(text, shape), year_first[name]) for name, shape in DATE_SHAPES.items())
+    return F.coalesce(*rearranged).try_cast("date")

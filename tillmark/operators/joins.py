@@ -14,7 +14,7 @@ _FIELD_BYTES = 8
 
 # A key with more rows than this is spread over several tasks. Only the heaviest keys are, which bounds their
 # broadcast list; each other key then holds under a ten-thousandth of the rows and joins unsalted.
-_ROWS_PER_SALT = 20_000
+_ROWS_PER_SALT = 2_000
 _MAX_SALTED_KEYS = 10_000
 _MAX_SALTS = 50_000
 
@@ -35,6 +35,12 @@ def measure_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"sum({' + '.join([f'{fixed}L', *texts])})").first()[0] or 0
 
 
+def pinned_lookup(table: DataFrame, keys: Sequence[str]) -> Lookup:
+    """Compute a derived table once and measure it, ready for any number of joins."""
+    pinned = pin(table)
+    return Lookup(pinned, keys, measure_bytes(pinned))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative where broadcasts are switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

@@ -13,28 +13,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.arithmetic import ColumnOrName, column, or_zero
-from tillmark.operators.joins import Lookup, join_on, lookup
+from tillmark.operators.joins import join_on, lookup, pinned_lookup
 from tillmark.operators.lineage import pin
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+def _sorted(ranges: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """`_row` rises by one from each row of a slice to the next."""
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = ranges.sortWithinPartitions(*order)
     return pin(ordered.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"))
 
 
 def numbered(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "position", after: int = 0) -> DataFrame:
     """Number the rows consecutively in the given order, starting at `after` + 1."""
-    slices = _sorted_slices(rows, order)
-    sizes = slices.groupBy("_slice").agg(F.count("*").alias("size"), F.max("_row").alias("last_row"))
-    shifts = sizes.selectExpr("_slice", f"sum(size) OVER (ORDER BY _slice) - last_row + {after} AS _shift")
-    shifted = slices.join(F.broadcast(shifts), "_slice")
-    return shifted.select(F.expr("_row + _shift").alias(name), *rows.columns)
+    return numbered_ranges(rows.repartitionByRange(*order), order, name, after)
+
+
+def numbered_ranges(
+    ranges: DataFrame, order: Sequence[ColumnOrName], name: str, after: int = 0, only: Column | None = None
+) -> DataFrame:
+    """Number rows that are already range-partitioned by `order`. Rows for which `only` is false get null."""
+    counted = F.lit(True) if only is None else only
+    slices = _sorted(ranges, [counted.desc(), *order])
+    sizes = slices.groupBy("_slice").agg(F.count_if(counted).alias("size"), F.min("_row").alias("first_row"))
+    first_number = f"{after + 1} + sum(size) OVER (ORDER BY _slice) - size"
+    shifts = sizes.selectExpr("_slice", f"{first_number} - first_row AS _shift")
+    shifted = slices.join(F.broadcast(shifts), "_slice", "left")
+    return shifted.select(F.when(counted, F.expr("_row + _shift")).alias(name), *ranges.columns)
 
 
 def accumulated(rows: DataFrame, order: Sequence[ColumnOrName], amount: str, within: Sequence[str] = ()) -> DataFrame:
     """Add each row's `position` and the `running` sum of `amount` up to it, restarting in each `within` group."""
-    slices = _sorted_slices(rows, [*within, *order])
+    slices = _sorted(rows.repartitionByRange(*within, *order), [*within, *order])
     part = ["_slice", *within]
     earlier_slices = Window.partitionBy(*within).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = (
@@ -60,7 +69,7 @@ def dense_ranked(rows: DataFrame, amount: str, within: Sequence[str] = ()) -> Da
     tied = [*within, amount]
     steps = rows.where(F.isnotnull(amount)).groupBy(*tied).agg(F.sum(amount).alias("_tied_amount"))
     ranks = accumulated(steps, [F.desc(amount)], "_tied_amount", within).drop("_tied_amount")
-    return lookup(rows, Lookup(pin(ranks), tied))
+    return lookup(rows, pinned_lookup(ranks, tied))
 
 
 def tile(position: ColumnOrName, total: int, tiles: int) -> Column:

@@ -63,7 +63,8 @@ def cleaning_audit(spark: SparkSession, staging: str, star: str | None = None) -
     """
     staged = read_staged(spark, staging, ORDERS)
     if star:
-        clean, rejected, returns = map(Warehouse(spark, star).read, (ORDERS_CLEAN.name, REJECTED.name, RETURNS_CLEAN.name))
+        warehouse = Warehouse(spark, star)
+        clean, rejected, returns = (warehouse.read(table.name) for table in (ORDERS_CLEAN, REJECTED, RETURNS_CLEAN))
     else:
         classified = classify(staged)
         clean, rejected = clean_lines(classified), rejected_rows(classified)
@@ -185,7 +186,8 @@ def _parity(model: SalesModel, controls: Row) -> DataFrame:
     for control, measure, expected, actual, agrees in rows:
         if not agrees:
             LOG.error("measure %s gives %s where control %s is %s", measure, actual, control, expected)
-    return literal_table(model.spark, rows, "control string, measure string, expected string, actual string, ok boolean")
+    schema = "control string, measure string, expected string, actual string, agrees boolean"
+    return literal_table(model.spark, rows, schema)
 
 
 def measure_gate_values(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -6,8 +6,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.analysis import cap_search, caps, categories, customers, discounts, products, regions, returns, rfm
-from tillmark.analysis import sales, targets
+from tillmark.analysis import (
+    cap_search,
+    caps,
+    categories,
+    customers,
+    discounts,
+    products,
+    regions,
+    returns,
+    rfm,
+    sales,
+    targets,
+)
 from tillmark.operators.concurrency import together
 from tillmark.operators.frames import literal_table
 from tillmark.plans.rebuild import gated_star
@@ -100,14 +111,15 @@ QUESTIONS: dict[str, tuple[Question, ...]] = {
 }
 
 
-def _purpose(question: Question) -> str:
-    return " ".join(inspect.getdoc(question).partition("\n\n")[0].split())
+def purpose(job: Callable) -> str:
+    """The first paragraph of a job's docstring, on one line."""
+    return " ".join(inspect.getdoc(job).partition("\n\n")[0].split())
 
 
 def _answer(answers: Warehouse, model: StarSales, question: Question) -> None:
     takes = inspect.signature(question).parameters
     shared = {name: answers.read(earlier.__name__) for name, earlier in SHARED_ANSWERS.items() if name in takes}
-    written = answers.write(question.__name__, question(model.spark, model, **shared), _purpose(question))
+    written = answers.write(question.__name__, question(model.spark, model, **shared), purpose(question))
     answers.notes["row_counts"][question.__name__] = written.count()
 
 
@@ -128,7 +140,7 @@ def run_question_register(spark: SparkSession, source: str, output: str | None =
             together(spark, [partial(_answer, answers, model, question) for question in unanswered])
             answers.publish()
     listing = [
-        (topic, question.__name__, _purpose(question), row_counts[question.__name__])
+        (topic, question.__name__, purpose(question), row_counts[question.__name__])
         for topic, questions in QUESTIONS.items()
         for question in questions
     ]

@@ -27,14 +27,15 @@ from tillmark.star.tables import (
     STAR_TABLES,
     StarTable,
 )
-from tillmark.star.targets import THOUSANDS, judge_targets, target_facts
+from tillmark.star.targets import THOUSANDS, assess_targets, target_facts
 
 AUDITS = "audits"
 
 
 def orphans_of(warehouse: Warehouse, table: StarTable) -> dict[str, int]:
     """Count a table's rows that are missing from each parent in the warehouse, and from `any` of them."""
-    parents = {name: warehouse.as_lookup(name, [key]) for name, key in table.parents.items() if name in warehouse.tables}
+    present = [name for name in table.parents if name in warehouse.tables]
+    parents = {name: warehouse.as_lookup(name, [table.parents[name]]) for name in present}
     return count_orphans(warehouse.read(table.name), parents) if parents else {"any": 0}
 
 
@@ -126,17 +127,17 @@ def write_return_fact(warehouse: Warehouse, keyed_lines: DataFrame) -> DataFrame
 
 def write_target_fact(warehouse: Warehouse, sheet: DataFrame) -> DataFrame:
     """Write the targets, and report everything that the sheet's owners should correct."""
-    judged = pin(judge_targets(sheet))
-    targets = store(warehouse, FACT_TARGET, target_facts(judged))
+    assessed = pin(assess_targets(sheet))
+    targets = store(warehouse, FACT_TARGET, target_facts(assessed))
     reports = [
         (
             "unmapped_target_spellings",
-            judged.where("finding = 'unmapped'").groupBy("raw_spelling").agg(F.count("*").alias("row_count")),
+            assessed.where("finding = 'unmapped'").groupBy("raw_spelling").agg(F.count("*").alias("row_count")),
             "Region spellings that the crosswalk lacks.",
         ),
         (
             "unused_target_rows",
-            judged.where("finding <> 'usable'").select("finding", *TEXT_COLUMNS[TARGETS]),
+            assessed.where("finding <> 'usable'").select("finding", *TEXT_COLUMNS[TARGETS]),
             "Rows of the targets sheet that set no target.",
         ),
         (

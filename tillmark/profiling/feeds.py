@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.measures import sums
-from tillmark.functions.parsing import DATE_SHAPES, DECIMAL_SHAPE, INTEGER_SHAPE, YEAR_SHAPE, date_shape, read_date
+from tillmark.functions.parsing import DECIMAL_SHAPE, INTEGER_SHAPE, YEAR_SHAPE, date_shape, has_shape, read_date
 from tillmark.functions.text import folded, is_blank, proper_name
 from tillmark.operators.frames import stacked, union_all
 from tillmark.operators.grouping import by_levels, with_total_row
@@ -42,15 +42,15 @@ _SHAPES = {
         "quantity": INTEGER_SHAPE,
         "discount": DECIMAL_SHAPE,
         "profit": DECIMAL_SHAPE,
-        "postal_code": r"^[0-9]{5}\z",
+        "postal_code": "[0-9]{5}",
     },
     "targets": {"year": YEAR_SHAPE, "revenue_target": DECIMAL_SHAPE, "units": INTEGER_SHAPE},
 }
 
-# Ranges are tested on the digits of a well-shaped number, so that no value is too long to judge.
-_NEGATIVE = r"^-[0.]*+[1-9]"
-_ABOVE_ONE = r"^0*+(?:[2-9]|1[0-9]|1\.0*+[1-9])"
-_OUT_OF_RANGE = {"sales": _NEGATIVE, "quantity": r"^-|^0++\z", "discount": f"{_NEGATIVE}|{_ABOVE_ONE}"}
+# Ranges are tested on the digits of a well-shaped number, so that no value is too long to test.
+_NEGATIVE = r"-[0.]*+[1-9].*"
+_ABOVE_ONE = r"0*+(?:[2-9]|1[0-9]|1\.0*+[1-9]).*"
+_OUT_OF_RANGE = {"sales": _NEGATIVE, "quantity": "-.*|0++", "discount": f"{_NEGATIVE}|{_ABOVE_ONE}"}
 
 # Words that people type where they have no name to give.
 _PLACEHOLDERS = ("n/a", "na", "null", "none", "unknown", "-")
@@ -111,11 +111,11 @@ def profile_text_variants(spark: SparkSession, staging: str) -> DataFrame:
 
 def _matches(patterns: dict[str, str]) -> Column:
     """Whether a counted value matches its column's pattern; null for a column that has none."""
-    tests = (F.when(F.col("column_name") == name, F.col("value").rlike(shape)) for name, shape in patterns.items())
+    tests = (F.when(F.col("column_name") == name, has_shape("value", shape)) for name, shape in patterns.items())
     return F.coalesce(*tests)
 
 
-def _judged_values(spark: SparkSession, staging: str, feed: str) -> DataFrame:
+def _values_with_issues(spark: SparkSession, staging: str, feed: str) -> DataFrame:
     values = profilers.value_counts(read_staged(spark, staging, _FEEDS[feed]), [*_SHAPES[feed], *_NAMES[feed]])
     issue = (
         F.when(~_matches(_SHAPES[feed]), "bad_shape")
@@ -123,8 +123,8 @@ def _judged_values(spark: SparkSession, staging: str, feed: str) -> DataFrame:
         .when(_matches({"profit": _NEGATIVE}), "loss")
         .when(F.col("column_name").isin(list(_NAMES[feed])) & folded("value").isin(*_PLACEHOLDERS), "placeholder")
     )
-    judged = values.select("column_name", "value", issue.alias("issue"), "occurrences")
-    return _tagged(judged.where("issue IS NOT NULL AND trim(value) <> ''"), feed=feed)
+    found = values.select("column_name", "value", issue.alias("issue"), "occurrences")
+    return _tagged(found.where("issue IS NOT NULL AND trim(value) <> ''"), feed=feed)
 
 
 def profile_suspect_values(spark: SparkSession, staging: str, output: str | None = None) -> DataFrame:
@@ -132,11 +132,11 @@ def profile_suspect_values(spark: SparkSession, staging: str, output: str | None
 
     The summary also counts the rows with a negative profit. Those are real losses, not defects.
     """
-    judged = pin(union_all(_judged_values(spark, staging, feed) for feed in _SHAPES))
-    summary = judged.groupBy("feed", "column_name", "issue").agg(F.sum("occurrences").alias("affected_rows"))
+    found = pin(union_all(_values_with_issues(spark, staging, feed) for feed in _SHAPES))
+    summary = found.groupBy("feed", "column_name", "issue").agg(F.sum("occurrences").alias("affected_rows"))
     is_defect = F.col("issue") != "loss"
     warehouse = Warehouse(spark, output)
-    suspects = warehouse.write("suspect_values", judged.where(is_defect), "One row per suspect value of a column.")
+    suspects = warehouse.write("suspect_values", found.where(is_defect), "One row per suspect value of a column.")
     warehouse.report("suspect_rows", summary.withColumn("is_defect", is_defect), "Rows per column and issue.")
     warehouse.publish()
     return suspects
@@ -196,7 +196,7 @@ def defect_sweep(spark: SparkSession, staging: str) -> DataFrame:
         "zero_sales_with_quantity": REJECT_RULES["zero_sales_with_quantity"],
         "order_date_out_of_window": REJECT_RULES["order_date_out_of_window"],
         "sales_not_numeric": r"sales NOT RLIKE r'^-?[0-9]++\.?[0-9]*+\z'",
-        "date_not_iso": f"order_date NOT RLIKE r'{DATE_SHAPES['YYYY-MM-DD']}'",
+        "date_not_iso": r"order_date NOT RLIKE r'^[0-9]{4}-[0-9]{2}-[0-9]{2}\z'",
         "region_needs_fix": "region <> proper_region",
         "category_needs_trim": "category <> trim(category)",
         "ship_mode_needs_trim": "ship_mode <> trim(ship_mode)",
@@ -214,12 +214,12 @@ def defect_sweep(spark: SparkSession, staging: str) -> DataFrame:
         "product_id_many_names": with_many_names("product_id", "product_name"),
         "customer_id_many_names": with_many_names("customer_id", "customer_name"),
     }
-    keys = (_tagged(found.selectExpr("count(*) AS defect_count"), check_name=name) for name, found in key_checks.items())
+    keys = (_tagged(bad.selectExpr("count(*) AS defect_count"), check_name=name) for name, bad in key_checks.items())
     return union_all([stacked(rows, "check_name", counts), *keys]).where("defect_count > 0")
 
 
 def targets_file_audit(spark: SparkSession, staging: str) -> DataFrame:
-    """Judge the targets sheet by spelling and in total: mapping, duplicates, unit labels and owners."""
+    """Assess the targets sheet by spelling and in total: mapping, duplicates, unit labels and owners."""
     region_years = F.count_distinct(F.struct("raw_spelling", F.trim("year")))
     counts = {
         "raw_rows": F.count("*"),

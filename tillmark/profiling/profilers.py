@@ -5,12 +5,12 @@ Most start from value counts, so that a test runs once per distinct value and a
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillmark.functions.arithmetic import or_zero, sum_if
 from tillmark.functions.text import folded, is_non_ascii, is_padded, quoted
-from tillmark.operators.frames import stacked
+from tillmark.operators.frames import literal_table, stacked
 from tillmark.policy import SKETCH_LOG2_BUCKETS
 
 
@@ -49,19 +49,22 @@ def grain_check(rows: DataFrame, *key: str) -> DataFrame:
     )
 
 
+def _per_column(rows: DataFrame, columns: Sequence[str]) -> GroupedData:
+    """Value counts grouped by column. A value that occurs zero times keeps each column of an empty table in view."""
+    values = value_counts(rows, columns)
+    unseen = literal_table(rows.sparkSession, [(name, None, 0) for name in columns], values.schema)
+    return values.union(unseen).groupBy("column_name")
+
+
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Nulls, blanks, the exact number of distinct values, and the extremes of each column."""
-    return (
-        value_counts(rows, columns)
-        .groupBy("column_name")
-        .agg(
-            F.sum("occurrences").alias("total_rows"),
-            rows_where("value IS NULL").alias("null_count"),
-            rows_where("trim(value) = ''").alias("blank_count"),
-            F.count("value").alias("distinct_count"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-        )
+    return _per_column(rows, columns).agg(
+        F.sum("occurrences").alias("total_rows"),
+        rows_where("value IS NULL").alias("null_count"),
+        rows_where("trim(value) = ''").alias("blank_count"),
+        F.count("value").alias("distinct_count"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
     )
 
 
@@ -83,16 +86,12 @@ def estimated_column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFra
 
 def text_hygiene(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count the phantom values that case and padding create, and the rows with padding or non-ASCII characters."""
-    return (
-        value_counts(rows, columns)
-        .groupBy("column_name")
-        .agg(
-            F.count("value").alias("raw_distinct_values"),
-            F.count_distinct(folded("value")).alias("normalized_distinct_values"),
-            (F.count("value") - F.count_distinct(folded("value"))).alias("phantom_distinct_values"),
-            rows_where(is_padded("value")).alias("padded_rows"),
-            rows_where(is_non_ascii("value")).alias("non_ascii_rows"),
-        )
+    return _per_column(rows, columns).agg(
+        F.count("value").alias("raw_distinct_values"),
+        F.count_distinct(folded("value")).alias("normalized_distinct_values"),
+        (F.count("value") - F.count_distinct(folded("value"))).alias("phantom_distinct_values"),
+        rows_where(is_padded("value")).alias("padded_rows"),
+        rows_where(is_non_ascii("value")).alias("non_ascii_rows"),
     )
 
 

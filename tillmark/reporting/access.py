@@ -10,7 +10,7 @@ from tillmark.functions.measures import derived, line_totals, sums
 from tillmark.functions.text import folded
 from tillmark.operators.frames import conform
 from tillmark.operators.grouping import by_levels
-from tillmark.operators.joins import Lookup, lookup
+from tillmark.operators.joins import lookup, pinned_lookup
 from tillmark.sources.staging import USER_REGIONS, read_staged
 from tillmark.star.dimensions import Dimension
 from tillmark.star.model import SalesModel, Source, open_model
@@ -61,7 +61,7 @@ def user_scoped_kpis(spark: SparkSession, source: Source, staging: str | None =
     footprints that overlap their own grants.
     """
     grants = _grants(spark, staging or source)
-    granted = Lookup(grants.selectExpr("area", "true AS is_granted").dropna().distinct(), ["area"])
+    granted = pinned_lookup(grants.selectExpr("area", "true AS is_granted").dropna().distinct(), ["area"])
     lines = open_model(spark, source).lines("region").withColumn("area", folded("region"))
     counted = {"regions_visible": ["region"], "orders": ["order_id"], "customers": ["customer_key"]}
     footprint = F.sort_array(F.collect_set("area")).alias("footprint")

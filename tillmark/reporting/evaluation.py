@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.measures import measure
 from tillmark.operators.concurrency import together
-from tillmark.operators.joins import Lookup, join_on, lookup, with_scalars
-from tillmark.operators.lineage import pin
+from tillmark.operators.joins import join_on, lookup, pinned_lookup, with_scalars
 from tillmark.policy import FLAT_CAP, SURVIVAL_RATE
 from tillmark.reporting.aggregates import AGGREGATES, COUNTED_FROM_ZERO, cell_amounts
 from tillmark.reporting.catalogue import FORMULAS, MEASURES, aggregates_behind, measure_name
@@ -62,11 +61,15 @@ def evaluate(
     for columns, compute in wanted.items():
         table = compute(selection)
         keys = [name for name in selection.by if name in table.columns]
-        grain = overall if not keys else per_cell if len(keys) == len(selection.by) else coarser
-        grain.append(table.select(*keys, *(name for name in columns if name in needed)))
+        table = table.select(*keys, *(name for name in columns if name in needed))
+        if not keys:
+            overall.append(table)
+        elif len(keys) == len(selection.by):
+            per_cell.append(table)
+        else:
+            coarser.append(partial(pinned_lookup, table, keys))
 
-    pinned = together(model.spark, [partial(pin, table) for table in coarser])
-    cells = lookup(cells, *(Lookup(table, [name for name in by if name in table.columns]) for table in pinned))
+    cells = lookup(cells, *together(model.spark, coarser))
     for table in per_cell:
         cells = join_on(cells, table, selection.by)
     cells = with_scalars(cells, *overall).fillna(0, [name for name in COUNTED_FROM_ZERO if name in needed])

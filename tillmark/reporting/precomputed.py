@@ -34,7 +34,8 @@ def measure_cube(spark: SparkSession, source: Source) -> DataFrame:
 
     Amounts, orders and customers are each reduced to their own finest grain before the sixteen levels are formed.
     """
-    levels = {",".join(level) or "total": level for size in range(len(_CUBE) + 1) for level in combinations(_CUBE, size)}
+    subsets = (subset for size in range(len(_CUBE) + 1) for subset in combinations(_CUBE, size))
+    levels = {",".join(subset) or "total": subset for subset in subsets}
     model = open_model(spark, source).for_reuse(*_CUBE)
     lines = model.lines(*_CUBE, "is_returned")
     amounts = by_levels(model.totals(*_CUBE, "is_returned"), levels, *rolled_up(), *returned_totals())

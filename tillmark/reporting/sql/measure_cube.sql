@@ -30,6 +30,7 @@ SELECT grouped_by, year, region, category, segment, count(*) AS lines, count(DIS
        sum(profit) - coalesce(sum(profit) FILTER (is_returned), 0) AS net_profit,
        100 * net_profit / nullif(net_revenue, 0) AS net_margin_pct,
        count(DISTINCT customer_id) FILTER (repeats) AS repeat_customers,
-       100 * repeat_customers / customers AS repeat_rate_pct, count(DISTINCT customer_id) FILTER (is_new) AS new_customers
+       100 * repeat_customers / customers AS repeat_rate_pct,
+       count(DISTINCT customer_id) FILTER (is_new) AS new_customers
 FROM marked
 GROUP BY grouped_by, year, region, category, segment

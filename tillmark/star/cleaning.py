@@ -4,12 +4,12 @@ A defect gets one of three treatments: it is repaired where the right value is c
 still good for revenue, and otherwise the row is quarantined with a reason. No row is silently dropped.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.parsing import RATE, read_date, read_decimal, read_integer, read_money
 from tillmark.functions.text import postal_code, proper_name
-from tillmark.operators.ordering import numbered
+from tillmark.operators.ordering import numbered_ranges
 from tillmark.policy import FIRST_DAY, LAST_DAY
 from tillmark.sources.staging import ORDER_COLUMNS
 
@@ -38,24 +38,19 @@ _GROSS_LIST_VALUE = """
          END AS decimal(18,4))"""
 
 
-def typed_values() -> dict[str, Column]:
-    """The readable value of each raw column that the reject rules test."""
-    return {
-        "typed_order_date": read_date("order_date"),
-        "typed_sales": read_money("sales"),
-        "typed_quantity": read_integer("quantity"),
-        "typed_discount": read_decimal("discount", RATE),
-        "typed_profit": read_money("profit"),
-    }
-
-
 def classify(staged: DataFrame) -> DataFrame:
-    """Add the `typed_` values and a `reject_reason`, null for a good row, to raw order rows.
+    """Add the readable `typed_` values and a `reject_reason`, null for a good row, to raw order rows.
 
     The typed values pass through a one-row generator. As plain columns, Spark would inline them into any filter on
     the reason and parse each text again for every rule that mentions it.
     """
-    typed = F.struct(*(value.alias(name) for name, value in typed_values().items()))
+    typed = F.struct(
+        read_date("order_date").alias("typed_order_date"),
+        read_money("sales").alias("typed_sales"),
+        read_integer("quantity").alias("typed_quantity"),
+        read_decimal("discount", RATE).alias("typed_discount"),
+        read_money("profit").alias("typed_profit"),
+    )
     rules = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in REJECT_RULES.items())
     return staged.select("*", F.inline(F.array(typed))).selectExpr("*", f"CASE {rules} END AS reject_reason")
 
@@ -64,11 +59,14 @@ def classify_and_number(staged: DataFrame, after: int = 0) -> DataFrame:
     """Classify rows read from files, once and for all, and give the good ones their `order_line_key`.
 
     Keys follow date, order and product. A row's place in its file breaks ties, so that even a flood of identical
-    rows is spread over many tasks. Rejected rows sort last and so leave no gaps.
+    rows is spread over many tasks. Rows are partitioned first, as Spark reads them once more to choose the ranges.
     """
-    rows = classify(staged.select(*ORDER_COLUMNS)).withColumn("_place", F.monotonically_increasing_id())
-    by_day = F.expr("CASE WHEN reject_reason IS NULL THEN typed_order_date END").asc_nulls_last()
-    return numbered(rows, [by_day, "order_id", F.trim("product_id"), "_place"], LINE_KEY, after)
+    order = ["_day", "order_id", F.trim("product_id"), "_place"]
+    sortable = staged.select(
+        *ORDER_COLUMNS, read_date("order_date").alias("_day"), F.monotonically_increasing_id().alias("_place")
+    )
+    classified = classify(sortable.repartitionByRange(*order))
+    return numbered_ranges(classified, order, LINE_KEY, after, only=F.isnull("reject_reason"))
 
 
 def rejected_rows(classified: DataFrame, *carried: str) -> DataFrame:

@@ -5,19 +5,20 @@ cleaned on the fly. Both give the same answers.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Hashable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.measures import line_totals, rolled_up
-from tillmark.operators.joins import Lookup, broadcast_limit, lookup, measure_bytes
-from tillmark.operators.lineage import pin, spill
+from tillmark.operators.concurrency import together
+from tillmark.operators.joins import Lookup, broadcast_limit, lookup, pinned_lookup
+from tillmark.operators.lineage import spill
 from tillmark.sources.staging import ORDERS, RETURNS, read_staged
 from tillmark.sources.warehouse import Warehouse
 from tillmark.star.calendar import with_date_attributes
-from tillmark.star.cleaning import classify, clean_lines, returned_orders
+from tillmark.star.cleaning import classify, clean_lines, return_notices
 from tillmark.star.dimensions import (
     CUSTOMER,
     DIMENSIONS,
@@ -29,7 +30,7 @@ from tillmark.star.dimensions import (
 )
 from tillmark.star.facts import AMOUNTS
 from tillmark.star.tables import FACT_ORDER_LINE, FACT_TARGET, ORDERS_CLEAN
-from tillmark.star.targets import judge_targets, mapped_sheet, target_facts
+from tillmark.star.targets import assess_targets, mapped_sheet, target_facts
 
 
 class SalesModel(ABC):
@@ -112,18 +113,18 @@ class StagedSales(SalesModel):
         self._staging = staging
         self._is_stored = clean is not None
         self._clean = clean_lines(classify(read_staged(spark, staging, ORDERS))) if clean is None else clean
-        self._described: dict[tuple[str, ...], Lookup] = {}
+        self._lookups: dict[Hashable, Lookup] = {}
 
     def lines(self, *attributes: str) -> DataFrame:
-        lookups = [
-            self._descriptions(dimension, wanted)
+        flagged = "is_returned" in attributes
+        tables = [
+            partial(self._descriptions, dimension, wanted)
             for dimension in (CUSTOMER, PRODUCT)
             if (wanted := _among(attributes, dimension.descriptions + dimension.computed))
         ]
         own = self._as_written(attributes).drop(*CUSTOMER.descriptions, *PRODUCT.descriptions)
-        if "is_returned" not in attributes:
-            return lookup(own, *lookups)
-        return lookup(own, *lookups, self._returns).fillna(False, "is_returned")
+        described = lookup(own, *together(self.spark, [*tables, self._returns] if flagged else tables))
+        return described.fillna(False, "is_returned") if flagged else described
 
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         descriptions = _among(_with_sources(attributes), dimension.descriptions)
@@ -136,7 +137,7 @@ class StagedSales(SalesModel):
         return super().describe(rows, dimension, *attributes)
 
     def targets(self) -> DataFrame:
-        return target_facts(judge_targets(mapped_sheet(self.spark, self._staging)))
+        return target_facts(assess_targets(mapped_sheet(self.spark, self._staging)))
 
     def totals(self, *attributes: str, **computed: Column) -> DataFrame:
         """Totals by product descriptions take one scan and no join: add up per product first, describe after."""
@@ -166,14 +167,16 @@ class StagedSales(SalesModel):
         return with_date_attributes(self._clean.selectExpr("*", *keys), *attributes)
 
     def _descriptions(self, dimension: Dimension, attributes: tuple[str, ...]) -> Lookup:
-        if attributes not in self._described:
-            self._described[attributes] = _measured(self.members(dimension, *attributes), dimension.key)
-        return self._described[attributes]
+        if attributes not in self._lookups:
+            self._lookups[attributes] = pinned_lookup(self.members(dimension, *attributes), [dimension.key])
+        return self._lookups[attributes]
 
-    @cached_property
     def _returns(self) -> Lookup:
-        returned = returned_orders(read_staged(self.spark, self._staging, RETURNS))
-        return _measured(returned.selectExpr("order_id", "true AS is_returned"), "order_id")
+        if RETURNS not in self._lookups:
+            notices = return_notices(read_staged(self.spark, self._staging, RETURNS))
+            flags = notices.selectExpr("order_id", "true AS is_returned").distinct()
+            self._lookups[RETURNS] = pinned_lookup(flags, ["order_id"])
+        return self._lookups[RETURNS]
 
 
 Source = str | SalesModel
@@ -201,8 +204,3 @@ def _among(names: Sequence[str], known: Sequence[str]) -> tuple[str, ...]:
 
 def _with_sources(attributes: Sequence[str]) -> tuple[str, ...]:
     return (*attributes, "customer_name") if MASKED_NAME in attributes else tuple(attributes)
-
-
-def _measured(table: DataFrame, key: str) -> Lookup:
-    pinned = pin(table)
-    return Lookup(pinned, [key], measure_bytes(pinned))

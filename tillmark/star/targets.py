@@ -18,7 +18,7 @@ def mapped_sheet(spark: SparkSession, staging: str) -> DataFrame:
     return sheet.join(crosswalk, "raw_spelling", "left")
 
 
-def judge_targets(sheet: DataFrame) -> DataFrame:
+def assess_targets(sheet: DataFrame) -> DataFrame:
     """Type the mapped sheet's rows and give each a `finding`: blank, unmapped, unreadable, disputed or usable."""
     supplied = read_decimal("revenue_target", _AMOUNT)
     units = F.coalesce(blank_to_null("units"), F.lit("units"))
@@ -42,12 +42,12 @@ def judge_targets(sheet: DataFrame) -> DataFrame:
     return typed.withColumn("finding", finding)
 
 
-def target_facts(judged: DataFrame) -> DataFrame:
+def target_facts(assessed: DataFrame) -> DataFrame:
     """One target per region and year whose rows agree, with what was supplied kept for audit."""
     preferred = F.expr(
         "min(struct(supplied_units, supplied_owner IS NULL, supplied_owner, raw_target_as_supplied, amount)) AS chosen"
     )
-    agreed = judged.where("finding = 'usable'").groupBy("mapped_to", "target_year").agg(preferred)
+    agreed = assessed.where("finding = 'usable'").groupBy("mapped_to", "target_year").agg(preferred)
     return agreed.selectExpr(
         "mapped_to AS region",
         "target_year AS year",

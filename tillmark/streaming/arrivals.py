@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillmark.session import set_where_unset
 from tillmark.sources.staging import staging_schema
 from tillmark.sources.warehouse import Warehouse
 
@@ -54,11 +55,9 @@ def deliver(
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Queries started in this block keep their state off the heap, unless the session has made its own choice."""
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
+    changed = set_where_unset(spark, _STATE_ON_DISK)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for name in changed:
+            spark.conf.unset(name)

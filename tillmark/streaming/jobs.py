@@ -13,8 +13,8 @@ from tillmark.functions.measures import derived, repricing_gain, sums
 from tillmark.functions.parsing import read_money
 from tillmark.operators.concurrency import together
 from tillmark.operators.frames import conform
-from tillmark.operators.joins import Lookup, lookup, measure_bytes
-from tillmark.operators.lineage import spill
+from tillmark.operators.joins import lookup, pinned_lookup
+from tillmark.operators.lineage import pin
 from tillmark.policy import DEEP_DISCOUNT
 from tillmark.sources.merge import upsert
 from tillmark.sources.staging import LOAD_COLUMNS
@@ -120,8 +120,7 @@ def product_caps(spark: SparkSession, source: Source, breakeven: DataFrame | Non
     model = open_model(spark, source)
     caps = (breakeven_caps(spark, model) if breakeven is None else breakeven).select("sub_category", "breakeven_cap")
     products = model.members(PRODUCT, "product_id", "sub_category").drop(PRODUCT.key)
-    products, caps = together(spark, [partial(spill, products), partial(spill, caps)])
-    return lookup(products, Lookup(caps, ["sub_category"])).dropna()
+    return lookup(*together(spark, [partial(pin, products), partial(pinned_lookup, caps, ["sub_category"])])).dropna()
 
 
 def start_cap_breaches(orders: DataFrame, caps: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -129,8 +128,7 @@ def start_cap_breaches(orders: DataFrame, caps: DataFrame, output: str, every: s
 
     The caps stay fixed while the job runs. Each batch appends its own findings, so the job keeps no state.
     """
-    fixed = spill(caps)
-    by_product = Lookup(fixed, ["product_id"], measure_bytes(fixed))
+    by_product = pinned_lookup(caps, ["product_id"])
 
     def record(warehouse: Warehouse, lines: DataFrame) -> None:
         breaches = (
