@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -33,6 +35,12 @@ def records(rows: DataFrame) -> list[dict]:
     return [row.asDict() for row in rows.collect()]
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _sort_key(record: Mapping) -> tuple:
     exact = [(value is None, value) for _, value in sorted(record.items()) if not isinstance(value, float | None)]
     shape = [(name, isinstance(value, float | None)) for name, value in sorted(record.items())]

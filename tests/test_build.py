@@ -144,7 +144,8 @@ def test_a_star_that_does_not_reconcile_is_not_released(spark, tmp_path, monkeyp
 def test_a_sound_star_passes_the_gate(spark, awkward, awkward_star):
     checks = sorted(gates.reconciliation_gate(spark, awkward, awkward_star).collect())
     assert [check.verdict for check in checks] == ["PASS"] * 14 + ["INFO"]
-    assert_same_rows([check.asDict() | {"metric": None} for check in checks], expected(awkward, "reconciliation_checks"))
+    unlabelled = [check.asDict() | {"metric": None} for check in checks]
+    assert_same_rows(unlabelled, expected(awkward, "reconciliation_checks"))
     (totals,) = Warehouse(spark, awkward_star).read("fact_totals").collect()
     assert (totals.row_count, totals.sales) == (checks[4].actual, checks[5].actual)
 

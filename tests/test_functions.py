@@ -32,7 +32,8 @@ def test_only_real_days_in_known_formats_are_read(spark, either_ansi_mode):
 def test_money_loses_its_commas_and_halves_go_away_from_zero(spark, either_ansi_mode):
     readable = {" 1,234.56 ": "1234.56", "0.00005": "0.0001", "-0.00005": "-0.0001", "0.00004" + "9" * 60: "0"}
     unreadable = ["9999999999.99995", "1e3", "+5", "5.", ".5", "$18", "(12)", ", 5", ",", "5\n", "\t5", "５", " ", None]
-    check(spark, parsing.read_money, {raw: Decimal(value) for raw, value in readable.items()} | dict.fromkeys(unreadable))
+    amounts = {raw: Decimal(value) for raw, value in readable.items()}
+    check(spark, parsing.read_money, amounts | dict.fromkeys(unreadable))
 
 
 def test_quantities_and_rates_take_no_commas(spark, either_ansi_mode):
@@ -75,7 +76,8 @@ def test_band_edges(spark, band, expected):
 
 def test_equal_margins_are_equal_doubles_and_no_revenue_has_none(spark):
     pairs = [("0.1", "0.3"), ("0.7", "2.1"), ("1234.5679", "3703.7037"), ("5", "0")]
-    amounts = literal_table(spark, [map(Decimal, pair) for pair in pairs], "profit decimal(28,4), revenue decimal(28,4)")
+    schema = "profit decimal(28,4), revenue decimal(28,4)"
+    amounts = literal_table(spark, [map(Decimal, pair) for pair in pairs], schema)
     assert [row[0] for row in amounts.select(margin_pct()).collect()] == [100 / 3] * 3 + [None]
 
 

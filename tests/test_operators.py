@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tillmark.operators.checks import count_orphans
 from tillmark.operators.concurrency import together
 from tillmark.operators.frames import literal_table
@@ -31,10 +31,6 @@ def amounts(spark):
     return literal_table(spark, rows, "id int, team string, amount bigint").repartition(5, "id")
 
 
-def plan_of(rows) -> str:
-    return rows._jdf.queryExecution().executedPlan().toString()
-
-
 def test_numbering_across_slices_equals_one_window(amounts, as_if_large):
     order = [F.desc_nulls_last("amount"), "id"]
     ranked = numbered(amounts, order, after=10)
@@ -53,8 +49,8 @@ def test_running_sums_carry_over_from_slice_to_slice(amounts, as_if_large, withi
 def test_ties_share_their_dense_rank_and_running_sum(amounts, as_if_large):
     window = Window.partitionBy("team").orderBy(F.desc_nulls_last("amount"))
     ranks = {"position": F.dense_rank(), "running": F.sum("amount")}
-    expected = amounts.withColumns({name: F.when(F.isnotnull("amount"), each.over(window)) for name, each in ranks.items()})
-    assert_same_rows(dense_ranked(amounts, "amount", ["team"]), expected)
+    unless_null = {name: F.when(F.isnotnull("amount"), rank.over(window)) for name, rank in ranks.items()}
+    assert_same_rows(dense_ranked(amounts, "amount", ["team"]), amounts.withColumns(unless_null))
 
 
 @pytest.mark.parametrize("total", [1, 4, 5, 13])
@@ -89,7 +85,8 @@ def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark, amounts, co
 
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large):
     copies = spark.range(0, 6400, numPartitions=64).selectExpr("id div 6400 AS key")
-    joined = lookup(copies, Lookup(spark.range(3).selectExpr("id AS key", "id + 1 AS value"), ["key"]), rows_per_salt=100)
+    values = spark.range(3).selectExpr("id AS key", "id + 1 AS value")
+    joined = lookup(copies, Lookup(values, ["key"]), rows_per_salt=100)
     per_task = [row[1] for row in joined.groupBy(F.spark_partition_id()).sum("value").collect()]
     assert sum(per_task) == 6400
     assert max(per_task) <= 6400 / 3
@@ -118,7 +115,8 @@ def test_the_latest_version_comes_from_one_row(spark):
     old, new = date(2020, 1, 1), date(2021, 1, 1)
     versions = [(1, old, "a", "a"), (1, new, None, "a"), (1, new, "z", None), (2, old, "a", "a"), (2, new, None, None)]
     rows = literal_table(spark, versions, "id int, day date, name string, kind string")
-    assert sorted(latest_by(rows, ["id"], "day", ["name", "kind"]).collect()) == [(1, "z", None, new), (2, None, None, new)]
+    latest = latest_by(rows, ["id"], "day", ["name", "kind"])
+    assert sorted(latest.collect()) == [(1, "z", None, new), (2, None, None, new)]
 
 
 def test_a_row_that_lacks_two_parents_is_one_orphan(spark):
@@ -135,7 +133,8 @@ def test_concurrent_actions_keep_their_order_and_raise_failures(spark):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     assert shared_folder(session({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -12,7 +12,8 @@ from tillmark.sources.merge import upsert
 from tillmark.sources.staging import ORDERS, REGION_MAP, RETURNS, fingerprint, read_staged
 from tillmark.sources.warehouse import Warehouse
 
-HARD_VALUES = [None, "", " ", " padded ", "a,b", '24" "x"', '"', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n\n", "#1", "é😀"]
+HARD_VALUES = [None, "", " ", " padded ", "a,b", '24" "x"', '"', "\\", '\\"', "#1", "é😀", "a\0b", "\t", "NULL"]
+HARD_VALUES += ["a\nb", "a\r\nb", "a\rb", "\n\n"]
 
 
 def field(value: str | None) -> str:
@@ -47,7 +48,7 @@ def test_every_value_survives_the_load(spark, tmp_path):
 
 
 def test_a_spreadsheet_export_loads(spark, tmp_path):
-    stage_returns(spark, tmp_path, '﻿Returned,Order\r\nYes,A\r\n\r\n"No\nway",B')
+    stage_returns(spark, tmp_path, '\ufeffReturned,Order\r\nYes,A\r\n\r\n"No\nway",B')
     assert staged_returns(spark, tmp_path) == [("No\nway", "B"), ("Yes", "A")]
 
 

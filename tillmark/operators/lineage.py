@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.sources.folder import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -34,7 +36,12 @@ def pin(rows: DataFrame) -> DataFrame:
 
 
 def spill(rows: DataFrame) -> DataFrame:
-    """Like `pin`, but as Parquet: better for line-level data whose readers each want a few of its columns."""
-    path = new_folder(rows.sparkSession, "spill")
+    """Like `pin`, but as Parquet: better for line-level data whose readers each want a few of its columns.
+
+    The files go in a new folder, which is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, "spill")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    Folder(spark, path).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(path)

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 
 from tillmark.operators.checks import count_orphans, excess_rows, require
 from tillmark.operators.concurrency import together
-from tillmark.operators.joins import lookup
+from tillmark.operators.joins import Lookup, lookup
 from tillmark.operators.lineage import pin
 from tillmark.sources.staging import ORDERS, RETURNS, TARGETS, TEXT_COLUMNS, read_staged
 from tillmark.sources.warehouse import Warehouse
 from tillmark.star.calendar import DAYS, calendar
 from tillmark.star.cleaning import LINE_KEY, classify_and_number, clean_lines, rejected_rows, returned_orders
 from tillmark.star.dimensions import DIMENSIONS, Dimension, distinct_members, keyed_members
-from tillmark.star.facts import LINE_FACT_COLUMNS, return_facts, return_parts
+from tillmark.star.facts import COPIED_ATTRIBUTES, LINE_FACT_COLUMNS, in_date_order, return_facts, return_parts
 from tillmark.star.tables import (
     DIM_DATE,
     FACT_ORDER_LINE,
@@ -105,15 +105,21 @@ def write_dimensions(warehouse: Warehouse, clean: DataFrame, dimensions: Sequenc
 
 
 def with_keys(warehouse: Warehouse, clean: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> DataFrame:
-    """Give clean lines their date key, the keys of the stored dimensions and the `is_returned` flag."""
-    tables = [partial(warehouse.as_lookup, each.table, each.natural_key, each.key) for each in dimensions]
+    """Give clean lines their keys, the `is_returned` flag, and their members' settled `COPIED_ATTRIBUTES`."""
+
+    def members(dimension: Dimension) -> Lookup:
+        settled = [name for name in dimension.descriptions if name in COPIED_ATTRIBUTES]
+        return warehouse.as_lookup(dimension.table, dimension.natural_key, dimension.key, *settled)
+
     returns = partial(warehouse.as_lookup, RETURNS_CLEAN.name, ["order_id"], "true AS is_returned")
-    keyed = lookup(clean, *together(warehouse.spark, [*tables, returns]))
-    return keyed.withColumnRenamed("order_date", "date_key").fillna(False, "is_returned")
+    tables = together(warehouse.spark, [*(partial(members, dimension) for dimension in dimensions), returns])
+    undescribed = clean.drop(*(name for dimension in dimensions for name in dimension.descriptions))
+    return lookup(undescribed, *tables).withColumnRenamed("order_date", "date_key").fillna(False, "is_returned")
 
 
 def write_line_fact(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
-    return store(warehouse, FACT_ORDER_LINE, with_keys(warehouse, clean).select(*LINE_FACT_COLUMNS))
+    lines = with_keys(warehouse, clean).select(*LINE_FACT_COLUMNS, *COPIED_ATTRIBUTES)
+    return store(warehouse, FACT_ORDER_LINE, in_date_order(lines)).select(*LINE_FACT_COLUMNS)
 
 
 def write_return_fact(warehouse: Warehouse, keyed_lines: DataFrame) -> DataFrame:

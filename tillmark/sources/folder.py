@@ -17,6 +17,10 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def remove_at_exit(self) -> None:
+        """Only for a folder that this application has just made for itself."""
+        self._system.deleteOnExit(self._path)
+
     def location(self) -> str:
         """The absolute form of the folder's path, scheme included."""
         return self._system.makeQualified(self._path).toString()

@@ -20,6 +20,10 @@ LINE_FACT_COLUMNS = (
     "is_returned",
 )
 
+# A full build also copies these onto the line fact. They have few values, so they cost next to nothing in Parquet,
+# and they spare most analyses a join with a dimension that may be too large to broadcast.
+COPIED_ATTRIBUTES = ("region", "segment", "category", "sub_category")
+
 _ORDER_KEYS = ("date_key", "customer_key", "geography_key")
 _ORDER_TOTALS = {
     "order_lines": "bigint",
@@ -29,6 +33,11 @@ _ORDER_TOTALS = {
 }
 
 
+def in_date_order(fact_lines: DataFrame) -> DataFrame:
+    """Order each file by date, which a shuffled join undoes, so that date filters can skip most of its pages."""
+    return fact_lines.sortWithinPartitions("date_key")
+
+
 def return_parts(fact_lines: DataFrame) -> DataFrame:
     """Each returned line in the shape of a return fact that covers only that line."""
     return fact_lines.where("is_returned").selectExpr(

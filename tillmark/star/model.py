@@ -66,43 +66,44 @@ class SalesModel(ABC):
 
 
 class StarSales(SalesModel):
-    """The model over a stored star. Only the dimensions that a query names are joined."""
+    """The model over a stored star. A dimension is joined only for attributes that the fact doesn't carry."""
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
-        self.warehouse = warehouse
+        self._warehouse = warehouse
+        self._facts = warehouse.read(FACT_ORDER_LINE.name)
 
     def lines(self, *attributes: str) -> DataFrame:
-        facts = with_date_attributes(self.warehouse.read(FACT_ORDER_LINE.name), *attributes)
-        return lookup(facts, *self._dimensions(attributes))
+        lookups = [
+            self._warehouse.as_lookup(dimension.table, [dimension.key], *names)
+            for dimension, names in self._to_join(attributes).items()
+        ]
+        return lookup(with_date_attributes(self._facts, *attributes), *lookups)
 
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
-        return self.warehouse.read(dimension.table).select(dimension.key, *attributes)
+        return self._warehouse.read(dimension.table).select(dimension.key, *attributes)
 
     def targets(self) -> DataFrame:
-        return self.warehouse.read(FACT_TARGET.name)
+        return self._warehouse.read(FACT_TARGET.name)
 
     def totals(self, *attributes: str, **computed: Column) -> DataFrame:
         """A dimension too large to broadcast is joined to totals per key, so that the lines aren't shuffled."""
-        limit = broadcast_limit(self.spark)
-        large = [each for each in DIMENSIONS if _among(attributes, each.attributes) and self._size(each) > limit]
+        large = {
+            dimension: names
+            for dimension, names in self._to_join(attributes).items()
+            if self._warehouse.size(dimension.table) > broadcast_limit(self.spark)
+        }
         if not large:
             return super().totals(*attributes, **computed)
-        early = [name for name in attributes if not any(name in (each.key, *each.attributes) for each in large)]
-        cells = super().totals(*(each.key for each in large), *early, **computed)
-        for dimension in large:
-            cells = self.describe(cells, dimension, *_among(attributes, dimension.attributes))
+        early = [name for name in attributes if not any(name in names for names in large.values())]
+        cells = super().totals(*dict.fromkeys([*(dimension.key for dimension in large), *early]), **computed)
+        for dimension, names in large.items():
+            cells = self.describe(cells, dimension, *names)
         return cells.groupBy(*attributes, *computed).agg(*rolled_up())
 
-    def _size(self, dimension: Dimension) -> int:
-        return self.warehouse.size(dimension.table)
-
-    def _dimensions(self, attributes: Sequence[str]) -> list[Lookup]:
-        return [
-            self.warehouse.as_lookup(dimension.table, [dimension.key], *wanted)
-            for dimension in DIMENSIONS
-            if (wanted := _among(attributes, dimension.attributes))
-        ]
+    def _to_join(self, attributes: Sequence[str]) -> dict[Dimension, tuple[str, ...]]:
+        lacking = [name for name in attributes if name not in self._facts.columns]
+        return {dimension: names for dimension in DIMENSIONS if (names := _among(lacking, dimension.attributes))}
 
 
 class StagedSales(SalesModel):
