@@ -9,7 +9,7 @@ from tests.comparison import assert_same_rows, expected, records
 from tests.samples import AWKWARD_TARGETS, notice, order, write_staging
 from tillmark.operators.checks import CheckFailed
 from tillmark.plans import gates, stages, tables
-from tillmark.plans.rebuild import rebuild_warehouse
+from tillmark.plans.rebuild import gated_star, rebuild_warehouse
 from tillmark.plans.reconciliation import reconcile
 from tillmark.sources.staging import ORDERS, read_staged
 from tillmark.sources.warehouse import Warehouse
@@ -133,12 +133,24 @@ def test_a_stopped_rebuild_releases_nothing_and_then_resumes(spark, tmp_path, mo
     assert Warehouse(spark, output).read("fact_order_line").count() == 2
 
 
-def test_a_star_that_does_not_reconcile_is_not_released(spark, tmp_path, monkeypatch):
+def test_a_star_that_does_not_reconcile_is_neither_released_nor_resumed(spark, tmp_path, monkeypatch):
+    staging, output = write_staging(tmp_path, [order(), order(order_id="O-2")]), str(tmp_path / "star")
     keyed = stages.with_keys
-    monkeypatch.setattr(stages, "with_keys", lambda *arguments: keyed(*arguments).where("order_id = 'O-1'"))
-    with pytest.raises(CheckFailed, match="clean vs line fact"):
-        rebuild_warehouse(spark, write_staging(tmp_path, [order(), order(order_id="O-2")]), str(tmp_path / "star"))
-    assert not Warehouse(spark, str(tmp_path / "star")).tables
+    with monkeypatch.context() as patch, pytest.raises(CheckFailed, match="clean vs line fact"):
+        patch.setattr(stages, "with_keys", lambda *arguments: keyed(*arguments).where("order_id = 'O-1'"))
+        rebuild_warehouse(spark, staging, output)
+    assert not Warehouse(spark, output).tables
+    assert_same_rows(rebuild_warehouse(spark, staging, output), expected(staging, "warehouse_audit"))
+
+
+def test_a_star_is_reused_only_if_it_is_reconciled_and_current(spark, awkward, awkward_star, tmp_path):
+    release = Warehouse(spark, awkward_star).release
+    assert gated_star(spark, awkward, awkward_star).release == release
+    unchecked = Warehouse(spark, str(tmp_path))
+    unchecked.tables = Warehouse(spark, awkward_star).tables
+    unchecked.publish()
+    with pytest.raises(CheckFailed, match="never been reconciled"):
+        gated_star(spark, unchecked.root, awkward_star)
 
 
 def test_a_sound_star_passes_the_gate(spark, awkward, awkward_star):

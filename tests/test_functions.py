@@ -1,9 +1,13 @@
 """Column expressions, against hand-worked values. The corrupt texts are made up."""
 
+import random
+import re
 from collections.abc import Callable, Mapping
-from datetime import date
-from decimal import Decimal
+from contextlib import suppress
+from datetime import date, datetime
+from decimal import ROUND_HALF_UP, Context, Decimal
 from functools import partial
+from itertools import product
 
 import pytest
 from pyspark.sql import Column
@@ -43,6 +47,30 @@ def test_quantities_and_rates_take_no_commas(spark, either_ansi_mode):
     check(spark, partial(parsing.read_decimal, data_type=parsing.RATE), rates)
 
 
+def test_random_texts_are_read_as_plain_python_reads_them(spark):
+    def money(raw: str) -> Decimal | None:
+        bare = raw.strip(" ").replace(",", "")
+        if not re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", bare):
+            return None
+        amount = Decimal(bare).quantize(Decimal("0.0001"), ROUND_HALF_UP, Context(prec=99))
+        return amount if abs(amount) < 10**10 else None
+
+    def day(raw: str) -> date | None:
+        for pattern, length in (("%m/%d/%Y", None), ("%Y-%m-%d", 10), ("%d-%m-%Y", 10)):
+            with suppress(ValueError):
+                if " " not in raw.strip(" ") and length in (None, len(raw.strip(" "))):
+                    return datetime.strptime(raw.strip(" "), pattern).date()
+        return None
+
+    rng = random.Random(5)
+    pieces = ["0", "1", "5", "49", "99999", "00005", ".", ".", ",", "-", " ", "e", "+"]
+    numbers = {"".join(rng.choices(pieces, k=rng.randint(1, 6))) for _ in range(5000)}
+    check(spark, parsing.read_money, {raw: money(raw) for raw in numbers})
+    parts = ["0", "2", "02", "12", "13", "29", "31", " 4", "0000", "0001", "1582", "1900", "2020 "]
+    dates = [separator.join(three) for separator in "/-" for three in product(parts, repeat=3)]
+    check(spark, parsing.read_date, {raw: day(raw) for raw in dates})
+
+
 def test_postal_codes_get_five_characters(spark):
     check(spark, text.postal_code, {"1810": "01810", " 1234567": "12345", " ": "UNKNOWN", None: "UNKNOWN"})
 

@@ -9,7 +9,9 @@ from tillmark.crosscheck import statements
 from tillmark.profiling import feeds
 from tillmark.sources.warehouse import Warehouse
 
-PROFILES = {name: job for name, job in batch_jobs().items() if job.__module__ == feeds.__name__ and name in statements()}
+PROFILES = {
+    name: job for name, job in batch_jobs().items() if job.__module__ == feeds.__name__ and name in statements()
+}
 
 
 @pytest.mark.parametrize("name", PROFILES)

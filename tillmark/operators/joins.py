@@ -61,12 +61,16 @@ def with_scalars(rows: DataFrame, *aggregates: DataFrame) -> DataFrame:
     return rows.withColumns(packed).select(*rows.columns, *(f"{name}.*" for name in packed))
 
 
-def lookup(rows: DataFrame, *lookups: Lookup, rows_per_salt: int = _ROWS_PER_SALT) -> DataFrame:
+def lookup(
+    rows: DataFrame, *lookups: Lookup, keys_like: DataFrame | None = None, rows_per_salt: int = _ROWS_PER_SALT
+) -> DataFrame:
     """Add the columns of each lookup table to `rows`, as nulls where it lacks the key.
 
     A table is broadcast if its measured size is within the session's threshold. A larger one is joined by
-    shuffle, with the rows of each hot key spread over many tasks.
+    shuffle, with the rows of each hot key spread over many tasks. Hot keys are found by counting `rows`, or
+    `keys_like` where that has much the same keys and is cheaper to read.
     """
+    counted = rows if keys_like is None else keys_like
     limit = broadcast_limit(rows.sparkSession)
     joined = rows
     for wanted in lookups:
@@ -74,7 +78,7 @@ def lookup(rows: DataFrame, *lookups: Lookup, rows_per_salt: int = _ROWS_PER_SAL
         if size <= limit:
             joined = join_on(joined, F.broadcast(wanted.table), wanted.keys)
         else:
-            joined = _salted_join(joined, wanted, _hot_keys(rows, wanted.keys, rows_per_salt))
+            joined = _salted_join(joined, wanted, _hot_keys(counted, wanted.keys, rows_per_salt))
     return joined
 
 

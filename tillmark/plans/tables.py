@@ -17,17 +17,19 @@ from tillmark.sources.staging import ORDERS, RETURNS, read_staged
 from tillmark.sources.warehouse import Warehouse
 from tillmark.star.cleaning import classify, clean_lines, rejected_rows
 from tillmark.star.dimensions import CUSTOMER, GEOGRAPHY, PRODUCT
-from tillmark.star.tables import REJECTED, STAR_TABLES
+from tillmark.star.tables import FACT_TARGET, REJECTED, STAR_TABLES
 from tillmark.star.targets import mapped_sheet
 
+_KEYED_TABLES = STAR_TABLES.keys() - {FACT_TARGET.name}
+
 
 @contextmanager
 def _publishing(spark: SparkSession, output: str | None) -> Iterator[Warehouse]:
     """Publish at the end, unless that would mix new star tables with old ones whose keys they no longer match."""
     warehouse = Warehouse(spark, output)
-    before = dict(warehouse.tables)
+    before = {name: table.paths for name, table in warehouse.tables.items() if name in _KEYED_TABLES}
     yield warehouse
-    stale = [name for name in STAR_TABLES if name in before and before[name].paths == warehouse.tables[name].paths]
+    stale = [name for name, paths in before.items() if paths == warehouse.tables[name].paths]
     if stale:
         raise ValueError(f"{output} also holds {', '.join(stale)}: rebuild the whole warehouse, or use another folder")
     warehouse.publish()
@@ -104,6 +106,11 @@ def build_fact_return(spark: SparkSession, staging: str, output: str | None = No
 
 
 def build_fact_target(spark: SparkSession, staging: str, output: str | None = None) -> DataFrame:
-    """Repair the targets sheet into one revenue target per region and year, reporting the rows it can't use."""
-    with _publishing(spark, output) as warehouse:
-        return stages.write_target_fact(warehouse, mapped_sheet(spark, staging))
+    """Repair the targets sheet into one revenue target per region and year, reporting the rows it can't use.
+
+    Targets share no keys with the other tables, so `output` may be a star whose sheet has just been corrected.
+    """
+    warehouse = Warehouse(spark, output)
+    targets = stages.write_target_fact(warehouse, mapped_sheet(spark, staging))
+    warehouse.publish()
+    return targets

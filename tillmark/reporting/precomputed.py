@@ -13,12 +13,13 @@ from tillmark.functions.measures import (
     STANDARD_FORMULAS,
     derived,
     discount_totals,
+    line_totals,
     orders_lost_profit,
     rolled_up,
     sums,
 )
 from tillmark.operators.frames import conform
-from tillmark.operators.grouping import by_levels, densified
+from tillmark.operators.grouping import Levels, by_levels, densified
 from tillmark.operators.joins import join_on
 from tillmark.policy import FIRST_YEAR, FLAT_CAP, LAST_YEAR, MONTHS, SURVIVAL_RATE
 from tillmark.reporting.catalogue import FORMULAS
@@ -29,18 +30,32 @@ _CUBE = ("year", "region", "category", "segment")
 _SLICER_CHOICES = {"total": [], "year": ["year"], "region": ["region"], "year_region": ["year", "region"]}
 
 
+def _cube_levels(*columns: str) -> Levels:
+    subsets = (subset for size in range(len(columns) + 1) for subset in combinations(columns, size))
+    return {",".join(subset) or "total": subset for subset in subsets}
+
+
+def _cube_customers(lines: DataFrame) -> DataFrame:
+    """A customer has one segment, so counts add up across segments and only half the levels need the customers."""
+    others = [name for name in _CUBE if name != "segment"]
+    by_segment = customer_counts(lines, {level: [*cell, "segment"] for level, cell in _cube_levels(*others).items()})
+    counts = sums("customers", "repeat_customers", "new_customers")
+    by_segment = by_segment.withColumnRenamed("level", "rest")
+    rolled = by_levels(by_segment, _cube_levels("segment"), *counts, each=["rest", *others])
+    level = F.expr("if(level = 'segment', concat_ws(',', nullif(rest, 'total'), level), rest)")
+    return rolled.withColumn("level", level).drop("rest")
+
+
 def measure_cube(spark: SparkSession, source: Source) -> DataFrame:
     """The base, ratio, return and customer measures, exact, for each combination of year, region, category, segment.
 
     Amounts, orders and customers are each reduced to their own finest grain before the sixteen levels are formed.
     """
-    subsets = (subset for size in range(len(_CUBE) + 1) for subset in combinations(_CUBE, size))
-    levels = {",".join(subset) or "total": subset for subset in subsets}
-    model = open_model(spark, source).for_reuse(*_CUBE)
-    lines = model.lines(*_CUBE, "is_returned")
-    amounts = by_levels(model.totals(*_CUBE, "is_returned"), levels, *rolled_up(), *returned_totals())
-    cell = ["level", *_CUBE]
-    cube = join_on(join_on(amounts, order_counts(lines, levels), cell), customer_counts(lines, levels), cell)
+    levels, cell = _cube_levels(*_CUBE), ["level", *_CUBE]
+    lines = open_model(spark, source).for_reuse(*_CUBE).lines(*_CUBE, "is_returned")
+    finest = lines.groupBy(*_CUBE, "is_returned").agg(*line_totals())
+    amounts = by_levels(finest, levels, *rolled_up(), *returned_totals())
+    cube = join_on(join_on(amounts, order_counts(lines, levels), cell), _cube_customers(lines), cell)
     return conform(
         cube.withColumns(derived(*STANDARD_FORMULAS)).withColumnRenamed("level", "grouped_by"),
         """grouped_by string, year int, region string, category string, segment string, lines bigint, orders bigint,

@@ -14,20 +14,15 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These give way to whatever the cluster or the caller has chosen.
 _PREFERENCES = {"spark.sql.session.timeZone": "UTC", "spark.sql.autoBroadcastJoinThreshold": "64m"}
 
 
-def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply the settings on which the session has made no choice of its own, and return their names."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
-
-
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without `master`, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("tillmark").config(map={**_STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    set_where_unset(spark, _PREFERENCES)
+    for name, value in _PREFERENCES.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
     return spark

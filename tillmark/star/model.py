@@ -109,11 +109,12 @@ class StarSales(SalesModel):
 class StagedSales(SalesModel):
     """The model over the staging tables. Natural ids serve as keys, so nothing has to be sorted or numbered."""
 
-    def __init__(self, spark: SparkSession, staging: str, clean: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, staging: str, stored_clean: DataFrame | None = None):
         self.spark = spark
         self._staging = staging
-        self._is_stored = clean is not None
-        self._clean = clean_lines(classify(read_staged(spark, staging, ORDERS))) if clean is None else clean
+        self._is_stored = stored_clean is not None
+        self._files = stored_clean if self._is_stored else read_staged(spark, staging, ORDERS)
+        self._clean = stored_clean if self._is_stored else clean_lines(classify(self._files))
         self._lookups: dict[Hashable, Lookup] = {}
 
     def lines(self, *attributes: str) -> DataFrame:
@@ -124,7 +125,9 @@ class StagedSales(SalesModel):
             if (wanted := _among(attributes, dimension.descriptions + dimension.computed))
         ]
         own = self._as_written(attributes).drop(*CUSTOMER.descriptions, *PRODUCT.descriptions)
-        described = lookup(own, *together(self.spark, [*tables, self._returns] if flagged else tables))
+        raw_keys = self._files.withColumns({each.key: F.trim(*each.natural_key) for each in (CUSTOMER, PRODUCT)})
+        lookups = together(self.spark, [*tables, self._returns] if flagged else tables)
+        described = lookup(own, *lookups, keys_like=raw_keys)
         return described.fillna(False, "is_returned") if flagged else described
 
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:

@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.session import set_where_unset
 from tillmark.sources.staging import staging_schema
 from tillmark.sources.warehouse import Warehouse
 
@@ -53,11 +52,22 @@ def deliver(
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state off the heap, unless the session has made its own choice."""
-    changed = set_where_unset(spark, _STATE_ON_DISK)
+def keeping_state(spark: SparkSession, partitions: int | None, on_disk: bool = False) -> Iterator[None]:
+    """Lay out the state of queries started in this block, and then put the session's settings back.
+
+    Spark fixes both the number of state partitions and the kind of store when a query first starts.
+    """
+    settings = dict(_STATE_ON_DISK) if on_disk else {}
+    if partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in changed:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

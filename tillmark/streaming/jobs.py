@@ -23,12 +23,15 @@ from tillmark.star.cleaning import classify, clean_lines, rejected_rows, return_
 from tillmark.star.dimensions import PRODUCT
 from tillmark.star.model import Source, open_model
 from tillmark.star.tables import ORDERS_CLEAN, REJECTED
-from tillmark.streaming.arrivals import deliver, state_on_disk
+from tillmark.streaming.arrivals import deliver, keeping_state
 
 DAILY_SALES = "daily_sales"
 RETURNED_ORDERS = "returned_orders"
 CAP_BREACHES = "cap_breaches"
 
+# Each task reduces its rows to one per day and region first, so a few partitions suffice for any volume.
+_DAILY_STATE_PARTITIONS = 4
+
 
 def start_clean_orders(orders: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Append each arriving row to the clean lines or, with its reason, to the quarantine."""
@@ -75,7 +78,8 @@ def start_daily_sales(orders: DataFrame, output: str, every: str | None = None)
     def merge(warehouse: Warehouse, changed: DataFrame) -> None:
         upsert(warehouse, DAILY_SALES, changed, day, "One row per order date and region.")
 
-    return deliver(days, output, merge, every)
+    with keeping_state(orders.sparkSession, _DAILY_STATE_PARTITIONS):
+        return deliver(days, output, merge, every)
 
 
 def daily_sales(spark: SparkSession, output: str) -> DataFrame:
@@ -83,12 +87,13 @@ def daily_sales(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_returned_orders(
-    orders: DataFrame, returns: DataFrame, output: str, every: str | None = None
+    orders: DataFrame, returns: DataFrame, output: str, every: str | None = None, state_partitions: int | None = None
 ) -> StreamingQuery:
     """Keep one row per order that has both a clean line and a return notice, whichever came first.
 
     Lines and notices feed one running total per order rather than a stream-to-stream join. That holds a notice
-    until its lines arrive, and keeps one small state row per order instead of every line.
+    until its lines arrive, and keeps one small state row per order instead of every line. The state
+    grows with the orders: `state_partitions` defaults to the session's shuffle partitions and can't change later.
     """
     lines = clean_lines(classify(orders)).select("order_id", "order_date", "sales", "profit")
     notices = return_notices(returns).selectExpr("order_id", "true AS is_notice")
@@ -107,7 +112,7 @@ def start_returned_orders(
     def merge(warehouse: Warehouse, changed: DataFrame) -> None:
         upsert(warehouse, RETURNED_ORDERS, changed, ["order_id"], "One row per returned order.")
 
-    with state_on_disk(orders.sparkSession):
+    with keeping_state(orders.sparkSession, state_partitions, on_disk=True):
         return deliver(totals.where("order_lines > 0 AND notices > 0"), output, merge, every)
 
 
