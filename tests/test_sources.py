@@ -7,6 +7,7 @@ from tests.samples import order, write_staging
 from tillmark.operators.checks import CheckFailed
 from tillmark.operators.frames import literal_table
 from tillmark.sources import extracts
+from tillmark.sources.csv_files import read_csv
 from tillmark.sources.extracts import stage_extracts
 from tillmark.sources.merge import upsert
 from tillmark.sources.staging import ORDERS, REGION_MAP, RETURNS, fingerprint, read_staged
@@ -22,6 +23,13 @@ def field(value: str | None) -> str:
     return '"' + value.replace('"', '""') + '"' if not value or set(value) & set(',"\r\n') else value
 
 
+@pytest.fixture(params=["whole", "split"])
+def any_file_size(request, configure):
+    """Files are read whole when they fit a task, and as text lines when they don't."""
+    if request.param == "split":
+        configure("spark.sql.files.maxPartitionBytes", "2k")
+
+
 def stage_returns(spark, tmp_path, text: str):
     (tmp_path / "returns.csv").write_bytes(text.encode())
     return stage_extracts(spark, {RETURNS: str(tmp_path / "returns.csv")}, str(tmp_path / "root"))
@@ -31,7 +39,7 @@ def staged_returns(spark, tmp_path) -> list[tuple]:
     return sorted(map(tuple, read_staged(spark, str(tmp_path / "root" / "staging"), RETURNS).collect()), key=repr)
 
 
-def test_every_value_survives_the_load(spark, tmp_path):
+def test_every_value_survives_the_load(spark, tmp_path, any_file_size):
     rows = [(first, second) for first in HARD_VALUES for second in HARD_VALUES] + [(None, None)] * 2
     totals = stage_returns(spark, tmp_path, "Returned ,Order\n" + "".join(f"{field(a)},{field(b)}\n" for a, b in rows))
     assert staged_returns(spark, tmp_path) == sorted(rows, key=repr)
@@ -47,9 +55,25 @@ def test_every_value_survives_the_load(spark, tmp_path):
     ]
 
 
-def test_a_spreadsheet_export_loads(spark, tmp_path):
-    stage_returns(spark, tmp_path, '\ufeffReturned,Order\r\nYes,A\r\n\r\n"No\nway",B')
-    assert staged_returns(spark, tmp_path) == [("No\nway", "B"), ("Yes", "A")]
+def test_a_spreadsheet_export_loads(spark, tmp_path, any_file_size):
+    stage_returns(spark, tmp_path, "\N{BOM}Returned,Order\r\n" + "Yes,A\r\n" * 400 + '\r\n"No\nway",B')
+    assert staged_returns(spark, tmp_path) == [("No\nway", "B")] + [("Yes", "A")] * 400
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, as_if_large):
+    # The middle lines of the long value look like records of their own.
+    rows = [("Yes", f"O-{number}") for number in range(20_000)] + [("a\nYes,O-1\n" * 9000 + "z", "long")]
+    (tmp_path / "large.csv").write_text("a,b\n" + "".join(f"{field(a)},{b}\n" for a, b in rows))
+    loaded = read_csv(spark, str(tmp_path / "large.csv"), "a string, b string")
+    collected = loaded.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted(row[:2] for row in collected) == sorted(rows)
+    assert len({row.task for row in collected}) > 3
+
+
+def test_a_quote_that_is_never_closed_stops_a_split_load(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "2k")
+    with pytest.raises(CheckFailed, match="never closed"):
+        stage_returns(spark, tmp_path, 'a,b\nYes,"A\n' + "Yes,B\n" * 400)
 
 
 def test_loading_creates_both_layers_and_a_rerun_replaces_the_table(spark, tmp_path):
@@ -62,16 +86,16 @@ def test_loading_creates_both_layers_and_a_rerun_replaces_the_table(spark, tmp_p
 
 
 @pytest.mark.parametrize("record", ["Yes", "Yes,B,extra", "Yes,B,"])
-def test_a_record_with_the_wrong_number_of_fields_stops_the_load(spark, tmp_path, record):
+def test_a_record_with_the_wrong_number_of_fields_stops_the_load(spark, tmp_path, any_file_size, record):
     stage_returns(spark, tmp_path, "a,b\nYes,A\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
-        stage_returns(spark, tmp_path, f"a,b\nYes,C\n{record}\n")
+        stage_returns(spark, tmp_path, "a,b\n" + "Yes,C\n" * 400 + f"{record}\n")
     assert staged_returns(spark, tmp_path) == [("Yes", "A")]
 
 
 def test_a_load_that_loses_a_row_does_not_tie_out(spark, tmp_path, monkeypatch):
-    read = extracts.read_extract
-    monkeypatch.setattr(extracts, "read_extract", lambda *arguments: read(*arguments).distinct())
+    read = extracts.read_csv
+    monkeypatch.setattr(extracts, "read_csv", lambda *arguments: read(*arguments).distinct())
     with pytest.raises(CheckFailed, match="2 lines"):
         stage_returns(spark, tmp_path, "a,b\nYes,A\nYes,A\n")
 

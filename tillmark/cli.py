@@ -38,6 +38,10 @@ def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     return found
 
 
+def _options(job: Callable) -> list[str]:
+    return list(inspect.signature(job).parameters)[2:]
+
+
 def _parameter(text: str) -> tuple[str, object]:
     """`name=value`, where the value is JSON or else plain text. Fractions are read as exact decimals."""
     name, equals, value = text.partition("=")
@@ -51,8 +55,7 @@ def _parameter(text: str) -> tuple[str, object]:
 
 def _list_jobs(_: argparse.Namespace) -> None:
     for name, job in batch_jobs().items():
-        options = ", ".join(list(inspect.signature(job).parameters)[2:])
-        print(f"{name}({options})\n    {purpose(job)}")
+        print(f"{name}({', '.join(_options(job))})\n    {purpose(job)}")
 
 
 def _list_measures(_: argparse.Namespace) -> None:
@@ -62,11 +65,16 @@ def _list_measures(_: argparse.Namespace) -> None:
 
 def _stage(arguments: argparse.Namespace) -> None:
     extracts = {table: path for table in TEXT_COLUMNS if (path := getattr(arguments, table))}
+    if not extracts:
+        raise SystemExit("name at least one extract to load")
     stage_extracts(start_session(), extracts, arguments.root).show(100, truncate=False)
 
 
 def _run(arguments: argparse.Namespace) -> None:
-    result = batch_jobs()[arguments.job](start_session(), arguments.source, **dict(arguments.parameters))
+    job, parameters = batch_jobs()[arguments.job], dict(arguments.parameters)
+    if unknown := parameters.keys() - _options(job):
+        raise SystemExit(f"{arguments.job}({', '.join(_options(job))}) doesn't take {', '.join(sorted(unknown))}")
+    result = job(start_session(), arguments.source, **parameters)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:

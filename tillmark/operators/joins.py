@@ -1,6 +1,5 @@
 """Many-to-one joins that treat null as a value and survive hot keys."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -8,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.operators.lineage import pin
+from tillmark.session import size_setting
 
 _ROW_OVERHEAD_BYTES = 24
 _FIELD_BYTES = 8
@@ -43,9 +43,7 @@ def pinned_lookup(table: DataFrame, keys: Sequence[str]) -> Lookup:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative where broadcasts are switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -57,6 +57,7 @@ QUESTIONS: dict[str, tuple[Question, ...]] = {
         products.product_action_list,
         products.product_rank_measures,
         products.product_drillthrough,
+        products.latest_product_description,
     ),
     "discounts": (
         discounts.discount_by_year,

@@ -33,6 +33,9 @@ class RegionScope(SalesModel):
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         return self._model.members(dimension, *attributes)
 
+    def clean_lines(self) -> DataFrame:
+        return self._model.clean_lines().where(self._is_visible())
+
     def targets(self) -> DataFrame:
         return self._model.targets().where(self._is_visible())
 

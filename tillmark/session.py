@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. The library also works in any other session."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -26,3 +27,9 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
+
+
+def size_setting(spark: SparkSession, name: str) -> int:
+    """The value in bytes of a setting such as `64m`."""
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
+    return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)

@@ -3,14 +3,15 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.functions.arithmetic import or_zero, sum_if
 from tillmark.operators.checks import require
 from tillmark.operators.concurrency import together
 from tillmark.operators.frames import literal_table, stacked, union_all
+from tillmark.sources.csv_files import count_lines, read_csv
 from tillmark.sources.folder import Folder
 from tillmark.sources.staging import REGION_MAP, staging_schema
 from tillmark.sources.warehouse import Warehouse
@@ -45,40 +46,14 @@ def default_region_map(spark: SparkSession) -> DataFrame:
     return literal_table(spark, spellings, staging_schema(REGION_MAP))
 
 
-def read_extract(spark: SparkSession, path: str, table: str, multiline: bool = True) -> DataFrame:
-    """Read UTF-8 CSV files with a header into a staging table's columns, by position.
-
-    An unquoted empty field is null and a quoted one is empty text. A record with too many or too few fields is an
-    error. Allowing line breaks inside values makes each file one task; turn `multiline` off to split huge files.
-    """
-    return spark.read.csv(
-        path,
-        schema=staging_schema(table),
-        header=True,
-        escape='"',
-        multiLine=multiline,
-        mode="FAILFAST",
-        # With the default of "", Spark would turn quoted empty text into null as well.
-        nullValue=uuid4().hex,
-    )
-
-
-def _lines_in_files(spark: SparkSession, path: str) -> int:
-    """Non-empty text lines below the headers, counted without the CSV parser."""
-    lines = spark.read.text(path).where("value <> ''").groupBy("_metadata.file_path").count()
-    return lines.selectExpr("sum(count - 1)").first()[0] or 0
-
-
-def _tie_out(loaded: DataFrame, path: str, lines_in_files: int) -> None:
-    """Every line of the files must start a loaded row or continue one after a line break inside a value."""
-    continuations = F.regexp_count(F.concat_ws(",", *loaded.columns), F.lit(r"[\r\n]+"))
-    rows, lines = loaded.agg(F.count("*"), F.sum(continuations + 1)).first()
-    require((lines or 0) == lines_in_files, f"{path} has {lines_in_files} lines, but its {rows} rows cover {lines}")
-
-
-def _load(layer: Warehouse, table: str, path: str, multiline: bool) -> DataFrame:
-    loaded = layer.write(table, read_extract(layer.spark, path, table, multiline), f"As delivered in {path}.")
-    _tie_out(loaded, path, _lines_in_files(layer.spark, path))
+def _load(layer: Warehouse, table: str, path: str) -> DataFrame:
+    """Load one extract and tie it out: every line of its files must start a row or continue one inside a value."""
+    loaded = layer.write(table, read_csv(layer.spark, path, staging_schema(table)), f"As delivered in {path}.")
+    text = F.concat_ws(",", *loaded.columns)
+    breaks = sum_if(text.contains("\n") | text.contains("\r"), F.regexp_count(text, F.lit(r"[\r\n]+")))
+    accounted = loaded.agg(F.count("*"), F.count("*") + or_zero(breaks))
+    (rows, covered), lines = together(layer.spark, [accounted.first, partial(count_lines, layer.spark, path)])
+    require(covered == lines, f"{path} has {lines} lines, but the {rows} rows loaded from it cover {covered}")
     return loaded
 
 
@@ -95,14 +70,14 @@ def _control_totals(loaded: DataFrame, feed: str) -> DataFrame:
     return stacked(loaded, "column_name", per_column).select(F.lit(feed).alias("feed"), "*")
 
 
-def stage_extracts(spark: SparkSession, extracts: Mapping[str, str], root: str, multiline: bool = True) -> DataFrame:
+def stage_extracts(spark: SparkSession, extracts: Mapping[str, str], root: str) -> DataFrame:
     """Load CSV extracts, given as a path per staging table, into the staging layer under `root`.
 
     The tables are replaced together, once each ties out to its files. Returns control totals per feed and column
     for comparison with the sender's.
     """
     layer = Warehouse(spark, init_layers(spark, root).staging)
-    loaded = together(spark, [partial(_load, layer, table, path, multiline) for table, path in extracts.items()])
+    loaded = together(spark, [partial(_load, layer, table, path) for table, path in extracts.items()])
     if REGION_MAP not in layer.tables:
         layer.write(REGION_MAP, default_region_map(spark), "The usual spellings of each region.")
     layer.publish()

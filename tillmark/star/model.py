@@ -48,6 +48,10 @@ class SalesModel(ABC):
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         """One row per customer or per product, with its key and the named attributes."""
 
+    @abstractmethod
+    def clean_lines(self) -> DataFrame:
+        """The lines before they became facts, each with the descriptions that it was written with."""
+
     @abstractmethod
     def targets(self) -> DataFrame:
         """The `revenue_target` of each `region` and `year` that has one."""
@@ -83,6 +87,9 @@ class StarSales(SalesModel):
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         return self._warehouse.read(dimension.table).select(dimension.key, *attributes)
 
+    def clean_lines(self) -> DataFrame:
+        return self._warehouse.read(ORDERS_CLEAN.name)
+
     def targets(self) -> DataFrame:
         return self._warehouse.read(FACT_TARGET.name)
 
@@ -140,6 +147,9 @@ class StagedSales(SalesModel):
             return rows.withColumn(attributes[0], F.col(dimension.key))
         return super().describe(rows, dimension, *attributes)
 
+    def clean_lines(self) -> DataFrame:
+        return self._clean
+
     def targets(self) -> DataFrame:
         return target_facts(assess_targets(mapped_sheet(self.spark, self._staging)))
 
@@ -194,14 +204,6 @@ def open_model(spark: SparkSession, source: Source) -> SalesModel:
     return StarSales(warehouse) if FACT_ORDER_LINE.name in warehouse.tables else StagedSales(spark, source)
 
 
-def open_clean_lines(spark: SparkSession, location: str) -> DataFrame:
-    """The clean lines with their own descriptions, from a published star or from the staging tables."""
-    warehouse = Warehouse(spark, location)
-    if ORDERS_CLEAN.name in warehouse.tables:
-        return warehouse.read(ORDERS_CLEAN.name)
-    return clean_lines(classify(read_staged(spark, location, ORDERS)))
-
-
 def _among(names: Sequence[str], known: Sequence[str]) -> tuple[str, ...]:
     return tuple(name for name in known if name in names)
 
