@@ -121,7 +121,7 @@ def test_the_latest_version_comes_from_one_row(spark):
 
 def test_a_row_that_lacks_two_parents_is_one_orphan(spark):
     children = literal_table(spark, [(1, 1), (1, 9), (9, 9), (None, 1)], "a int, b int")
-    parents = {f"{key}s": Lookup(literal_table(spark, [(1,), (1,)], f"{key} int"), [key]) for key in "ab"}
+    parents = {f"{key}s": Lookup(literal_table(spark, [(1,), (2,)], f"{key} int"), [key]) for key in "ab"}
     assert count_orphans(children, parents) == {"as": 2, "bs": 2, "any": 3}
 
 

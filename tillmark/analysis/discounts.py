@@ -46,8 +46,7 @@ def _discount_levels(spark: SparkSession, source: Source, period: str) -> DataFr
 
 
 def discount_by_year(spark: SparkSession, source: Source) -> DataFrame:
-    """The level of discounting each year: the mean line's rate, and money given away over money that could
-    have been charged."""
+    """The level of discounting each year: the mean line's rate, and the share of list value given away."""
     return _discount_levels(spark, source, "year")
 
 

@@ -1,6 +1,7 @@
 """Integrity checks that stand in for the constraints a database would enforce."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +25,7 @@ def excess_rows(key: Sequence[str]) -> Column:
 
 def count_orphans(rows: DataFrame, parents: Mapping[str, Lookup]) -> dict[str, int]:
     """Count the rows whose key each parent lacks and, under `any`, the rows that lack at least one parent."""
-    markers = [
-        Lookup(parent.table.select(*parent.keys).distinct().withColumn(name, F.lit(True)), parent.keys, parent.size)
-        for name, parent in parents.items()
-    ]
+    markers = [replace(parent, table=parent.table.withColumn(name, F.lit(True))) for name, parent in parents.items()]
     missing = {name: f"`{name}` IS NULL" for name in parents}
     missing["any"] = " OR ".join(missing.values())
     counts = (f"count_if({condition}) AS `{name}`" for name, condition in missing.items())

@@ -36,7 +36,7 @@ def numbered_ranges(
     slices = _sorted(ranges, [counted.desc(), *order])
     sizes = slices.groupBy("_slice").agg(F.count_if(counted).alias("size"), F.min("_row").alias("first_row"))
     first_number = f"{after + 1} + sum(size) OVER (ORDER BY _slice) - size"
-    shifts = sizes.selectExpr("_slice", f"{first_number} - first_row AS _shift")
+    shifts = sizes.coalesce(1).selectExpr("_slice", f"{first_number} - first_row AS _shift")
     shifted = slices.join(F.broadcast(shifts), "_slice", "left")
     return shifted.select(F.when(counted, F.expr("_row + _shift")).alias(name), *ranges.columns)
 

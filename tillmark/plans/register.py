@@ -39,6 +39,7 @@ QUESTIONS: dict[str, tuple[Question, ...]] = {
         sales.period_growth,
         sales.profit_bridge,
         sales.margin_mix_rate,
+        sales.margin_mix_by_cut,
         sales.profit_change_contributors,
         sales.seasonality_index,
         sales.order_value_by_year,

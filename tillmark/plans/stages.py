@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillmark.operators.checks import count_orphans, excess_rows, require
 from tillmark.operators.concurrency import together
-from tillmark.operators.joins import Lookup, lookup
+from tillmark.operators.joins import Lookup, lookup, pinned_lookup
 from tillmark.operators.lineage import pin
 from tillmark.sources.staging import ORDERS, RETURNS, TARGETS, TEXT_COLUMNS, read_staged
 from tillmark.sources.warehouse import Warehouse
@@ -32,10 +32,16 @@ from tillmark.star.targets import THOUSANDS, assess_targets, target_facts
 AUDITS = "audits"
 
 
+def _known_keys(warehouse: Warehouse, parent: str, key: str) -> Lookup:
+    if (key,) in STAR_TABLES[parent].keys:
+        return warehouse.as_lookup(parent, [key])
+    return pinned_lookup(warehouse.read(parent).select(key).distinct(), [key])
+
+
 def orphans_of(warehouse: Warehouse, table: StarTable) -> dict[str, int]:
     """Count a table's rows that are missing from each parent in the warehouse, and from `any` of them."""
     present = [name for name in table.parents if name in warehouse.tables]
-    parents = {name: warehouse.as_lookup(name, [table.parents[name]]) for name in present}
+    parents = {name: _known_keys(warehouse, name, table.parents[name]) for name in present}
     return count_orphans(warehouse.read(table.name), parents) if parents else {"any": 0}
 
 

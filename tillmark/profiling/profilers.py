@@ -5,7 +5,7 @@ Most start from value counts, so that a test runs once per distinct value and a
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.arithmetic import or_zero, sum_if
@@ -107,9 +107,14 @@ def text_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def duplicate_kinds(rows: DataFrame, key: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-    """For each repeated non-null key, tell copies of one row from rows that differ in any of the table's columns."""
+    """For each repeated non-null key, tell copies of one row from rows that differ in any of the table's columns.
+
+    Rows are compared by SHA-256 digest, so that their text isn't shuffled. JSON keeps null apart from empty text.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.array(*rows.columns)), 256))
+    digested = rows.dropna(subset=list(key)).withColumn("digest", digest)
     keys = (
-        key_counts(rows.dropna(subset=list(key)), *rows.columns)
+        key_counts(digested, *key, *amounts, "digest")
         .groupBy(*key)
         .agg(
             F.sum("occurrences").alias("total_rows"),
@@ -129,9 +134,7 @@ def key_conflicts(rows: DataFrame, attributes: Mapping[str, Sequence[str]]) -> D
     pairs = ", ".join(f"'{key}', '{name}', {key}, {name}" for key, names in attributes.items() for name in names)
     count = sum(len(names) for names in attributes.values())
     seen = rows.selectExpr(f"stack({count}, {pairs}) AS (key_column, attribute, key_value, value)").dropna().distinct()
-    listed = F.array_join(F.sort_array(F.collect_list("value")), " | ")
-    return (
-        seen.groupBy("key_column", "attribute", "key_value")
-        .agg(F.count("*").alias("distinct_values"), listed.alias("attribute_values"))
-        .where("distinct_values > 1")
-    )
+    described = ["key_column", "attribute", "key_value"]
+    counted = seen.withColumn("distinct_values", F.count("*").over(Window.partitionBy(*described)))
+    listed = F.array_join(F.sort_array(F.collect_list("value")), " | ").alias("attribute_values")
+    return counted.where("distinct_values > 1").groupBy(*described, "distinct_values").agg(listed)

@@ -20,8 +20,8 @@ LINE_FACT_COLUMNS = (
     "is_returned",
 )
 
-# A full build also copies these onto the line fact. They have few values, so they cost next to nothing in Parquet,
-# and they spare most analyses a join with a dimension that may be too large to broadcast.
+# These are copied onto the line fact as well. They have few values, so they cost next to nothing in Parquet, and
+# they spare most analyses a join with a dimension that may be too large to broadcast.
 COPIED_ATTRIBUTES = ("region", "segment", "category", "sub_category")
 
 _ORDER_KEYS = ("date_key", "customer_key", "geography_key")

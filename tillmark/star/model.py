@@ -65,7 +65,7 @@ class SalesModel(ABC):
         return self.lines(*attributes).withColumns(computed).groupBy(*attributes, *computed).agg(*line_totals())
 
     def for_reuse(self, *attributes: str) -> "SalesModel":
-        """A model that is cheap to read several times, and that offers at least the named attributes."""
+        """A model that is cheap to read several times, but that need offer no attributes besides those named."""
         return self
 
 
