@@ -1,7 +1,8 @@
 """Compare Spark results with the same results stated in SQL and run on DuckDB."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import redirect_stdout
 from io import StringIO
 
@@ -35,6 +36,12 @@ def records(rows: DataFrame) -> list[dict]:
     return [row.asDict() for row in rows.collect()]
 
 
+def side_by_side(work: Callable, cases: Iterable[Hashable]) -> dict[Hashable, Future]:
+    """Do the work for all cases at once, as a job on small tables keeps only one core busy."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(work, case) for case in cases}
+
+
 def plan_of(rows: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain()

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.samples import write_awkward_staging
+from tests.samples import AS_IF_LARGE, write_awkward_staging
 from tillmark.plans.rebuild import build_star
 from tillmark.session import start_session
 
@@ -35,10 +35,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, str], None]) -> None:
-    """Make small tables take the paths of large ones: nothing fits a broadcast, and sorts have many slices."""
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    configure("spark.sql.files.maxPartitionBytes", "40k")
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)
 
 
 @pytest.fixture(scope="session")

@@ -10,6 +10,13 @@ import pyarrow.parquet as pq
 
 from tillmark.sources.staging import ORDERS, REGION_MAP, RETURNS, TARGETS, TEXT_COLUMNS, USER_REGIONS
 
+# Settings under which small tables take the paths of large ones: nothing fits a broadcast, sorts have many slices.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.files.maxPartitionBytes": "40k",
+}
+
 _LOAD_TYPES = {"load_id": pa.int64(), "loaded_at": pa.timestamp("us")}
 _FIRST_LOAD = {"load_id": 1, "loaded_at": datetime(2021, 3, 2, 2)}
 

@@ -1,11 +1,11 @@
 """Every analysis against its SQL statement, on staging tables and on a stored star, and some worked by hand."""
 
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from decimal import Decimal
 
 import pytest
 
-from tests.comparison import ask, assert_same_rows, expected, plan_of, records
+from tests.comparison import ask, assert_same_rows, expected, plan_of, records, side_by_side
 from tests.samples import notice, order, write_staging
 from tillmark.analysis import caps, customers, discounts, products, returns, rfm, sales, targets
 from tillmark.cli import batch_jobs
@@ -26,14 +26,13 @@ def run(spark, name: str, source: str, staging: str):
 
 
 def run_all(spark, source: str, staging: str) -> dict[str, Future]:
-    """The rows and the plan of every analysis. On small tables each keeps one core busy, so they run side by side."""
+    """The rows and the plan of every analysis."""
 
     def outcome(name: str) -> tuple[list[dict], str]:
         result = run(spark, name, source, staging)
         return records(result), plan_of(result)
 
-    with ThreadPoolExecutor(6) as pool:
-        return {name: pool.submit(outcome, name) for name in ANALYSES}
+    return side_by_side(outcome, ANALYSES)
 
 
 @pytest.fixture(scope="module")

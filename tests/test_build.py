@@ -2,11 +2,12 @@
 
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, expected, records
-from tests.samples import AWKWARD_TARGETS, notice, order, write_staging
+from tests.comparison import assert_same_rows, expected, records, side_by_side
+from tests.samples import AS_IF_LARGE, AWKWARD_TARGETS, notice, order, write_staging
 from tillmark.operators.checks import CheckFailed
 from tillmark.plans import gates, stages, tables
 from tillmark.plans.rebuild import gated_star, rebuild_warehouse
@@ -16,24 +17,37 @@ from tillmark.sources.warehouse import Warehouse
 from tillmark.star.cleaning import REJECT_RULES, classify_and_number
 from tillmark.star.tables import DIM_PRODUCT, FACT_ORDER_LINE
 
-
-@pytest.mark.parametrize(
-    ("job", "statement"),
-    [
-        (tables.quarantine_order_lines, "rejected_rows"),
-        (tables.clean_order_lines, "clean_lines"),
-        (tables.clean_returns, "returned_order_statuses"),
-        (tables.build_dim_date, "calendar_days"),
-        (tables.build_dim_customer, "customer_dimension"),
-        (tables.build_dim_product, "product_dimension"),
-        (tables.build_dim_geography, "geography_dimension"),
-        (tables.build_fact_order_line, "line_facts"),
-        (tables.build_fact_return, "return_facts"),
-        (tables.build_fact_target, "target_facts"),
-    ],
-)
-def test_tables_equal_their_sql(spark, awkward, as_if_large, job, statement):
-    assert_same_rows(job(spark, awkward).drop("order_line_key", "rejected_at"), expected(awkward, statement))
+BUILDERS = {
+    "line_facts": tables.build_fact_order_line,
+    "return_facts": tables.build_fact_return,
+    "target_facts": tables.build_fact_target,
+    "clean_lines": tables.clean_order_lines,
+    "rejected_rows": tables.quarantine_order_lines,
+    "returned_order_statuses": tables.clean_returns,
+    "calendar_days": tables.build_dim_date,
+    "customer_dimension": tables.build_dim_customer,
+    "product_dimension": tables.build_dim_product,
+    "geography_dimension": tables.build_dim_geography,
+}
+
+
+@pytest.fixture(scope="module")
+def built(spark, awkward):
+    session = spark.newSession()
+    for name, value in AS_IF_LARGE.items():
+        session.conf.set(name, value)
+    return side_by_side(lambda statement: BUILDERS[statement](session, awkward), BUILDERS)
+
+
+@pytest.mark.parametrize("statement", BUILDERS)
+def test_tables_equal_their_sql(awkward, built, statement):
+    assert_same_rows(built[statement].result().drop("order_line_key", "rejected_at"), expected(awkward, statement))
+
+
+def test_fact_files_are_in_date_order_even_after_shuffled_joins(built):
+    for uri in built["line_facts"].result().inputFiles():
+        days = pq.read_table(uri, columns=["date_key"])["date_key"].to_pylist()
+        assert days == sorted(days)
 
 
 def test_the_first_matching_reason_is_recorded_and_the_row_kept_verbatim(spark, tmp_path):

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from tests.brute_force import BruteForce
-from tests.comparison import ask, assert_same_rows, expected, plan_of
+from tests.comparison import ask, assert_same_rows, expected, plan_of, records, side_by_side
 from tillmark.analysis.sales import sales_kpis
 from tillmark.reporting.access import user_scope
 from tillmark.reporting.catalogue import MEASURES
@@ -16,28 +16,37 @@ from tillmark.star.model import open_model
 CAP, SURVIVAL = Decimal("0.10"), Decimal("0.40")
 SOME_DAYS = {date(2020, 2, 29), date(2021, 2, 28), date(2021, 5, 30), date(2021, 6, 30), date(2021, 12, 31)}
 
+# For each case: the grouping, the filters, and the attribute across which cells are ranked.
+SELECTIONS = {
+    "everything": ([], {}, None),
+    "one slice": ([], {"year": {2020}, "month_no": {2, 3}, "region": {"West", None}, "category": {"Furniture"}}, None),
+    "quarters": (["year_quarter", "sub_category"], {"region": {"West"}, "year": {2020, 2021}}, "sub_category"),
+    "weekdays by month": (["month_name"], {"year": {2021}, "is_weekend": {False}, "segment": {"Business"}}, None),
+    "days": (["date_key"], {"date_key": SOME_DAYS | {date(2021, 3, day) for day in range(1, 9)}}, None),
+    "products": (["product_name", "is_returned"], {"state": {"State 4"}, "year": {2021}}, "product_name"),
+    "one customer's bands": (["discount_band"], {"customer_id": {"C-1"}}, None),
+}
+
 
 @pytest.fixture(scope="module")
 def brute_force(awkward) -> BruteForce:
     return BruteForce(awkward)
 
 
-@pytest.mark.parametrize(
-    ("by", "filters", "ranked"),
-    [
-        ([], {}, None),
-        ([], {"year": {2020}, "month_no": {2, 3}, "region": {"West", None}, "category": {"Furniture"}}, None),
-        (["year_quarter", "sub_category"], {"region": {"West"}, "year": {2020, 2021}}, "sub_category"),
-        (["month_name"], {"year": {2021}, "is_weekend": {False}, "segment": {"Business"}}, None),
-        (["date_key"], {"date_key": SOME_DAYS | {date(2021, 3, day) for day in range(1, 9)}}, None),
-        (["product_name", "is_returned"], {"state": {"State 4"}, "year": {2021}}, "product_name"),
-        (["discount_band"], {"customer_id": {"C-1"}}, None),
-    ],
-)
-def test_every_measure_in_every_cell(spark, awkward_star, brute_force, by, filters, ranked):
-    cells = evaluate_measures(spark, awkward_star, by=by, filters=filters, discount_cap=CAP, survival_rate=SURVIVAL)
-    assert len(cells.columns) == len(by) + 59
-    assert_same_rows(cells, brute_force.cells(by, filters, ranked, CAP, SURVIVAL))
+@pytest.fixture(scope="module")
+def evaluated(spark, awkward_star):
+    def cells(case: str) -> list[dict]:
+        by, filters, _ = SELECTIONS[case]
+        return records(evaluate(open_model(spark, awkward_star), list(MEASURES), by, filters, CAP, SURVIVAL))
+
+    return side_by_side(cells, SELECTIONS)
+
+
+@pytest.mark.parametrize("case", SELECTIONS)
+def test_every_measure_in_every_cell(evaluated, brute_force, case):
+    cells = evaluated[case].result()
+    assert len(cells[0]) == len(SELECTIONS[case][0]) + 59
+    assert_same_rows(cells, brute_force.cells(*SELECTIONS[case], CAP, SURVIVAL))
 
 
 def test_the_default_evaluation_straight_from_staging(spark, awkward, brute_force):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.comparison import assert_same_rows, expected
+from tests.comparison import assert_same_rows, expected, records, side_by_side
 from tests.samples import order, write_staging
 from tillmark.cli import batch_jobs
 from tillmark.crosscheck import statements
@@ -14,9 +14,19 @@ PROFILES = {
 }
 
 
+@pytest.fixture(scope="module")
+def profiled(spark, awkward):
+    return side_by_side(lambda name: records(PROFILES[name](spark, awkward)), PROFILES)
+
+
 @pytest.mark.parametrize("name", PROFILES)
-def test_profiles_equal_their_sql(spark, awkward, name):
-    assert_same_rows(PROFILES[name](spark, awkward), expected(awkward, name))
+def test_profiles_equal_their_sql(awkward, profiled, name):
+    assert_same_rows(profiled[name].result(), expected(awkward, name))
+
+
+def test_an_empty_delivery_still_has_a_row_per_column(spark, tmp_path):
+    profile = feeds.profile_columns(spark, write_staging(tmp_path)).collect()
+    assert [row[1:] for row in profile] == [(0, 0, 0, 0, None, None)] * 21
 
 
 def test_estimated_cardinalities_are_close_and_the_counts_exact(spark, delivered):

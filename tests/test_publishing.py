@@ -1,5 +1,7 @@
 """Jobs that publish many tables from one star, and the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.comparison import ask, assert_same_rows, expected
@@ -98,3 +100,13 @@ def test_jobs_and_measures_are_listed(capsys):
     assert cli.main(["jobs"]) == cli.main(["measures"]) == 0
     listed = capsys.readouterr().out
     assert "margin_cliff(min_lines)" in listed and "aov: AOV" in listed
+
+
+def test_an_unknown_parameter_is_refused_before_anything_runs():
+    with pytest.raises(SystemExit, match="doesn't take depth"):
+        cli.main(["run", "margin_cliff", "nowhere", "depth=1"])
+
+
+def test_the_readme_names_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in cli.batch_jobs() if f"`{name}`" not in readme] == []

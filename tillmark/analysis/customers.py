@@ -66,8 +66,10 @@ def customer_activity(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def segment_activity(spark: SparkSession, source: Source) -> DataFrame:
-    """Which market segments are worth most per customer and which are fading: each year against the one before,
-    and lifetime figures with a null year."""
+    """Which market segments are worth most per customer and which are fading.
+
+    Each year is compared with the one before, and lifetime figures have a null year.
+    """
     lines = open_model(spark, source).lines("segment", "year")
     segments = by_levels(lines, YEARLY_AND_OVERALL, *line_totals(), *distinct_counts(), each=["segment"])
     in_time = Window.partitionBy("level", "segment").orderBy("year")

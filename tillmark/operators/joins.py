@@ -12,10 +12,10 @@ from tillmark.session import size_setting
 _ROW_OVERHEAD_BYTES = 24
 _FIELD_BYTES = 8
 
-# A key with more rows than this is spread over several tasks. Only the heaviest keys are, which bounds their
-# broadcast list; each other key then holds under a ten-thousandth of the rows and joins unsalted.
+# A key is hot if it has more rows than one salt should take and over a ten-thousandth of all rows. So there are
+# fewer than 10,000 hot keys, and their list is safe to broadcast. Other keys join unsalted.
 _ROWS_PER_SALT = 2_000
-_MAX_SALTED_KEYS = 10_000
+_MAX_HOT_KEYS = 10_000
 _MAX_SALTS = 50_000
 
 
@@ -81,9 +81,11 @@ def lookup(
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
-    salts = F.least(F.ceil(F.count("*") / rows_per_salt), F.lit(_MAX_SALTS)).cast("int")
-    counted = rows.groupBy(*keys).agg(salts.alias("_salts"))
-    return pin(counted.where("_salts > 1").orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS))
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    hot = with_scalars(counts, counts.selectExpr("sum(_rows) AS _all_rows")).where(
+        f"_rows > {rows_per_salt} AND _rows > _all_rows / {_MAX_HOT_KEYS}"
+    )
+    return pin(hot.selectExpr(*keys, f"int(least(ceil(_rows / {rows_per_salt}), {_MAX_SALTS})) AS _salts"))
 
 
 def _salted_join(rows: DataFrame, wanted: Lookup, hot_keys: DataFrame) -> DataFrame:

@@ -4,6 +4,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A longer reply from the JVM is sent in two parts, with a 40 ms wait for an acknowledgement in between.
+_CHUNK_BYTES = 4096
+
 
 class Folder:
     def __init__(self, spark: SparkSession, path: str):
@@ -31,7 +34,7 @@ class Folder:
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return b"".join(iter(lambda: stream.readNBytes(_CHUNK_BYTES), b"")).decode()
         finally:
             stream.close()
 

@@ -1,5 +1,8 @@
-"""The streaming jobs. Each `start_` function takes streams of raw rows and maintains tables at `output`; the
-function after it reads the result. Starting a job again on the same `output` resumes where it stopped."""
+"""The streaming jobs.
+
+Each `start_` function takes streams of raw rows and maintains tables at `output`; the function after it reads the
+result. Starting a job again on the same `output` resumes where it stopped.
+"""
 
 from functools import partial
 
