@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmark.operators.frames import conform
-from tillmark.policy import SKETCH_LOG2_BUCKETS
+from tillmark.policy import MAX_SKETCH_TASKS, SKETCH_LOG2_BUCKETS
 from tillmark.star.calendar import month_label
 from tillmark.star.model import Source, open_model
 
@@ -16,9 +16,6 @@ _QUANTILES = tuple(Decimal(quantile) for quantile in ("0.25", "0.50", "0.75", "0
 # An estimated quantile's rank is off by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 2000
 
-# Each group merges one sketch from every task that made them, so the number of those tasks is limited.
-_MAX_QUANTILE_SKETCHES = 4000
-
 
 def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated orders and customers per region, category and month, and customers over the trailing year.
@@ -55,7 +52,7 @@ def approx_order_value_quantiles(
     lines = open_model(spark, source).lines("year", "region").where("sales IS NOT NULL")
     orders = lines.groupBy("year", "region", "order_id").agg(F.sum("sales").cast("double").alias("value"))
     estimates = F.percentile_approx("value", [float(quantile) for quantile in quantiles], _QUANTILE_ACCURACY)
-    groups = orders.coalesce(_MAX_QUANTILE_SKETCHES).groupBy("year", "region")
+    groups = orders.coalesce(MAX_SKETCH_TASKS).groupBy("year", "region")
     groups = groups.agg(F.count("*").alias("orders"), estimates.alias("estimates"))
     by_quantile = F.explode(F.map_from_arrays(F.lit(list(quantiles)), "estimates")).alias("quantile", "order_value")
     return conform(

@@ -33,3 +33,5 @@ SURVIVAL_RATE = Decimal("0.75")
 
 # Distinct-count sketches of 2^14 buckets have a standard error below 1%.
 SKETCH_LOG2_BUCKETS = 14
+# One task merges a sketch from every task that made them, so the input is shared among no more than this many.
+MAX_SKETCH_TASKS = 4000

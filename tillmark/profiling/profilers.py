@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.arithmetic import or_zero, sum_if
 from tillmark.functions.text import folded, is_non_ascii, is_padded, quoted
 from tillmark.operators.frames import literal_table, stacked
-from tillmark.policy import SKETCH_LOG2_BUCKETS
-
-_SKETCH_MERGERS = 512
+from tillmark.policy import MAX_SKETCH_TASKS, SKETCH_LOG2_BUCKETS
 
 
 def rows_where(condition: Column | str) -> Column:
@@ -71,31 +69,19 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def estimated_column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Nulls, blanks and an estimate of distinct values.
-
-    Only a sketch per column and task is shuffled, and those are merged in two steps so that no task gets them all.
-    """
-    summaries = (
-        F.expr(
-            f"""struct(count({name}) AS filled, count_if(trim({name}) = '') AS blank, count_if({name} = '') AS empty,
-                       hll_sketch_agg({name}, {SKETCH_LOG2_BUCKETS}) AS sketch) AS {name}"""
-        )
-        for name in columns
-    )
-    shares = rows.withColumn("_share", F.spark_partition_id() % _SKETCH_MERGERS).groupBy("_share")
+    """Nulls, blanks and an estimate of distinct values. Nothing is shuffled but one sketch per column and task."""
 
     def profile(name: str) -> dict[str, str]:
-        # The sketch ignores empty text, which is a value too.
-        has_empty_text = f"least(count_if({name}.empty > 0), 1)"
+        # The sketch is given hashes because it would ignore empty text, which is a value too.
+        hashed = f"CASE WHEN {name} IS NOT NULL THEN xxhash64({name}) END"
         return {
-            "total_rows": "coalesce(sum(_rows), 0)",
-            "null_count": f"coalesce(sum(_rows - {name}.filled), 0)",
-            "blank_count": f"coalesce(sum({name}.blank), 0)",
-            "distinct_estimate": f"hll_sketch_estimate(hll_union_agg({name}.sketch)) + {has_empty_text}",
+            "total_rows": "count(*)",
+            "null_count": f"count(*) - count({name})",
+            "blank_count": f"count_if(trim({name}) = '')",
+            "distinct_estimate": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_LOG2_BUCKETS}))",
         }
 
-    merged = shares.agg(F.count("*").alias("_rows"), *summaries)
-    return stacked(merged, "column_name", {name: profile(name) for name in columns})
+    return stacked(rows.coalesce(MAX_SKETCH_TASKS), "column_name", {name: profile(name) for name in columns})
 
 
 def text_hygiene(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
