@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, NumericType, StringType, StructType
 
 from tillmark.operators.lineage import pin
 from tillmark.session import size_setting
@@ -31,8 +32,19 @@ class Lookup:
 def measure_bytes(table: DataFrame) -> int:
     """The table's size as uncompressed rows. File sizes can understate that many times over."""
     fixed = _ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(table.columns)
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in table.dtypes if kind == "string"]
-    return table.selectExpr(f"sum({' + '.join([f'{fixed}L', *texts])})").first()[0] or 0
+    varying = [_varying_bytes(f"`{field.name}`", field.dataType) for field in table.schema]
+    return table.selectExpr(f"sum({' + '.join([f'{fixed}L', *varying])})").first()[0] or 0
+
+
+def _varying_bytes(value: str, kind: DataType) -> str:
+    """SQL for the bytes that a value takes beyond its fixed field."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"coalesce(octet_length({value}), 0)"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return f"coalesce(array_size({value}), 0) * {_FIELD_BYTES}L"
+    if isinstance(kind, ArrayType | MapType | StructType):
+        return f"coalesce(octet_length(to_json({value})), 0)"
+    return "0"
 
 
 def pinned_lookup(table: DataFrame, keys: Sequence[str]) -> Lookup:

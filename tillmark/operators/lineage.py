@@ -1,13 +1,16 @@
 """Intermediate results kept in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.session import setting
 from tillmark.sources.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,13 +38,15 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def spill(rows: DataFrame) -> DataFrame:
+def spill(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like `pin`, but as Parquet: better for line-level data whose readers each want a few of its columns.
 
-    The files go in a new folder, which is removed when the application ends.
+    The files go in a new folder, which is removed when the application ends. The shuffle files that led to them
+    are of no further use, and are given up at once rather than at some later garbage collection.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "spill")
-    rows.write.parquet(path)
+    with setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.partitionBy(*partition_by).parquet(path)
     Folder(spark, path).remove_at_exit()
     return spark.read.schema(rows.schema).parquet(path)

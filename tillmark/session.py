@@ -1,7 +1,8 @@
 """A Spark session with the settings that suit these jobs. The library also works in any other session."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,3 +34,16 @@ def size_setting(spark: SparkSession, name: str) -> int:
     """The value in bytes of a setting such as `64m`."""
     amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name).strip().lower()).groups()
     return int(amount) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting a value for a while. If it has that value already, whoever set it is left to restore it."""
+    before = spark.conf.get(name)
+    if before != value:
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before != value:
+            spark.conf.set(name, before)
