@@ -13,7 +13,8 @@ from tillmark.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, ByteBpe
 from tillmark.llm.perfect_hash import PerfectHash
 from tillmark.operators.frames import literal_table
 
-PIECES = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u200b\0aeZ7٣½é漢🙂.'-", "'s", "'LL", " the", "ing", "<|endoftext|>", "e\u0301"]
+PIECES = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u200b\0aeZ7٣½é漢🙂.'-@[`{×"]
+PIECES += ["'s", "'LL", " the", "ing", "<|endoftext|>", "e\u0301"]
 
 
 @given(st.sets(st.binary(max_size=4), min_size=1, max_size=200).map(list), st.lists(st.binary(max_size=4)))
@@ -30,7 +31,8 @@ def test_ids_equal_tiktoken_and_decode_to_the_text(spark, bpe):
     published = tiktoken.Encoding("published", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     rng = random.Random(1)
     texts = ["".join(rng.choices(PIECES, k=rng.randrange(30))) for _ in range(2000)]
-    texts += [None, "", "twice", "twice", "a" * 20_001, " " * 999, prose(rng, 4000).replace(" ", ""), prose(rng, 400_000)]
+    texts += [None, "", "twice", "twice", "a" * 20_001, " " * 999]
+    texts += [prose(rng, 4000).replace(" ", ""), prose(rng, 400_000)]
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     rows = docs.select("text", bpe.encode("text").alias("ids")).select("*", bpe.decode("ids")).toArrow()
     assert len(rows) == len(texts)

@@ -34,7 +34,7 @@ def training() -> list[str | None]:
 
 @pytest.fixture(scope="module")
 def model(spark, training):
-    return train_language_model(documents(spark, enumerate(training)), feature_columns=1 << 12, head_words=100)
+    return train_language_model(documents(spark, enumerate(training)), feature_rows=1 << 12, head_words=100)
 
 
 def test_base_scores_equal_a_plain_count_on_odd_rows(spark, training, model):
@@ -66,7 +66,7 @@ def test_context_predicts_held_out_text_but_not_shuffled_text(spark, model):
 
 def test_training_does_not_depend_on_partitioning(spark, training, model):
     docs = documents(spark, reversed(list(enumerate(training))), partitions=5)
-    again = train_language_model(docs, feature_columns=1 << 12, head_words=100)
+    again = train_language_model(docs, feature_rows=1 << 12, head_words=100)
     np.testing.assert_allclose(again.weights, model.weights, atol=1e-3)
 
 
@@ -79,7 +79,7 @@ def test_the_next_leaf_has_total_probability_one(model):
 
 def test_counts_give_the_gradient_of_the_likelihood():
     rng = np.random.default_rng(5)
-    prior, weights = rng.dirichlet(np.ones(LEAVES)), rng.normal(0, 0.3, (FAN_OUT, 16)).astype(np.float32)
+    prior, weights = rng.dirichlet(np.ones(LEAVES)), rng.normal(0, 0.3, (16, FAN_OUT)).astype(np.float32)
     leaves, offsets = rng.integers(0, LEAVES, 60).astype(np.uint16), np.array([0, 25, 60])
     observed, expected = np.zeros((2, *weights.shape), np.float32)
     MaxEnt(TEMPLATES, prior, weights).add_counts(leaves, offsets, observed, expected)
@@ -90,7 +90,7 @@ def test_counts_give_the_gradient_of_the_likelihood():
 
 def test_empty_tables(spark):
     empty = documents(spark, [])
-    untrained = train_language_model(empty, feature_columns=64, steps=1)
+    untrained = train_language_model(empty, feature_rows=64, steps=1)
     assert score_documents(empty, untrained).count() == 0
     row = score_documents(documents(spark, [(1, "two words")]), untrained).first()
     assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, pytest.approx(0, abs=1e-5))

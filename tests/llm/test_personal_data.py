@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import documents, with_clashing_columns
-from tillmark.llm.deobfuscation import CUE, Normalised
+from tillmark.llm.deobfuscation import DISGUISE_CUE, Normalised
 from tillmark.llm.personal_data import find_personal_data, redact_personal_data, spans_in
 
 DISGUISED = [
@@ -66,7 +66,14 @@ def test_a_disguise_maps_back_to_its_source_characters(kind, written):
     before = "🙂 \ufb03\u200b says (dot) so: "
     text = f"{before}{written}, bye"
     assert spans_in(text) == [(kind, len(before), len(before) + len(written), True)]
-    assert pc.match_substring_regex(pa.array([written]), CUE)[0].as_py()
+    assert pc.match_substring_regex(pa.array([written]), DISGUISE_CUE)[0].as_py()
+
+
+@settings(max_examples=2000)
+@given(st.lists(st.sampled_from([*" .@(-1a)", "One", " six", " at ", " dot ", "plus ", "b.com", "org", "j_"])))
+def test_no_text_changes_without_a_cue(pieces):
+    text = "".join(pieces)
+    assert Normalised(text).text == text or pc.match_substring_regex(pa.array([text]), DISGUISE_CUE)[0].as_py()
 
 
 @pytest.mark.parametrize("text", HARMLESS)

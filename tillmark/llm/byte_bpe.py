@@ -1,15 +1,17 @@
 """Byte-level BPE encoding and decoding with a published rank file.
 
-A text is split into pre-tokens, and each distinct one in a slice is resolved once, in two tiers. A minimal perfect
-hash finds those that are whole entries of the vocabulary. The others are merged from their bytes, lowest rank
-first, with a heap over a linked list, which takes O(n log n) steps even for a pre-token of megabytes.
+A text is split into pre-tokens, which are resolved in two tiers. A minimal perfect hash finds those that are whole
+entries of the vocabulary. The others are merged from their bytes, lowest rank first, with a heap over a linked
+list, which takes O(n log n) steps even for a pre-token of megabytes. A task does this once for each distinct word.
 """
 
 import os
+from array import array
 from base64 import b64decode
 from collections.abc import Mapping
+from functools import partial
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -21,65 +23,86 @@ from pyspark.sql import functions as F
 from tillmark.llm import ragged
 from tillmark.llm.batches import computed
 from tillmark.llm.perfect_hash import PerfectHash
-from tillmark.llm.texts import text_of
+from tillmark.llm.texts import SPACE, text_of
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
-# How the vocabulary of that file splits a text into pre-tokens.
+# How the published rank files split a text into pre-tokens.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_SPLITTER = regex.compile(SPLIT_PATTERN)
 _SLICE_BYTES = 1 << 21
-# A task remembers the outcome of this many merges, for pre-tokens up to this length.
-_REMEMBERED_MERGES = 1 << 19
+# A task remembers the ids of this many words, if they have at most this many bytes.
+_REMEMBERED_WORDS = 1 << 18
 _LONGEST_REMEMBERED = 64
 
 
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts, without running the split pattern, at places where it is sure to; also gives each text's first word.
+
+    No match runs on from an ASCII letter to any other ASCII character, or from a visible character to a space.
+    """
+    data, offsets = ragged.from_binary(texts)
+    is_letter, is_visible = (data | 0x20) - np.uint8(ord("a")) < 26, data - np.uint8(ord("!")) < 94
+    # The characters from U+00C0 to U+07FF take two bytes, and none of them is white space.
+    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80) | is_visible[:-1] & (data[1:] == SPACE)
+    is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return ragged.to_binary(data, cuts), np.searchsorted(cuts, offsets)
+
+
 class ByteBpe:
     """A vocabulary whose ranks are its ids. They must run from 0 without gaps, and cover every single byte."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
+    def __init__(self, ranks: Mapping[bytes, int]):
         tokens = sorted(ranks, key=ranks.get)
         if sorted(ranks.values()) != list(range(len(ranks))) or any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("ranks must run from 0 without gaps, and include all 256 single bytes")
-        self._ranks, self._pattern = dict(ranks), regex.compile(pattern)
+        self._ranks = dict(ranks)
         self._whole, self._tokens = PerfectHash(tokens), pa.array(tokens, pa.large_binary())
 
     @classmethod
-    def from_file(cls, path: str | Path | None = None, pattern: str = SPLIT_PATTERN) -> "ByteBpe":
+    def from_file(cls, path: str | Path | None = None) -> "ByteBpe":
         """Read lines of a base64 token and its rank, by default from the folder that `TOKENIZER_DIR` names.
 
         Only the submitting machine needs the file.
         """
         lines = Path(path or Path(os.environ["TOKENIZER_DIR"], RANK_FILE)).read_bytes().splitlines()
-        return cls({b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}, pattern)
+        return cls({b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))})
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text; none for a null or empty one. Special tokens' names are ordinary text."""
-        merged = {}
-        return computed(lambda texts: self._encode(texts, merged), "array<int>", text_of(text), slice_bytes=_SLICE_BYTES)
+        return computed(partial(self._encode, known={}), "array<int>", text_of(text), slice_bytes=_SLICE_BYTES)
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that ids stand for, as binary. A null list is empty; a null or unknown id makes the result null."""
         return computed(self._decode, "binary", F.coalesce(ids, F.array().cast("array<int>")), slice_bytes=_SLICE_BYTES)
 
-    def _encode(self, texts: pa.Array, merged: dict[bytes, tuple[int, ...]]) -> pa.Array:
-        split = pa.array(map(self._pattern.findall, texts.to_pylist()), pa.large_list(pa.large_string()), size=len(texts))
-        encoded = split.flatten().cast(pa.large_binary()).dictionary_encode()
-        distinct = encoded.dictionary.to_pylist()
-        whole = self._whole.indexes(distinct)
-        misses = np.flatnonzero(whole < 0)
-        if len(merged) > _REMEMBERED_MERGES:
-            merged.clear()
-        parts = [merged.get(piece) or self._merge(piece, merged) for piece in map(distinct.__getitem__, misses.tolist())]
-
-        lengths = np.ones(len(whole), np.int64)
-        lengths[misses] = list(map(len, parts))
-        ids = np.repeat(whole.astype(np.int32), lengths)
-        ids[ids < 0] = np.fromiter(chain.from_iterable(parts), np.int32)
-        by_piece = ragged.to_lists(ids, ragged.offsets_of(lengths)).take(encoded.indices)
-        return ragged.to_lists(by_piece.values, by_piece.offsets.take(split.offsets))
-
-    def _merge(self, piece: bytes, merged: dict[bytes, tuple[int, ...]]) -> tuple[int, ...]:
-        """A part is known by its first byte. A pair in the heap is stale if its two parts no longer end where it does."""
+    def _encode(self, texts: pa.Array, known: dict[bytes, bytes]) -> pa.Array:
+        """`known` has the packed ids of the words that the task has met."""
+        words, first_words = _words(texts)
+        encoded = words.dictionary_encode()
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in known]
+        known.update(zip(new, self._resolve(new), strict=True))
+        data, bounds = ragged.from_binary(pa.array([known[word] for word in distinct], pa.large_binary()))
+        # Frequent words turn up early, so once there are too many it is the newcomers that go.
+        for word in new if len(known) > _REMEMBERED_WORDS else [one for one in new if len(one) > _LONGEST_REMEMBERED]:
+            del known[word]
+        by_word = ragged.to_lists(data.view(np.int32), bounds // 4).take(encoded.indices)
+        return ragged.to_lists(by_word.values, by_word.offsets.take(first_words))
+
+    def _resolve(self, words: list[bytes]) -> list[bytes]:
+        """The packed ids of each word: its pre-tokens looked up whole, or else merged."""
+        split = [_SPLITTER.findall(word.decode()) for word in words]
+        pieces = [piece.encode() for own in split for piece in own]
+        found = zip(pieces, self._whole.indexes(pieces).tolist())
+        packed = (array("i", self._merge(piece) if rank < 0 else [rank]) for piece, rank in found)
+        return [b"".join(islice(packed, len(own))) for own in split]
+
+    def _merge(self, piece: bytes) -> list[int]:
+        """A part is known by its first byte. A pair in the heap is stale if its parts no longer end where it does."""
         rank_of, size = self._ranks.get, len(piece)
         following, preceding = list(range(1, size + 2)), list(range(-1, size))
         heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2])) is not None]
@@ -94,10 +117,7 @@ class ByteBpe:
                 heappush(heap, (rank, preceding[start], end))
             if end < size and (rank := rank_of(piece[start : following[end]])) is not None:
                 heappush(heap, (rank, start, following[end]))
-        ids = tuple([rank_of(piece[start:end]) for start, end in enumerate(following[:size]) if end])
-        if size <= _LONGEST_REMEMBERED:
-            merged[piece] = ids
-        return ids
+        return [rank_of(piece[start:end]) for start, end in enumerate(following[:size]) if end]
 
     def _decode(self, lists: pa.Array) -> pa.Array:
         offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()

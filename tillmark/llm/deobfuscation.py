@@ -36,19 +36,17 @@ _ENDING = "|".join(_COMMON_ENDINGS.split())
 # Everything but ASCII and the accented Latin letters, which imitate nothing.
 _FOLDABLE = "[^\\x00-\\x7fÀ-ɏ]"
 
-# A text with no match of this pattern has neither a digit nor an at sign, even once it is normalised.
-CUE = (
-    rf"[0-9@]|{_FOLDABLE}|(?i:[\[({{<] ?(?:{_AT_WORDS})| (?:{_DOT_WORDS}) |\.[a-z]|[\[({{<] ?(?:{_DOT_WORDS}|\.)"
-    rf"|(?:(?:{_NAME}){_NUMBER_GAP}){{2}})"
-)
-
 
 @dataclass(frozen=True)
 class Transducer:
-    """Rewrites the matches of `pattern`; if there is a `scope`, only those that lie inside its matches."""
+    """Rewrites the matches of `pattern`; if there is a `scope`, only those that lie inside its matches.
+
+    Any text that it changes must match its `cue`, a simpler pattern that a finite automaton can search for.
+    """
 
     pattern: re.Pattern
     rewrite: Callable[[str], str]
+    cue: str
     scope: re.Pattern | None = None
 
     def apply(self, text: str) -> tuple[str, list[tuple[int, int, int, int]]]:
@@ -96,18 +94,28 @@ _SPOKEN_ADDRESS = (
     rf"{_MAILBOX}(?: ?@ ?| (?:{_AT_WORDS}) (?=[\w.-]++{_SPOKEN_DOT})){_DOMAIN}"
     rf"|(?<![\w.%+-])[a-z]++[\d._][\w.%+-]*+(?<!\.) (?:{_AT_WORDS}) {_DOMAIN}"
 )
+_BRACKETED = rf"[\[({{<] ?(?:{_AT_WORDS}|{_DOT_WORDS}|[@.]) ?[\])}}>]"
 
 TRANSDUCERS = (
-    Transducer(re.compile(_FOLDABLE), _plain_character),
-    Transducer(_caseless(rf" ?[\[({{<] ?(?:{_AT_WORDS}|{_DOT_WORDS}|[@.]) ?[\])}}>] ?"), _sign),
+    Transducer(re.compile(_FOLDABLE), _plain_character, cue=_FOLDABLE),
+    Transducer(_caseless(rf" ?{_BRACKETED} ?"), _sign, cue=rf"(?i:{_BRACKETED})"),
     Transducer(
         _caseless(rf"\bplus |\b(?:{_NAME})\b(?: (?={_DIGITS}))?| (?:{_DOT_WORDS}) "),
         _numeral,
+        cue=rf"(?i:\b(?:{_NAME}|plus){_NUMBER_GAP}(?:(?:{_NAME})\b|[0-9])|[0-9]{_NUMBER_GAP}(?:{_NAME})|{_SPOKEN_DOT})",
         scope=_caseless(rf"\b(?:plus )?{_DIGITS}(?:(?: (?:{_DOT_WORDS}) |{_NUMBER_GAP}){_DIGITS}){{2,}}+"),
     ),
-    Transducer(_caseless(rf" ?@ ?| (?:{_AT_WORDS}) |{_SPOKEN_DOT}"), _sign, scope=_caseless(_SPOKEN_ADDRESS)),
+    Transducer(
+        _caseless(rf" ?@ ?| (?:{_AT_WORDS}) |{_SPOKEN_DOT}"),
+        _sign,
+        cue=rf"(?i: @|@ |{_SPOKEN_DOT}| (?:{_AT_WORDS}) [a-z0-9-]+\.[a-z0-9-])",
+        scope=_caseless(_SPOKEN_ADDRESS),
+    ),
 )
 
+# A text without a match of this pattern is its own normal form.
+DISGUISE_CUE = "|".join(transducer.cue for transducer in TRANSDUCERS)
+
 
 class Normalised:
     """A `text` after a chain of transducers, with the way back to the source's offsets."""

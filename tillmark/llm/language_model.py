@@ -72,7 +72,7 @@ def train_language_model(
     docs: DataFrame,
     text_column: str = "text",
     templates: Templates = TEMPLATES,
-    feature_columns: int = 1 << 16,
+    feature_rows: int = 1 << 16,
     steps: int = 4,
     head_words: int = HEAD_WORDS,
 ) -> LanguageModel:
@@ -94,7 +94,7 @@ def train_language_model(
     leaves = computed(encode, "binary", F.col("text"), slice_bytes=_SLICE_BYTES).alias("leaves")
     encoded = spill(texts.select(leaves, F.pmod(F.hash("text"), F.lit(steps)).alias("step")), partition_by=["step"])
     tasks = max(1, ceil(vocabulary.tokens / steps / _TOKENS_PER_GRADIENT))
-    weights, curvature = np.zeros((2, FAN_OUT, feature_columns), np.float32)
+    weights, curvature = np.zeros((2, feature_rows, FAN_OUT), np.float32)
     for step in range(steps):
         batch = encoded.where(F.col("step") == step).select("leaves").coalesce(tasks)
         gradient_step(weights, curvature, _summed_counts(batch, templates, prior, weights), templates)
@@ -133,11 +133,9 @@ def score_documents(
     looked_up = computed(look_up, schema, text_of(text_column), slice_bytes=_SLICE_BYTES)
     rows = docs.select(F.struct(*keep).alias("kept"), F.inline(F.array(looked_up)))
     rows = spill(rows.withColumn("row", F.monotonically_increasing_id()))
-    tails = (
-        rows.select("row", F.inline("rare"))
-        .join(model.vocabulary.counts, "word", "left")
-        .groupBy("row")
-        .agg(F.expr("sum(log10(count + 1)) AS tail_sum"), F.expr("collect_list(if(count IS NULL, place, NULL)) unknown"))
+    counted = rows.select("row", F.inline("rare")).join(model.vocabulary.counts, "word", "left")
+    tails = counted.groupBy("row").agg(
+        F.expr("sum(log10(count + 1)) AS tail_sum"), F.expr("collect_list(if(count IS NULL, place, NULL)) AS unknown")
     )
     unknown = F.coalesce("unknown", F.array().cast("array<int>"))
     n_tokens = F.expr("octet_length(leaves) div 2")
@@ -167,7 +165,7 @@ def _ranks(words: pa.Array, head: Broadcast) -> np.ndarray:
 
 
 def _leaves(words: pa.Array, ranks: np.ndarray) -> np.ndarray:
-    """A frequent word's leaf is its rank. Another's class is hashed from its first two bytes, its slot from its last."""
+    """A frequent word's leaf is its rank. Another's class is hashed from its first bytes, its slot from its last."""
     data, offsets = ragged.from_binary(words)
     data = np.append(data, np.uint8(0))
     first, last = offsets[:-1], np.maximum(offsets[1:] - 1, offsets[:-1])

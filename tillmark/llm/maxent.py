@@ -1,7 +1,7 @@
 """The arithmetic of a hashed maximum-entropy model with a class-factored softmax, on sparse numpy batches.
 
 The model predicts a *leaf*: first its class, then its slot in that class. Each feature of the history is hashed to
-one column of a weight table, whose entries are added to the scores of the choices. So a token reads a few columns
+one row of a weight table, whose entries are added to the scores of the choices. So a token reads a few rows
 and normalises over `2 * FAN_OUT` scores, whatever the size of the vocabulary.
 """
 
@@ -15,9 +15,11 @@ from tillmark.llm.hashing import GOLDEN, mix
 FAN_OUT = 32
 LEAVES = FAN_OUT * FAN_OUT
 
-_TOKENS_AT_ONCE = 1 << 17
+_TOKENS_AT_ONCE = 1 << 11
 # Every weight starts as if it had been right for this many tokens, so that a rare feature can't move it far.
 _PRIOR_CURVATURE = 12.0
+# The features of a token add at most this to a score, which keeps its exponential well within single precision.
+_MAX_SCORE = 30.0
 
 Templates = Sequence[Sequence[int]]
 
@@ -32,38 +34,43 @@ class MaxEnt:
         self._templates, self._weights = templates, weights
         self._log_prior = np.log(np.maximum(prior, np.finfo(np.float32).tiny))
         by_class = np.exp(self._log_prior).reshape(FAN_OUT, FAN_OUT)
-        self._class_bias = np.log(by_class.sum(axis=1, keepdims=True)).astype(np.float32)
-        self._slot_bias = np.log(by_class.T / by_class.sum(axis=1)).astype(np.float32, order="C")
+        self._class_bias = np.log(by_class.sum(axis=1)).astype(np.float32)
+        self._slot_bias = np.log(by_class / by_class.sum(axis=1, keepdims=True)).astype(np.float32)
 
     def log_gains(self, leaves: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each token of some texts, the natural log of its leaf's probability in context over its prior."""
         gains = -self._log_prior[leaves]
-        for tokens, _, chosen, probabilities in self._softmaxes(leaves, offsets):
-            gains[tokens] += np.log(probabilities[chosen, np.arange(len(chosen))])
+        for tokens, _, chosen, scores in self._scores(leaves, offsets):
+            gains[tokens] += scores[np.arange(len(chosen)), chosen] - np.log(np.einsum("ij->i", np.exp(scores)))
         return gains
 
     def add_counts(self, leaves: np.ndarray, offsets: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add how often each weight's event happened and was predicted. Their difference is the gradient."""
-        for _, features, chosen, probabilities in self._softmaxes(leaves, offsets):
-            np.add.at(observed.ravel(), (chosen * observed.shape[1] + features).ravel(), np.float32(1))
-            for totals, predicted in zip(expected, probabilities):
-                for columns in features:
-                    np.add.at(totals, columns, predicted)
-
-    def _softmaxes(self, leaves: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
-        """For each stretch of tokens and both levels: the weight columns, the true choices and all probabilities."""
+        # Scattered additions are the costliest step, and as complex numbers they take two values at a time.
+        expected_pairs, pairs = expected.view(np.complex64).ravel(), np.arange(FAN_OUT // 2)
+        for _, features, chosen, scores in self._scores(leaves, offsets):
+            np.add.at(observed.ravel(), (features * FAN_OUT + chosen).ravel(), np.float32(1))
+            predicted = np.exp(scores, out=scores)
+            predicted /= np.einsum("ij->i", predicted)[:, None]
+            for rows in features * len(pairs):
+                np.add.at(expected_pairs, (rows[:, None] + pairs).ravel(), predicted.view(np.complex64).ravel())
+
+    def _scores(self, leaves: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """For each stretch of tokens and both levels: the weight rows, the true choices and the scores of all."""
         depth = ragged.ranges(0, np.diff(offsets))
         for start in range(0, len(leaves), _TOKENS_AT_ONCE):
             tokens = slice(start, min(start + _TOKENS_AT_ONCE, len(leaves)))
             contexts = self._contexts(leaves, depth, tokens)
             classes, slots = np.divmod(leaves[tokens].astype(np.intp), FAN_OUT)
             levels = [
-                (contexts, classes, np.repeat(self._class_bias, len(classes), axis=1)),
-                (contexts + (classes + 1).astype(np.uint64), slots, self._slot_bias.take(classes, axis=1)),
+                (contexts, classes, np.tile(self._class_bias, (len(classes), 1))),
+                (contexts + (classes + 1).astype(np.uint64), slots, self._slot_bias.take(classes, axis=0)),
             ]
             for keys, chosen, scores in levels:
-                features = ((keys * GOLDEN >> 32) * self._weights.shape[1] >> 32).astype(np.intp)
-                yield tokens, features, chosen, self._softmax(scores, features)
+                features = ((keys * GOLDEN >> 32) * len(self._weights) >> 32).astype(np.intp)
+                for rows in features:
+                    scores += self._weights.take(rows, axis=0)
+                yield tokens, features, chosen, scores
 
     def _contexts(self, leaves: np.ndarray, depth: np.ndarray, tokens: slice) -> np.ndarray:
         """A hash per template and token. Places before the start of a text count as one more leaf."""
@@ -76,15 +83,6 @@ class MaxEnt:
                 contexts[index] = contexts[index] * (LEAVES + 1) + earlier.astype(np.uint64)
         return mix(contexts)
 
-    def _softmax(self, scores: np.ndarray, features: np.ndarray) -> np.ndarray:
-        for row, weights in zip(scores, self._weights):
-            for columns in features:
-                row += weights.take(columns, mode="wrap")
-        scores -= scores.max(axis=0)
-        np.exp(scores, out=scores)
-        scores /= scores.sum(axis=0)
-        return scores
-
 
 def gradient_step(weights: np.ndarray, curvature: np.ndarray, counts: np.ndarray, templates: Templates) -> None:
     """Move the weights up the gradient, each scaled by all the curvature that it has met so far.
@@ -94,3 +92,4 @@ def gradient_step(weights: np.ndarray, curvature: np.ndarray, counts: np.ndarray
     observed, expected = counts
     curvature += (observed + expected) / 2
     weights += (observed - expected) / (curvature + _PRIOR_CURVATURE) / np.float32(len(templates) ** 0.5)
+    np.clip(weights, -_MAX_SCORE / len(templates), _MAX_SCORE / len(templates), out=weights)

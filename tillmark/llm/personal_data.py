@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.batches import computed, with_computed
-from tillmark.llm.deobfuscation import CUE, Normalised
+from tillmark.llm.deobfuscation import DISGUISE_CUE, Normalised
 from tillmark.llm.texts import text_of
 
 KINDS = ("email", "ip", "card", "phone")
@@ -41,7 +41,7 @@ def find_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
     A null or empty text has none. Each row is searched whole and on its own; a column of the same name is replaced.
     """
     schema = "pii_spans array<struct<kind: string, start: long, end: long, disguised: boolean>>"
-    return with_computed(docs, lambda texts: [[spans for _, spans in _searched(texts)]], schema, text_of(text_column))
+    return with_computed(docs, lambda texts: [_searched(texts)], schema, text_of(text_column))
 
 
 def redact_personal_data(docs: DataFrame, text_column: str = "text") -> DataFrame:
@@ -50,19 +50,20 @@ def redact_personal_data(docs: DataFrame, text_column: str = "text") -> DataFram
     Every row and every other column stays as it is, and a null text stays null.
     """
 
-    def redact(texts: pa.Array) -> pa.Array:
-        changed = [_redacted(text, spans) if spans else None for text, spans in _searched(texts)]
-        return pa.array(changed, pa.string())
+    def redact(texts: pa.Array) -> list[str | None]:
+        return [_redacted(text.as_py(), spans) if spans else None for text, spans in zip(texts, _searched(texts))]
 
-    changed = computed(redact, "string", F.make_valid_utf8(text_column))
+    changed = computed(redact, "string", text_of(text_column))
     return docs.withColumn(text_column, F.coalesce(changed, text_column))
 
 
-def _searched(texts: pa.Array) -> Iterator[tuple[str | None, list[Span]]]:
-    """One automaton pass over the slice spares most texts the search; those are passed on as None."""
-    for text, has_cue in zip(texts, pc.match_substring_regex(texts, CUE).to_pylist()):
-        suspect = text.as_py() if has_cue else None
-        yield suspect, spans_in(suspect) if has_cue else []
+def _searched(texts: pa.Array) -> list[list[Span]]:
+    """Two automaton passes over the slice spare most texts the transducers, and many any search at all."""
+    cues = (pc.match_substring_regex(texts, cue).to_pylist() for cue in (DISGUISE_CUE, "[0-9@]"))
+    return [
+        spans_in(text.as_py()) if may_be_disguised else list(_identifiers(text.as_py())) if may_be_plain else []
+        for text, may_be_disguised, may_be_plain in zip(texts, *cues)
+    ]
 
 
 def spans_in(text: str) -> list[Span]:
@@ -70,7 +71,8 @@ def spans_in(text: str) -> list[Span]:
     normalised = Normalised(text)
     if normalised.text == text:
         return plain
-    unmasked = (Span(kind, *normalised.source_span(start, end), True) for kind, start, end, _ in _identifiers(normalised.text))
+    found = _identifiers(normalised.text)
+    unmasked = (Span(span.kind, *normalised.source_span(span.start, span.end), True) for span in found)
     return sorted([*plain, *(span for span in unmasked if _is_news(span, plain))], key=_listing_order)
 
 

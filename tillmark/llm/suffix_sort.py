@@ -12,7 +12,6 @@ from itertools import count
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tillmark.llm import ragged
 from tillmark.llm.hashing import PrefixHashes, random_words
 
 
