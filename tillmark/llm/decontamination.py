@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from tillmark.llm import ragged
 from tillmark.llm.alignment import MATCH, local_alignments
-from tillmark.llm.batches import Columns, map_slices, map_tasks, run_offsets, with_computed
+from tillmark.llm.batches import Columns, map_tasks, run_offsets, with_computed
 from tillmark.llm.bloom import bloom_filter, might_contain
+from tillmark.llm.groups import with_group_totals
 from tillmark.llm.hashing import GOLDEN, PrefixHashes, mix
 from tillmark.llm.texts import SPACE, folded_code_points, text_key, text_of, unused_name, word_bounds
 from tillmark.operators.joins import Lookup, lookup
@@ -75,15 +76,9 @@ def find_leaks(
     A text or item that is null or shorter than a seed matches nothing, and an empty table on either side gives no
     rows. Repeated rows are reported once, a null id is reported as null, and other columns are ignored.
     """
-    segments = _segments(benchmark, criteria)
-    leaks = spill(_leaks(docs, segments, criteria, F.col(id_column), text_column))
-    best = F.expr("max(struct(score, -start_word, similarity, start_word, end_word)) AS best")
-    return (
-        leaks.join(spill(segments.select("segment", "item_id").distinct()), "segment")
-        .groupBy("id", "key", "item_id")
-        .agg(best)
-        .select(F.col("id").alias(id_column), "item_id", "best.score", "best.similarity", "best.start_word", "best.end_word")
-    )
+    leaks = _leaks(docs, benchmark, criteria, F.col(id_column), text_column).groupBy("id", "key", "item_id")
+    best = leaks.agg(F.expr("max_by(struct(score, similarity, start_word, end_word), merit) AS best"))
+    return best.select(F.col("id").alias(id_column), "item_id", "best.*")
 
 
 def drop_contaminated(
@@ -91,16 +86,19 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns. No id is needed."""
     key, flag = unused_name(docs, "_key"), unused_name(docs, "_leaks")
-    leaks = _leaks(docs, _segments(benchmark, criteria), criteria, F.lit(0), text_column)
+    leaks = _leaks(docs, benchmark, criteria, F.lit(0), text_column)
     leaking = spill(leaks.select(F.col("key").alias(key), F.lit(True).alias(flag)).distinct())
     marked = lookup(docs.withColumn(key, text_key(text_column)), Lookup(leaking, [key]))
     return marked.where(F.isnull(flag)).drop(key, flag)
 
 
-def _leaks(docs: DataFrame, segments: DataFrame, criteria: LeakCriteria, doc_id: Column, text_column: str) -> DataFrame:
-    """The alignments of passages with distinct segments that meet the criteria."""
+def _leaks(
+    docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria, doc_id: Column, text_column: str
+) -> DataFrame:
+    """Every alignment that meets the criteria. A segment that several items have is aligned only once."""
     texts = docs.select(doc_id.alias("id"), text_of(text_column).alias("text"))
-    distinct = spill(segments.select("segment", F.col("words").alias("item_words"), "seeds").dropDuplicates(["segment"]))
+    segments = _segments(benchmark, criteria)
+    distinct = spill(segments.selectExpr("segment", "words AS item_words", "seeds").dropDuplicates(["segment"]))
     seeds = spill(_rare_seeds(distinct, texts, criteria))
     cut = partial(_passages, criteria.seed_words, bloom_filter(seeds.select("seed")))
     schema = "passages array<struct<first_word: long, words: array<int>, seeds: array<long>>>"
@@ -112,19 +110,21 @@ def _leaks(docs: DataFrame, segments: DataFrame, criteria: LeakCriteria, doc_id:
         .withColumn("passage", F.monotonically_increasing_id())
     )
     pairs = passages.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed")
-    pairs = spill(pairs.select("passage", "segment").distinct())
-    both = lookup(pairs.join(passages, "passage"), Lookup(distinct.drop("seeds"), ["segment"]), keys_like=pairs)
+    pairs = pairs.select("passage", "segment").distinct()
+    both = pairs.join(passages, "passage").join(distinct.drop("seeds"), "segment")
     aligned = with_computed(both, _align, "score int, start long, end long", F.col("item_words"), F.col("words"))
     perfect = F.size("item_words") * MATCH
-    return aligned.where(criteria.met_by(F.col("score"), perfect)).select(
+    leaks = aligned.where(criteria.met_by(F.col("score"), perfect)).withColumn("similarity", F.col("score") / perfect)
+    return leaks.selectExpr(
         "id",
         "key",
         "segment",
         "score",
-        (F.col("score") / perfect).alias("similarity"),
-        F.expr("first_word + start AS start_word"),
-        F.expr("first_word + end AS end_word"),
-    )
+        "similarity",
+        "first_word + start AS start_word",
+        "first_word + end AS end_word",
+        "struct(score, -start_word, similarity, -end_word) AS merit",
+    ).join(segments.select("segment", "item_id").distinct(), "segment")
 
 
 def _segments(benchmark: DataFrame, criteria: LeakCriteria) -> DataFrame:
@@ -152,7 +152,8 @@ def _rare_seeds(segments: DataFrame, texts: DataFrame, criteria: LeakCriteria) -
     places = segments.select("segment", F.posexplode(F.arrays_zip("item_words", "seeds")).alias("place", "at"))
     places = places.selectExpr("segment", "place", "bigint(at.item_words) AS word", "at.seeds AS seed")
     tally = partial(_count_words, bloom_filter(places.select("word")))
-    counts = spill(map_tasks(texts.select("text"), tally, "word long, count long").groupBy("word").sum("count").toDF("word", "count"))
+    tallies = map_tasks(texts.select("text"), tally, "word long, count long")
+    counts = spill(tallies.groupBy("word").agg(F.sum("count").alias("count")))
     total = counts.where(F.col("word") == _ALL_WORDS).agg(F.sum("count")).first()[0] or 0
 
     surprise = F.log2((total + 1) / (F.coalesce("count", F.lit(0)) + 1))
@@ -163,11 +164,11 @@ def _rare_seeds(segments: DataFrame, texts: DataFrame, criteria: LeakCriteria) -
         .where("seed IS NOT NULL")
         .dropDuplicates(["segment", "seed"])
     )
-    sharing = spill(seeds.groupBy("seed").agg(F.count("*").alias("segments")))
     is_stock = F.col("segments") > criteria.max_seed_segments
-    rank = F.row_number().over(Window.partitionBy("segment").orderBy(F.when(is_stock, F.col("segments")), F.desc("bits"), "seed"))
     is_rare = (F.col("bits") >= criteria.min_seed_bits) & ~is_stock
-    ranked = seeds.join(sharing, "seed").withColumn("rank", rank)
+    rarest_first = Window.partitionBy("segment").orderBy(F.when(is_stock, F.col("segments")), F.desc("bits"), "seed")
+    shared = with_group_totals(seeds, "seed", "count(*) AS segments")
+    ranked = shared.withColumn("rank", F.row_number().over(rarest_first))
     return ranked.where(is_rare | (F.col("rank") <= criteria.min_seeds)).select("seed", "segment")
 
 
