@@ -25,7 +25,8 @@ def test_a_hand_worked_conversation(spark):
         ["S", "u2", "a2", "u3"],
         ["S", "u3", "a3"],
     ]
-    assert [[window.text[start:end] for start, end in window.loss_spans] for window in windows] == [["a1"], ["a2"], ["a3"]]
+    targets = [[window.text[start:end] for start, end in window.loss_spans] for window in windows]
+    assert targets == [["a1"], ["a2"], ["a3"]]
     assert windows[2].text == "<turn>system<text>S</turn>\n<turn>user<text>u3</turn>\n<turn>assistant<text>a3</turn>\n"
     assert [window[1:6] for window in windows] == [(1, 0, 4, 40, False), (5, 2, 2, 40, False), (7, 2, 1, 30, False)]
 
@@ -35,14 +36,15 @@ def formatted(spark):
     """For each conversation, its turns in order and its windows in order."""
     rng = random.Random(1)
     roles = ("user", "assistant")
-    rows = [(1, 0, "system", "be brief"), *((1, turn, roles[turn % 2], prose(rng, rng.randrange(12))) for turn in range(1, 97))]
+    rows = [(1, 0, "system", "be brief"), (5, 0, "system", "")]
+    rows += [(1, turn, roles[turn % 2], prose(rng, rng.randrange(12))) for turn in range(1, 97)]
     rows += [(2, turn, roles[turn % 2], "".join(rng.choices(CONTROL_STRINGS, k=6))) for turn in range(50)]
     rows += [(3, 0, "system", "s"), (3, 1, "assistant", "long " * 100_000), (3, 2, "user", "next")]
     rows += [(4, 1, "assistant", "twice")] * 2 + [(4, None, "user", "last"), (4, 1, None, None), (4, 0, "<text>", "")]
-    rows += [(None, 0, "system", "no id"), *((None, turn, "assistant", "x") for turn in range(1, 20)), (5, 0, "system", "")]
+    rows += [(None, 0, "system", "no id"), *((None, turn, "assistant", "x") for turn in range(1, 20))]
     turns = with_clashing_columns(literal_table(spark, rng.sample(rows, len(rows)), TURNS).repartition(3))
     windows = chat_windows(turns, F.length, BUDGET).sort("conv_id", "first_turn").collect()
-    ordered = sorted((turn is None, turn or 0, role or "", text or "", str(conv_id)) for conv_id, turn, role, text in rows)
+    ordered = sorted((turn is None, turn or 0, role or "", text or "", str(conv)) for conv, turn, role, text in rows)
     assert {window.conv_id for window in windows} == {row[0] for row in rows}
     return [
         ([(role, text) for *_, role, text, owner in ordered if owner == str(conv_id)], list(own))

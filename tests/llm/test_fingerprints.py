@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import prose, with_clashing_columns
-from tillmark.llm.fingerprints import GEAR, Chunking, containment, fingerprint
+from tillmark.llm.fingerprints import GEAR, Chunking, compare_texts, containment, fingerprint
 from tillmark.operators.frames import literal_table
 
 
@@ -16,7 +16,8 @@ def byte_by_byte(text: bytes, sizes: Chunking) -> list[bytes]:
     for end, byte in enumerate(bytes(32) + text, -31):
         rolling = (2 * rolling + int(GEAR[byte])) % 2**32
         bar = 2**32 // sizes.usual // 2 if end - start <= sizes.usual else 2**32 // sizes.usual * 2
-        if end > start and (end - start >= sizes.least and rolling < bar or end - start == sizes.most or end == len(text)):
+        must_cut = end > start and end in (start + sizes.most, len(text))
+        if must_cut or (end - start >= sizes.least and rolling < bar):
             chunks.append(text[start:end])
             start = end
     return chunks
@@ -48,11 +49,13 @@ def test_containment_survives_shifts_and_odd_rows(spark):
         "empty part": ("", text, 0, 0),
         "empty whole": (text, None, 0, 0),
     }
-    rows = literal_table(spark, [(name, *case[:2]) for name, case in cases.items()] * 2, "name string, a string, b string")
-    compared = with_clashing_columns(rows).select("name", fingerprint("a"), containment(fingerprint("a"), fingerprint("b")))
-    results = compared.collect()
+    pairs = [(name, *case[:2]) for name, case in cases.items()]
+    rows = with_clashing_columns(literal_table(spark, pairs * 2, "name string, a string, b string"))
+    prints = [fingerprint("a"), fingerprint("b")]
+    results = rows.select("name", *prints, containment(*prints), compare_texts("a", "b", "a")).collect()
     assert results[: len(cases)] == results[len(cases) :]
-    for name, _, share in results:
+    for name, first, second, share, in_one_pass in results:
+        assert in_one_pass == ([first, second, first], [share, 1])
         part, whole, least, most = cases[name]
         own, others = map(set, Chunking().chunks([(part or "").encode(), (whole or "").encode()]))
         assert least <= share <= most, name

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, prose, with_clashing_columns
 from tillmark.llm.language_id import fit_language_centroids, identify_language
-from tillmark.llm.reports import language_predictions
+from tillmark.llm.reports import language_predictions, read_table
 from tillmark.operators.frames import literal_table
 
 # Made-up languages. The last is written in two scripts.
@@ -32,7 +32,7 @@ def model(labelled):
 
 
 def test_held_out_accuracy_on_the_delivered_documents(spark, delivered):
-    predicted = language_predictions(spark, delivered).join(spark.read.parquet(f"{delivered}/documents.parquet"), "doc_id")
+    predicted = language_predictions(spark, delivered).join(read_table(spark, delivered, "documents"), "doc_id")
     shares = predicted.where("held_out").selectExpr("avg(int(lang = lang_pred))", "avg(int(rejected))").first()
     assert shares[0] > 0.97 and shares[1] < 0.05
 
@@ -71,7 +71,8 @@ def test_the_model_does_not_depend_on_partitioning(labelled, model):
 
 def test_a_tie_goes_to_the_first_language(spark):
     twins = literal_table(spark, [("zz", "same text"), ("yy", "same text")], "lang string, text string")
-    assert {(row.lang_pred, row.rejected) for row in identify_language(twins, fit_language_centroids(twins)).collect()} == {("yy", False)}
+    judged = identify_language(twins, fit_language_centroids(twins))
+    assert {(row.lang_pred, row.rejected) for row in judged.collect()} == {("yy", False)}
 
 
 def test_empty_tables(spark, model):

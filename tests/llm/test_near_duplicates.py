@@ -27,14 +27,13 @@ def least_reachable(nodes, links) -> dict:
     return {node: min(group) for node, group in groups.items()}
 
 
-def test_components_equal_a_union_of_sets(spark):
+def test_a_shuffled_path_and_a_hub_each_become_one_star(spark):
     rng = random.Random(1)
     path = rng.sample(range(24), 24)
     links = [*zip(path, path[1:]), *((5000, leaf) for leaf in range(1000, 4000)), (70, 70), (80, 81), (81, 80)]
     table = literal_table(spark, [*links, (None, 1)], "a long, b long")
-    expected = least_reachable({node for link in links for node in link} - set(range(1001, 4000)), links[:24] + links[-3:])
-    expected |= dict.fromkeys(range(1001, 4000), 1000)
-    assert sorted(connected_components(table).collect()) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    expected = {**dict.fromkeys(range(1, 24), 0), 81: 80, **dict.fromkeys([*range(1001, 4000), 5000], 1000)}
+    assert sorted(connected_components(table).collect()) == list(expected.items())
 
 
 def test_signatures_estimate_the_similarity():
@@ -44,7 +43,8 @@ def test_signatures_estimate_the_similarity():
         one = prose(rng, 300)
         other = edited(rng, one, changes)
         first, second = minhash.unpack(minhash.sketch(pa.array([one, other]))[1])
-        errors.append((first == second).mean() - len(shingles(one) & shingles(other)) / len(shingles(one) | shingles(other)))
+        similarity = len(shingles(one) & shingles(other)) / len(shingles(one) | shingles(other))
+        errors.append((first == second).mean() - similarity)
     assert abs(np.mean(errors)) < 0.015 and np.std(errors) < 0.045
 
 
@@ -72,7 +72,8 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, configure):
 def odd_rows():
     rng = random.Random(4)
     text, long_text = prose(rng, 50), prose(rng, 90_000)
-    return [(1, text), (1, text), (None, text), (2, None), (3, " "), (3, " "), (4, long_text), (5, f"{long_text} x"), (None, "alone")]
+    copies = [(1, text), (1, text), (None, text)]
+    return [*copies, (2, None), (3, " "), (3, " "), (4, long_text), (5, f"{long_text} x"), (None, "alone")]
 
 
 def test_odd_rows_are_all_labelled(spark, odd_rows):

@@ -10,8 +10,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 
 def write_corpus(spark, folder, rows, items) -> str:
-    documents = literal_table(spark, [(doc_id, text, lang, None, text and len(text) or None) for doc_id, text, lang in rows], DOCUMENTS)
-    with_clashing_columns(documents).write.parquet(f"{folder}/documents.parquet")
+    documents = [(doc_id, text, lang, None, len(text) if text else None) for doc_id, text, lang in rows]
+    with_clashing_columns(literal_table(spark, documents, DOCUMENTS)).write.parquet(f"{folder}/documents.parquet")
     literal_table(spark, enumerate(items), "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
@@ -25,7 +25,8 @@ def outputs(spark, tmp_path_factory):
     private = f"{prose(rng, 60)} jo [at] example [dot] com"
     rows = [(1, None, None), (2, "", "aa"), (3, prose(rng, 90, "αβ γδ εζ".split()), None)]
     rows += [(4, original, "aa"), (4, original, "aa"), (5, edited(rng, original, 2), "aa")]
-    rows += [(6, f"{prose(rng, 50)} {edited(rng, item, 3)}", "aa"), (7, private, None), (None, prose(rng, 80_000), "aa")]
+    rows += [(6, f"{prose(rng, 50)} {edited(rng, item, 3)}", "aa"), (7, private, None)]
+    rows += [(None, prose(rng, 80_000), "aa")]
     rows += [(number, prose(rng, rng.randint(5, 150)), "aa") for number in range(10, 60)]
     folder = write_corpus(spark, tmp_path_factory.mktemp("corpus"), rows, [item, None])
     results = [spark.read.parquet(f"{folder}/documents.parquet")]

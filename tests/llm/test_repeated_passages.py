@@ -36,14 +36,16 @@ def assert_equals_window_count(spark, rows, min_bytes, **options):
             if windows[hash(text[at : at + min_bytes])] > 1:
                 gone[at : at + min_bytes] = True
         assert row.kept_bytes == np.frombuffer(text, np.uint8)[~gone].tobytes()
-        assert [end - start for start, end in row.removed_spans] == [len(list(run)) for cut, run in groupby(gone) if cut]
+        runs = [len(list(run)) for is_gone, run in groupby(gone) if is_gone]
+        assert [end - start for start, end in row.removed_spans] == runs
 
 
 @given(st.lists(st.lists(STRINGS, min_size=1, max_size=11), min_size=1, max_size=3))
 def test_each_bucket_is_sorted(buckets):
     strings = [string for bucket in buckets for string in bucket]
     data, bounds = packed(strings)
-    order, common = Suffixes(data, bounds[:-1], np.diff(bounds), GOLDEN).sort(ragged.offsets_of(list(map(len, buckets))))
+    suffixes = Suffixes(data, bounds[:-1], np.diff(bounds), GOLDEN)
+    order, common = suffixes.sort(ragged.offsets_of(list(map(len, buckets))))
     assert [strings[index] for index in order] == [string for bucket in buckets for string in sorted(bucket)]
     for place in np.flatnonzero(common >= 0):
         assert common[place] == len(commonprefix([strings[order[place - 1]], strings[order[place]]]))

@@ -79,6 +79,16 @@ class ByteBpe:
         """The bytes that ids stand for, as binary. A null list is empty; a null or unknown id makes the result null."""
         return computed(self._decode, "binary", F.coalesce(ids, F.array().cast("array<int>")), slice_bytes=_SLICE_BYTES)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """In one pass, a struct of a text's `ids` and the bytes that they are `decoded` to."""
+        encode = partial(self._encode, known={})
+
+        def there_and_back(texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+            ids = encode(texts)
+            return ids, self._decode(ids)
+
+        return computed(there_and_back, "ids array<int>, decoded binary", text_of(text), slice_bytes=_SLICE_BYTES)
+
     def _encode(self, texts: pa.Array, known: dict[bytes, bytes]) -> pa.Array:
         """`known` has the packed ids of the words that the task has met."""
         words, first_words = _words(texts)

@@ -6,6 +6,7 @@ far it shifts the rest. Cuts are made harder before the usual size and easier af
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -67,18 +68,7 @@ def fingerprint(text: Column | str, chunking: Chunking = Chunking()) -> Column:
 
     Equal texts have equal fingerprints, whichever rows they stand beside.
     """
-
-    def digest_sets(texts: pa.Array) -> pa.Array:
-        distinct = [set(chunks) for chunks in chunking.chunks(texts.to_pylist())]
-        chunks = [chunk for own in distinct for chunk in own]
-        digests = np.fromiter(map(xxh3_64_intdigest, chunks), np.uint64, len(chunks))
-        offsets = ragged.offsets_of(list(map(len, distinct)))
-        order = np.concatenate([start + digests[start:end].argsort() for start, end in pairwise(offsets.tolist())])
-        records = np.empty(len(chunks), CHUNK_RECORD)
-        records["digest"], records["length"] = digests[order], np.fromiter(map(len, chunks), int, len(chunks))[order]
-        return ragged.to_binary(records, offsets)
-
-    return computed(digest_sets, "binary", text_of(text).cast("binary"))
+    return computed(partial(_digest_sets, chunking), "binary", text_of(text))
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
@@ -86,17 +76,44 @@ def containment(part: Column | str, whole: Column | str) -> Column:
 
     A null fingerprint is empty. An empty one scores 1 against another empty one, and 0 against any other.
     """
+    return computed(_contained_shares, "double", *(F.coalesce(side, F.lit(b"")) for side in (part, whole)))
+
+
+def compare_texts(text: Column | str, *others: Column | str, chunking: Chunking = Chunking()) -> Column:
+    """In one pass, a struct of all the texts' `fingerprints` and the first one's `containments` in the others."""
+
+    def compare(*texts: pa.Array) -> tuple[pa.Array, pa.Array]:
+        own, *theirs = (_digest_sets(chunking, column) for column in texts)
+        return _by_row([own, *theirs]), _by_row([pa.array(_contained_shares(own, other)) for other in theirs])
+
+    return computed(compare, "fingerprints array<binary>, containments array<double>", *map(text_of, (text, *others)))
 
+
+def _by_row(columns: list[pa.Array]) -> pa.Array:
+    rows = len(columns[0])
+    row_by_row = np.arange(len(columns) * rows).reshape(len(columns), rows).T.ravel()
+    return ragged.to_lists(pa.concat_arrays(columns).take(row_by_row), np.arange(rows + 1) * len(columns))
+
+
+def _digest_sets(chunking: Chunking, texts: pa.Array) -> pa.Array:
+    distinct = [set(chunks) for chunks in chunking.chunks(texts.cast(pa.large_binary()).to_pylist())]
+    chunks = [chunk for own in distinct for chunk in own]
+    digests = np.fromiter(map(xxh3_64_intdigest, chunks), np.uint64, len(chunks))
+    offsets = ragged.offsets_of(list(map(len, distinct)))
+    order = np.concatenate([start + digests[start:end].argsort() for start, end in pairwise(offsets.tolist())])
+    records = np.empty(len(chunks), CHUNK_RECORD)
+    records["digest"], records["length"] = digests[order], np.fromiter(map(len, chunks), int, len(chunks))[order]
+    return ragged.to_binary(records, offsets)
+
+
+def _contained_shares(parts: pa.Array, wholes: pa.Array) -> np.ndarray:
     def keyed(fingerprints: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         data, offsets = ragged.from_binary(fingerprints)
         records, offsets = data.view(CHUNK_RECORD), offsets // CHUNK_RECORD.itemsize
         in_row = records["digest"] + ragged.owners(offsets).astype(np.uint64) * GOLDEN
         return in_row, records["length"].astype(np.int64), offsets
 
-    def share(parts: pa.Array, wholes: pa.Array) -> np.ndarray:
-        (own, lengths, offsets), (others, _, other_offsets) = keyed(parts), keyed(wholes)
-        shared = ragged.sums(lengths * np.isin(own, others, assume_unique=True), offsets)
-        total = ragged.sums(lengths, offsets)
-        return np.where(total > 0, shared / np.maximum(total, 1), np.diff(other_offsets) == 0)
-
-    return computed(share, "double", *(F.coalesce(side, F.lit(b"")) for side in (part, whole)))
+    (own, lengths, offsets), (others, _, other_offsets) = keyed(parts), keyed(wholes)
+    shared = ragged.sums(lengths * np.isin(own, others, assume_unique=True), offsets)
+    total = ragged.sums(lengths, offsets)
+    return np.where(total > 0, shared / np.maximum(total, 1), np.diff(other_offsets) == 0)
