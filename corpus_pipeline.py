@@ -7,6 +7,7 @@ return the columns of `documents`.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.llm.batches import with_fields
 from tillmark.llm.byte_bpe import ByteBpe
 from tillmark.llm.decontamination import drop_contaminated
 from tillmark.llm.language_id import fit_language_centroids, identify_language
@@ -40,14 +41,13 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text again."""
-    bpe = ByteBpe.from_file()
-    return docs.select("doc_id", "lang", "source", "text", bpe.encode("text").alias("token_ids")).select(
+    return with_fields(docs, ByteBpe.from_file().round_trip("text")).select(
         "doc_id",
         "lang",
         "source",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (bpe.decode("token_ids") == text_of("text").cast("binary")).alias("round_trips"),
+        F.col("ids").alias("token_ids"),
+        F.size("ids").cast("long").alias("n_tokens"),
+        (F.col("decoded") == text_of("text").cast("binary")).alias("round_trips"),
     )
 
 
