@@ -4,6 +4,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import product
 
 from tests.comparison import ask, expected
 from tillmark.reporting.selection import DATES
@@ -12,6 +13,8 @@ from tillmark.star.dimensions import GEOGRAPHY, PRODUCT
 Context = Mapping[str, set]
 """The values that each attribute may take."""
 
+_FROM_OTHER_DATES = ("revenue_ly", "profit_ly", "revenue_ytd", "revenue_rolling_12m", "daily_revenue_avg_3m")
+
 
 def total(lines: Iterable[dict], amount: str = "sales"):
     values = [line[amount] for line in lines if line[amount] is not None]
@@ -60,14 +63,20 @@ class BruteForce:
         )
 
     def cells(self, by: list[str], filters: Context, ranked: str | None, cap: Decimal, survival: Decimal) -> list[dict]:
-        keys = {tuple(line[name] for name in by) for line in matching(self.lines, filters)}
+        """Any members that ever sold may meet any selected period. A cell is shown if it finds sales or a target."""
+        dated = [name for name in by if name in DATES]
+        others = [name for name in by if name not in DATES]
+        members = {tuple(line[name] for name in others) for line in matching(self.lines, filters, DATES)}
+        periods = {tuple(day[name] for name in dated) for day in matching(self.days, filters, filters.keys() - DATES)}
+        evidence = [*_FROM_OTHER_DATES, *(["revenue_target"] if set(others) <= set(GEOGRAPHY.attributes) else [])]
         cells = []
-        for cell in (dict(zip(by, key, strict=True)) for key in keys):
+        for member, period in product(members, periods):
+            cell = dict(zip(others + dated, member + period, strict=True))
             context = {**filters, **{name: {value} for name, value in cell.items()}}
             league = {**filters, **{name: {value} for name, value in cell.items() if name != ranked}}
             own = self._own(matching(self.lines, context), cap, survival)
             cells.append(cell | own | self._in_time(context, own) | self._compared(context, league, ranked, own))
-        return cells
+        return [cell for cell in cells if cell["lines"] or any(cell[name] is not None for name in evidence)]
 
     def _own(self, lines: list[dict], cap: Decimal, survival: Decimal) -> dict:
         revenue, profit = total(lines), total(lines, "profit")
@@ -161,8 +170,8 @@ class BruteForce:
         revenue = own["revenue"]
         all_products = matching(self.lines, context, PRODUCT.attributes)
         company = matching(self.lines, context, PRODUCT.attributes + GEOGRAPHY.attributes)
-        rivals = revenues_by(matching(self.lines, league), ranked) if ranked else [revenue or 0]
-        at_least = None if revenue is None else [rival for rival in rivals if rival >= revenue]
+        rivals = revenues_by(matching(self.lines, league), ranked) if ranked else []
+        at_least = None if revenue is None or not ranked else [rival for rival in rivals if rival >= revenue]
         years = {day.year for day in self._selected_days(context)}
         regions = {line["region"] for line in matching(self.lines, context, context.keys() - GEOGRAPHY.attributes)}
         target = total(matching(self.targets, {"year": years, "region": regions}), "revenue_target")

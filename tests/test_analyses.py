@@ -81,6 +81,24 @@ def test_a_query_reads_only_the_columns_and_years_that_it_needs(spark, delivered
     assert on_staging.count("FileScan") == 1 and "Join" not in on_staging and "product_name" not in on_staging
 
 
+@pytest.mark.parametrize(
+    ("name", "first_year"),
+    [
+        ("margin_mix_rate", 2018),
+        ("margin_mix_by_cut", 2018),
+        ("full_price_erosion", 2018),
+        ("region_vs_company", 2018),
+        ("profit_change_contributors", 2020),
+        ("declining_customers", 2020),
+    ],
+)
+def test_a_comparison_of_two_years_scans_only_those(spark, delivered_star, configure, name, first_year):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    plan = plan_of(ANALYSES[name](spark, delivered_star))
+    for year in (first_year, 2021):
+        assert f"GreaterThanOrEqual(date_key,{year}-01-01),LessThanOrEqual(date_key,{year}-12-31)" in plan
+
+
 def test_the_cliff_is_where_the_margin_turns_negative(spark, tmp_path):
     profits = {"0": "30", "0.124": "0", "0.125": "-10", "0.3": "5", "0.5": "-40"}
     rows = [order(discount=discount, profit=profit) for discount, profit in profits.items()] * 2

@@ -6,12 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, expected, records, side_by_side
+from tests.comparison import ask, assert_same_rows, expected, side_by_side
 from tests.samples import AS_IF_LARGE, AWKWARD_TARGETS, notice, order, write_staging
 from tillmark.operators.checks import CheckFailed
-from tillmark.plans import gates, stages, tables
+from tillmark.plans import gates, parity, stages, tables
 from tillmark.plans.rebuild import gated_star, rebuild_warehouse
-from tillmark.plans.reconciliation import reconcile
+from tillmark.plans.reconciliation import gate_record, reconcile
+from tillmark.reporting.catalogue import FORMULAS
 from tillmark.sources.staging import ORDERS, read_staged
 from tillmark.sources.warehouse import Warehouse
 from tillmark.star.cleaning import REJECT_RULES, classify_and_number
@@ -154,6 +155,9 @@ def test_a_star_that_does_not_reconcile_is_neither_released_nor_resumed(spark, t
         patch.setattr(stages, "with_keys", lambda *arguments: keyed(*arguments).where("order_id = 'O-1'"))
         rebuild_warehouse(spark, staging, output)
     assert not Warehouse(spark, output).tables
+    checks = sorted(gate_record(spark, output).read("reconciliation").collect())
+    failures = {check.check_no: check.difference for check in checks if check.verdict == "FAIL"}
+    assert len(checks) == 15 and failures == {5: -1, 6: -100, 7: -20, 8: -1, 9: -1}
     assert_same_rows(rebuild_warehouse(spark, staging, output), expected(staging, "warehouse_audit"))
 
 
@@ -204,13 +208,28 @@ def test_the_audit_fails_on_a_star_built_from_other_rows(spark, delivered, awkwa
 
 
 def test_the_measure_layer_matches_its_control_values(spark, delivered, delivered_star, tmp_path):
-    controls = gates.measure_gate_values(spark, delivered_star, str(tmp_path))
+    controls = parity.measure_gate_values(spark, delivered_star, str(tmp_path))
     assert_same_rows(controls, expected(delivered, "measure_gate_values"))
-    parity = records(Warehouse(spark, str(tmp_path)).read("measure_parity"))
-    assert len(parity) == 25 and all(row["agrees"] for row in parity)
+    checks = {row.check_name: row for row in Warehouse(spark, str(tmp_path)).read("measure_parity").collect()}
+    assert [check.verdict for check in checks.values()] == ["PASS"] * 32
+    (hardest,) = ask(
+        delivered,
+        """SELECT recovery_upper, recovery_lower, breakeven_survival_rate_pct, profit_growth_pct AS profit_yoy_pct
+        FROM report_margin_recovery_page JOIN period_growth ON period = '2021' WHERE level = 'year' AND year = 2021""",
+    )
+    for name, value in hardest.items():
+        assert checks[f"{name}_2021"].control_value == pytest.approx(float(value))
 
 
 def test_a_target_that_no_report_can_show_is_a_reported_mismatch(spark, awkward, tmp_path):
-    assert_same_rows(gates.measure_gate_values(spark, awkward, str(tmp_path)), expected(awkward, "measure_gate_values"))
-    mismatches = Warehouse(spark, str(tmp_path)).read("measure_parity").where("NOT agrees")
-    assert [row.measure for row in mismatches.collect()] == ["revenue_target"]
+    controls = parity.measure_gate_values(spark, awkward, str(tmp_path))
+    assert_same_rows(controls, expected(awkward, "measure_gate_values"))
+    mismatches = Warehouse(spark, str(tmp_path)).read("measure_parity").where("verdict = 'FAIL'")
+    assert [row.check_name for row in mismatches.collect()] == ["revenue_target_2021"]
+
+
+def test_a_faulty_measure_fails_its_own_check_and_no_other(spark, tmp_path, monkeypatch):
+    staging = write_staging(tmp_path, [order(order_date="1/1/2020", profit="-10"), order()])
+    monkeypatch.setitem(FORMULAS, "profit_yoy_pct", FORMULAS["revenue_yoy_pct"])
+    checks = parity.measure_parity_gate(spark, staging).collect()
+    assert [check for check in checks if check.verdict != "PASS"] == [("profit_yoy_pct_2021", -300, 0, "FAIL")]

@@ -7,10 +7,14 @@ import pytest
 
 from tests.brute_force import BruteForce
 from tests.comparison import ask, assert_same_rows, expected, plan_of, records, side_by_side
+from tests.samples import order, write_staging
+from tillmark.analysis.customers import top_customers
 from tillmark.analysis.sales import sales_kpis
+from tillmark.operators import joins
 from tillmark.reporting.access import user_scope
 from tillmark.reporting.catalogue import MEASURES
 from tillmark.reporting.evaluation import evaluate, evaluate_measures
+from tillmark.star.dimensions import CUSTOMER, PRODUCT
 from tillmark.star.model import open_model
 
 CAP, SURVIVAL = Decimal("0.10"), Decimal("0.40")
@@ -65,6 +69,50 @@ def test_a_simple_measure_costs_one_scan(spark, awkward_star):
     assert plan_of(by_year).count("FileScan") == 1
 
 
+@pytest.mark.parametrize("attribute", ["customer_id", "product_name"])
+def test_last_years_parts_add_up_to_last_years_total(spark, delivered, delivered_star, attribute):
+    parts = evaluate(open_model(spark, delivered_star), ["revenue_ly"], [attribute], {"year": 2021})
+    stated = ask(delivered, "SELECT sum(sales) AS total FROM fact_lines WHERE year = 2020")
+    assert_same_rows(parts.selectExpr("sum(revenue_ly) AS total"), stated)
+
+
+def test_time_measures_equal_the_precomputed_ones_cell_for_cell(spark, delivered, delivered_star):
+    by = ["region", "sub_category", "year_month"]
+    measures = ["revenue_ly", "revenue_ytd", "revenue_rolling_12m", "daily_revenue_avg_3m"]
+    stated = f"SELECT {', '.join(by + measures)} FROM time_intelligence_measures"
+    cells = evaluate(open_model(spark, delivered_star), measures, by).dropna(how="all", subset=measures)
+    assert_same_rows(cells, ask(delivered, f"{stated} WHERE coalesce({', '.join(measures)}) IS NOT NULL"))
+
+
+def test_a_lapsed_customer_and_a_target_without_lines_have_their_cells(spark, tmp_path):
+    rows = [order(customer_id="Lapsed", order_date="5/1/2020", sales="70", region="East"), order()]
+    model = open_model(spark, write_staging(tmp_path, rows, targets=[("East", "2021", "50", None, None)]))
+    customers = evaluate(model, ["revenue", "revenue_ly", "orders"], ["customer_id"], {"year": 2021})
+    assert sorted(customers.collect()) == [("C-1", 100, None, 1), ("Lapsed", None, 70, 0)]
+    regions = evaluate(model, ["revenue_target", "target_status", "cumulative_revenue_pct"], ["region"], {"year": 2021})
+    assert sorted(regions.collect()) == [("East", 50, "No actuals", None), ("West", None, "No target set", None)]
+
+
+def test_all_measures_read_the_lines_four_times_and_count_hot_keys_once(spark, awkward, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    model = open_model(spark, awkward).for_reuse("region", "category")
+    reads, counted, lines, hot_keys = [], [], model.lines, joins._hot_keys
+    monkeypatch.setattr(model, "lines", lambda *attributes: reads.append(attributes) or lines(*attributes))
+    monkeypatch.setattr(joins, "_hot_keys", lambda rows, keys, n: counted.append(keys) or hot_keys(rows, keys, n))
+    evaluate_measures(spark, model)
+    assert len(reads) == 4
+    assert counted.count(("product_key",)) == counted.count(("order_id",)) == 1
+
+
+def test_any_date_filter_reaches_the_scan(spark, awkward_star, configure):
+    configure("spark.sql.maxMetadataStringLength", "2000")
+    model = open_model(spark, awkward_star)
+    for filters, first, last in [({"year": 2021}, "01-01", "12-31"), ({"year_quarter": "2021-Q2"}, "04-01", "06-30")]:
+        plan = plan_of(evaluate(model, ["aov", "customers"], ["region"], filters))
+        pushed = f"GreaterThanOrEqual(date_key,2021-{first}), LessThanOrEqual(date_key,2021-{last})"
+        assert plan.count(pushed) == plan.count("FileScan") == 2
+
+
 def test_a_selection_without_lines_is_one_row_without_actuals(spark, awkward_star):
     (row,) = evaluate(open_model(spark, awkward_star), list(MEASURES), filters={"year": 1999}).collect()
     assert (row.revenue, row.orders, row.revenue_ytd, row.target_status) == (None, 0, None, "No actuals")
@@ -85,3 +133,18 @@ def test_a_manager_sees_only_the_granted_regions(spark, awkward, awkward_star, e
         overall = sales_kpis(spark, scoped).where("year IS NULL").first()
         assert (overall.lines, overall.orders, overall.revenue) == (own["lines"], own["orders"], own["revenue"])
         assert evaluate(scoped, ["revenue_all_regions"]).first() == (own["revenue"],)
+
+
+def test_a_scope_has_only_its_own_members_and_never_their_names(spark, awkward, awkward_star):
+    for source in (awkward, awkward_star):
+        model = open_model(spark, source)
+        stranger, ana = (user_scope(model, awkward, f"{name}@shop.example") for name in ("nobody", "ana"))
+        assert stranger.members(CUSTOMER, "customer_id").count() == stranger.members(PRODUCT).count() == 0
+        assert stranger.product_history().isEmpty()
+        assert ana.members(CUSTOMER).count() == evaluate(ana, ["customers"]).first().customers
+        assert top_customers(spark, ana, top=1).first().customer_id == "C-1"
+        assert "customer_name" not in ana.lines("segment").columns
+        with pytest.raises(PermissionError):
+            ana.members(CUSTOMER, "customer_name")
+        with pytest.raises(PermissionError):
+            evaluate(ana, ["revenue"], filters={"customer_name": "Buyer Number1"})

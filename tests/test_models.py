@@ -76,6 +76,17 @@ def test_a_discount_that_carries_a_profitable_order_is_left_uncapped(spark, tmp_
     assert {row.sub_category: str(row.cap) for row in chosen} == {"Pens": "1.00", "Tables": "0.05"}
 
 
+def test_there_is_no_limit_on_sub_categories(spark, tmp_path):
+    def line(number: int) -> dict:
+        own = dict.fromkeys(("order_id", "product_id", "sub_category"), str(number))
+        return order(**own, discount="0.7", sales="3", profit="900" if number % 2 else "-1")
+
+    chosen = optimise_subcategory_caps(spark, write_staging(tmp_path, map(line, range(10_001)))).collect()
+    caps = {int(row.sub_category): str(row.cap) for row in chosen}
+    assert caps == {number: "1.00" if number % 2 else "0.05" for number in range(10_001)}
+    assert optimise_subcategory_caps(spark, write_staging(tmp_path)).collect() == []
+
+
 def area_under_curve(scores: pd.Series, labels: pd.Series) -> float:
     returned, kept = labels.sum(), (~labels).sum()
     return (scores.rank()[labels].sum() - returned * (returned + 1) / 2) / (returned * kept)

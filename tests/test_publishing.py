@@ -1,20 +1,44 @@
 """Jobs that publish many tables from one star, and the command line."""
 
+from functools import cache
 from pathlib import Path
 
 import pytest
 
+from tests.brute_force import BruteForce
 from tests.comparison import ask, assert_same_rows, expected
 from tests.samples import order, write_staging, write_table
 from tillmark import cli
 from tillmark.analysis import customers, sales
 from tillmark.plans import register
 from tillmark.plans.report_refresh import refresh_report_datasets
-from tillmark.plans.roles import publish_role_models
+from tillmark.plans.roles import ROLES, publish_role, publish_role_models
+from tillmark.policy import FLAT_CAP, SURVIVAL_RATE
+from tillmark.reporting.pages import PAGES, Visual
 from tillmark.sources.staging import ORDER_COLUMNS, ORDERS
 from tillmark.sources.warehouse import Warehouse
 from tillmark.streaming.jobs import daily_sales
 
+# The answers that the business expects from the register.
+ANSWERS = """
+sales_kpis headline_totals monthly_trend period_growth profit_bridge profit_gap_drivers margin_mix_rate
+margin_mix_by_cut profit_change_contributors seasonality_index order_value_by_year monthly_slice
+category_performance category_margin_trend margin_excluding_category chronic_underperformers top_products
+loss_making_products catalogue_summary product_pareto_curve product_quadrants product_action_list
+product_rank_measures product_drillthrough latest_product_description
+discount_by_year discount_by_month margin_by_discount_band discount_band_volume deep_discount_cost
+deep_discount_by_subcategory discount_band_grid margin_cliff margin_cliff_sensitivity full_price_erosion breakeven_caps
+optimise_subcategory_caps cap_exposure cap_profit_bounds cap_survival_grid cap_policy_comparison sales_above_breakeven
+customer_activity segment_activity order_frequency_bands top_customers declining_customers revenue_concentration
+profit_concentration customer_revenue_bridge cohort_retention cohort_quality rfm_scores rfm_segment_summary
+customer_lifecycle_summary win_back_list
+region_scorecard region_year_growth state_performance city_performance region_vs_company region_mix_adjusted_margin
+returns_net_bridge revenue_waterfall return_rate_trend return_rate_yoy return_rate_by_cut top_returned_products
+returned_vs_kept return_rank_overlap
+target_variances target_attainment_by_region missing_targets
+""".split()
+ABOUT_THE_SHEET = "targets_file_audit unmapped_target_spellings unused_target_rows targets_repaired_from_thousands"
+
 
 def test_each_role_reads_only_what_it_may(spark, awkward, awkward_star, tmp_path):
     assert_same_rows(publish_role_models(spark, awkward_star, str(tmp_path)), expected(awkward, "role_visibility"))
@@ -26,6 +50,18 @@ def test_each_role_reads_only_what_it_may(spark, awkward, awkward_star, tmp_path
         assert {row.region for row in west.read(table).collect()} == {"West"}
 
 
+def test_a_regional_star_feeds_the_register_and_the_report(spark, awkward, awkward_star, tmp_path):
+    west = publish_role(Warehouse(spark, awkward_star), ROLES[-1], str(tmp_path)).root
+    listing = register.run_question_register(spark, west, str(tmp_path / "answers")).collect()
+    assert sorted(row.answer_table for row in listing) == sorted(ANSWERS)
+    assert refresh_report_datasets(spark, west, str(tmp_path / "report")).count() == 34
+    answers, report = (Warehouse(spark, str(tmp_path / name)) for name in ("answers", "report"))
+    stated = "SELECT sum(sales) AS revenue, count(DISTINCT product_id) AS products FROM fact_lines"
+    (own,) = ask(awkward, f"{stated} WHERE region = 'West'")
+    assert answers.read("headline_totals").first()[0] == report.read("margin_revenue_card").first()[0] == own["revenue"]
+    assert answers.read("latest_product_description").count() == own["products"]
+
+
 def test_the_register_resumes_after_a_stop(spark, awkward, awkward_star, tmp_path, monkeypatch):
     def stop(spark, source):
         raise KeyboardInterrupt
@@ -39,8 +75,10 @@ def test_the_register_resumes_after_a_stop(spark, awkward, awkward_star, tmp_pat
     listing = register.run_question_register(spark, awkward_star, str(tmp_path)).collect()
     answers = Warehouse(spark, str(tmp_path))
     assert early.items() <= answers.tables.items()
-    assert len(listing) == len(answers.tables) == sum(map(len, register.QUESTIONS.values()))
-    for name in ("sales_kpis", "cap_policy_comparison", "win_back_list", "return_rate_trend"):
+    everything = sorted([*ANSWERS, *ABOUT_THE_SHEET.split()])
+    assert sorted(row.answer_table for row in listing) == sorted(answers.tables) == everything
+    assert ("East", 2021) in answers.read("missing_targets").collect()
+    for name in ("sales_kpis", "cap_policy_comparison", "win_back_list", "return_rate_trend", "targets_file_audit"):
         assert_same_rows(answers.read(name), expected(awkward, name))
 
 
@@ -69,6 +107,15 @@ def test_the_report_datasets_are_published_together(spark, awkward, awkward_star
     for dataset, sql in stated.items():
         assert_same_rows(report.read(dataset), ask(awkward, sql))
 
+    brute_force = BruteForce(awkward)
+    by_hand = cache(lambda by: brute_force.cells(list(by), {"year": {2021}}, None, FLAT_CAP, SURVIVAL_RATE))
+    for page, datasets in PAGES.items():
+        for name, visual in datasets.items():
+            if isinstance(visual, Visual):
+                shown = (*visual.by, *visual.measures)
+                cells = [{column: cell[column] for column in shown} for cell in by_hand(visual.by) if cell["lines"]]
+                assert_same_rows(report.read(f"{page}_{name}"), cells)
+
 
 def test_from_csv_files_to_an_answer_on_the_command_line(spark, tmp_path, capsys):
     # Made-up extracts.

@@ -1,5 +1,7 @@
 """CSV loading and the warehouse's releases. All file contents are made up."""
 
+from collections import Counter
+
 import pytest
 
 from tests.comparison import records
@@ -23,16 +25,15 @@ def field(value: str | None) -> str:
     return '"' + value.replace('"', '""') + '"' if not value or set(value) & set(',"\r\n') else value
 
 
-@pytest.fixture(params=["whole", "split"])
+@pytest.fixture(params=["smaller than a task", "larger than a task"])
 def any_file_size(request, configure):
-    """Files are read whole when they fit a task, and as text lines when they don't."""
-    if request.param == "split":
+    if request.param == "larger than a task":
         configure("spark.sql.files.maxPartitionBytes", "2k")
 
 
-def stage_returns(spark, tmp_path, text: str):
+def stage_returns(spark, tmp_path, text: str, line_breaks: bool = True):
     (tmp_path / "returns.csv").write_bytes(text.encode())
-    return stage_extracts(spark, {RETURNS: str(tmp_path / "returns.csv")}, str(tmp_path / "root"))
+    return stage_extracts(spark, {RETURNS: str(tmp_path / "returns.csv")}, str(tmp_path / "root"), line_breaks)
 
 
 def staged_returns(spark, tmp_path) -> list[tuple]:
@@ -60,18 +61,37 @@ def test_a_spreadsheet_export_loads(spark, tmp_path, any_file_size):
     assert staged_returns(spark, tmp_path) == [("No\nway", "B")] + [("Yes", "A")] * 400
 
 
-def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, as_if_large):
-    # The middle lines of the long value look like records of their own.
+@pytest.mark.parametrize("line_breaks", [True, False])
+@pytest.mark.parametrize(("above_header", "stray_quotes"), [("", 1), ("", 2), ("\n", 0)])
+def test_one_grammar_holds_at_every_size(spark, tmp_path, any_file_size, line_breaks, above_header, stray_quotes):
+    screens = 'Yes,24" screen\n' + "Yes,A\n" * 200
+    text = f"{above_header}a,b\n" + screens * stray_quotes + "Yes,A\n" * 200 * (2 - stray_quotes)
+    stage_returns(spark, tmp_path, text, line_breaks)
+    assert staged_returns(spark, tmp_path) == [("Yes", '24" screen')] * stray_quotes + [("Yes", "A")] * 400
+
+
+def test_a_value_may_hold_lines_that_look_like_records(spark, tmp_path, as_if_large):
     rows = [("Yes", f"O-{number}") for number in range(20_000)] + [("a\nYes,O-1\n" * 9000 + "z", "long")]
     (tmp_path / "large.csv").write_text("a,b\n" + "".join(f"{field(a)},{b}\n" for a, b in rows))
-    loaded = read_csv(spark, str(tmp_path / "large.csv"), "a string, b string")
+    assert sorted(read_csv(spark, str(tmp_path / "large.csv"), "a string, b string").collect()) == sorted(rows)
+
+
+def test_a_large_file_of_one_line_records_is_read_by_many_tasks(spark, tmp_path, as_if_large):
+    one_line = [value for value in HARD_VALUES if not set(value or "") & set("\r\n")]
+    rows = [(first, second) for first in one_line for second in one_line] * 100
+    (tmp_path / "large.csv").write_text("x,y\n" + "".join(f"{field(a)},{field(b)}\n" for a, b in rows))
+    loaded = read_csv(spark, str(tmp_path / "large.csv"), "a string, b string", line_breaks=False)
     collected = loaded.selectExpr("*", "spark_partition_id() AS task").collect()
-    assert sorted(row[:2] for row in collected) == sorted(rows)
+    assert Counter(row[:2] for row in collected) == Counter(rows)
     assert len({row.task for row in collected}) > 3
 
 
-def test_a_quote_that_is_never_closed_stops_a_split_load(spark, tmp_path, configure):
-    configure("spark.sql.files.maxPartitionBytes", "2k")
+def test_an_undeclared_line_break_stops_the_load(spark, tmp_path):
+    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+        stage_returns(spark, tmp_path, 'a,b\n"No\nway",B\n', line_breaks=False)
+
+
+def test_a_quote_that_is_never_closed_stops_the_load(spark, tmp_path, any_file_size):
     with pytest.raises(CheckFailed, match="never closed"):
         stage_returns(spark, tmp_path, 'a,b\nYes,"A\n' + "Yes,B\n" * 400)
 
@@ -140,7 +160,7 @@ def test_the_latest_release_is_found(spark, tmp_path):
         warehouse.publish()
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
+def test_an_upsert_rewrites_only_the_folders_that_hold_its_keys(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "a folder"))
 
     def merge(*rows: tuple) -> set[str]:
@@ -153,3 +173,12 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     assert first <= files and not second & files
     assert dict(warehouse.read("prices").collect()) == {"pen": 1, "ink": 2, None: 30, "pad": 4, "mug": 5}
     assert warehouse.read("prices").count() == 5
+
+
+def test_an_upsert_of_neighbouring_keys_leaves_the_other_ranges_alone(spark, tmp_path, as_if_large):
+    warehouse = Warehouse(spark, str(tmp_path))
+    upsert(warehouse, "stock", spark.range(20_000).selectExpr("id", "0 AS units"), ["id"], "Stock.")
+    before = set(warehouse.tables["stock"].paths)
+    upsert(warehouse, "stock", spark.range(100).selectExpr("id", "1 AS units"), ["id"], "Stock.")
+    assert len(before) == 8 and len(before - set(warehouse.tables["stock"].paths)) == 1
+    assert warehouse.read("stock").selectExpr("count(*)", "sum(units)").first() == (20_000, 100)

@@ -3,14 +3,18 @@
 import random
 from collections import Counter
 from collections.abc import Callable
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_same_rows, expected
-from tests.samples import awkward_orders, awkward_returns, write_table
+from tests.samples import awkward_orders, awkward_returns, notice, order, write_table
 from tillmark.analysis.caps import sales_above_breakeven
+from tillmark.operators.frames import literal_table
+from tillmark.policy import ReportingWindow
 from tillmark.sources.staging import ORDERS, RETURNS
 from tillmark.sources.warehouse import Warehouse
 from tillmark.star.model import open_model
@@ -76,8 +80,9 @@ def test_notices_and_lines_meet_whichever_comes_first(spark, awkward_star, feed)
     orders = jobs.returned_order_totals(spark, output).drop("notices")
     built = Warehouse(spark, awkward_star).read("fact_return").withColumnRenamed("date_key", "order_date")
     assert_same_rows(orders, built.select(*orders.columns))
-    assert list(Path(output).glob("_stream/state/**/*.changelog"))
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert not Path(output, "_stream", "state").exists()
+    without_lines = Warehouse(spark, awkward_star).read("returns_without_lines").first().orders
+    assert Warehouse(spark, output).read("waiting_notices").count() == without_lines
 
 
 def test_each_breach_is_recorded_once(spark, awkward, feed):
@@ -86,3 +91,29 @@ def test_each_breach_is_recorded_once(spark, awkward, feed):
     found = jobs.cap_breaches(spark, output).groupBy("sub_category").sum("lines_above_cap")
     above = sales_above_breakeven(spark, awkward).groupBy("sub_category").sum("lines")
     assert dict(found.collect()) == dict(above.collect()) != {}
+
+
+def test_every_column_of_every_stream_worked_by_hand(spark, tmp_path):
+    new_year = {"order_date": "1/5/2022", "load_id": 2}
+    batches = [
+        ([order(sales="40", profit="-20", discount="0.6", **new_year), order(sales="-7")], [notice("O-1")]),
+        ([order(sales="60", profit="5", discount="0.4", quantity="2", **new_year)], [notice(" O-1"), notice("O-9")]),
+    ]
+    for number, batch in enumerate(batches):
+        for table, rows in zip((ORDERS, RETURNS), batch):
+            write_table(tmp_path / table / f"{number}.parquet", table, rows)
+    orders, returns = (read_arrivals(spark, str(tmp_path / table), table, 1) for table in (ORDERS, RETURNS))
+    capped = [("P-1", "Tables", Decimal("0.30"))]
+    caps = literal_table(spark, capped, "product_id string, sub_category string, breakeven_cap decimal(4,2)")
+
+    def result(start: Callable, read: Callable, *inputs) -> list:
+        output = str(tmp_path / start.__name__)
+        start(orders, *inputs, output, window=ReportingWindow(2019, 2022)).awaitTermination()
+        return sorted(read(spark, output).collect())
+
+    day = date(2022, 1, 5)
+    assert result(jobs.start_clean_orders, jobs.load_outcomes) == [(1, "negative_sales", 1, -7), (2, "clean", 2, 100)]
+    assert result(jobs.start_daily_sales, jobs.daily_sales) == [(day, "West", 2, 3, 100, -15, 100, -15, 1)]
+    assert result(jobs.start_returned_orders, jobs.returned_order_totals, returns) == [("O-1", day, 2, 100, -15, 2)]
+    breach = ("O-1", "Tables", Decimal("0.3"), 2, Decimal("0.6"), 30 + 10)
+    assert result(jobs.start_cap_breaches, jobs.cap_breaches, caps) == [breach]

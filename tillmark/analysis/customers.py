@@ -1,26 +1,27 @@
 """Customer analytics. A repeat customer has two distinct orders, not two lines; names are only ever shown masked."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillmark.analysis.grains import customer_counts
+from tillmark.analysis.grains import activity_totals, customer_counts
 from tillmark.functions.arithmetic import growth_pct, or_zero, pct, ratio, share_pct, sum_if
 from tillmark.functions.bands import labelled
-from tillmark.functions.measures import derived, distinct_counts, line_totals, sums
+from tillmark.functions.measures import derived, line_totals, sums
 from tillmark.operators.checks import require
 from tillmark.operators.frames import conform, stacked
 from tillmark.operators.grouping import YEARLY_AND_OVERALL, by_levels, densified, with_total_row
 from tillmark.operators.joins import join_on
 from tillmark.operators.lineage import pin
 from tillmark.operators.ordering import numbered
-from tillmark.policy import LAST_DAY, LAST_YEAR, MONTHS
 from tillmark.star.calendar import month_label, with_date_attributes
 from tillmark.star.dimensions import CUSTOMER, MASKED_NAME
 from tillmark.star.model import SalesModel, Source, open_model
 
 _FREQUENCY_BANDS = {"1 order": 1, "2 orders": 2, "3-5 orders": 3, "6-10 orders": 6, "11+ orders": 11}
+_TOP_PCTS = (1, 10, 20, 50)
 
 # A half-year whose new customers are suspected to be weak, between the half-years before and after it.
 _ACQUISITION_WINDOWS = (("2019-10", "2020-03"), ("2020-04", "2020-09"), ("2020-10", "2021-03"))
@@ -29,17 +30,14 @@ _DAYS_PER_MONTH = 30.44
 MASKED_CUSTOMER = f"customer_id string, {MASKED_NAME} string, segment string"
 
 
-def lifetimes(model: SalesModel) -> DataFrame:
+def lifetimes(model: SalesModel, until: date | None = None) -> DataFrame:
     """One row per customer key: totals, distinct `orders`, and the dates of the `first_order` and `last_order`."""
-    return (
-        model.lines()
-        .groupBy("customer_key")
-        .agg(
-            *line_totals(),
-            F.count_distinct("order_id").alias("orders"),
-            F.min("date_key").alias("first_order"),
-            F.max("date_key").alias("last_order"),
-        )
+    lines = model.lines() if until is None else model.lines().where(F.col("date_key") <= until)
+    return lines.groupBy("customer_key").agg(
+        *line_totals(),
+        F.count_distinct("order_id").alias("orders"),
+        F.min("date_key").alias("first_order"),
+        F.max("date_key").alias("last_order"),
     )
 
 
@@ -48,7 +46,7 @@ def customer_activity(spark: SparkSession, source: Source) -> DataFrame:
 
     `wrong_repeat_rate_on_lines` is a control: it is what counting lines instead of orders would give.
     """
-    lines = open_model(spark, source).lines("year")
+    lines = open_model(spark, source).for_reuse().lines("year")
     orders = by_levels(lines, YEARLY_AND_OVERALL, *line_totals(), F.count_distinct("order_id").alias("orders"))
     activity = join_on(orders, customer_counts(lines, YEARLY_AND_OVERALL), ["level", "year"])
     activity = with_total_row(activity, counts=["customers", "orders", "new_customers", "repeat_customers"])
@@ -71,7 +69,7 @@ def segment_activity(spark: SparkSession, source: Source) -> DataFrame:
     Each year is compared with the one before, and lifetime figures have a null year.
     """
     lines = open_model(spark, source).lines("segment", "year")
-    segments = by_levels(lines, YEARLY_AND_OVERALL, *line_totals(), *distinct_counts(), each=["segment"])
+    segments = activity_totals(lines, YEARLY_AND_OVERALL, each=["segment"])
     in_time = Window.partitionBy("level", "segment").orderBy("year")
     growth = {
         "customer_growth_pct": growth_pct("customers", F.lag("customers").over(in_time)),
@@ -94,7 +92,7 @@ def order_frequency_bands(spark: SparkSession, source: Source) -> DataFrame:
 
 def top_customers(spark: SparkSession, source: Source, top: int = 20) -> DataFrame:
     """The customers with the highest revenue."""
-    model = open_model(spark, source)
+    model = open_model(spark, source).for_reuse(MASKED_NAME, "segment")
     customers = model.describe(lifetimes(model), CUSTOMER, "customer_id", MASKED_NAME, "segment")
     listed = conform(
         customers.withColumns(derived("margin_pct")),
@@ -104,14 +102,15 @@ def top_customers(spark: SparkSession, source: Source, top: int = 20) -> DataFra
     return listed.orderBy(F.desc_nulls_last("revenue"), "customer_id").limit(top)
 
 
-def declining_customers(spark: SparkSession, source: Source, year: int = LAST_YEAR, fall_pct: int = 50) -> DataFrame:
+def declining_customers(spark: SparkSession, source: Source, year: int | None = None, fall_pct: int = 50) -> DataFrame:
     """Every customer whose spend in `year` fell by at least `fall_pct` from the year before, or stopped.
 
     Recency scores miss those who still order now and then but have taken most of their business elsewhere.
     """
-    model = open_model(spark, source)
+    model = open_model(spark, source).for_reuse(MASKED_NAME, "segment")
+    year = year or model.window.last_year
     spend = (
-        model.totals("customer_key", "year")
+        model.totals("customer_key", "year", years=(year - 1, year))
         .groupBy("customer_key")
         .agg(
             sum_if(f"year = {year - 1}", "revenue").alias("revenue_before"),
@@ -128,35 +127,54 @@ def declining_customers(spark: SparkSession, source: Source, year: int = LAST_YE
     )
 
 
-def revenue_concentration(spark: SparkSession, source: Source, top_pcts: Sequence[int] = (1, 10, 20, 50)) -> DataFrame:
-    """The share of revenue that comes from the largest few percent of customers."""
-    customers = open_model(spark, source).totals("customer_key").select("customer_key", "revenue")
-    ranked = numbered(customers, [F.desc_nulls_last("revenue"), "customer_key"])
+def _leading_customers(model: SalesModel, top_pcts: Sequence[int]) -> DataFrame:
+    """For each `top_pct`, the totals of that share of the customers, by revenue and then id, and those of all."""
+    customers = model.describe(model.totals("customer_key"), CUSTOMER, "customer_id")
+    largest_first = [F.desc_nulls_last("revenue"), "customer_id"]
+    ranked = numbered(customers.select("customer_id", "revenue", "profit"), largest_first)
     everyone = ranked.count()
     leading = {top_pct: f"position <= {everyone * top_pct // 100}" for top_pct in top_pcts}
     aggregates = {
         str(top_pct): {
             "customers": f"count_if({condition})",
-            "revenue": f"sum(revenue) FILTER (WHERE {condition})",
-            "all_revenue": "sum(revenue)",
+            "loss_making_customers": f"count_if({condition} AND profit < 0)",
+            **{name: f"sum({name}) FILTER (WHERE {condition})" for name in ("revenue", "profit")},
+            **{f"all_{name}": f"sum({name})" for name in ("revenue", "profit")},
         }
         for top_pct, condition in leading.items()
     }
-    shares = stacked(ranked, "top_pct", aggregates).withColumns(
-        {"top_pct": F.col("top_pct").cast("int"), "pct_of_revenue": pct("revenue", "all_revenue")}
-    )
+    return stacked(ranked, "top_pct", aggregates).withColumn("top_pct", F.col("top_pct").cast("int"))
+
+
+def revenue_concentration(spark: SparkSession, source: Source, top_pcts: Sequence[int] = _TOP_PCTS) -> DataFrame:
+    """The share of revenue that comes from the largest few percent of customers."""
+    leaders = _leading_customers(open_model(spark, source), top_pcts)
+    shares = leaders.withColumn("pct_of_revenue", pct("revenue", "all_revenue"))
     return conform(shares, "top_pct int, customers bigint, revenue decimal(28,4), pct_of_revenue double")
 
 
+def profit_concentration(spark: SparkSession, source: Source, top_pcts: Sequence[int] = _TOP_PCTS) -> DataFrame:
+    """The share of profit that comes from the largest customers by revenue, and how many of them lose money.
+
+    Losses count, so a share may be negative, exceed 100, or fall as more customers are taken in.
+    """
+    leaders = _leading_customers(open_model(spark, source), top_pcts)
+    return conform(
+        leaders.withColumns({"pct_of_profit": pct("profit", "all_profit"), **derived("margin_pct")}),
+        """top_pct int, customers bigint, profit decimal(28,4), pct_of_profit double, margin_pct double,
+        loss_making_customers bigint""",
+    )
+
+
 def cohort_retention(spark: SparkSession, source: Source, horizon: int = 12) -> DataFrame:
     """The share of each month's new customers who buy in each of the following months.
 
     Months beyond the calendar show 0 but are marked as not `observable`. A customer's set of active months can't
     outgrow the calendar, however many lines they have.
     """
+    model = open_model(spark, source)
     customers = (
-        open_model(spark, source)
-        .lines("month_index")
+        model.lines("month_index")
         .groupBy("customer_key")
         .agg(F.min("month_index").alias("joined"), F.collect_set("month_index").alias("months"))
     )
@@ -168,12 +186,12 @@ def cohort_retention(spark: SparkSession, source: Source, horizon: int = 12) ->
     sized = counts.withColumn("size", F.sum("counted_once").over(Window.partitionBy("joined")))
     size = F.max("size").over(Window.partitionBy("joined"))
     matrix = densified(sized, ["joined"], "months_since", horizon + 1).select(
-        month_label("joined").alias("cohort"),
+        month_label(model.window, "joined").alias("cohort"),
         "months_since",
         size.alias("cohort_size"),
         or_zero("active").alias("active"),
         pct(or_zero("active"), size).alias("retention_pct"),
-        F.expr(f"joined + months_since < {MONTHS} AS observable"),
+        F.expr(f"joined + months_since < {model.window.months} AS observable"),
     )
     matrix = pin(matrix)
     require(matrix.where("months_since = 0 AND active <> cohort_size").isEmpty(), "a cohort doesn't start at 100%")
@@ -187,12 +205,13 @@ def cohort_quality(
 
     Later cohorts have had less time to order, which `orders_per_month_exposed` allows for.
     """
-    customers = lifetimes(open_model(spark, source)).withColumn("date_key", F.col("first_order"))
+    model = open_model(spark, source)
+    customers = lifetimes(model).withColumn("date_key", F.col("first_order"))
     in_windows = (F.when(F.col("year_month").between(first, last), f"{first}..{last}") for first, last in windows)
     cohorts = F.array_compact(F.array(F.col("year").cast("string"), *in_windows))
-    exposure = F.greatest(F.datediff(F.lit(LAST_DAY), "first_order") / _DAYS_PER_MONTH, F.lit(1.0))
+    exposure = F.greatest(F.datediff(F.lit(model.window.last_day), "first_order") / _DAYS_PER_MONTH, F.lit(1.0))
     return (
-        with_date_attributes(customers, "year", "year_month")
+        with_date_attributes(customers, model.window, "year", "year_month")
         .withColumn("cohort", F.explode(cohorts))
         .groupBy("cohort")
         .agg(

@@ -10,19 +10,12 @@ from tillmark.functions.bands import floor_band, nearest_band, policy_level, ten
 from tillmark.functions.measures import derived, line_totals, rolled_up, years_side_by_side
 from tillmark.operators.frames import conform
 from tillmark.operators.grouping import YEARLY_AND_OVERALL, by_levels, with_total_row
-from tillmark.policy import (
-    APPROVAL_CEILING,
-    DEEP_DISCOUNT,
-    FIRST_YEAR,
-    LAST_YEAR,
-    MIN_BAND_LINES,
-    MIN_TEN_POINT_BAND_LINES,
-    YEARS,
-)
+from tillmark.policy import APPROVAL_CEILING, DEEP_DISCOUNT, MIN_BAND_LINES, MIN_TEN_POINT_BAND_LINES
 from tillmark.sources.warehouse import publish_table
 from tillmark.star.model import Source, open_model
 
 BREAKEVEN_CAPS = "subcategory_breakeven"
+FULL_PRICE = "sold at full price"
 
 
 def _discount_levels(spark: SparkSession, source: Source, period: str) -> DataFrame:
@@ -87,13 +80,14 @@ def discount_band_volume(spark: SparkSession, source: Source) -> DataFrame:
 
 def deep_discount_cost(spark: SparkSession, source: Source, at_least: Decimal = DEEP_DISCOUNT) -> DataFrame:
     """What deeply discounted lines earn and give away: in total, per year and per sub-category."""
-    deep = open_model(spark, source).lines("year", "sub_category").where(F.col("discount") >= at_least)
+    model = open_model(spark, source)
+    deep = model.lines("year", "sub_category").where(F.col("discount") >= at_least)
     levels = {"total": [], "year": ["year"], "sub_category": ["sub_category"]}
     costs = by_levels(deep, levels, *line_totals(), F.count_distinct("order_id").alias("orders_affected"))
     costs = with_total_row(costs, counts=["lines", "orders_affected"]).withColumns(
         {
             **derived("margin_pct"),
-            "profit_per_year_avg": F.when(F.col("level") != "year", ratio("profit", F.lit(len(YEARS)))),
+            "profit_per_year_avg": F.when(F.col("level") != "year", ratio("profit", F.lit(len(model.window.years)))),
             "discount_given_away": F.col("discount_value"),
         }
     )
@@ -181,19 +175,20 @@ def subcategory_breakeven(spark: SparkSession, source: Source, output: str | Non
 
 
 def full_price_erosion(
-    spark: SparkSession, source: Source, start: int = FIRST_YEAR, end: int = LAST_YEAR, benchmark: str = "South"
+    spark: SparkSession, source: Source, start: int | None = None, end: int | None = None, benchmark: str = "South"
 ) -> DataFrame:
     """Margin change on full-price sales, which no discount cap can fix, beside that on discounted ones.
 
     `gap_value` is what a region would gain by matching the benchmark region's full-price margin.
     """
-    bucket = F.expr("CASE WHEN discount = 0 THEN 'sold at full price' WHEN discount > 0 THEN 'sold at a discount' END")
-    cells = open_model(spark, source).totals("year", "region", bucket=bucket)
-    cells = cells.where(f"year IN ({start}, {end}) AND bucket IS NOT NULL")
+    bucket = F.when(F.col("discount") == 0, FULL_PRICE).when(F.col("discount") > 0, "sold at a discount")
+    model = open_model(spark, source)
+    start, end = model.window.span(start, end)
+    cells = model.totals("year", "region", years=(start, end), bucket=bucket).where("bucket IS NOT NULL")
     groups = by_levels(cells, {"company": [], "region": ["region"]}, *years_side_by_side(start, end), each=["bucket"])
     margin = F.col(f"margin_{end}_pct")
     best_practice = F.max(F.when(F.col("region") == benchmark, margin)).over(Window.partitionBy("level", "bucket"))
-    gap = F.when(F.col("bucket") == "sold at full price", F.col(f"revenue_{end}") * (best_practice - margin) / 100)
+    gap = F.when(F.col("bucket") == FULL_PRICE, F.col(f"revenue_{end}") * (best_practice - margin) / 100)
     return conform(
         groups.withColumns({"change_pp": margin - F.col(f"margin_{start}_pct"), "gap_value": gap}),
         f"""level string, region string, bucket string, margin_{start}_pct double, margin_{end}_pct double,

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillmark.operators.frames import conform
-from tillmark.policy import MAX_SKETCH_TASKS, SKETCH_LOG2_BUCKETS
+from tillmark.policy import SKETCH_LOG2_BUCKETS
 from tillmark.star.calendar import month_label
 from tillmark.star.model import Source, open_model
 
@@ -23,9 +23,9 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     Only sketches are shuffled, and the trailing year merges twelve of them instead of reading the lines again.
     """
     cell = ("region", "category", "month_index")
+    model = open_model(spark, source)
     months = (
-        open_model(spark, source)
-        .lines(*cell)
+        model.lines(*cell)
         .groupBy(*cell)
         .agg(
             F.count("*").alias("lines"),
@@ -37,7 +37,7 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     return months.select(
         "region",
         "category",
-        month_label().alias("year_month"),
+        month_label(model.window).alias("year_month"),
         "lines",
         "orders_estimate",
         F.hll_sketch_estimate("customers").alias("customers_estimate"),
@@ -52,8 +52,7 @@ def approx_order_value_quantiles(
     lines = open_model(spark, source).lines("year", "region").where("sales IS NOT NULL")
     orders = lines.groupBy("year", "region", "order_id").agg(F.sum("sales").cast("double").alias("value"))
     estimates = F.percentile_approx("value", [float(quantile) for quantile in quantiles], _QUANTILE_ACCURACY)
-    groups = orders.coalesce(MAX_SKETCH_TASKS).groupBy("year", "region")
-    groups = groups.agg(F.count("*").alias("orders"), estimates.alias("estimates"))
+    groups = orders.groupBy("year", "region").agg(F.count("*").alias("orders"), estimates.alias("estimates"))
     by_quantile = F.explode(F.map_from_arrays(F.lit(list(quantiles)), "estimates")).alias("quantile", "order_value")
     return conform(
         groups.select("*", by_quantile),

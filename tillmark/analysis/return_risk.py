@@ -17,7 +17,6 @@ from tillmark.operators.concurrency import together
 from tillmark.operators.frames import conform, literal_table
 from tillmark.operators.joins import Lookup, lookup
 from tillmark.operators.lineage import pin
-from tillmark.policy import LAST_YEAR
 from tillmark.sources.warehouse import Warehouse
 from tillmark.star.model import SalesModel, Source, open_model
 
@@ -95,13 +94,15 @@ def _area_under_curve(scored: DataFrame, score: str) -> float | None:
 
 
 def return_risk_model(
-    spark: SparkSession, source: Source, output: str | None = None, year: int = LAST_YEAR
+    spark: SparkSession, source: Source, output: str | None = None, year: int | None = None
 ) -> DataFrame:
-    """Give each order of `year` a probability of being returned.
+    """Give each order of `year`, by default the latest, a probability of being returned.
 
     Publishes the scores, the model's weights, and its area under the ROC curve beside that of a simple baseline.
     """
-    orders = pin(_orders(open_model(spark, source), year))
+    model = open_model(spark, source)
+    year = year or model.window.last_year
+    orders = pin(_orders(model, year))
     returned, trained_on = orders.where("is_training").selectExpr("count_if(is_returned)", "count(*)").first()
     orders = _with_features(orders, overall=(returned + 1) / (trained_on + 2))
     weights = _fit(orders.where("is_training")) if 0 < returned < trained_on else {"peer_log_odds": 1.0}

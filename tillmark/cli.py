@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from tillmark import analysis, plans, profiling, reporting
 from tillmark.operators.checks import CheckFailed
 from tillmark.plans.register import purpose
+from tillmark.policy import ReportingWindow
 from tillmark.reporting.catalogue import FOLDERS
 from tillmark.session import start_session
 from tillmark.sources.extracts import stage_extracts
@@ -67,13 +68,15 @@ def _stage(arguments: argparse.Namespace) -> None:
     extracts = {table: path for table in TEXT_COLUMNS if (path := getattr(arguments, table))}
     if not extracts:
         raise SystemExit("name at least one extract to load")
-    stage_extracts(start_session(), extracts, arguments.root).show(100, truncate=False)
+    stage_extracts(start_session(), extracts, arguments.root, arguments.line_breaks).show(100, truncate=False)
 
 
 def _run(arguments: argparse.Namespace) -> None:
     job, parameters = batch_jobs()[arguments.job], dict(arguments.parameters)
     if unknown := parameters.keys() - _options(job):
         raise SystemExit(f"{arguments.job}({', '.join(_options(job))}) doesn't take {', '.join(sorted(unknown))}")
+    if "window" in parameters:
+        parameters["window"] = ReportingWindow(*parameters["window"])
     result = job(start_session(), arguments.source, **parameters)
     if arguments.save:
         result.write.parquet(arguments.save)
@@ -88,7 +91,7 @@ def _stream(arguments: argparse.Namespace) -> None:
         inputs.append(read_arrivals(spark, arguments.returns, RETURNS, arguments.files_per_batch))
     if "caps_source" in arguments:
         inputs.append(streams.product_caps(spark, arguments.caps_source))
-    arguments.start(*inputs, arguments.output, arguments.every).awaitTermination()
+    arguments.start(*inputs, arguments.output, arguments.every, ReportingWindow(*arguments.years)).awaitTermination()
 
 
 def _add_streams(parser: argparse.ArgumentParser) -> None:
@@ -107,6 +110,7 @@ def _add_streams(parser: argparse.ArgumentParser) -> None:
         stream.add_argument("output")
         stream.add_argument("--every", help='interval such as "10 minutes"; without it, stop once caught up')
         stream.add_argument("--files-per-batch", type=int)
+        stream.add_argument("--years", type=int, nargs=2, default=(), help="first and last year to report on")
         stream.set_defaults(command=_stream, start=start)
 
 
@@ -120,6 +124,8 @@ def _parser() -> argparse.ArgumentParser:
     stage.add_argument("root")
     for table in TEXT_COLUMNS:
         stage.add_argument(f"--{table.removeprefix('staging_').replace('_', '-')}", dest=table, metavar="CSV")
+    splittable = "no value holds a line break, so many tasks may share a file"
+    stage.add_argument("--one-line-records", dest="line_breaks", action="store_false", help=splittable)
     stage.set_defaults(command=_stage)
 
     run = commands.add_parser("run", help="run a batch job")

@@ -81,7 +81,7 @@ def derived(*names: str, formulas: Formulas = STANDARD_FORMULAS) -> dict[str, Co
 def years_side_by_side(*years: int) -> list[Column]:
     """Aggregates that pivot yearly totals into `revenue_<year>`, `profit_<year>` and `margin_<year>_pct`."""
     pivoted = []
-    for year in years:
+    for year in dict.fromkeys(years):
         revenue, profit = sum_if(f"year = {year}", "revenue"), sum_if(f"year = {year}", "profit")
         pivoted += [
             revenue.alias(f"revenue_{year}"),

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,24 +72,43 @@ def with_scalars(rows: DataFrame, *aggregates: DataFrame) -> DataFrame:
     return rows.withColumns(packed).select(*rows.columns, *(f"{name}.*" for name in packed))
 
 
+class HotKeys:
+    """The hot values of a table's keys, each counted the first time that a join asks for them."""
+
+    def __init__(self, rows: DataFrame, rows_per_salt: int = _ROWS_PER_SALT):
+        self._rows, self._rows_per_salt = rows, rows_per_salt
+        self._counted: dict[tuple[str, ...], DataFrame] = {}
+        self._lock = Lock()
+
+    def of(self, *keys: str) -> DataFrame:
+        with self._lock:
+            if keys not in self._counted:
+                self._counted[keys] = _hot_keys(self._rows, keys, self._rows_per_salt)
+            return self._counted[keys]
+
+
 def lookup(
-    rows: DataFrame, *lookups: Lookup, keys_like: DataFrame | None = None, rows_per_salt: int = _ROWS_PER_SALT
+    rows: DataFrame,
+    *lookups: Lookup,
+    keys_like: DataFrame | HotKeys | None = None,
+    rows_per_salt: int = _ROWS_PER_SALT,
 ) -> DataFrame:
     """Add the columns of each lookup table to `rows`, as nulls where it lacks the key.
 
     A table is broadcast if its measured size is within the session's threshold. A larger one is joined by
     shuffle, with the rows of each hot key spread over many tasks. Hot keys are found by counting `rows`, or
-    `keys_like` where that has much the same keys and is cheaper to read.
+    `keys_like` where that has much the same keys and is cheaper to read or has been counted already.
     """
     counted = rows if keys_like is None else keys_like
-    limit = broadcast_limit(rows.sparkSession)
+    hot = counted if isinstance(counted, HotKeys) else HotKeys(counted, rows_per_salt)
+    limit = broadcast_limit(rows.sparkSession) if lookups else 0
     joined = rows
     for wanted in lookups:
         size = measure_bytes(wanted.table) if wanted.size is None else wanted.size
         if size <= limit:
             joined = join_on(joined, F.broadcast(wanted.table), wanted.keys)
         else:
-            joined = _salted_join(joined, wanted, _hot_keys(counted, wanted.keys, rows_per_salt))
+            joined = _salted_join(joined, wanted, hot.of(*wanted.keys))
     return joined
 
 

@@ -1,60 +1,19 @@
 """Jobs that prove the numbers before anyone relies on them."""
 
-import logging
-import math
-from functools import partial
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-
-from tillmark.functions.arithmetic import margin_pct, or_zero, pct, ratio, sum_if
-from tillmark.functions.measures import derived, line_totals
+from tillmark.functions.arithmetic import pct, ratio
 from tillmark.operators.concurrency import together
-from tillmark.operators.frames import conform, literal_table
-from tillmark.operators.joins import with_scalars
+from tillmark.operators.frames import literal_table
 from tillmark.plans.rebuild import build_star
-from tillmark.plans.reconciliation import reconcile
+from tillmark.plans.reconciliation import CHECKS, reconcile
 from tillmark.plans.stages import require_conserved
-from tillmark.policy import DEEP_DISCOUNT, LAST_YEAR
-from tillmark.reporting.evaluation import evaluate
 from tillmark.sources.staging import ORDERS, RETURNS, read_staged
 from tillmark.sources.warehouse import Warehouse
 from tillmark.star.cleaning import classify, clean_lines, rejected_rows, returned_orders
-from tillmark.star.model import SalesModel, Source, open_model
+from tillmark.star.model import Source, open_model
 from tillmark.star.tables import ORDERS_CLEAN, REJECTED, RETURNS_CLEAN
 
-LOG = logging.getLogger(__name__)
-
-_GATE_VALUES_SCHEMA = f"""revenue decimal(28,4), profit decimal(28,4), units bigint, lines bigint, orders bigint,
-    customers bigint, discount_value decimal(28,4), gross_list_value decimal(28,4), margin_pct double, aov double,
-    weighted_discount_pct double, revenue_{LAST_YEAR} decimal(28,4), profit_{LAST_YEAR} decimal(28,4),
-    revenue_west decimal(28,4), revenue_technology_{LAST_YEAR} decimal(28,4), margin_pct_tables_{LAST_YEAR} double,
-    profit_deep_{LAST_YEAR} decimal(28,4), revenue_target_{LAST_YEAR} decimal(26,2), returned_orders bigint,
-    return_rate_pct double, returned_revenue decimal(28,4), net_revenue decimal(28,4), net_profit decimal(28,4),
-    repeat_customers bigint, repeat_rate_pct double, wrong_aov double, wrong_return_rate_pct double,
-    wrong_repeat_rate_pct double, region_gap decimal(28,4), category_gap decimal(28,4), net_gap decimal(28,4)"""
-
-# For each filter selection, the control values that the measure layer must reproduce and the measure for each.
-_SAME_NAME = (
-    "revenue profit units lines orders customers discount_value gross_list_value margin_pct aov weighted_discount_pct "
-    "returned_orders return_rate_pct returned_revenue net_revenue net_profit repeat_customers repeat_rate_pct"
-)
-_PARITY = [
-    ({}, {name: name for name in _SAME_NAME.split()}),
-    (
-        {"year": LAST_YEAR},
-        {
-            f"revenue_{LAST_YEAR}": "revenue",
-            f"profit_{LAST_YEAR}": "profit",
-            f"profit_deep_{LAST_YEAR}": "profit_at_50_plus",
-            f"revenue_target_{LAST_YEAR}": "revenue_target",
-        },
-    ),
-    ({"region": "West"}, {"revenue_west": "revenue"}),
-    ({"year": LAST_YEAR, "category": "Technology"}, {f"revenue_technology_{LAST_YEAR}": "revenue"}),
-    ({"year": LAST_YEAR, "sub_category": "Tables"}, {f"margin_pct_tables_{LAST_YEAR}": "margin_pct"}),
-]
-
 
 def cleaning_audit(spark: SparkSession, staging: str, star: str | None = None) -> DataFrame:
     """Show that cleaning lost no row, why rows were rejected and how often repairs fired.
@@ -96,10 +55,10 @@ def cleaning_audit(spark: SparkSession, staging: str, star: str | None = None) -
 def reconciliation_gate(spark: SparkSession, staging: str, star: str | None = None) -> DataFrame:
     """Tie staging to clean lines to facts with zero tolerance; raises `CheckFailed` if any check fails.
 
-    Checks the star released at `star` and records the result there, or else builds a star to check.
+    Checks the star released at `star` or else builds one to check. Either way its gate record keeps the result.
     """
     if star is None:
-        return build_star(spark, staging, with_targets=False).read("reconciliation")
+        return build_star(spark, staging, with_targets=False).read(CHECKS)
     warehouse = Warehouse(spark, star)
     checks = reconcile(warehouse, read_staged(spark, staging, ORDERS))
     warehouse.publish()
@@ -123,82 +82,3 @@ def return_fanout_check(spark: SparkSession, source: Source) -> DataFrame:
         pct("lines_of_returned_orders", "lines").alias("return_rate_pct_if_measured_on_lines"),
         ratio("lines_of_returned_orders", "returned_orders").alias("inflation_factor"),
     )
-
-
-def _control_values(model: SalesModel) -> DataFrame:
-    """Plain aggregates of the lines, which share none of the measure layer's handling of filters."""
-    lines = model.lines("year", "region", "category", "sub_category", "is_returned")
-    latest = f"year = {LAST_YEAR}"
-    tables = f"{latest} AND sub_category = 'Tables'"
-    totals = lines.agg(
-        *line_totals(),
-        sum_if(latest, "sales").alias(f"revenue_{LAST_YEAR}"),
-        sum_if(latest, "profit").alias(f"profit_{LAST_YEAR}"),
-        sum_if("region = 'West'", "sales").alias("revenue_west"),
-        sum_if(f"{latest} AND category = 'Technology'", "sales").alias(f"revenue_technology_{LAST_YEAR}"),
-        margin_pct(sum_if(tables, "profit"), sum_if(tables, "sales")).alias(f"margin_pct_tables_{LAST_YEAR}"),
-        sum_if(f"{latest} AND discount >= {DEEP_DISCOUNT}", "profit").alias(f"profit_deep_{LAST_YEAR}"),
-        or_zero(sum_if("is_returned", "sales")).alias("returned_revenue"),
-        or_zero(sum_if("is_returned", "profit")).alias("returned_profit"),
-        or_zero(sum_if("NOT is_returned", "sales")).alias("kept_revenue"),
-        ratio(F.sum("sales"), F.count("sales")).alias("wrong_aov"),
-        pct(F.count_if("is_returned"), F.count("*")).alias("wrong_return_rate_pct"),
-    )
-    orders = model.lines("is_returned").select("order_id", "is_returned").distinct()
-    customers = model.lines().groupBy("customer_key").agg(F.expr("count(DISTINCT order_id) AS orders"), *line_totals())
-    parts = [
-        orders.selectExpr("count(*) AS orders", "count_if(is_returned) AS returned_orders"),
-        customers.selectExpr(
-            "count(*) AS customers", "count_if(orders > 1) AS repeat_customers", "count_if(lines > 1) AS multi_line"
-        ),
-        model.totals("region").selectExpr("sum(revenue) AS all_regions"),
-        model.totals("category").selectExpr("sum(revenue) AS all_categories"),
-        model.targets().where(latest).selectExpr(f"sum(revenue_target) AS revenue_target_{LAST_YEAR}"),
-    ]
-    values = with_scalars(totals, *parts).withColumns(
-        {
-            **derived("margin_pct", "aov", "weighted_discount_pct", "return_rate_pct", "repeat_rate_pct"),
-            **derived("net_revenue", "net_profit"),
-            "wrong_repeat_rate_pct": pct("multi_line", "customers"),
-            "region_gap": F.expr("revenue - all_regions"),
-            "category_gap": F.expr("revenue - all_categories"),
-            "net_gap": F.expr("revenue - kept_revenue - returned_revenue"),
-        }
-    )
-    return conform(values, _GATE_VALUES_SCHEMA)
-
-
-def _agree(expected: object, actual: object) -> bool:
-    if isinstance(expected, float) and actual is not None:
-        return math.isclose(expected, actual, rel_tol=1e-12)
-    return expected == actual
-
-
-def _parity(model: SalesModel, controls: Row) -> DataFrame:
-    def measured(filters: dict, measures: dict[str, str]) -> list[tuple]:
-        row = evaluate(model, list(measures.values()), filters=filters).first()
-        return [
-            (control, measure, str(controls[control]), str(row[measure]), _agree(controls[control], row[measure]))
-            for control, measure in measures.items()
-        ]
-
-    rows = [row for part in together(model.spark, [partial(measured, *case) for case in _PARITY]) for row in part]
-    for control, measure, expected, actual, agrees in rows:
-        if not agrees:
-            LOG.error("measure %s gives %s where control %s is %s", measure, actual, control, expected)
-    schema = "control string, measure string, expected string, actual string, agrees boolean"
-    return literal_table(model.spark, rows, schema)
-
-
-def measure_gate_values(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Compute the control values that the measure layer is accepted against, and compare the two.
-
-    The `wrong_` values are classic grain mistakes made on purpose: a report that shows one of them gives its fault
-    away. The gaps check that parts add up to the whole. The comparison is published as `measure_parity`.
-    """
-    model = open_model(spark, source).for_reuse("region", "category", "sub_category")
-    warehouse = Warehouse(spark, output)
-    controls = warehouse.write("measure_controls", _control_values(model), "Control values for the measure layer.")
-    warehouse.report("measure_parity", _parity(model, controls.first()), "Measures against controls.")
-    warehouse.publish()
-    return controls

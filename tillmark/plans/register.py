@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.analysis import (
+    bridges,
     cap_search,
     caps,
     categories,
@@ -22,6 +23,7 @@ from tillmark.analysis import (
 from tillmark.operators.concurrency import together
 from tillmark.operators.frames import literal_table
 from tillmark.plans.rebuild import gated_star
+from tillmark.plans.stages import SHEET_REPORTS
 from tillmark.sources.warehouse import Warehouse
 from tillmark.star.model import StarSales
 from tillmark.star.tables import STAR_TABLES
@@ -35,9 +37,11 @@ QUESTIONS: dict[str, tuple[Question, ...]] = {
     "shared": tuple(SHARED_ANSWERS.values()),
     "sales": (
         sales.sales_kpis,
+        sales.headline_totals,
         sales.monthly_trend,
         sales.period_growth,
         sales.profit_bridge,
+        bridges.profit_gap_drivers,
         sales.margin_mix_rate,
         sales.margin_mix_by_cut,
         sales.profit_change_contributors,
@@ -66,6 +70,7 @@ QUESTIONS: dict[str, tuple[Question, ...]] = {
         discounts.margin_by_discount_band,
         discounts.discount_band_volume,
         discounts.deep_discount_cost,
+        discounts.deep_discount_by_subcategory,
         discounts.discount_band_grid,
         discounts.margin_cliff,
         discounts.margin_cliff_sensitivity,
@@ -86,6 +91,8 @@ QUESTIONS: dict[str, tuple[Question, ...]] = {
         customers.top_customers,
         customers.declining_customers,
         customers.revenue_concentration,
+        customers.profit_concentration,
+        bridges.customer_revenue_bridge,
         customers.cohort_retention,
         customers.cohort_quality,
         rfm.rfm_segment_summary,
@@ -104,12 +111,13 @@ QUESTIONS: dict[str, tuple[Question, ...]] = {
         returns.returns_net_bridge,
         returns.revenue_waterfall,
         returns.return_rate_trend,
+        returns.return_rate_yoy,
         returns.return_rate_by_cut,
         returns.top_returned_products,
         returns.returned_vs_kept,
         returns.return_rank_overlap,
     ),
-    "targets": (targets.target_variances, targets.target_attainment_by_region),
+    "targets": (targets.target_variances, targets.target_attainment_by_region, targets.missing_targets),
 }
 
 
@@ -125,6 +133,16 @@ def _answer(answers: Warehouse, model: StarSales, question: Question) -> None:
     answers.notes["row_counts"][question.__name__] = written.count()
 
 
+def _adopt_sheet_reports(answers: Warehouse, star: Warehouse) -> list[tuple[str, str, str, int]]:
+    """Whether the targets sheet can be trusted was answered when the star was built from it."""
+    reports = {name: star.tables[name] for name in SHEET_REPORTS if name in star.tables}
+    if not reports.items() <= answers.tables.items():
+        answers.tables |= reports
+        answers.publish()
+    counts = together(star.spark, [star.read(name).count for name in reports])
+    return [("targets", name, SHEET_REPORTS[name], count) for name, count in zip(reports, counts, strict=True)]
+
+
 def run_question_register(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Answer every question from one star, building it first if `source` is staging, and list the answers.
 
@@ -146,4 +164,5 @@ def run_question_register(spark: SparkSession, source: str, output: str | None =
         for topic, questions in QUESTIONS.items()
         for question in questions
     ]
+    listing += _adopt_sheet_reports(answers, star)
     return literal_table(spark, listing, "topic string, answer_table string, purpose string, row_count bigint")

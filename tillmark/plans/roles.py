@@ -6,7 +6,7 @@ files for the rest. Grant a role read access to the paths that its release lists
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +18,11 @@ from tillmark.operators.frames import conform, union_all
 from tillmark.operators.joins import lookup, with_scalars
 from tillmark.operators.lineage import new_folder
 from tillmark.plans.rebuild import gated_star
+from tillmark.plans.reconciliation import RECONCILED_TOTALS, control_totals, note_reconciled
+from tillmark.plans.stages import SHEET_REPORTS
 from tillmark.sources.warehouse import Warehouse
 from tillmark.star.dimensions import GEOGRAPHY
+from tillmark.star.model import WINDOW, StarSales, window_of
 from tillmark.star.tables import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -28,6 +31,7 @@ from tillmark.star.tables import (
     FACT_ORDER_LINE,
     FACT_RETURN,
     FACT_TARGET,
+    PRODUCT_HISTORY,
 )
 
 _SALES_FACTS = (FACT_ORDER_LINE, FACT_RETURN)
@@ -70,14 +74,34 @@ def _check(model: Warehouse, role: Role) -> None:
     require(foreign == 0, f"{role.name} would see {foreign} rows of other regions")
 
 
+def _reconcile_part(star: Warehouse, model: Warehouse, regions: Sequence[str]) -> None:
+    """The role's lines must tie to those of its regions in the star, picked by name rather than by key."""
+    own = model.read(FACT_ORDER_LINE.name)
+    of_star = star.read(FACT_ORDER_LINE.name).where(F.col("region").isin(list(regions)))
+    actual, expected = together(star.spark, [partial(control_totals, own), partial(control_totals, of_star)])
+    require(actual == expected, f"the role's lines total {actual} where the star has {expected}")
+    note_reconciled(model, actual)
+
+
+def _product_history(star: Warehouse, regions: Sequence[str] | None) -> DataFrame:
+    """What analyses need from the clean lines, which can't be shared because they name customers."""
+    lines = StarSales(star).product_history()
+    visible = lines if regions is None else lines.where(F.col("region").isin(list(regions)))
+    return visible.groupBy(*lines.drop("order_date").columns).agg(F.max("order_date").alias("order_date"))
+
+
 def publish_role(star: Warehouse, role: Role, output: str) -> Warehouse:
-    """Check and release one role's view of the star at `<output>/<role>`. Any analysis can take it as its source."""
+    """Check and release one role's view of the star at `<output>/<role>`. Any job can take it as its source."""
     model = Warehouse(star.spark, f"{output}/{role.name}")
-    model.tables = {table.name: star.tables[table.name] for table in _PUBLISHED if table.name in star.tables}
+    shared = [*(table.name for table in _PUBLISHED), *(SHEET_REPORTS if role.regions is None else ())]
+    model.tables = {name: star.tables[name] for name in shared if name in star.tables}
+    model.notes = {WINDOW: asdict(window_of(star)), RECONCILED_TOTALS: star.notes[RECONCILED_TOTALS]}
+    model.write(PRODUCT_HISTORY.name, _product_history(star, role.regions), PRODUCT_HISTORY.grain)
     if not role.sees_names:
         model.write(DIM_CUSTOMER.name, star.read(DIM_CUSTOMER.name).drop("customer_name"), DIM_CUSTOMER.grain)
     if role.regions is not None:
         _narrow_to_regions(model, role.regions)
+        _reconcile_part(star, model, role.regions)
     _check(model, role)
     model.publish()
     return model

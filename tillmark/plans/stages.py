@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 
 from tillmark.operators.checks import count_orphans, excess_rows, require
 from tillmark.operators.concurrency import together
-from tillmark.operators.joins import Lookup, lookup, pinned_lookup
+from tillmark.operators.joins import Lookup, broadcast_limit, lookup, pinned_lookup
 from tillmark.operators.lineage import pin
+from tillmark.sources.merge import in_key_ranges
 from tillmark.sources.staging import ORDERS, RETURNS, TARGETS, TEXT_COLUMNS, read_staged
-from tillmark.sources.warehouse import Warehouse
-from tillmark.star.calendar import DAYS, calendar
+from tillmark.sources.warehouse import PART, Warehouse
+from tillmark.star.calendar import calendar
 from tillmark.star.cleaning import LINE_KEY, classify_and_number, clean_lines, rejected_rows, returned_orders
 from tillmark.star.dimensions import DIMENSIONS, Dimension, distinct_members, keyed_members
-from tillmark.star.facts import COPIED_ATTRIBUTES, LINE_FACT_COLUMNS, in_date_order, return_facts, return_parts
+from tillmark.star.facts import (
+    COPIED_ATTRIBUTES,
+    LINE_FACT_COLUMNS,
+    date_runs,
+    in_date_parts,
+    return_facts,
+    return_parts,
+)
+from tillmark.star.model import window_of
 from tillmark.star.tables import (
     DIM_DATE,
     FACT_ORDER_LINE,
@@ -27,9 +36,20 @@ from tillmark.star.tables import (
     STAR_TABLES,
     StarTable,
 )
-from tillmark.star.targets import THOUSANDS, assess_targets, target_facts
+from tillmark.star.targets import THOUSANDS, assess_targets, sheet_audit, target_facts
 
 AUDITS = "audits"
+_ORPHANS = "orphans"
+
+# What a build reports about the targets sheet.
+SHEET_REPORTS = {
+    "targets_file_audit": "The sheet's rows by spelling and in total.",
+    "unmapped_target_spellings": "Region spellings that the crosswalk lacks.",
+    "unused_target_rows": "Rows of the targets sheet that set no target.",
+    "targets_repaired_from_thousands": "Targets that were supplied in thousands.",
+}
+
+_MEMBERS_PER_FOLDER = 1_000_000
 
 
 def _known_keys(warehouse: Warehouse, parent: str, key: str) -> Lookup:
@@ -39,15 +59,23 @@ def _known_keys(warehouse: Warehouse, parent: str, key: str) -> Lookup:
 
 
 def orphans_of(warehouse: Warehouse, table: StarTable) -> dict[str, int]:
-    """Count a table's rows that are missing from each parent in the warehouse, and from `any` of them."""
+    """Count a table's rows that are missing from each parent in the warehouse, and from `any` of them.
+
+    The counts are noted along with the files that they describe, so the same files are never checked twice.
+    """
     present = [name for name in table.parents if name in warehouse.tables]
-    parents = {name: _known_keys(warehouse, name, table.parents[name]) for name in present}
-    return count_orphans(warehouse.read(table.name), parents) if parents else {"any": 0}
+    if not present:
+        return {"any": 0}
+    version, checked = warehouse.version(table.name, *present), warehouse.notes.setdefault(_ORPHANS, {})
+    if version not in checked.get(table.name, {}):
+        parents = {name: _known_keys(warehouse, name, table.parents[name]) for name in present}
+        checked[table.name] = {version: count_orphans(warehouse.read(table.name), parents)}
+    return checked[table.name][version]
 
 
 def store(warehouse: Warehouse, table: StarTable, rows: DataFrame) -> DataFrame:
     """Write a table, audit what was written, and fail on a repeated key or an orphan. The audit goes in the notes."""
-    written = warehouse.write(table.name, rows, table.grain)
+    written = warehouse.write(table.name, rows, table.grain, in_parts=PART in rows.columns)
     totals = written.agg(
         F.count("*").alias("row_count"),
         (F.sum(table.amount) if table.amount else F.lit(None)).cast("string").alias("amount"),
@@ -66,7 +94,7 @@ def require_conserved(staged: int, clean: int, rejected: int) -> None:
 
 def write_clean_orders(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Split the raw orders into keyed clean lines and the quarantine, from one classification of each row."""
-    classified = classify_and_number(staged)
+    classified = classify_and_number(staged, window_of(warehouse))
     clean, rejected = together(
         warehouse.spark,
         [
@@ -79,7 +107,7 @@ def write_clean_orders(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 
 def write_clean_returns(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
-    return store(warehouse, RETURNS_CLEAN, returned_orders(staged))
+    return store(warehouse, RETURNS_CLEAN, in_key_ranges(returned_orders(staged), ["order_id"]))
 
 
 def write_clean_feeds(warehouse: Warehouse, staging: str) -> DataFrame:
@@ -91,17 +119,20 @@ def write_clean_feeds(warehouse: Warehouse, staging: str) -> DataFrame:
 
 def write_calendar(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     """Write the calendar and prove that it is gap-free, complete, and covers every clean line."""
-    days = store(warehouse, DIM_DATE, calendar(warehouse.spark))
+    window = window_of(warehouse)
+    days = store(warehouse, DIM_DATE, calendar(warehouse.spark, window))
     complete = days.dropna().selectExpr("count(*)", "datediff(max(date_key), min(date_key)) + 1")
     uncovered = clean.selectExpr("order_date AS date_key").distinct().subtract(days.select("date_key"))
     (whole_days, span), strays = together(warehouse.spark, [complete.first, uncovered.count])
-    require(whole_days == span == DAYS, f"the calendar has {whole_days} complete days over a span of {span}")
+    require(whole_days == span == window.days, f"the calendar has {whole_days} complete days over a span of {span}")
     require(strays == 0, f"{strays} order dates are missing from the calendar")
     return days
 
 
 def write_dimension(warehouse: Warehouse, clean: DataFrame, dimension: Dimension) -> DataFrame:
-    return store(warehouse, STAR_TABLES[dimension.table], keyed_members(distinct_members(clean, dimension), dimension))
+    members = keyed_members(distinct_members(clean, dimension), dimension)
+    in_parts = members.withColumn(PART, F.expr(f"{dimension.key} div {_MEMBERS_PER_FOLDER}"))
+    return store(warehouse, STAR_TABLES[dimension.table], in_parts)
 
 
 def write_dimensions(warehouse: Warehouse, clean: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> None:
@@ -123,15 +154,29 @@ def with_keys(warehouse: Warehouse, clean: DataFrame, dimensions: Sequence[Dimen
     return lookup(undescribed, *tables).withColumnRenamed("order_date", "date_key").fillna(False, "is_returned")
 
 
+def line_facts(warehouse: Warehouse, clean: DataFrame, copied: Sequence[str] = COPIED_ATTRIBUTES) -> DataFrame:
+    """The facts of stored clean lines, ready to be written in parts.
+
+    Clean lines are in date order. If a join has to shuffle them, they are put back by date, or else every task would
+    write to every folder.
+    """
+    dates = clean.select("order_date")
+    keyed, runs = together(warehouse.spark, [partial(with_keys, warehouse, clean), partial(date_runs, dates)])
+    lines = keyed.select(*LINE_FACT_COLUMNS, *copied)
+    joined = [RETURNS_CLEAN.name, *(dimension.table for dimension in DIMENSIONS)]
+    if max(map(warehouse.size, joined)) > broadcast_limit(warehouse.spark):
+        lines = lines.hint("rebalance", "date_key")
+    return in_date_parts(lines, runs)
+
+
 def write_line_fact(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
-    lines = with_keys(warehouse, clean).select(*LINE_FACT_COLUMNS, *COPIED_ATTRIBUTES)
-    return store(warehouse, FACT_ORDER_LINE, in_date_order(lines)).select(*LINE_FACT_COLUMNS)
+    return store(warehouse, FACT_ORDER_LINE, line_facts(warehouse, clean)).select(*LINE_FACT_COLUMNS)
 
 
 def write_return_fact(warehouse: Warehouse, keyed_lines: DataFrame) -> DataFrame:
     """Write the return fact, and report the returned orders that are unknown or wholly quarantined."""
     returns = warehouse.read(RETURNS_CLEAN.name)
-    facts = store(warehouse, FACT_RETURN, return_facts(return_parts(keyed_lines), returns))
+    facts = store(warehouse, FACT_RETURN, in_key_ranges(return_facts(return_parts(keyed_lines), returns), ["order_id"]))
     unmatched = returns.join(facts, "order_id", "anti").selectExpr("count(*) AS orders")
     warehouse.report("returns_without_lines", unmatched, "Returned orders that have no clean line.")
     return facts
@@ -141,22 +186,13 @@ def write_target_fact(warehouse: Warehouse, sheet: DataFrame) -> DataFrame:
     """Write the targets, and report everything that the sheet's owners should correct."""
     assessed = pin(assess_targets(sheet))
     targets = store(warehouse, FACT_TARGET, target_facts(assessed))
-    reports = [
-        (
-            "unmapped_target_spellings",
-            assessed.where("finding = 'unmapped'").groupBy("raw_spelling").agg(F.count("*").alias("row_count")),
-            "Region spellings that the crosswalk lacks.",
-        ),
-        (
-            "unused_target_rows",
-            assessed.where("finding <> 'usable'").select("finding", *TEXT_COLUMNS[TARGETS]),
-            "Rows of the targets sheet that set no target.",
-        ),
-        (
-            "targets_repaired_from_thousands",
-            targets.where(F.col("supplied_units") == THOUSANDS),
-            "Targets that were supplied in thousands.",
-        ),
-    ]
-    together(warehouse.spark, [partial(warehouse.report, *report) for report in reports])
+    unmapped = assessed.where("finding = 'unmapped'").groupBy("raw_spelling")
+    findings = {
+        "targets_file_audit": sheet_audit(sheet),
+        "unmapped_target_spellings": unmapped.agg(F.count("*").alias("row_count")),
+        "unused_target_rows": assessed.where("finding <> 'usable'").select("finding", *TEXT_COLUMNS[TARGETS]),
+        "targets_repaired_from_thousands": targets.where(F.col("supplied_units") == THOUSANDS),
+    }
+    reports = [partial(warehouse.report, name, rows, SHEET_REPORTS[name]) for name, rows in findings.items()]
+    together(warehouse.spark, reports)
     return targets

@@ -1,16 +1,47 @@
 """The business's reporting window and the thresholds that its analyses use by default."""
 
+from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
 
-# The reporting window, in whole years. Recency is measured from its last day, never from today's date.
-FIRST_YEAR = 2018
-LAST_YEAR = 2021
-PRIOR_YEAR = LAST_YEAR - 1
-YEARS = tuple(range(FIRST_YEAR, LAST_YEAR + 1))
-MONTHS = 12 * len(YEARS)
-FIRST_DAY = date(FIRST_YEAR, 1, 1)
-LAST_DAY = date(LAST_YEAR, 12, 31)
+
+@dataclass(frozen=True)
+class ReportingWindow:
+    """The whole years that are reported on. Recency is measured from the last day, never from today's date."""
+
+    first_year: int = 2018
+    last_year: int = 2021
+
+    def __post_init__(self) -> None:
+        if not 1900 <= self.first_year <= self.last_year <= 2999:
+            raise ValueError(f"{self.first_year} to {self.last_year} is no range of years")
+
+    @property
+    def years(self) -> range:
+        return range(self.first_year, self.last_year + 1)
+
+    @property
+    def months(self) -> int:
+        return 12 * len(self.years)
+
+    @property
+    def days(self) -> int:
+        return (self.last_day - self.first_day).days + 1
+
+    @property
+    def first_day(self) -> date:
+        return date(self.first_year, 1, 1)
+
+    @property
+    def last_day(self) -> date:
+        return date(self.last_year, 12, 31)
+
+    def span(self, start: int | None, end: int | None) -> tuple[int, int]:
+        """Two years to compare: those given, or else the window's first and last."""
+        return start or self.first_year, end or self.last_year
+
+
+DEFAULT_WINDOW = ReportingWindow()
 
 # Least sample sizes: the margin or return rate of a thinner group is mostly noise.
 MIN_BAND_LINES = 200
@@ -31,7 +62,8 @@ CAP_STEPS = tuple(BAND_WIDTH * step for step in range(1, 13))
 SURVIVAL_STEPS = tuple(Decimal("0.05") * step for step in range(21))
 SURVIVAL_RATE = Decimal("0.75")
 
+# The share of quiet customers' past profit that a campaign to win them back is assumed to earn again.
+WIN_BACK_RATE = Decimal("0.10")
+
 # Distinct-count sketches of 2^14 buckets have a standard error below 1%.
 SKETCH_LOG2_BUCKETS = 14
-# One task merges a sketch from every task that made them, so the input is shared among no more than this many.
-MAX_SKETCH_TASKS = 4000

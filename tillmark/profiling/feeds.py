@@ -10,14 +10,14 @@ from tillmark.functions.measures import sums
 from tillmark.functions.parsing import DECIMAL_SHAPE, INTEGER_SHAPE, YEAR_SHAPE, date_shape, has_shape, read_date
 from tillmark.functions.text import folded, is_blank, proper_name
 from tillmark.operators.frames import stacked, union_all
-from tillmark.operators.grouping import by_levels, with_total_row
 from tillmark.operators.lineage import pin
+from tillmark.policy import DEFAULT_WINDOW, ReportingWindow
 from tillmark.profiling import profilers
 from tillmark.sources.staging import ORDER_COLUMNS, ORDERS, RETURNS, TARGETS, read_staged
 from tillmark.sources.warehouse import Findings, Warehouse, publish_table
 from tillmark.star.calendar import in_window
 from tillmark.star.cleaning import NUMBERS, REJECT_RULES, classify
-from tillmark.star.targets import mapped_sheet
+from tillmark.star.targets import mapped_sheet, sheet_audit
 
 _FEEDS = {"orders": ORDERS, "returns": RETURNS, "targets": TARGETS}
 
@@ -142,7 +142,9 @@ def profile_suspect_values(spark: SparkSession, staging: str, output: str | None
     return suspects
 
 
-def profile_dates(spark: SparkSession, staging: str, output: str | None = None) -> DataFrame:
+def profile_dates(
+    spark: SparkSession, staging: str, output: str | None = None, window: ReportingWindow = DEFAULT_WINDOW
+) -> DataFrame:
     """Show which date formats the orders use and what period each covers, and list the unreadable values."""
     values = profilers.value_counts(read_staged(spark, staging, ORDERS), ["order_date", "ship_date"])
     date_format = F.when(is_blank("value"), "blank").when(F.isnull("day"), "unreadable").otherwise(date_shape("value"))
@@ -152,7 +154,7 @@ def profile_dates(spark: SparkSession, staging: str, output: str | None = None)
         F.count("value").alias("distinct_values"),
         F.min("day").alias("min_date"),
         F.max("day").alias("max_date"),
-        profilers.rows_where(~in_window("day")).alias("outside_window_rows"),
+        profilers.rows_where(~in_window("day", window)).alias("outside_window_rows"),
     )
     unreadable = values.where("date_format = 'unreadable'").select("column_name", "value", "occurrences")
     warehouse = Warehouse(spark, output)
@@ -185,7 +187,7 @@ def profile_returns_feed(spark: SparkSession, staging: str) -> DataFrame:
     return union_all(_tagged(rows.toDF("value", "occurrences"), finding=name) for name, rows in findings.items())
 
 
-def defect_sweep(spark: SparkSession, staging: str) -> DataFrame:
+def defect_sweep(spark: SparkSession, staging: str, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Count the known kinds of defect in the orders, and show those that occur. A row may have several."""
     orders = read_staged(spark, staging, ORDERS)
     row_checks = {
@@ -194,7 +196,7 @@ def defect_sweep(spark: SparkSession, staging: str) -> DataFrame:
         "negative_quantity": "typed_quantity < 0",
         "discount_out_of_range": REJECT_RULES["discount_out_of_range"],
         "zero_sales_with_quantity": REJECT_RULES["zero_sales_with_quantity"],
-        "order_date_out_of_window": REJECT_RULES["order_date_out_of_window"],
+        "order_date_out_of_window": "NOT is_in_window",
         "sales_not_numeric": r"sales NOT RLIKE r'^-?[0-9]++\.?[0-9]*+\z'",
         "date_not_iso": r"order_date NOT RLIKE r'^[0-9]{4}-[0-9]{2}-[0-9]{2}\z'",
         "region_needs_fix": "region <> proper_region",
@@ -202,7 +204,11 @@ def defect_sweep(spark: SparkSession, staging: str) -> DataFrame:
         "ship_mode_needs_trim": "ship_mode <> trim(ship_mode)",
     }
     rows = classify(orders).withColumns(
-        {"typed_ship_date": read_date("ship_date"), "proper_region": proper_name("region")}
+        {
+            "typed_ship_date": read_date("ship_date"),
+            "proper_region": proper_name("region"),
+            "is_in_window": in_window("typed_order_date", window),
+        }
     )
     counts = {name: {"defect_count": f"count_if({condition})"} for name, condition in row_checks.items()}
 
@@ -220,14 +226,4 @@ def defect_sweep(spark: SparkSession, staging: str) -> DataFrame:
 
 def targets_file_audit(spark: SparkSession, staging: str) -> DataFrame:
     """Assess the targets sheet by spelling and in total: mapping, duplicates, unit labels and owners."""
-    region_years = F.count_distinct(F.struct("raw_spelling", F.trim("year")))
-    counts = {
-        "raw_rows": F.count("*"),
-        "raw_region_years": region_years,
-        "duplicate_rows": F.count("*") - region_years,
-        "rows_with_a_units_label": F.count_if(~is_blank("units")),
-        "rows_with_no_owner": F.count_if(is_blank("owner")),
-    }
-    levels = {"spelling": ["raw_spelling", "mapped_to"], "total": []}
-    audit = by_levels(mapped_sheet(spark, staging), levels, *(count.alias(name) for name, count in counts.items()))
-    return with_total_row(audit, list(counts))
+    return sheet_audit(mapped_sheet(spark, staging))

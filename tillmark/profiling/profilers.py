@@ -5,13 +5,17 @@ Most start from value counts, so that a test runs once per distinct value and a
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillmark.functions.arithmetic import or_zero, sum_if
 from tillmark.functions.text import folded, is_non_ascii, is_padded, quoted
 from tillmark.operators.frames import literal_table, stacked
-from tillmark.policy import MAX_SKETCH_TASKS, SKETCH_LOG2_BUCKETS
+from tillmark.operators.joins import lookup, pinned_lookup
+from tillmark.operators.lineage import spill
+from tillmark.policy import SKETCH_LOG2_BUCKETS
+
+_SKETCHES_PER_MERGE = 1000
 
 
 def rows_where(condition: Column | str) -> Column:
@@ -69,19 +73,27 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def estimated_column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Nulls, blanks and an estimate of distinct values. Nothing is shuffled but one sketch per column and task."""
+    """Nulls, blanks and an estimate of distinct values. Nothing is shuffled but one sketch per column and task.
+
+    The sketches are merged in two levels, so that no task has to take one from every other.
+    """
 
-    def profile(name: str) -> dict[str, str]:
+    def counted(name: str) -> Column:
         # The sketch is given hashes because it would ignore empty text, which is a value too.
-        hashed = f"CASE WHEN {name} IS NOT NULL THEN xxhash64({name}) END"
+        sketch = f"hll_sketch_agg(CASE WHEN {name} IS NOT NULL THEN xxhash64({name}) END, {SKETCH_LOG2_BUCKETS})"
+        return F.expr(f"struct(count({name}) AS filled, count_if(trim({name}) = '') AS blank, {sketch} AS sketch)")
+
+    def merged(name: str) -> dict[str, str]:
         return {
-            "total_rows": "count(*)",
-            "null_count": f"count(*) - count({name})",
-            "blank_count": f"count_if(trim({name}) = '')",
-            "distinct_estimate": f"hll_sketch_estimate(hll_sketch_agg({hashed}, {SKETCH_LOG2_BUCKETS}))",
+            "total_rows": "sum(_rows)",
+            "null_count": f"sum(_rows - {name}.filled)",
+            "blank_count": f"sum({name}.blank)",
+            "distinct_estimate": f"hll_sketch_estimate(hll_union_agg({name}.sketch))",
         }
 
-    return stacked(rows.coalesce(MAX_SKETCH_TASKS), "column_name", {name: profile(name) for name in columns})
+    merges = rows.withColumn("_merge", F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE}")).groupBy("_merge")
+    partial = merges.agg(F.count("*").alias("_rows"), *(counted(name).alias(name) for name in columns))
+    return stacked(partial, "column_name", {name: merged(name) for name in columns}).fillna(0)
 
 
 def text_hygiene(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -129,12 +141,14 @@ def duplicate_kinds(rows: DataFrame, key: Sequence[str], amounts: Sequence[str])
 def key_conflicts(rows: DataFrame, attributes: Mapping[str, Sequence[str]]) -> DataFrame:
     """Find the keys that carry several values of an attribute which they should determine, and list the values.
 
-    Repeats are removed first, so a key gathers only what its list must show.
+    Repeats are removed first, and keys are counted without a sort, so only those in conflict gather their values.
     """
     pairs = ", ".join(f"'{key}', '{name}', {key}, {name}" for key, names in attributes.items() for name in names)
     count = sum(len(names) for names in attributes.values())
     seen = rows.selectExpr(f"stack({count}, {pairs}) AS (key_column, attribute, key_value, value)").dropna().distinct()
     described = ["key_column", "attribute", "key_value"]
-    counted = seen.withColumn("distinct_values", F.count("*").over(Window.partitionBy(*described)))
+    seen = spill(seen)
+    conflicts = repeated_keys(seen, *described).withColumnRenamed("occurrences", "distinct_values")
+    conflicting = lookup(seen, pinned_lookup(conflicts, described)).where("distinct_values > 1")
     listed = F.array_join(F.sort_array(F.collect_list("value")), " | ").alias("attribute_values")
-    return counted.where("distinct_values > 1").groupBy(*described, "distinct_values").agg(listed)
+    return conflicting.groupBy(*described, "distinct_values").agg(listed)

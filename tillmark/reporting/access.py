@@ -12,15 +12,19 @@ from tillmark.operators.frames import conform
 from tillmark.operators.grouping import by_levels
 from tillmark.operators.joins import lookup, pinned_lookup
 from tillmark.sources.staging import USER_REGIONS, read_staged
-from tillmark.star.dimensions import Dimension
+from tillmark.star.dimensions import MASKED_NAME, Dimension
 from tillmark.star.model import SalesModel, Source, open_model
 
 
 class RegionScope(SalesModel):
-    """A model narrowed to some regions, whatever their case and padding. Any analysis or measure can run on it."""
+    """A model narrowed to some regions, whatever their case and padding. Any analysis or measure can run on it.
+
+    It knows only the customers and products that have a line there, and gives customers' names only masked.
+    """
 
     def __init__(self, model: SalesModel, regions: Sequence[str]):
         self.spark = model.spark
+        self.window = model.window
         self._model = model
         self._regions = regions
 
@@ -28,13 +32,17 @@ class RegionScope(SalesModel):
         return folded("region").isin([folded(F.lit(region)) for region in self._regions])
 
     def lines(self, *attributes: str) -> DataFrame:
+        _refuse_names(attributes)
         return self._model.lines("region", *attributes).where(self._is_visible())
 
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
-        return self._model.members(dimension, *attributes)
+        _refuse_names(attributes)
+        known = self._model.members(dimension, *(name for name in attributes if name in dimension.attributes))
+        visible = known.join(self.lines().select(dimension.key).distinct(), dimension.key, "semi")
+        return visible.select(dimension.key, *attributes)
 
-    def clean_lines(self) -> DataFrame:
-        return self._model.clean_lines().where(self._is_visible())
+    def product_history(self) -> DataFrame:
+        return self._model.product_history().where(self._is_visible())
 
     def targets(self) -> DataFrame:
         return self._model.targets().where(self._is_visible())
@@ -43,6 +51,11 @@ class RegionScope(SalesModel):
         return RegionScope(self._model.for_reuse("region", *attributes), self._regions)
 
 
+def _refuse_names(attributes: Sequence[str]) -> None:
+    if "customer_name" in attributes:
+        raise PermissionError(f"regional managers may not see customer_name: ask for {MASKED_NAME}")
+
+
 def _grants(spark: SparkSession, staging: str) -> DataFrame:
     """Each manager's `email` with each `area` (a region, folded) granted; null for a grant without a region."""
     raw = read_staged(spark, staging, USER_REGIONS)

@@ -2,9 +2,13 @@
 
 Each function computes a few related aggregates for a selection. Its result is keyed by the selection's grouping
 attributes, or by fewer of them where it looks beyond the cell, as a company total does.
+
+The lines are read four times at most: for amounts and orders, for customers, for the regions that have targets, and
+for one daily summary from which all comparisons across time, products and places are derived.
 """
 
 from collections.abc import Callable, Collection
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.arithmetic import or_zero, ratio, sum_if
 from tillmark.functions.measures import discount_totals, line_totals, orders_lost_profit, sums
-from tillmark.operators.joins import join_on, with_scalars
 from tillmark.operators.lineage import pin
 from tillmark.operators.ordering import dense_ranked
 from tillmark.reporting.selection import DATES, Selection
@@ -20,64 +23,79 @@ from tillmark.star.calendar import in_window
 from tillmark.star.dimensions import GEOGRAPHY, PRODUCT
 
 _MONTH_OF_YEAR = ("month_no", "month_name")
+_PRODUCT_LEVELS = (("product_id", "product_name"), ("sub_category",), ("category",))
+_A_YEAR = 366
 
-# Aggregates that are 0, not null, for a cell that has no such lines.
-COUNTED_FROM_ZERO = ("returned_orders", "returned_revenue", "returned_profit", "new_customers")
-
-
-def cell_amounts(selection: Selection) -> DataFrame:
-    """The cells that have lines, with their additive amounts and the what-if parameters."""
-    amounts = selection.lines().groupBy(*selection.by).agg(*line_totals(), *discount_totals(selection.discount_cap))
-    parameters = {"discount_cap": selection.discount_cap, "survival_rate": selection.survival_rate}
-    return amounts.withColumns({name: F.lit(value) for name, value in parameters.items()})
+_ORDER_COUNTS = {"orders", "returned_orders", "recovery_lower"}
+_RETURNS = {"returned_orders", "returned_revenue", "returned_profit"}
+CUSTOMER_COUNTS = {"customers", "repeat_customers", "new_customers"}
 
+# Aggregates that are 0, not null, for a cell that has no such lines.
+COUNTED_FROM_ZERO = {"lines", "recovery_upper", *_ORDER_COUNTS, *_RETURNS, *CUSTOMER_COUNTS}
 
-def _orders(selection: Selection) -> DataFrame:
-    orders = selection.lines().groupBy(*selection.keys("order_id"))
-    orders = orders.agg(*sums("profit"), F.max("discount").alias("deepest"))
-    return orders.groupBy(*selection.by).agg(F.count("*").alias("orders"), orders_lost_profit(selection.discount_cap))
 
+def cell_amounts(selection: Selection, needed: set[str]) -> DataFrame:
+    """The cells that have lines, with their amounts and, if they are `needed`, their orders and returns.
 
-def _returns(selection: Selection) -> DataFrame:
-    """Counted on the flagged lines. The order-grain return fact has no product, and would ignore product filters."""
-    returned = selection.lines("is_returned").where("is_returned")
-    return returned.groupBy(*selection.by).agg(
-        F.count_distinct("order_id").alias("returned_orders"),
-        F.sum("sales").alias("returned_revenue"),
-        F.sum("profit").alias("returned_profit"),
+    Returns are counted on the flagged lines. The return fact has no product, and would ignore product filters.
+    """
+    flags, amounts, counts = [], [*line_totals(), *discount_totals(selection.discount_cap)], []
+    if needed & _RETURNS:
+        flags = ["is_returned"]
+        amounts += [sum_if("is_returned", "sales").alias("returned_revenue")]
+        amounts += [sum_if("is_returned", "profit").alias("returned_profit")]
+        counts = [F.count_if("is_returned").alias("returned_orders")]
+    lines = selection.lines(*flags)
+    if not needed & _ORDER_COUNTS:
+        return lines.groupBy(*selection.by).agg(*amounts)
+    order = selection.keys("order_id", *flags)
+    orders = lines.groupBy(*order).agg(*amounts, F.max("discount").alias("deepest"))
+    counts += [F.count("*").alias("orders"), orders_lost_profit(selection.discount_cap)]
+    return orders.groupBy(*selection.by).agg(*sums(*orders.drop(*order, "deepest").columns), *counts)
+
+
+def cell_customers(selection: Selection, needed: set[str]) -> DataFrame:
+    """A customer is new in the cell that holds their first line ever, among those that match it but for the date."""
+    ever, when = selection.without(DATES), selection.only(DATES)
+    days_back = selection.model.window.days if "new_customers" in needed else 0
+    lines = ever.lines(*when.keys(*when.filters)).where(selection.near_selected_days(days_back))
+    visits = lines.groupBy(*selection.by, "customer_key", when.passes().alias("is_selected")).agg(
+        F.expr("count(DISTINCT order_id) > 1 AS repeats"), F.min("date_key").alias("first_day")
     )
-
-
-def _customers(selection: Selection) -> DataFrame:
-    customers = selection.lines().groupBy(*selection.by, "customer_key").agg(F.count_distinct("order_id").alias("n"))
-    return customers.groupBy(*selection.by).agg(
-        F.count("*").alias("customers"), F.expr("count_if(n > 1) AS repeat_customers")
+    is_new = F.col("first_day") == F.min("first_day").over(Window.partitionBy(*ever.by, "customer_key"))
+    return (
+        visits.withColumn("is_new", is_new)
+        .where("is_selected")
+        .groupBy(*selection.by)
+        .agg(
+            F.count("*").alias("customers"),
+            F.count_if("repeats").alias("repeat_customers"),
+            F.count_if("is_new").alias("new_customers"),
+        )
     )
 
 
-def _new_customers(selection: Selection) -> DataFrame:
-    """Customers whose first line ever, among those that match the cell apart from its dates, falls in the cell."""
-    ever = selection.without(DATES)
-    arrivals = ever.lines().groupBy(*ever.by, "customer_key").agg(F.min("date_key").alias("date_key"))
-    return selection.on_selected_days(arrivals).groupBy(*selection.by).agg(F.count("*").alias("new_customers"))
-
-
 def _last_year(selection: Selection) -> DataFrame:
     """Daily totals moved a year ahead, and only then filtered and grouped by date."""
     moved = selection.without(DATES).totals("date_key").withColumn("date_key", F.add_months("date_key", 12))
     return (
-        selection.on_selected_days(moved.where(in_window("date_key")))
+        selection.dated(moved)
+        .where(in_window("date_key", selection.model.window) & selection.only(DATES).passes())
         .groupBy(*selection.by)
         .agg(F.sum("revenue").alias("revenue_ly"), F.sum("profit").alias("profit_ly"))
     )
 
 
-def _with_last_day(selection: Selection) -> DataFrame:
-    """Each cell with the last calendar day that it covers. There are no more periods than days to broadcast."""
-    dated_by = selection.only(DATES).by
-    periods = selection.days().groupBy(*dated_by).agg(F.max("date_key").alias("last_day"))
-    cells = selection.totals().select(*selection.by, "lines")
-    return join_on(cells, F.broadcast(periods), dated_by) if dated_by else with_scalars(cells, periods)
+def _within_a_year_of_sales(selection: Selection) -> DataFrame:
+    """The cells that a trailing window may reach, with or without lines of their own, and their `last_day`.
+
+    There are no more periods than days to broadcast.
+    """
+    ever = selection.without(DATES)
+    periods = selection.days().groupBy(*selection.only(DATES).by).agg(F.max("date_key").alias("last_day"))
+    year_ahead = "explode(sequence(month_start, add_months(month_start, 12), INTERVAL 1 MONTH)) AS reached"
+    reached = ever.totals("month_start").selectExpr(*ever.by, year_ahead).distinct()
+    return reached.join(F.broadcast(periods), F.col("reached") == F.trunc("last_day", "month")).drop("reached")
 
 
 def _trailing(selection: Selection) -> DataFrame:
@@ -93,7 +111,7 @@ def _trailing(selection: Selection) -> DataFrame:
 
     edges = {"end": "last_day", "ytd": "trunc(last_day, 'year') - 1", "12m": months_back(12), "3m": months_back(3)}
     by_edge = ", ".join(f"'{edge}', {day}" for edge, day in edges.items())
-    marks = _with_last_day(selection).selectExpr("*", f"explode(map({by_edge})) AS (edge, day)")
+    marks = _within_a_year_of_sales(selection).selectExpr("*", f"explode(map({by_edge})) AS (edge, day)")
     ever = selection.without(DATES)
     daily = ever.totals("date_key").selectExpr(*ever.by, "date_key AS day", "revenue")
     so_far = Window.partitionBy(*ever.by).orderBy("day")
@@ -130,19 +148,22 @@ def _across(suffix: str, attributes: Collection[str], selection: Selection) -> D
 
 def _league(selection: Selection) -> list[str]:
     """Cells are ranked against those that differ only in the finest level of product that they are grouped by."""
-    levels = [("product_id", "product_name"), ("sub_category",), ("category",)]
-    ranked = next((level for level in levels if any(name in selection.by for name in level)), ())
+    ranked = next((level for level in _PRODUCT_LEVELS if any(name in selection.by for name in level)), ())
     return [name for name in selection.by if name not in ranked]
 
 
 def _ranks(selection: Selection) -> DataFrame:
-    cells = pin(selection.totals().select(*selection.by, "revenue"))
-    ranked = dense_ranked(cells, "revenue", within=_league(selection))
+    """Only products have a rank, so it is null unless the cells are grouped by some level of product."""
+    cells = selection.totals().select(*selection.by, "revenue")
+    if selection.only(PRODUCT.attributes).by:
+        ranked = dense_ranked(pin(cells), "revenue", within=_league(selection))
+    else:
+        ranked = cells.selectExpr("*", "bigint(NULL) AS position", "nullif(revenue, revenue) AS running")
     return ranked.selectExpr(*selection.by, "position AS revenue_rank", "running AS revenue_down_to_rank")
 
 
 def _league_revenue(selection: Selection) -> DataFrame:
-    return selection.lines().groupBy(*_league(selection)).agg(F.sum("sales").alias("revenue_all_ranked"))
+    return selection.totals().groupBy(*_league(selection)).agg(F.sum("revenue").alias("revenue_all_ranked"))
 
 
 def _targets(selection: Selection) -> DataFrame:
@@ -154,19 +175,50 @@ def _targets(selection: Selection) -> DataFrame:
     return targets.groupBy(*when.by, *where.by).agg(*sums("revenue_target"))
 
 
-AGGREGATES: dict[tuple[str, ...], Callable[[Selection], DataFrame]] = {
-    ("orders", "recovery_lower"): _orders,
-    ("returned_orders", "returned_revenue", "returned_profit"): _returns,
-    ("customers", "repeat_customers"): _customers,
-    ("new_customers",): _new_customers,
-    ("revenue_ly", "profit_ly"): _last_year,
-    ("revenue_ytd", "revenue_rolling_12m", "daily_revenue_avg_3m"): _trailing,
-    ("season_revenue",): partial(_mean_revenue, "season_revenue", "year", _MONTH_OF_YEAR),
-    ("typical_month_revenue",): partial(_mean_revenue, "typical_month_revenue", "month_index", ()),
-    ("revenue_all_products", "profit_all_products"): partial(_across, "all_products", PRODUCT.attributes),
-    ("revenue_all_regions",): partial(_across, "all_regions", GEOGRAPHY.attributes),
-    ("revenue_company", "profit_company"): partial(_across, "company", PRODUCT.attributes + GEOGRAPHY.attributes),
-    ("revenue_rank", "revenue_down_to_rank"): _ranks,
-    ("revenue_all_ranked",): _league_revenue,
-    ("revenue_target",): _targets,
-}
+@dataclass(frozen=True)
+class Comparison:
+    """Aggregates that look beyond a cell's own lines.
+
+    They take from the summary the attributes whose filters are `lifted`, and `days_back` days before the selected
+    ones; None stands for the whole calendar. With `adds_cells`, a cell is reported wherever they have a value.
+    """
+
+    columns: tuple[str, ...]
+    compute: Callable[[Selection], DataFrame]
+    lifted: tuple[str, ...] = ()
+    days_back: int | None = 0
+    adds_cells: bool = False
+    reads_summary: bool = True
+
+
+def _benchmark(suffix: str, lifted: tuple[str, ...]) -> Comparison:
+    return Comparison((f"revenue_{suffix}", f"profit_{suffix}"), partial(_across, suffix, lifted), lifted)
+
+
+def _typical(name: str, period: str, kept_dates: Collection[str]) -> Comparison:
+    return Comparison((name,), partial(_mean_revenue, name, period, kept_dates), days_back=None)
+
+
+COMPARISONS = (
+    Comparison(("revenue_ly", "profit_ly"), _last_year, days_back=_A_YEAR, adds_cells=True),
+    Comparison(
+        ("revenue_ytd", "revenue_rolling_12m", "daily_revenue_avg_3m"), _trailing, days_back=_A_YEAR, adds_cells=True
+    ),
+    Comparison(("revenue_target",), _targets, adds_cells=True, reads_summary=False),
+    Comparison(("revenue_rank", "revenue_down_to_rank"), _ranks),
+    Comparison(("revenue_all_ranked",), _league_revenue),
+    _typical("season_revenue", "year", _MONTH_OF_YEAR),
+    _typical("typical_month_revenue", "month_index", ()),
+    _benchmark("all_products", PRODUCT.attributes),
+    _benchmark("all_regions", GEOGRAPHY.attributes),
+    _benchmark("company", PRODUCT.attributes + GEOGRAPHY.attributes),
+)
+
+
+def summarised_for(selection: Selection, comparisons: Collection[Comparison]) -> Selection:
+    """The selection with the least summary that serves all these comparisons."""
+    reaches = [each.days_back for each in comparisons if each.reads_summary]
+    if not reaches:
+        return selection
+    days = F.lit(True) if None in reaches else selection.near_selected_days(max(reaches))
+    return selection.summarised({name for each in comparisons for name in each.lifted}, days)

@@ -126,7 +126,7 @@ FORMULAS: Formulas = {
     "target_variance": (minus, "revenue", "revenue_target"),
     "target_status": (_target_status, "revenue", "revenue_target"),
     "kpi_colour": (_margin_colour, "margin_change_pp"),
-    "data_through": (data_through,),
+    "data_through": (data_through, "calendar_end"),
 }
 
 

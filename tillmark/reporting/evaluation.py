@@ -2,16 +2,24 @@
 
 from collections.abc import Mapping, Sequence
 from decimal import Decimal
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.measures import measure
 from tillmark.operators.concurrency import together
-from tillmark.operators.joins import join_on, lookup, pinned_lookup, with_scalars
+from tillmark.operators.joins import lookup, pinned_lookup, with_scalars
+from tillmark.operators.lineage import pin
 from tillmark.policy import FLAT_CAP, SURVIVAL_RATE
-from tillmark.reporting.aggregates import AGGREGATES, COUNTED_FROM_ZERO, cell_amounts
+from tillmark.reporting.aggregates import (
+    COMPARISONS,
+    COUNTED_FROM_ZERO,
+    CUSTOMER_COUNTS,
+    cell_amounts,
+    cell_customers,
+    summarised_for,
+)
 from tillmark.reporting.catalogue import FORMULAS, MEASURES, aggregates_behind, measure_name
 from tillmark.reporting.selection import ATTRIBUTES, Selection
 from tillmark.star.model import SalesModel, Source, open_model
@@ -29,6 +37,15 @@ def _test(attribute: str, wanted: object) -> Column:
     return listed | column.isNull() if None in values else listed
 
 
+def _side_by_side(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """A full outer join of tables with one row per key, in a single shuffle."""
+    if len(tables) == 1:
+        return tables[0]
+    rows = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+    values = [F.max(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*values)
+
+
 def evaluate(
     model: SalesModel,
     measures: Sequence[str],
@@ -37,8 +54,10 @@ def evaluate(
     discount_cap: Decimal = FLAT_CAP,
     survival_rate: Decimal = SURVIVAL_RATE,
 ) -> DataFrame:
-    """The measures, given by name or by title, for each group that has lines passing the filters.
+    """The measures, given by name or by title, for each group of the selection.
 
+    A group is reported if it has lines, or if a measure asked for finds last year's sales, a trailing window's or a
+    target for it. So a customer who has stopped buying still shows last year's revenue, and parts add up to totals.
     Without a grouping the result is one row. Only the aggregates that the measures need are computed. Measures
     that compare with other dates, products or regions look past the filters on those, and respect the rest.
     """
@@ -48,31 +67,41 @@ def evaluate(
         raise ValueError(f"unknown attributes: {', '.join(unknown)}")
     names = list(dict.fromkeys(map(measure_name, measures)))
     needed = set().union(*map(aggregates_behind, names))
-    wanted = {columns: compute for columns, compute in AGGREGATES.items() if needed.intersection(columns)}
+    comparisons = [each for each in COMPARISONS if needed.intersection(each.columns)]
+    own = [cell_amounts, cell_customers] if needed & CUSTOMER_COUNTS else [cell_amounts]
     selection = Selection(
-        model.for_reuse(*by, *filters, "region") if wanted else model,
+        model.for_reuse(*by, *filters, "region") if len(own) + len(comparisons) > 1 else model,
         tuple(dict.fromkeys(by)),
         {name: _test(name, value) for name, value in filters.items()},
         Decimal(str(discount_cap)),
         Decimal(str(survival_rate)),
     )
+    selection = summarised_for(selection.with_day_span(), comparisons)
 
-    cells, per_cell, coarser, overall = cell_amounts(selection), [], [], []
-    for columns, compute in wanted.items():
-        table = compute(selection)
+    def narrowed(table: DataFrame) -> DataFrame:
+        return table.select(*(name for name in table.columns if name in selection.by or name in needed))
+
+    per_cell, coarser, overall = [narrowed(compute(selection, needed)) for compute in own], [], []
+    for comparison in comparisons:
+        table = narrowed(comparison.compute(selection))
         keys = [name for name in selection.by if name in table.columns]
-        table = table.select(*keys, *(name for name in columns if name in needed))
-        if not keys:
-            overall.append(table)
-        elif len(keys) == len(selection.by):
-            per_cell.append(table)
-        else:
+        if comparison.adds_cells and len(keys) == len(selection.by):
+            per_cell.append(table.dropna(how="all", subset=table.drop(*keys).columns))
+        elif keys:
             coarser.append(partial(pinned_lookup, table, keys))
+        else:
+            overall.append(table)
 
-    cells = lookup(cells, *together(model.spark, coarser))
-    for table in per_cell:
-        cells = join_on(cells, table, selection.by)
-    cells = with_scalars(cells, *overall).fillna(0, [name for name in COUNTED_FROM_ZERO if name in needed])
+    cells = _side_by_side(per_cell, selection.by)
+    if coarser:
+        # A shuffled lookup first counts the keys of its rows, which would compute the cells again.
+        cells = lookup(*together(model.spark, [partial(pin, cells), *coarser]))
+    parameters = {
+        "discount_cap": F.lit(selection.discount_cap),
+        "survival_rate": F.lit(selection.survival_rate),
+        "calendar_end": F.lit(model.window.last_day),
+    }
+    cells = with_scalars(cells, *overall).fillna(0, list(needed & COUNTED_FROM_ZERO)).withColumns(parameters)
     return cells.select(*selection.by, *(measure(name, FORMULAS).alias(name) for name in names))
 
 

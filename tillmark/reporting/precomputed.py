@@ -21,7 +21,7 @@ from tillmark.functions.measures import (
 from tillmark.operators.frames import conform
 from tillmark.operators.grouping import Levels, by_levels, densified
 from tillmark.operators.joins import join_on
-from tillmark.policy import FIRST_YEAR, FLAT_CAP, LAST_YEAR, MONTHS, SURVIVAL_RATE
+from tillmark.policy import FLAT_CAP, SURVIVAL_RATE
 from tillmark.reporting.catalogue import FORMULAS
 from tillmark.star.calendar import month_label
 from tillmark.star.model import Source, open_model
@@ -74,14 +74,15 @@ def time_intelligence_measures(spark: SparkSession, source: Source) -> DataFrame
     `daily_revenue_avg_3m` is a mean over trading days, unlike the monthly trend's mean over months.
     """
     series = ["region", "sub_category"]
-    daily = open_model(spark, source).totals(*series, "month_index", "date_key")
+    model = open_model(spark, source)
+    daily = model.totals(*series, "month_index", "date_key")
     monthly = daily.groupBy(*series, "month_index").agg(*sums("revenue", "profit"), F.count("revenue").alias("days"))
     in_time = Window.partitionBy(*series).orderBy("month_index")
     this_year = Window.partitionBy(*series, F.expr("month_index div 12")).orderBy("month_index")
     quarter = in_time.rowsBetween(-2, 0)
-    months = densified(monthly, series, "month_index", MONTHS).withColumns(
+    months = densified(monthly, series, "month_index", model.window.months).withColumns(
         {
-            "year_month": month_label(),
+            "year_month": month_label(model.window),
             "revenue_ly": F.lag("revenue", 12).over(in_time),
             "profit_ly": F.lag("profit", 12).over(in_time),
             "revenue_ytd": F.sum("revenue").over(this_year),
@@ -103,7 +104,8 @@ def report_margin_recovery_page(
     spark: SparkSession, source: Source, discount_cap: Decimal = FLAT_CAP, survival_rate: Decimal = SURVIVAL_RATE
 ) -> DataFrame:
     """The headline cards and the range of what a cap is worth, for each choice of year and region."""
-    lines = open_model(spark, source).lines("year", "region", "is_returned")
+    model = open_model(spark, source)
+    lines = model.lines("year", "region", "is_returned")
     selections = order_totals(
         lines,
         _SLICER_CHOICES,
@@ -115,8 +117,9 @@ def report_margin_recovery_page(
     )
     cards = ("margin_pct", "weighted_discount_pct", "return_rate_pct", "pct_revenue_deep", "data_through")
     measures = derived(*cards, "recovery_at_survival", "breakeven_survival_rate_pct", formulas=FORMULAS)
+    parameters = {"survival_rate": F.lit(survival_rate), "calendar_end": F.lit(model.window.last_day)}
     return conform(
-        selections.withColumn("survival_rate", F.lit(survival_rate)).withColumns(measures),
+        selections.withColumns(parameters).withColumns(measures),
         """level string, year int, region string, revenue decimal(28,4), profit decimal(28,4), margin_pct double,
         weighted_discount_pct double, return_rate_pct double, revenue_at_30_plus decimal(28,4),
         profit_at_30_plus decimal(28,4), profit_at_50_plus decimal(28,4), pct_revenue_deep double,
@@ -131,8 +134,9 @@ def report_region_page(spark: SparkSession, source: Source) -> DataFrame:
     Targets count for every calendar year of a region that has ever traded; revenue counts with or without one.
     """
     has_traded = F.count("lines").over(Window.partitionBy("region")) > 0
-    years = actuals_and_targets(open_model(spark, source)).withColumn("has_traded", has_traded)
-    years = years.where(f"has_traded AND year BETWEEN {FIRST_YEAR} AND {LAST_YEAR}")
+    model = open_model(spark, source)
+    years = actuals_and_targets(model).withColumn("has_traded", has_traded)
+    years = years.where(f"has_traded AND year BETWEEN {model.window.first_year} AND {model.window.last_year}")
     selections = by_levels(years, _SLICER_CHOICES, *sums("lines", "revenue", "profit", "revenue_target"))
     level = F.expr("if(level IN ('total', 'year'), 'company', 'region')")
     scored = selections.where("lines > 0").withColumns(

@@ -2,13 +2,16 @@
 
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, replace
+from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillmark.functions.bands import floor_band
-from tillmark.functions.measures import line_totals
-from tillmark.star.calendar import DATE_ATTRIBUTES, calendar, with_date_attributes
+from tillmark.functions.measures import sums
+from tillmark.operators.lineage import pin
+from tillmark.star.calendar import DATE_ATTRIBUTES, calendar, in_days, with_date_attributes
 from tillmark.star.dimensions import DIMENSIONS
 from tillmark.star.model import SalesModel
 
@@ -26,6 +29,8 @@ class Selection:
     filters: Mapping[str, Column]
     discount_cap: Decimal
     survival_rate: Decimal
+    day_span: tuple = ()
+    summary: DataFrame | None = None
 
     def only(self, attributes: Collection[str]) -> "Selection":
         """The same selection, grouped and filtered by no more than these attributes."""
@@ -38,23 +43,46 @@ class Selection:
     def keys(self, *more: str) -> list[str]:
         return list(dict.fromkeys([*self.by, *more]))
 
-    def filtered(self, rows: DataFrame) -> DataFrame:
+    def passes(self) -> Column:
+        passed = F.lit(True)
         for test in self.filters.values():
-            rows = rows.where(test)
-        return rows
+            passed &= test
+        return passed
+
+    def days(self) -> DataFrame:
+        """The calendar days that pass the date filters."""
+        return calendar(self.model.spark, self.model.window).where(self.only(DATES).passes())
+
+    def with_day_span(self) -> "Selection":
+        """Find the first and last selected day, so that any date filter reaches the scan as a range of dates."""
+        if not self.only(DATES).filters:
+            return self
+        return replace(self, day_span=tuple(self.days().agg(F.min("date_key"), F.max("date_key")).first()))
+
+    def near_selected_days(self, days_back: int = 0) -> Column:
+        """The range of `date_key` from some days before the first selected one up to the last."""
+        if not self.day_span:
+            return F.lit(True)
+        first, last = self.day_span
+        return in_days(first - timedelta(days_back), last) if first else F.lit(False)
+
+    def dated(self, rows: DataFrame, *more: str) -> DataFrame:
+        """Add the date attributes in use to rows that have a `date_key`."""
+        return with_date_attributes(rows, self.model.window, *self.keys(*self.filters, *more))
 
     def lines(self, *more: str) -> DataFrame:
         """The lines that pass the filters, with the grouping attributes and any others that are named."""
-        lines = self.model.lines(*self.keys(*self.filters, *more))
-        return self.filtered(lines.withColumn("discount_band", floor_band()))
+        lines = self.model.lines(*self.keys(*self.filters, *more)).withColumn("discount_band", floor_band())
+        return lines.where(self.passes() & self.near_selected_days() if self.only(DATES).filters else self.passes())
 
-    def totals(self, *more: str) -> DataFrame:
-        return self.lines(*more).groupBy(*self.keys(*more)).agg(*line_totals())
+    def summarised(self, lifted: Collection[str], days: Column) -> "Selection":
+        """Read the lines of some `days` once, so that `totals` can be taken under any dates and `lifted` filters."""
+        keys = [name for name in self.keys(*self.only(lifted).filters) if name not in DATES]
+        daily = self.without([*DATES, *lifted]).lines(*keys).where(days).groupBy(*keys, "date_key")
+        return replace(self, summary=pin(daily.agg(F.sum("sales").alias("revenue"), *sums("profit"))))
 
-    def days(self) -> DataFrame:
-        """The calendar days that pass the date filters."""
-        return self.only(DATES).filtered(calendar(self.model.spark))
-
-    def on_selected_days(self, rows: DataFrame) -> DataFrame:
-        """Date rows by their `date_key`: add the date attributes in use and apply the date filters."""
-        return self.only(DATES).filtered(with_date_attributes(rows, *self.by, *self.filters))
+    def totals(self, *more: str) -> DataFrame:
+        """Revenue and profit from the summary, by the grouping and any further date attributes."""
+        still_to_apply = self.only([*DATES, *self.summary.columns])
+        passed = self.dated(self.summary, *more).where(still_to_apply.passes())
+        return passed.groupBy(*self.keys(*more)).agg(*sums("revenue", "profit"))

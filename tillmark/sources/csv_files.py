@@ -1,73 +1,44 @@
-"""Read CSV files without changing any value, and in parallel however large a single file is.
+"""Read CSV files without changing any value, with Spark's own reader and one grammar at every size.
 
 Files are UTF-8 with one header line, and quotes are doubled inside quoted fields. An unquoted empty field is null
-and a quoted one is empty text. A record with too many or too few fields is an error.
+and a quoted one is empty text. A quote inside an unquoted field is an ordinary character, and blank lines are
+skipped. A record with too many or too few fields is an error.
 """
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.operators.checks import require
-from tillmark.operators.joins import lookup, pinned_lookup
-from tillmark.operators.lineage import spill
-from tillmark.operators.ordering import numbered
-from tillmark.session import size_setting
+# A line whose last field opens a quote and doesn't close it.
+_LEAVES_QUOTE_OPEN = r'''^(?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+,)++"(?:[^"]++|"")++\z'''
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = True) -> DataFrame:
     """Read the files at `path` into the columns of a DDL schema, by position.
 
-    Values may hold line breaks, so Spark's reader takes each file whole. That is fine for files of the size of a
-    normal task. If any is larger, records are put together from text lines instead.
+    Where values may hold `line_breaks`, a record's start can't be told from the middle of a file, so each file is
+    one task and a large delivery should come as many. Otherwise every file is split among tasks.
     """
     # With the default null value of "", Spark would turn quoted empty text into null as well.
     dialect = {"escape": '"', "mode": "FAILFAST", "nullValue": uuid4().hex}
-    largest = spark.read.load(path, format="binaryFile").agg(F.max("length")).first()[0] or 0
-    if largest <= size_setting(spark, "spark.sql.files.maxPartitionBytes"):
-        return spark.read.csv(path, schema=schema, header=True, multiLine=True, **dialect)
-    records = _records(_numbered_lines(spark, path))
-    return records.select(F.inline(F.array(F.from_csv("value", schema, dialect))))
+    return spark.read.csv(path, schema=schema, header=True, multiLine=line_breaks, **dialect)
 
 
-def count_lines(spark: SparkSession, path: str) -> int:
-    """The non-empty text lines below the headers, counted without any CSV parsing."""
-    per_file = spark.read.text(path).where("value <> ''").groupBy("_metadata.file_path").count()
-    return per_file.selectExpr("sum(count - 1)").first()[0] or 0
+def survey_lines(spark: SparkSession, path: str) -> Row:
+    """Without any CSV parsing: the non-empty `lines` below the headers, and the files that end in an `open_quote`.
 
-
-def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each line with its `file`, its `line_no` from 0, and whether it `has_odd_quotes`.
-
-    Lines are stored as they were read, so that their numbers don't depend on how a later job splits the files.
+    Spark's reader would take the rest of such a file as one last value.
     """
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "value",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1 AS has_odd_quotes""",
+    lines = spark.read.text(path).where("value <> ''").selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS place", "value"
     )
-    lines = spill(lines)
-    blocks = lines.groupBy("file", "block").agg(F.count("*").alias("size"), F.min("place").alias("first_place"))
-    shift = "sum(size) OVER (PARTITION BY file ORDER BY block) - size - first_place AS shift"
-    shifted = lookup(lines, pinned_lookup(blocks.selectExpr("file", "block", shift), ["file", "block"]))
-    return shifted.selectExpr("value", "file", "place + shift AS line_no", "has_odd_quotes")
+    opens = F.when(F.col("value").contains('"'), F.col("value").rlike(_LEAVES_QUOTE_OPEN))
 
+    def last_quoted(order: str) -> Column:
+        return F.expr(f"max_by(opens, if(opens IS NULL, NULL, {order})) AS opens")
 
-def _records(lines: DataFrame) -> DataFrame:
-    """The text of each record. A line with an odd number of quotes opens a record that the next such line closes."""
-    body = lines.where("line_no > 0")
-    edges = numbered(body.where("has_odd_quotes").select("file", "line_no"), ["file", "line_no"])
-    require(edges.groupBy("file").count().where("count % 2 = 1").isEmpty(), "a quoted value is never closed")
-    spans = edges.groupBy("file", F.expr("(position - 1) div 2")).agg(
-        F.min("line_no").alias("opened_at"), F.max("line_no").alias("closed_at")
-    )
-    spanned = spans.selectExpr("file", "opened_at", "explode(sequence(opened_at, closed_at)) AS line_no")
-    marked = lookup(body, pinned_lookup(spanned, ["file", "line_no"]))
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
-    pieces = marked.where("opened_at IS NOT NULL").groupBy("file", "opened_at")
-    joined = pieces.agg(F.array_join(in_order["value"], "\n").alias("value"))
-    records = marked.where("opened_at IS NULL").select("value").union(joined.select("value"))
-    return records.select(F.rtrim("value", F.lit("\r")).alias("value")).where("value <> ''")
+    blocks = lines.withColumn("opens", opens).groupBy("file_path", "block")
+    blocks = blocks.agg(F.count("*").alias("lines"), last_quoted("place"))
+    files = blocks.groupBy("file_path").agg(F.sum("lines").alias("lines"), last_quoted("block"))
+    return files.selectExpr("coalesce(sum(lines - 1), 0) AS lines", "count_if(opens) AS open_quote").first()

@@ -11,7 +11,7 @@ from tillmark.functions.arithmetic import or_zero, sum_if
 from tillmark.operators.checks import require
 from tillmark.operators.concurrency import together
 from tillmark.operators.frames import literal_table, stacked, union_all
-from tillmark.sources.csv_files import count_lines, read_csv
+from tillmark.sources.csv_files import read_csv, survey_lines
 from tillmark.sources.folder import Folder
 from tillmark.sources.staging import REGION_MAP, staging_schema
 from tillmark.sources.warehouse import Warehouse
@@ -46,13 +46,15 @@ def default_region_map(spark: SparkSession) -> DataFrame:
     return literal_table(spark, spellings, staging_schema(REGION_MAP))
 
 
-def _load(layer: Warehouse, table: str, path: str) -> DataFrame:
+def _load(layer: Warehouse, line_breaks: bool, table: str, path: str) -> DataFrame:
     """Load one extract and tie it out: every line of its files must start a row or continue one inside a value."""
-    loaded = layer.write(table, read_csv(layer.spark, path, staging_schema(table)), f"As delivered in {path}.")
+    records = read_csv(layer.spark, path, staging_schema(table), line_breaks)
+    write = partial(layer.write, table, records, f"As delivered in {path}.")
+    loaded, (lines, open_quote) = together(layer.spark, [write, partial(survey_lines, layer.spark, path)])
+    require(not open_quote, f"a quoted value in {path} is never closed")
     text = F.concat_ws(",", *loaded.columns)
     breaks = sum_if(text.contains("\n") | text.contains("\r"), F.regexp_count(text, F.lit(r"[\r\n]+")))
-    accounted = loaded.agg(F.count("*"), F.count("*") + or_zero(breaks))
-    (rows, covered), lines = together(layer.spark, [accounted.first, partial(count_lines, layer.spark, path)])
+    rows, covered = loaded.agg(F.count("*"), F.count("*") + or_zero(breaks)).first()
     require(covered == lines, f"{path} has {lines} lines, but the {rows} rows loaded from it cover {covered}")
     return loaded
 
@@ -70,14 +72,15 @@ def _control_totals(loaded: DataFrame, feed: str) -> DataFrame:
     return stacked(loaded, "column_name", per_column).select(F.lit(feed).alias("feed"), "*")
 
 
-def stage_extracts(spark: SparkSession, extracts: Mapping[str, str], root: str) -> DataFrame:
+def stage_extracts(spark: SparkSession, extracts: Mapping[str, str], root: str, line_breaks: bool = True) -> DataFrame:
     """Load CSV extracts, given as a path per staging table, into the staging layer under `root`.
 
     The tables are replaced together, once each ties out to its files. Returns control totals per feed and column
-    for comparison with the sender's.
+    for comparison with the sender's. If the sender keeps `line_breaks` out of values, say so, and each file will be
+    read by many tasks.
     """
     layer = Warehouse(spark, init_layers(spark, root).staging)
-    loaded = together(spark, [partial(_load, layer, table, path) for table, path in extracts.items()])
+    loaded = together(spark, [partial(_load, layer, line_breaks, *extract) for extract in extracts.items()])
     if REGION_MAP not in layer.tables:
         layer.write(REGION_MAP, default_region_map(spark), "The usual spellings of each region.")
     layer.publish()

@@ -31,6 +31,9 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def names(self) -> list[str]:
+        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:

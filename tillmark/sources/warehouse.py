@@ -1,7 +1,7 @@
 """A folder of Parquet tables that change together or not at all.
 
 Every write goes to a new subfolder, and nothing is overwritten or deleted. A release is a small numbered JSON file
-that lists the paths of each table. Readers see the latest release, so a job that stops half way leaves nothing
+that lists the folders of each table. Readers see the latest release, so a job that stops half way leaves nothing
 visible, and a reader that is under way keeps a consistent view. One job at a time may write to a warehouse.
 """
 
@@ -21,6 +21,9 @@ from tillmark.sources.folder import Folder
 
 LOG = logging.getLogger(__name__)
 
+# The column that says which subfolder a row goes to, in a write that is `in_parts`. It isn't stored.
+PART = "part"
+
 _LOGGED_ROWS = 20
 
 
@@ -68,11 +71,12 @@ class Warehouse:
             beyond *= 2
         return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, paths: Sequence[str] | None = None) -> DataFrame:
+        """A whole table, or some of its present or former folders."""
         if name not in self.tables:
             raise KeyError(f"{self.root} has no table {name}")
         table = self.tables[name]
-        return self.spark.read.schema(table.schema).parquet(*table.paths)
+        return self.spark.read.schema(table.schema).parquet(*(table.paths if paths is None else paths))
 
     def as_lookup(self, name: str, keys: Sequence[str], *columns: str) -> Lookup:
         """Some columns of a table, ready to be joined on keys that are unique in it."""
@@ -89,17 +93,29 @@ class Warehouse:
         paths = [self.tables[name].paths for name in names if name in self.tables]
         return hashlib.sha256(json.dumps(paths).encode()).hexdigest()[:16]
 
-    def write(self, name: str, rows: DataFrame, description: str, keep: Sequence[str] = ()) -> DataFrame:
-        """Replace a table by `rows`, plus those of its paths that are named in `keep`. Returns the rows written."""
+    def write(
+        self, name: str, rows: DataFrame, description: str, keep: Sequence[str] = (), in_parts: bool = False
+    ) -> DataFrame:
+        """Replace a table by `rows`, plus those of its folders that are named in `keep`. Returns the rows written.
+
+        Rows that are written `in_parts` get one folder for each value of their `part`, which can later be replaced
+        without the others.
+        """
         path = f"{self.root}/{name}/{uuid4().hex}"
-        rows.write.parquet(path)
+        if in_parts:
+            rows.write.partitionBy(PART).parquet(path)
+            parts = [f"{path}/{part}" for part in Folder(self.spark, path).names() if part.startswith(f"{PART}=")]
+            rows, paths = rows.drop(PART), parts if parts or keep else [path]
+        else:
+            rows.write.parquet(path)
+            paths = [path]
         schema = ", ".join(f"`{column}` {kind}" for column, kind in rows.dtypes)
-        self.tables[name] = Table([*keep, path], schema, description)
-        return self.spark.read.schema(schema).parquet(path)
+        self.tables[name] = Table([*keep, *paths], schema, description)
+        return self.read(name, paths)
 
-    def append(self, name: str, rows: DataFrame, description: str) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, description: str, in_parts: bool = False) -> DataFrame:
         """Add rows to a table, creating it if need be. Returns the rows written."""
-        return self.write(name, rows, description, keep=self.tables[name].paths if name in self.tables else ())
+        return self.write(name, rows, description, self.tables[name].paths if name in self.tables else (), in_parts)
 
     def report(self, name: str, findings: DataFrame, description: str) -> DataFrame:
         """Write a table of findings in full, and show its first rows in the log."""

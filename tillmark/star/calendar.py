@@ -1,12 +1,14 @@
 """The calendar. Every attribute is a function of `date_key`, so facts get theirs without a join."""
 
+from datetime import date
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.arithmetic import ColumnOrName, column
-from tillmark.policy import FIRST_DAY, FIRST_YEAR, LAST_DAY, LAST_YEAR
-
-DAYS = (LAST_DAY - FIRST_DAY).days + 1
+from tillmark.policy import ReportingWindow
 
 DATE_ATTRIBUTES = {
     "year": "year(date_key)",
@@ -16,7 +18,7 @@ DATE_ATTRIBUTES = {
     "month_no": "month(date_key)",
     "month_name": "monthname(date_key)",
     "year_month": "concat(year(date_key), '-', lpad(month(date_key), 2, '0'))",
-    "month_index": f"(year(date_key) - {FIRST_YEAR}) * 12 + month(date_key) - 1",
+    "month_index": "(year(date_key) - {window.first_year}) * 12 + month(date_key) - 1",
     "day_of_month": "day(date_key)",
     "day_of_week_no": "weekday(date_key) + 1",
     "day_of_week": "dayname(date_key)",
@@ -25,36 +27,42 @@ DATE_ATTRIBUTES = {
     "month_end": "last_day(date_key)",
     "quarter_start": "trunc(date_key, 'quarter')",
     "year_start": "trunc(date_key, 'year')",
-    "is_latest_year": f"year(date_key) = {LAST_YEAR}",
+    "is_latest_year": "year(date_key) = {window.last_year}",
 }
 
 
-def with_date_attributes(rows: DataFrame, *names: str) -> DataFrame:
+def with_date_attributes(rows: DataFrame, window: ReportingWindow, *names: str) -> DataFrame:
     """Add those of the named columns that are calendar attributes."""
-    added = [f"{DATE_ATTRIBUTES[name]} AS {name}" for name in dict.fromkeys(names) if name in DATE_ATTRIBUTES]
+    wanted = [name for name in dict.fromkeys(names) if name in DATE_ATTRIBUTES]
+    added = [f"{DATE_ATTRIBUTES[name].format(window=window)} AS {name}" for name in wanted]
     return rows.selectExpr("*", *added) if added else rows
 
 
-def calendar(spark: SparkSession) -> DataFrame:
+def calendar(spark: SparkSession, window: ReportingWindow) -> DataFrame:
     """One row for every day of the reporting window, whether or not anything sold."""
-    days = spark.range(DAYS, numPartitions=1).selectExpr(f"date_add(DATE '{FIRST_DAY}', int(id)) AS date_key")
-    return with_date_attributes(days, *DATE_ATTRIBUTES)
+    numbers = spark.range(window.days, numPartitions=1)
+    days = numbers.selectExpr(f"date_add(DATE '{window.first_day}', int(id)) AS date_key")
+    return with_date_attributes(days, window, *DATE_ATTRIBUTES)
+
+
+def in_window(day: ColumnOrName, window: ReportingWindow) -> Column:
+    return column(day).between(window.first_day, window.last_day)
 
 
-def in_window(day: ColumnOrName) -> Column:
-    return column(day).between(FIRST_DAY, LAST_DAY)
+def in_days(first: date, last: date) -> Column:
+    """Selects a range of `date_key`. Unlike a test of a calendar attribute, it lets the scan skip other dates."""
+    return F.expr(f"date_key >= DATE '{first}' AND date_key <= DATE '{last}'")
 
 
-def in_year(year: int) -> Column:
-    """Selects a year as a range of `date_key`, which lets Parquet skip the other years' row groups."""
-    return F.expr(f"date_key >= DATE '{year}-01-01' AND date_key <= DATE '{year}-12-31'")
+def in_years(*years: int) -> Column:
+    return reduce(or_, (in_days(date(year, 1, 1), date(year, 12, 31)) for year in years))
 
 
-def month_label(month_index: ColumnOrName = "month_index") -> Column:
+def month_label(window: ReportingWindow, month_index: ColumnOrName = "month_index") -> Column:
     """The `year_month` of a `month_index`."""
-    return F.substring(F.add_months(F.lit(FIRST_DAY), month_index).cast("string"), 1, 7)
+    return F.substring(F.add_months(F.lit(window.first_day), month_index).cast("string"), 1, 7)
 
 
-def data_through() -> Column:
+def data_through(calendar_end: Column) -> Column:
     """The report's freshness label. It names the calendar's last day, not the day of the refresh."""
-    return F.concat(F.lit("Data through "), F.date_format(F.lit(LAST_DAY), "d MMM yyyy"))
+    return F.concat(F.lit("Data through "), F.date_format(calendar_end, "d MMM yyyy"))

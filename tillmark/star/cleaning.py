@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from tillmark.functions.parsing import RATE, read_date, read_decimal, read_integer, read_money
 from tillmark.functions.text import postal_code, proper_name
 from tillmark.operators.ordering import numbered_ranges
-from tillmark.policy import FIRST_DAY, LAST_DAY
+from tillmark.policy import DEFAULT_WINDOW, ReportingWindow
 from tillmark.sources.staging import ORDER_COLUMNS
+from tillmark.star.calendar import in_window
 
 LINE_KEY = "order_line_key"
 NUMBERS = ("sales", "quantity", "discount", "profit")
@@ -28,7 +29,7 @@ REJECT_RULES = {
     "negative_sales": "typed_sales < 0",
     "non_positive_quantity": "typed_quantity < 1",
     "discount_out_of_range": "typed_discount < 0 OR typed_discount > 1",
-    "order_date_out_of_window": f"typed_order_date < DATE '{FIRST_DAY}' OR typed_order_date > DATE '{LAST_DAY}'",
+    "order_date_out_of_window": "NOT is_in_window",
 }
 
 # What the line would have sold for undiscounted. Full-price lines, the commonest, need no division.
@@ -38,7 +39,7 @@ _GROSS_LIST_VALUE = """
          END AS decimal(18,4))"""
 
 
-def classify(staged: DataFrame) -> DataFrame:
+def classify(staged: DataFrame, window: ReportingWindow = DEFAULT_WINDOW) -> DataFrame:
     """Add the readable `typed_` values and a `reject_reason`, null for a good row, to raw order rows.
 
     The typed values pass through a one-row generator. As plain columns, Spark would inline them into any filter on
@@ -52,10 +53,12 @@ def classify(staged: DataFrame) -> DataFrame:
         read_money("profit").alias("typed_profit"),
     )
     rules = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in REJECT_RULES.items())
-    return staged.select("*", F.inline(F.array(typed))).selectExpr("*", f"CASE {rules} END AS reject_reason")
+    dated = staged.select("*", F.inline(F.array(typed)))
+    dated = dated.withColumn("is_in_window", in_window("typed_order_date", window))
+    return dated.selectExpr("* EXCEPT (is_in_window)", f"CASE {rules} END AS reject_reason")
 
 
-def classify_and_number(staged: DataFrame, after: int = 0) -> DataFrame:
+def classify_and_number(staged: DataFrame, window: ReportingWindow = DEFAULT_WINDOW, after: int = 0) -> DataFrame:
     """Classify rows read from files, once and for all, and give the good ones their `order_line_key`.
 
     Keys follow date, order and product. A row's place in its file breaks ties, so that even a flood of identical
@@ -65,7 +68,7 @@ def classify_and_number(staged: DataFrame, after: int = 0) -> DataFrame:
     sortable = staged.select(
         *ORDER_COLUMNS, read_date("order_date").alias("_day"), F.monotonically_increasing_id().alias("_place")
     )
-    classified = classify(sortable.repartitionByRange(*order))
+    classified = classify(sortable.repartitionByRange(*order), window)
     return numbered_ranges(classified, order, LINE_KEY, after, only=F.isnull("reject_reason"))
 
 

@@ -1,8 +1,10 @@
 """The two sales facts. They have different grains and are combined only after aggregation, never joined."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.sources.warehouse import PART
+
 AMOUNTS = ("sales", "quantity", "discount", "profit", "gross_list_value", "discount_value")
 
 LINE_FACT_COLUMNS = (
@@ -24,6 +26,10 @@ LINE_FACT_COLUMNS = (
 # they spare most analyses a join with a dimension that may be too large to broadcast.
 COPIED_ATTRIBUTES = ("region", "segment", "category", "sub_category")
 
+# A fact's folder takes whole days until it has this many lines. Busy days each get their own, and stray late lines
+# share one.
+LINES_PER_FOLDER = 50_000
+
 _ORDER_KEYS = ("date_key", "customer_key", "geography_key")
 _ORDER_TOTALS = {
     "order_lines": "bigint",
@@ -33,9 +39,25 @@ _ORDER_TOTALS = {
 }
 
 
-def in_date_order(fact_lines: DataFrame) -> DataFrame:
-    """Order each file by date, which a shuffled join undoes, so that date filters can skip most of its pages."""
-    return fact_lines.sortWithinPartitions("date_key")
+def date_runs(days: DataFrame) -> Column:
+    """The first day of the run of days, one per folder, that holds a `date_key`. `days` has the date of each line."""
+    sizes = sorted(days.toDF("day").groupBy("day").count().collect())
+    if not sizes:
+        return F.col("date_key")
+    earliest, firsts, lines = sizes[0].day, [], LINES_PER_FOLDER
+    for day, count in sizes:
+        offset = (day - earliest).days
+        if lines >= LINES_PER_FOLDER:
+            first, lines = offset, 0
+        firsts += [first] * (offset + 1 - len(firsts))
+        lines += count
+    by_offset = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<int>")
+    return F.date_add(F.lit(earliest), F.get(by_offset, F.datediff("date_key", F.lit(earliest))))
+
+
+def in_date_parts(facts: DataFrame, runs: Column) -> DataFrame:
+    """Lay a fact out by date, within files too, so that a date filter skips the rest and a change touches little."""
+    return facts.withColumn(PART, runs).sortWithinPartitions(PART, "date_key")
 
 
 def return_parts(fact_lines: DataFrame) -> DataFrame:

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.measures import line_totals, rolled_up
 from tillmark.operators.concurrency import together
-from tillmark.operators.joins import Lookup, broadcast_limit, lookup, pinned_lookup
+from tillmark.operators.frames import literal_table
+from tillmark.operators.joins import HotKeys, Lookup, broadcast_limit, lookup, pinned_lookup
 from tillmark.operators.lineage import spill
+from tillmark.policy import DEFAULT_WINDOW, ReportingWindow
 from tillmark.sources.staging import ORDERS, RETURNS, read_staged
 from tillmark.sources.warehouse import Warehouse
-from tillmark.star.calendar import with_date_attributes
+from tillmark.star.calendar import in_years, with_date_attributes
 from tillmark.star.cleaning import classify, clean_lines, return_notices
 from tillmark.star.dimensions import (
     CUSTOMER,
@@ -29,12 +31,22 @@ from tillmark.star.dimensions import (
     with_masked_name,
 )
 from tillmark.star.facts import AMOUNTS
-from tillmark.star.tables import FACT_ORDER_LINE, FACT_TARGET, ORDERS_CLEAN
+from tillmark.star.tables import FACT_ORDER_LINE, FACT_TARGET, ORDERS_CLEAN, PRODUCT_HISTORY
 from tillmark.star.targets import assess_targets, mapped_sheet, target_facts
 
+# The note in which a star keeps its reporting window.
+WINDOW = "window"
+
+_PRODUCT_HISTORY = ("region", *PRODUCT.attributes, "order_date")
+
+
+def window_of(star: Warehouse) -> ReportingWindow:
+    return ReportingWindow(**star.notes.get(WINDOW, {}))
+
 
 class SalesModel(ABC):
     spark: SparkSession
+    window: ReportingWindow
 
     @abstractmethod
     def lines(self, *attributes: str) -> DataFrame:
@@ -49,8 +61,8 @@ class SalesModel(ABC):
         """One row per customer or per product, with its key and the named attributes."""
 
     @abstractmethod
-    def clean_lines(self) -> DataFrame:
-        """The lines before they became facts, each with the descriptions that it was written with."""
+    def product_history(self) -> DataFrame:
+        """The descriptions that products' lines were written with, by `region` and `order_date`."""
 
     @abstractmethod
     def targets(self) -> DataFrame:
@@ -60,9 +72,13 @@ class SalesModel(ABC):
         """Add attributes to rows that are already aggregated by customer or by product, so that no key is hot."""
         return rows.join(self.members(dimension, *attributes), dimension.key)
 
-    def totals(self, *attributes: str, **computed: Column) -> DataFrame:
-        """The additive totals of the lines, grouped by attributes and by columns computed from a line's amounts."""
-        return self.lines(*attributes).withColumns(computed).groupBy(*attributes, *computed).agg(*line_totals())
+    def totals(self, *attributes: str, years: Sequence[int] = (), **computed: Column) -> DataFrame:
+        """The additive totals of the lines, grouped by attributes and by columns computed from a line's amounts.
+
+        If `years` are given, only those are counted, and a stored star skips the others.
+        """
+        lines = self.lines(*attributes).where(in_years(*years)) if years else self.lines(*attributes)
+        return lines.withColumns(computed).groupBy(*attributes, *computed).agg(*line_totals())
 
     def for_reuse(self, *attributes: str) -> "SalesModel":
         """A model that is cheap to read several times, but that need offer no attributes besides those named."""
@@ -74,26 +90,31 @@ class StarSales(SalesModel):
 
     def __init__(self, warehouse: Warehouse):
         self.spark = warehouse.spark
+        self.window = window_of(warehouse)
         self._warehouse = warehouse
         self._facts = warehouse.read(FACT_ORDER_LINE.name)
+        self._hot_keys = HotKeys(self._facts)
 
     def lines(self, *attributes: str) -> DataFrame:
         lookups = [
             self._warehouse.as_lookup(dimension.table, [dimension.key], *names)
             for dimension, names in self._to_join(attributes).items()
         ]
-        return lookup(with_date_attributes(self._facts, *attributes), *lookups)
+        return lookup(with_date_attributes(self._facts, self.window, *attributes), *lookups, keys_like=self._hot_keys)
 
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         return self._warehouse.read(dimension.table).select(dimension.key, *attributes)
 
-    def clean_lines(self) -> DataFrame:
-        return self._warehouse.read(ORDERS_CLEAN.name)
+    def product_history(self) -> DataFrame:
+        table = PRODUCT_HISTORY if PRODUCT_HISTORY.name in self._warehouse.tables else ORDERS_CLEAN
+        return self._warehouse.read(table.name).select(*_PRODUCT_HISTORY)
 
     def targets(self) -> DataFrame:
+        if FACT_TARGET.name not in self._warehouse.tables:
+            return literal_table(self.spark, [], "region string, year int, revenue_target decimal(16,2)")
         return self._warehouse.read(FACT_TARGET.name)
 
-    def totals(self, *attributes: str, **computed: Column) -> DataFrame:
+    def totals(self, *attributes: str, years: Sequence[int] = (), **computed: Column) -> DataFrame:
         """A dimension too large to broadcast is joined to totals per key, so that the lines aren't shuffled."""
         large = {
             dimension: names
@@ -101,9 +122,10 @@ class StarSales(SalesModel):
             if self._warehouse.size(dimension.table) > broadcast_limit(self.spark)
         }
         if not large:
-            return super().totals(*attributes, **computed)
+            return super().totals(*attributes, years=years, **computed)
         early = [name for name in attributes if not any(name in names for names in large.values())]
-        cells = super().totals(*dict.fromkeys([*(dimension.key for dimension in large), *early]), **computed)
+        per_key = dict.fromkeys([*(dimension.key for dimension in large), *early])
+        cells = super().totals(*per_key, years=years, **computed)
         for dimension, names in large.items():
             cells = self.describe(cells, dimension, *names)
         return cells.groupBy(*attributes, *computed).agg(*rolled_up())
@@ -116,12 +138,15 @@ class StarSales(SalesModel):
 class StagedSales(SalesModel):
     """The model over the staging tables. Natural ids serve as keys, so nothing has to be sorted or numbered."""
 
-    def __init__(self, spark: SparkSession, staging: str, stored_clean: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, staging: str, window: ReportingWindow, stored: DataFrame | None = None):
         self.spark = spark
+        self.window = window
         self._staging = staging
-        self._is_stored = stored_clean is not None
-        self._files = stored_clean if self._is_stored else read_staged(spark, staging, ORDERS)
-        self._clean = stored_clean if self._is_stored else clean_lines(classify(self._files))
+        self._is_stored = stored is not None
+        self._files = stored if self._is_stored else read_staged(spark, staging, ORDERS)
+        self._clean = stored if self._is_stored else clean_lines(classify(self._files, window))
+        raw_keys = self._files.withColumns({each.key: F.trim(*each.natural_key) for each in (CUSTOMER, PRODUCT)})
+        self._hot_keys = HotKeys(raw_keys)
         self._lookups: dict[Hashable, Lookup] = {}
 
     def lines(self, *attributes: str) -> DataFrame:
@@ -132,9 +157,8 @@ class StagedSales(SalesModel):
             if (wanted := _among(attributes, dimension.descriptions + dimension.computed))
         ]
         own = self._as_written(attributes).drop(*CUSTOMER.descriptions, *PRODUCT.descriptions)
-        raw_keys = self._files.withColumns({each.key: F.trim(*each.natural_key) for each in (CUSTOMER, PRODUCT)})
         lookups = together(self.spark, [*tables, self._returns] if flagged else tables)
-        described = lookup(own, *lookups, keys_like=raw_keys)
+        described = lookup(own, *lookups, keys_like=self._hot_keys)
         return described.fillna(False, "is_returned") if flagged else described
 
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
@@ -147,38 +171,40 @@ class StagedSales(SalesModel):
             return rows.withColumn(attributes[0], F.col(dimension.key))
         return super().describe(rows, dimension, *attributes)
 
-    def clean_lines(self) -> DataFrame:
-        return self._clean
+    def product_history(self) -> DataFrame:
+        return self._clean.select(*_PRODUCT_HISTORY)
 
     def targets(self) -> DataFrame:
         return target_facts(assess_targets(mapped_sheet(self.spark, self._staging)))
 
-    def totals(self, *attributes: str, **computed: Column) -> DataFrame:
+    def totals(self, *attributes: str, years: Sequence[int] = (), **computed: Column) -> DataFrame:
         """Totals by product descriptions take one scan and no join: add up per product first, describe after."""
         descriptions = _among(attributes, PRODUCT.descriptions)
         if not descriptions or _among(_with_sources(attributes), (*CUSTOMER.descriptions, "is_returned")):
-            return super().totals(*attributes, **computed)
+            return super().totals(*attributes, years=years, **computed)
         keys = [*attributes, *computed]
-        per_product = list(dict.fromkeys([PRODUCT.key, *keys]))
-        cells = self._as_written(attributes).withColumns(computed).groupBy(*per_product).agg(*line_totals())
-        if set(keys) <= {PRODUCT.key, *PRODUCT.attributes}:
+        # A product is described by its lines of all years, so the other years are only dropped at the end.
+        per_product = list(dict.fromkeys([PRODUCT.key, *keys, *(["year"] if years else [])]))
+        cells = self._as_written(per_product).withColumns(computed).groupBy(*per_product).agg(*line_totals())
+        if set(per_product) <= {PRODUCT.key, *PRODUCT.attributes}:
             least = (F.min(name).alias(name) for name in per_product[1:])
             settled = cells.groupBy(PRODUCT.key).agg(*least, *rolled_up())
         else:
             product = Window.partitionBy(PRODUCT.key)
             settled = cells.withColumns({name: F.min(name).over(product) for name in descriptions})
-        return settled.groupBy(*keys).agg(*rolled_up())
+        return (settled.where(F.col("year").isin(*years)) if years else settled).groupBy(*keys).agg(*rolled_up())
 
     def for_reuse(self, *attributes: str) -> SalesModel:
         if self._is_stored:
             return self
         needed = ("order_id", "order_date", "customer_id", "product_id", *AMOUNTS, *_with_sources(attributes))
-        return StagedSales(self.spark, self._staging, spill(self._clean.select(*_among(needed, self._clean.columns))))
+        stored = spill(self._clean.select(*_among(needed, self._clean.columns)))
+        return StagedSales(self.spark, self._staging, self.window, stored)
 
     def _as_written(self, attributes: Sequence[str]) -> DataFrame:
         """The lines with their own descriptions, which may differ from their customer's and product's."""
         keys = ("order_date AS date_key", "customer_id AS customer_key", "product_id AS product_key")
-        return with_date_attributes(self._clean.selectExpr("*", *keys), *attributes)
+        return with_date_attributes(self._clean.selectExpr("*", *keys), self.window, *attributes)
 
     def _descriptions(self, dimension: Dimension, attributes: tuple[str, ...]) -> Lookup:
         if attributes not in self._lookups:
@@ -197,11 +223,12 @@ Source = str | SalesModel
 """The location of a published star or of the staging tables, or a model that is already open."""
 
 
-def open_model(spark: SparkSession, source: Source) -> SalesModel:
+def open_model(spark: SparkSession, source: Source, window: ReportingWindow = DEFAULT_WINDOW) -> SalesModel:
+    """`window` is for staging tables. A star has the one that it was built with."""
     if isinstance(source, SalesModel):
         return source
     warehouse = Warehouse(spark, source)
-    return StarSales(warehouse) if FACT_ORDER_LINE.name in warehouse.tables else StagedSales(spark, source)
+    return StarSales(warehouse) if FACT_ORDER_LINE.name in warehouse.tables else StagedSales(spark, source, window)
 
 
 def _among(names: Sequence[str], known: Sequence[str]) -> tuple[str, ...]:

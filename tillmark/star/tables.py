@@ -60,6 +60,8 @@ FACT_TARGET = StarTable(
     keys=(("region", "year"),),
     amount="revenue_target",
 )
+# Stands in for the clean lines in a copy of the star whose readers may not see them.
+PRODUCT_HISTORY = StarTable("product_history", "One row per region and description of a product, with its last date.")
 
 STAR_TABLES = {
     table.name: table

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.parsing import read_decimal, read_year
 from tillmark.functions.text import blank_to_null, is_blank
+from tillmark.operators.grouping import by_levels, with_total_row
 from tillmark.sources.staging import REGION_MAP, TARGETS, TEXT_COLUMNS, read_staged
 
 THOUSANDS = "000s"
@@ -18,6 +19,21 @@ def mapped_sheet(spark: SparkSession, staging: str) -> DataFrame:
     return sheet.join(crosswalk, "raw_spelling", "left")
 
 
+def sheet_audit(sheet: DataFrame) -> DataFrame:
+    """Counts of the mapped sheet's rows, duplicates, unit labels and missing owners, by spelling and in total."""
+    region_years = F.count_distinct(F.struct("raw_spelling", F.trim("year")))
+    counts = {
+        "raw_rows": F.count("*"),
+        "raw_region_years": region_years,
+        "duplicate_rows": F.count("*") - region_years,
+        "rows_with_a_units_label": F.count_if(~is_blank("units")),
+        "rows_with_no_owner": F.count_if(is_blank("owner")),
+    }
+    levels = {"spelling": ["raw_spelling", "mapped_to"], "total": []}
+    audit = by_levels(sheet, levels, *(count.alias(name) for name, count in counts.items()))
+    return with_total_row(audit, list(counts))
+
+
 def assess_targets(sheet: DataFrame) -> DataFrame:
     """Type the mapped sheet's rows and give each a `finding`: blank, unmapped, unreadable, disputed or usable."""
     supplied = read_decimal("revenue_target", _AMOUNT)

@@ -1,7 +1,8 @@
 """The streaming jobs.
 
 Each `start_` function takes streams of raw rows and maintains tables at `output`; the function after it reads the
-result. Starting a job again on the same `output` resumes where it stopped.
+result. Starting a job again on the same `output` resumes where it stopped. Rows dated outside the reporting `window`
+aren't clean lines.
 """
 
 from functools import partial
@@ -15,35 +16,46 @@ from tillmark.functions.arithmetic import or_zero
 from tillmark.functions.measures import derived, repricing_gain, sums
 from tillmark.functions.parsing import read_money
 from tillmark.operators.concurrency import together
-from tillmark.operators.frames import conform
+from tillmark.operators.frames import conform, union_all
 from tillmark.operators.joins import lookup, pinned_lookup
 from tillmark.operators.lineage import pin
-from tillmark.policy import DEEP_DISCOUNT
-from tillmark.sources.merge import upsert
+from tillmark.policy import DEEP_DISCOUNT, DEFAULT_WINDOW, ReportingWindow
+from tillmark.session import setting
+from tillmark.sources.merge import in_key_ranges, rows_with_keys, upsert
 from tillmark.sources.staging import LOAD_COLUMNS
 from tillmark.sources.warehouse import Warehouse
 from tillmark.star.cleaning import classify, clean_lines, rejected_rows, return_notices
 from tillmark.star.dimensions import PRODUCT
 from tillmark.star.model import Source, open_model
 from tillmark.star.tables import ORDERS_CLEAN, REJECTED
-from tillmark.streaming.arrivals import deliver, keeping_state
+from tillmark.streaming.arrivals import deliver
 
 DAILY_SALES = "daily_sales"
 RETURNED_ORDERS = "returned_orders"
+WAITING_NOTICES = "waiting_notices"
+ORDER_PARTS = "order_parts"
 CAP_BREACHES = "cap_breaches"
 
 # Each task reduces its rows to one per day and region first, so a few partitions suffice for any volume.
 _DAILY_STATE_PARTITIONS = 4
 
+_ORDER = ["order_id"]
+_ORDER_TOTALS_SCHEMA = """order_id string, order_date date, order_lines bigint, order_sales decimal(28,4),
+    order_profit decimal(28,4), notices bigint"""
 
-def start_clean_orders(orders: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+
+def start_clean_orders(
+    orders: DataFrame, output: str, every: str | None = None, window: ReportingWindow = DEFAULT_WINDOW
+) -> StreamingQuery:
     """Append each arriving row to the clean lines or, with its reason, to the quarantine."""
 
     def split(warehouse: Warehouse, batch: DataFrame) -> None:
+        batch.persist()
         parts = [(ORDERS_CLEAN, clean_lines(batch, *LOAD_COLUMNS)), (REJECTED, rejected_rows(batch, *LOAD_COLUMNS))]
         together(warehouse.spark, [partial(warehouse.append, table.name, rows, table.grain) for table, rows in parts])
+        batch.unpersist()
 
-    return deliver(classify(orders), output, split, every)
+    return deliver(classify(orders, window), output, split, every)
 
 
 def load_outcomes(spark: SparkSession, output: str) -> DataFrame:
@@ -58,11 +70,13 @@ def load_outcomes(spark: SparkSession, output: str) -> DataFrame:
     )
 
 
-def start_daily_sales(orders: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_daily_sales(
+    orders: DataFrame, output: str, every: str | None = None, window: ReportingWindow = DEFAULT_WINDOW
+) -> StreamingQuery:
     """Keep totals per order date and region. A late row updates its own day; the calendar bounds the state."""
     day = ["order_date", "region"]
     totals = (
-        clean_lines(classify(orders))
+        clean_lines(classify(orders, window))
         .groupBy(*day)
         .agg(
             F.count("*").alias("lines"),
@@ -81,7 +95,7 @@ def start_daily_sales(orders: DataFrame, output: str, every: str | None = None)
     def merge(warehouse: Warehouse, changed: DataFrame) -> None:
         upsert(warehouse, DAILY_SALES, changed, day, "One row per order date and region.")
 
-    with keeping_state(orders.sparkSession, _DAILY_STATE_PARTITIONS):
+    with setting(orders.sparkSession, "spark.sql.shuffle.partitions", str(_DAILY_STATE_PARTITIONS)):
         return deliver(days, output, merge, every)
 
 
@@ -89,34 +103,51 @@ def daily_sales(spark: SparkSession, output: str) -> DataFrame:
     return Warehouse(spark, output).read(DAILY_SALES)
 
 
+def _order_totals(parts: DataFrame) -> DataFrame:
+    """Add up lines, notices or earlier totals by order."""
+    totals = parts.groupBy("order_id").agg(
+        F.min("order_date").alias("order_date"), *sums("order_lines", "order_sales", "order_profit", "notices")
+    )
+    return conform(totals, _ORDER_TOTALS_SCHEMA)
+
+
+def _match_returns(warehouse: Warehouse, batch: DataFrame) -> None:
+    def stored(orders: DataFrame, *tables: str) -> DataFrame:
+        found = (rows_with_keys(warehouse, name, orders.select(_ORDER)) for name in tables if name in warehouse.tables)
+        return union_all([orders.limit(0), *(rows.drop("folder") for rows in found)])
+
+    arrived = pin(_order_totals(batch))
+    noticed_before = pin(stored(arrived, RETURNED_ORDERS, WAITING_NOTICES))
+    noticed_now = pin(arrived.where("notices > 0").join(noticed_before, "order_id", "anti"))
+    orders = pin(_order_totals(union_all([arrived, noticed_before, stored(noticed_now, ORDER_PARTS)])))
+    matched, waiting = orders.where("notices > 0 AND order_lines > 0"), orders.where("order_lines = 0")
+    unnoticed, was_waiting = in_key_ranges(orders.where("notices = 0"), _ORDER), noticed_before.where("order_lines = 0")
+    writers = [
+        partial(upsert, warehouse, RETURNED_ORDERS, matched, _ORDER, "One row per returned order."),
+        partial(upsert, warehouse, WAITING_NOTICES, waiting, _ORDER, "Noticed orders without a line.", was_waiting),
+        partial(warehouse.append, ORDER_PARTS, unnoticed, "Each batch's orders that had no notice.", in_parts=True),
+    ]
+    together(warehouse.spark, writers)
+
+
 def start_returned_orders(
-    orders: DataFrame, returns: DataFrame, output: str, every: str | None = None, state_partitions: int | None = None
+    orders: DataFrame,
+    returns: DataFrame,
+    output: str,
+    every: str | None = None,
+    window: ReportingWindow = DEFAULT_WINDOW,
 ) -> StreamingQuery:
     """Keep one row per order that has both a clean line and a return notice, whichever came first.
 
-    Lines and notices feed one running total per order rather than a stream-to-stream join. That holds a notice
-    until its lines arrive, and keeps one small state row per order instead of every line. The state
-    grows with the orders: `state_partitions` defaults to the session's shuffle partitions and can't change later.
+    The query has no state, so nothing has to expire and no delay is too long. The totals of orders without a notice
+    are appended to a table, which is consulted only when an order is first noticed. A notice without a line waits in
+    another table until one arrives.
     """
-    lines = clean_lines(classify(orders)).select("order_id", "order_date", "sales", "profit")
-    notices = return_notices(returns).selectExpr("order_id", "true AS is_notice")
-    totals = (
-        lines.unionByName(notices, allowMissingColumns=True)
-        .groupBy("order_id")
-        .agg(
-            F.min("order_date").alias("order_date"),
-            F.count("order_date").alias("order_lines"),
-            F.sum("sales").cast("decimal(28,4)").alias("order_sales"),
-            F.sum("profit").cast("decimal(28,4)").alias("order_profit"),
-            F.count("is_notice").alias("notices"),
-        )
+    lines = clean_lines(classify(orders, window)).selectExpr(
+        "order_id", "order_date", "1 AS order_lines", "sales AS order_sales", "profit AS order_profit", "0 AS notices"
     )
-
-    def merge(warehouse: Warehouse, changed: DataFrame) -> None:
-        upsert(warehouse, RETURNED_ORDERS, changed, ["order_id"], "One row per returned order.")
-
-    with keeping_state(orders.sparkSession, state_partitions, on_disk=True):
-        return deliver(totals.where("order_lines > 0 AND notices > 0"), output, merge, every)
+    notices = return_notices(returns).selectExpr("order_id", "0 AS order_lines", "1 AS notices")
+    return deliver(lines.unionByName(notices, allowMissingColumns=True), output, _match_returns, every)
 
 
 def returned_order_totals(spark: SparkSession, output: str) -> DataFrame:
@@ -131,7 +162,9 @@ def product_caps(spark: SparkSession, source: Source, breakeven: DataFrame | Non
     return lookup(*together(spark, [partial(pin, products), partial(pinned_lookup, caps, ["sub_category"])])).dropna()
 
 
-def start_cap_breaches(orders: DataFrame, caps: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_cap_breaches(
+    orders: DataFrame, caps: DataFrame, output: str, every: str | None = None, window: ReportingWindow = DEFAULT_WINDOW
+) -> StreamingQuery:
     """Record the arriving lines that are discounted beyond their product's cap, as given by `product_caps`.
 
     The caps stay fixed while the job runs. Each batch appends its own findings, so the job keeps no state.
@@ -151,7 +184,7 @@ def start_cap_breaches(orders: DataFrame, caps: DataFrame, output: str, every: s
         )
         warehouse.append(CAP_BREACHES, breaches, "The breaches found in each batch, by order and sub-category.")
 
-    discounted = clean_lines(classify(orders)).where("discount > 0")
+    discounted = clean_lines(classify(orders, window)).where("discount > 0")
     needed = ("order_id", "product_id", "discount", "discount_value", "gross_list_value")
     return deliver(discounted.select(*needed), output, record, every)
 
