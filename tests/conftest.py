@@ -42,6 +42,8 @@ def as_if_large(configure: Callable[[str, str], None]) -> None:
 @pytest.fixture(scope="session")
 def delivered() -> str:
     """Staging tables of about 39,000 realistic order rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

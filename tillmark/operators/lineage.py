@@ -2,6 +2,7 @@
 
 import tempfile
 from collections.abc import Sequence
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillmark-"))
+    own = Path(tempfile.mkdtemp(prefix="tillmark-")).as_uri()
+    Folder(spark, own).remove_at_exit()
+    context.setCheckpointDir(own)
     return context.getCheckpointDir()
 
 

@@ -25,7 +25,7 @@ def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = Tr
     return spark.read.csv(path, schema=schema, header=True, multiLine=line_breaks, **dialect)
 
 
-def survey_lines(spark: SparkSession, path: str) -> Row:
+def tally_lines(spark: SparkSession, path: str) -> Row:
     """Without any CSV parsing: the non-empty `lines` below the headers, and the files that end in an `open_quote`.
 
     Spark's reader would take the rest of such a file as one last value.

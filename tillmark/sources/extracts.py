@@ -11,7 +11,7 @@ from tillmark.functions.arithmetic import or_zero, sum_if
 from tillmark.operators.checks import require
 from tillmark.operators.concurrency import together
 from tillmark.operators.frames import literal_table, stacked, union_all
-from tillmark.sources.csv_files import read_csv, survey_lines
+from tillmark.sources.csv_files import read_csv, tally_lines
 from tillmark.sources.folder import Folder
 from tillmark.sources.staging import REGION_MAP, staging_schema
 from tillmark.sources.warehouse import Warehouse
@@ -50,7 +50,7 @@ def _load(layer: Warehouse, line_breaks: bool, table: str, path: str) -> DataFra
     """Load one extract and tie it out: every line of its files must start a row or continue one inside a value."""
     records = read_csv(layer.spark, path, staging_schema(table), line_breaks)
     write = partial(layer.write, table, records, f"As delivered in {path}.")
-    loaded, (lines, open_quote) = together(layer.spark, [write, partial(survey_lines, layer.spark, path)])
+    loaded, (lines, open_quote) = together(layer.spark, [write, partial(tally_lines, layer.spark, path)])
     require(not open_quote, f"a quoted value in {path} is never closed")
     text = F.concat_ws(",", *loaded.columns)
     breaks = sum_if(text.contains("\n") | text.contains("\r"), F.regexp_count(text, F.lit(r"[\r\n]+")))
