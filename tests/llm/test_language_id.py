@@ -69,9 +69,9 @@ def test_the_model_does_not_depend_on_partitioning(labelled, model):
     np.testing.assert_array_equal(again.centroids, model.centroids)
 
 
-def test_a_tie_goes_to_the_first_language(spark):
-    twins = literal_table(spark, [("zz", "same text"), ("yy", "same text")], "lang string, text string")
-    judged = identify_language(twins, fit_language_centroids(twins))
+def test_a_tie_goes_to_the_first_language_even_if_all_rows_are_copies(spark):
+    twins = literal_table(spark, [("zz", "same text"), ("yy", "same text")] * 500, "lang string, text string")
+    judged = identify_language(twins, fit_language_centroids(twins, sample_per_language=2))
     assert {(row.lang_pred, row.rejected) for row in judged.collect()} == {("yy", False)}
 
 

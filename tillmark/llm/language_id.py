@@ -5,7 +5,6 @@ spherical k-means, so that its scripts or registers needn't look alike. A text t
 centroid than texts of its length usually are is rejected: it is junk, or in a language that wasn't learned.
 """
 
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -58,15 +57,14 @@ def fit_language_centroids(
     """
     rows = labelled.select(F.col(language_column).cast("string").alias("lang"), text_of(text_column).alias("text"))
     rows = rows.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    tallies = map_tasks(rows, _tally, "lang string, feature int, docs long")
-    tallies = spill(tallies.groupBy("lang", "feature").agg(F.sum("docs").alias("docs")))
-    sizes = tallies.where("lang IS NOT NULL").select("lang", "docs")
+    sizes = spill(rows.groupBy("lang").agg(F.count("*").alias("docs"), F.approx_count_distinct("text").alias("texts")))
     languages, docs = sizes.selectExpr("count(*)", "coalesce(sum(docs), 0)").first()
     if languages * centroids_per_language * _FEATURES * 4 > _MAX_MODEL_BYTES:
         raise ValueError(f"{language_column} has {languages} values, whose centroids are too large to broadcast")
 
     frequencies = np.zeros(_FEATURES)
-    for feature, count in tallies.where("lang IS NULL").select("feature", "docs").collect():
+    tallies = map_tasks(rows.select("text"), _document_frequencies, "feature int, docs long")
+    for feature, count in tallies.groupBy("feature").sum("docs").collect():
         frequencies[feature] = count
     idf = (1 + np.log((1 + docs) / (1 + frequencies))).astype(np.float32)
 
@@ -153,21 +151,18 @@ def _cosines(features: np.ndarray, weights: np.ndarray, offsets: np.ndarray, cen
     return np.array([weights[a:b] @ centroids.take(features[a:b], axis=0) for a, b in pairwise(offsets.tolist())])
 
 
-def _tally(parts: Iterator[Columns]) -> Iterator[tuple]:
-    """A task's number of texts for each language, and for each feature."""
-    by_language, by_feature = Counter(), np.zeros(_FEATURES, np.int64)
-    for languages, texts in parts:
-        by_language.update(languages.to_pylist())
+def _document_frequencies(parts: Iterator[Columns]) -> Iterator[tuple]:
+    by_feature = np.zeros(_FEATURES, np.int64)
+    for (texts,) in parts:
         by_feature += np.bincount(_ngram_counts(texts)[0], minlength=_FEATURES)
     seen = np.flatnonzero(by_feature)
-    yield list(by_language), [None] * len(by_language), list(by_language.values())
-    yield [None] * len(seen), seen, by_feature[seen]
+    yield seen, by_feature[seen]
 
 
 def _sample(rows: DataFrame, sizes: DataFrame, size: int) -> DataFrame:
     """Each language's distinct texts with the least `draw`. Only a few times that many are shuffled."""
     drawn = rows.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5).join(F.broadcast(sizes), "lang")
-    likely = drawn.where(F.col("draw") * F.col("docs") <= 2 * size).dropDuplicates(["lang", "draw"])
+    likely = drawn.where(F.col("draw") * F.col("texts") <= 2 * size).dropDuplicates(["lang", "draw"])
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     return likely.withColumn("place", place).where(F.col("place") <= size)
 

@@ -14,7 +14,7 @@ from tillmark.llm import ragged
 from tillmark.llm.batches import computed
 from tillmark.llm.byte_bpe import ByteBpe
 from tillmark.llm.decontamination import find_leaks
-from tillmark.llm.language_id import LanguageCentroids, fit_language_centroids, identify_language
+from tillmark.llm.language_id import fit_language_centroids, identify_language
 from tillmark.llm.language_model import score_documents, train_language_model
 from tillmark.llm.near_duplicates import near_duplicate_groups
 from tillmark.llm.personal_data import KINDS, find_personal_data
@@ -90,16 +90,11 @@ def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", "fallback_rule")
 
 
-def fit_on_training_fold(docs: DataFrame) -> LanguageCentroids:
-    """Language centroids from four fifths of the documents; the other fifth is for measuring accuracy."""
-    return fit_language_centroids(docs.where(~in_fold(0, 5)))
-
-
 def language_predictions(spark: SparkSession, corpus: str) -> DataFrame:
-    """Each document's predicted language, and whether it is too far from every language to be trusted."""
-    docs = read_table(spark, corpus, "documents")
-    predicted = identify_language(docs, fit_on_training_fold(docs))
-    return predicted.select("doc_id", in_fold(0, 5).alias("held_out"), "lang_pred", "score", "rejected")
+    """Each document's language by a model of four fifths of them, and whether it is too far from any to be trusted."""
+    docs = read_table(spark, corpus, "documents").withColumn("held_out", in_fold(0, 5))
+    predicted = identify_language(docs, fit_language_centroids(docs.where("NOT held_out")))
+    return predicted.select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
 def token_round_trips(spark: SparkSession, corpus: str) -> DataFrame:
