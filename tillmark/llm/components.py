@@ -14,16 +14,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has two columns of nodes. Direction and repeats don't matter; loops and links to null are ignored.
     The number of rounds is logarithmic in practice, and each is stored in the shared folder.
     """
-    edges = _downwards(links.toDF("node", "other"))
+    edges = spill(_downwards(links.toDF("node", "other")))
     while not _only_stars(edges):
-        edges = _downwards(_small_star(_downwards(_large_star(edges))))
+        edges = spill(_downwards(_small_star(_large_star(edges))))
     return edges.toDF("node", "root")
 
 
 def _downwards(edges: DataFrame) -> DataFrame:
     """Each edge once, from its larger end to its smaller."""
     ordered = edges.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
-    return spill(ordered.distinct())
+    return ordered.distinct()
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -46,9 +46,8 @@ def _with_least_neighbour(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the least node of its neighbourhood."""
-    return _with_least_neighbour(_both_ways(edges)).where("other > node").selectExpr(
-        "other AS node", "least(node, least) AS other"
-    )
+    upwards = _with_least_neighbour(_both_ways(edges)).where("other > node")
+    return upwards.selectExpr("other AS node", "least(node, least) AS other")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

@@ -16,19 +16,20 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm import ragged
 from tillmark.llm.batches import computed, map_groups, map_slices
 from tillmark.llm.components import connected_components
+from tillmark.llm.groups import with_group_totals
 from tillmark.llm.minhash import MinHash
 from tillmark.llm.texts import text_key, text_of, unused_name
-from tillmark.operators.joins import Lookup, lookup
+from tillmark.operators.joins import join_on
 from tillmark.operators.lineage import spill
 
 # A block of a bucket holds about this many shingles. Each text counts for some more, which bounds their number too.
-BLOCK_SHINGLES = 1 << 19
+BLOCK_SHINGLES = 1 << 17
 _SHINGLES_PER_TEXT = 512
 
 
@@ -64,12 +65,15 @@ def drop_near_duplicates(
     return rows.join(leaders, name, "left_semi").drop(name)
 
 
-def _row_identity(id_column: str, text_column: str):
+def _row_identity(id_column: str, text_column: str) -> Column:
     """Orders rows by id, nulls last, and tells apart different texts under one id."""
-    return F.struct(F.isnull(id_column).alias("no_id"), F.col(id_column).alias("id"), text_key(text_column).alias("key"))
+    own_id = F.col(id_column)
+    return F.struct(own_id.isNull().alias("no_id"), own_id.alias("id"), text_key(text_column).alias("key"))
 
 
-def _with_leaders(docs: DataFrame, minhash: MinHash, id_column: str, text_column: str, block_shingles: int):
+def _with_leaders(
+    docs: DataFrame, minhash: MinHash, id_column: str, text_column: str, block_shingles: int
+) -> DataFrame:
     """Each `row`, the `size` of its set and the `leader`, the first row of its group."""
     rows = docs.select(_row_identity(id_column, text_column).alias("row"), text_of(text_column).alias("text"))
     sketch = computed(minhash.sketch, "size long, signature binary, buckets array<long>", F.col("text"))
@@ -83,11 +87,10 @@ def _with_leaders(docs: DataFrame, minhash: MinHash, id_column: str, text_column
     members = _shared_buckets(nodes)
     sets = _full_sets(rows, nodes.join(members.select("node").distinct(), "node", "left_semi"), minhash)
     roots = connected_components(_links_to_hubs(members, sets, minhash))
-    further = _links_between_components(_rooted(members, roots), sets, minhash, block_shingles)
-    groups = spill(_rooted(nodes, connected_components(roots.union(further))).select("key", "row", "root"))
-    leaders = spill(groups.groupBy("root").agg(F.min("row").alias("leader")))
-    led = sketches.join(groups.join(leaders, "root").select("key", "leader"), "key", "left")
-    return led.selectExpr("row", "size", "coalesce(leader, row) AS leader")
+    further = connected_components(_links_between_components(_rooted(members, roots), sets, minhash, block_shingles))
+    groups = spill(_rooted(_rooted(nodes, roots).selectExpr("key", "row", "root AS node"), further).drop("node"))
+    leaders = with_group_totals(groups, "root", "min(row) AS leader").select("key", "leader")
+    return sketches.join(leaders, "key", "left").selectExpr("row", "size", "coalesce(leader, row) AS leader")
 
 
 def _rooted(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -97,10 +100,9 @@ def _rooted(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """The members of each bucket that has several, and its `hub`: the one with the least id, often the original."""
     members = nodes.select("node", "row.id", F.explode("buckets").alias("bucket"))
-    hub = F.coalesce(F.min_by("node", "id"), F.min("node"))
-    hubs = members.groupBy("bucket").agg(hub.alias("hub"), F.count("*").alias("members")).where("members > 1")
-    # Joining a stored table, rather than the aggregate itself, lets adaptive execution split hot buckets.
-    return spill(members.join(spill(hubs), "bucket").select("bucket", "node", "hub"))
+    hub = "coalesce(min_by(node, id), min(node)) AS hub"
+    shared = with_group_totals(members, "bucket", hub, "count(*) AS members", having="members > 1")
+    return spill(shared.select("bucket", "node", "hub"))
 
 
 def _full_sets(rows: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
@@ -116,48 +118,41 @@ def _full_sets(rows: DataFrame, candidates: DataFrame, minhash: MinHash) -> Data
 
 
 def _links_to_hubs(members: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    def with_both(pairs: DataFrame, name: str) -> DataFrame:
-        hubs = sets.select(F.col("node").alias("hub"), F.col(name).alias(f"hub_{name}"))
-        wanted = spill(hubs.join(pairs.select("hub").distinct(), "hub", "left_semi"))
-        return lookup(pairs.join(sets.select("node", name), "node"), Lookup(wanted, ["hub"]), keys_like=pairs)
-
-    def plausible(nodes: pa.Array, hubs: pa.Array, signatures: pa.Array, hub_signatures: pa.Array):
-        passed = minhash.plausible(minhash.unpack(signatures), minhash.unpack(hub_signatures))
-        return nodes.filter(passed), hubs.filter(passed)
+    def confirmed(nodes: pa.Array, hubs: pa.Array, *columns: pa.Array) -> tuple[pa.Array, pa.Array]:
+        signatures, hub_signatures = map(minhash.unpack, columns[:2])
+        own_sets, hub_sets = map(_split, columns[2:])
+        linked = minhash.plausible(signatures, hub_signatures)
+        for pair in np.flatnonzero(linked):
+            own, other = own_sets[pair], hub_sets[pair]
+            linked[pair] = minhash.similar(_overlap(own, other), len(own), len(other))
+        return nodes.filter(linked), hubs.filter(linked)
 
-    pairs = spill(members.where("node != hub").select("node", "hub").distinct())
-    likely = spill(map_slices(with_both(pairs, "signature"), plausible, "node long, hub long"))
-    overlap = F.size(F.array_intersect("shingles", "hub_shingles")).cast("long")
-    confirmed = minhash.similar(overlap, F.size("shingles"), F.size("hub_shingles"))
-    return with_both(likely, "shingles").where(confirmed).select("node", "hub")
+    pairs = members.where("node != hub").select("node", "hub").distinct().join(sets, "node")
+    both = pairs.join(sets.selectExpr("node AS hub", "signature AS hub_signature", "shingles AS hub_shingles"), "hub")
+    compared = both.select("node", "hub", "signature", "hub_signature", "shingles", "hub_shingles")
+    return map_slices(compared, confirmed, "node long, hub long")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several components."""
-    spread = members.groupBy("bucket").agg(F.expr("min(root) != max(root) AS spread")).where("spread")
-    return spill(members.join(spill(spread), "bucket", "left_semi"))
+def _split(sets: pa.Array) -> list[np.ndarray]:
+    values, offsets = ragged.from_lists(sets)
+    return np.split(values, offsets[1:-1])
 
 
-def _joinable(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The texts with enough shingles that also occur in another component, and those `shingles`."""
-    shingles = texts.select("node", "root", "size", F.explode("shingles").alias("shingle"))
-    shared = shingles.groupBy("shingle").agg(F.expr("min(root) != max(root) AS shared")).where("shared")
-    return (
-        shingles.join(spill(shared), "shingle", "left_semi")
-        .groupBy("node", "size")
-        .agg(F.collect_list("shingle").alias("shingles"))
-        .where(minhash.similar(F.size("shingles").cast("long"), F.col("size"), F.size("shingles")))
-    )
+def _overlap(own: np.ndarray, other: np.ndarray) -> int:
+    return len(np.intersect1d(own, other, assume_unique=True))
 
 
 def _links_between_components(members: DataFrame, sets: DataFrame, minhash: MinHash, block_shingles: int) -> DataFrame:
-    members = _unsettled(spill(members.select("bucket", "node", "root")))
-    texts = spill(sets.join(members.select("node", "root").distinct(), "node"))
-    joinable = spill(_joinable(texts, minhash).join(texts.select("node", "signature", "buckets"), "node"))
-    members = spill(members.join(joinable.selectExpr("node", "size", "bigint(size(shingles)) AS shared"), "node"))
-    tiles = _tiles(members, minhash, block_shingles).join(joinable, "node")
+    """A text's overlap with any text of another component is at most its `shared` shingles: those that one has too."""
+    is_spread = "min(root) != max(root) AS spread"
+    members = spill(with_group_totals(members, "bucket", is_spread, having="spread").select("bucket", "node", "root"))
+    texts = sets.join(members.select("node", "root").distinct(), "node")
+    shingles = texts.select("node", "root", "size", F.explode("shingles").alias("shingle"))
+    bounds = with_group_totals(shingles, "shingle", is_spread, having="spread").groupBy("node", "size").count()
+    joinable = bounds.where(minhash.similar(F.col("count"), F.col("size"), F.col("count")))
+    tiles = _tiles(spill(members.join(joinable.withColumnRenamed("count", "shared"), "node")), minhash, block_shingles)
     return map_groups(
-        tiles.select("tile", "block", "root", "size", "signature", "buckets", "shingles"),
+        tiles.join(sets, "node").select("tile", "block", "root", "size", "shared", "signature", "buckets", "shingles"),
         F.xxhash64("tile"),
         partial(_connect_tiles, minhash),
         "node long, root long",
@@ -170,31 +165,30 @@ def _tiles(members: DataFrame, minhash: MinHash, block_shingles: int) -> DataFra
     A member that shares too little even for the smallest text of the bucket is left out. The largest component gets
     the last blocks, which needn't meet each other, so a huge family with a few outsiders costs linear work.
     """
-    smallest = spill(members.groupBy("bucket").agg(F.min("size").alias("smallest")))
     in_reach = minhash.similar(F.col("shared"), F.col("size"), F.col("smallest"))
-    members = spill(members.join(smallest, "bucket").where(in_reach))
-    weights = members.groupBy("bucket", "root").agg(F.sum(F.col("shared") + _SHINGLES_PER_TEXT).alias("weight"))
+    members = spill(with_group_totals(members, "bucket", "min(size) AS smallest").where(in_reach))
+    weights = members.groupBy("bucket", "root").agg(F.sum(F.col("size") + _SHINGLES_PER_TEXT).alias("weight"))
     layouts = weights.groupBy("bucket").agg(
         F.expr("max(struct(weight, root)).root AS largest"),
         F.expr(f"ceil((sum(weight) - max(weight)) / {block_shingles}) AS outside"),
         F.expr(f"ceil(max(weight) / {block_shingles}) AS inside"),
     )
     block = "if(root = largest, outside + pmod(xxhash64(node), inside), pmod(xxhash64(node), outside))"
+    tile = "struct(bucket, least(block, other) AS low, greatest(block, other) AS high) AS tile"
     return (
-        members.join(spill(layouts.where("outside > 0")), "bucket")
+        join_on(members, layouts.where("outside > 0"), ["bucket"], "inner")
         .withColumn("block", F.expr(block))
         .withColumn("other", F.expr("explode(sequence(0, if(root = largest, outside, outside + inside) - 1))"))
-        .selectExpr("node", "root", "block", "(bucket, least(block, other) AS low, greatest(block, other) AS high) tile")
+        .selectExpr("node", "root", "shared", "block", tile)
     )
 
 
-def _connect_tiles(minhash: MinHash, offsets, tiles, blocks, roots, sizes, signatures, buckets, shingles):
+def _connect_tiles(minhash: MinHash, offsets: np.ndarray, tiles: pa.Array, *columns: pa.Array) -> tuple[list, list]:
     """Links between components that connect all similar texts of each tile. A pair is left to its first shared band."""
-    bucket, low, high = (field.to_numpy() for field in tiles.flatten())
-    blocks, roots, sizes = blocks.to_numpy(), roots.to_numpy().copy(), sizes.to_numpy()
+    *numbers, signatures, buckets, shingles = columns
+    bucket, low, high, blocks, roots, sizes, shared = (np.array(column) for column in (*tiles.flatten(), *numbers))
     signatures, buckets = minhash.unpack(signatures), ragged.from_lists(buckets)[0].reshape(-1, minhash.bands)
-    values, bounds = ragged.from_lists(shingles)
-    sets, shared = np.split(values, bounds[1:-1]), np.diff(bounds)
+    sets = _split(shingles)
     links = []
     for start, end in pairwise(offsets):
         rows = np.arange(start, end)
@@ -206,8 +200,7 @@ def _connect_tiles(minhash: MinHash, offsets, tiles, blocks, roots, sizes, signa
             for other in others[minhash.plausible(signatures[others], signatures[row])]:
                 if roots[other] == roots[row]:
                     continue
-                overlap = len(np.intersect1d(sets[row], sets[other], assume_unique=True))
-                if minhash.similar(overlap, sizes[row], sizes[other]):
+                if minhash.similar(_overlap(sets[row], sets[other]), sizes[row], sizes[other]):
                     links.append((roots[other], roots[row]))
                     roots[roots == roots[other]] = roots[row]
     return [link[0] for link in links], [link[1] for link in links]
