@@ -83,6 +83,11 @@ def test_lookup_broadcasts_only_what_it_has_measured_as_small(spark, amounts, co
     assert_same_rows(large, small)
 
 
+@pytest.mark.parametrize("value", ["binary(repeat('x', 8000))", "sequence(1L, 1000L)", "array(repeat('x', 8000))"])
+def test_binary_and_nested_values_count_towards_a_tables_size(spark, value):
+    assert 8000 < measure_bytes(spark.range(1).selectExpr(f"{value} AS value")) < 8100
+
+
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark, as_if_large):
     copies = spark.range(0, 6400, numPartitions=64).selectExpr("id div 6400 AS key")
     values = spark.range(3).selectExpr("id AS key", "id + 1 AS value")

@@ -96,6 +96,11 @@ def test_a_quote_that_is_never_closed_stops_the_load(spark, tmp_path, any_file_s
         stage_returns(spark, tmp_path, 'a,b\nYes,"A\n' + "Yes,B\n" * 400)
 
 
+def test_a_closing_quote_after_a_comma_is_not_taken_for_an_opening_one(spark, tmp_path):
+    stage_returns(spark, tmp_path, 'a,b\n"Dear\nsir,",A\nYes,B\n')
+    assert staged_returns(spark, tmp_path) == [("Dear\nsir,", "A"), ("Yes", "B")]
+
+
 def test_loading_creates_both_layers_and_a_rerun_replaces_the_table(spark, tmp_path):
     stage_returns(spark, tmp_path, "a,b\nYes,A\n")
     stage_returns(spark, tmp_path, "a,b\nYes,B\n")

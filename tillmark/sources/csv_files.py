@@ -10,6 +10,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.functions.measures import sums
+
 # A line whose last field opens a quote and doesn't close it.
 _LEAVES_QUOTE_OPEN = r'''^(?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+,)++"(?:[^"]++|"")++\z'''
 
@@ -28,17 +30,22 @@ def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = Tr
 def tally_lines(spark: SparkSession, path: str) -> Row:
     """Without any CSV parsing: the non-empty `lines` below the headers, and the files that end in an `open_quote`.
 
-    Spark's reader would take the rest of such a file as one last value.
+    Spark's reader would take the rest of such a file as one last value. It has an odd number of quotes, and the last
+    line that has any leaves one open.
     """
     lines = spark.read.text(path).where("value <> ''").selectExpr(
-        "_metadata.file_path", "_metadata.file_block_start AS block", "monotonically_increasing_id() AS place", "value"
+        "_metadata.file_path",
+        "_metadata.file_block_start AS block",
+        "monotonically_increasing_id() AS place",
+        "value",
+        """if(contains(value, '"'), octet_length(value) - octet_length(replace(value, '"')), 0) AS quotes""",
     )
-    opens = F.when(F.col("value").contains('"'), F.col("value").rlike(_LEAVES_QUOTE_OPEN))
+    opens = (F.col("quotes") > 0) & F.col("value").rlike(_LEAVES_QUOTE_OPEN)
 
-    def last_quoted(order: str) -> Column:
-        return F.expr(f"max_by(opens, if(opens IS NULL, NULL, {order})) AS opens")
+    def totals(order: str) -> list[Column]:
+        return [*sums("lines", "quotes"), F.expr(f"max_by(opens, if(quotes > 0, {order}, NULL)) AS opens")]
 
-    blocks = lines.withColumn("opens", opens).groupBy("file_path", "block")
-    blocks = blocks.agg(F.count("*").alias("lines"), last_quoted("place"))
-    files = blocks.groupBy("file_path").agg(F.sum("lines").alias("lines"), last_quoted("block"))
-    return files.selectExpr("coalesce(sum(lines - 1), 0) AS lines", "count_if(opens) AS open_quote").first()
+    blocks = lines.withColumns({"lines": F.lit(1), "opens": opens}).groupBy("file_path", "block").agg(*totals("place"))
+    files = blocks.groupBy("file_path").agg(*totals("block"))
+    summary = ("coalesce(sum(lines - 1), 0) AS lines", "count_if(opens AND quotes % 2 = 1) AS open_quote")
+    return files.selectExpr(*summary).first()
