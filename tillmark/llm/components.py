@@ -1,12 +1,11 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., SoCC 2014)."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.llm.groups import with_group_totals
 from tillmark.operators.lineage import spill
 
-_SALTS = 1024
-
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each `node` to its `root`, the least node that it can reach. Roots themselves have no row.
@@ -37,11 +36,8 @@ def _only_stars(edges: DataFrame) -> bool:
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
-    """Add the `least` neighbour of each edge's node. It is found salt by salt, so a hub's edges never share a task."""
-    salted = edges.withColumn("salt", F.pmod(F.xxhash64("other"), F.lit(_SALTS)))
-    by_salt = salted.groupBy("node", "salt").agg(F.min("other").alias("least"))
-    overall = by_salt.withColumn("least", F.min("least").over(Window.partitionBy("node")))
-    return salted.join(overall, ["node", "salt"])
+    """Add the `least` neighbour of each edge's node, without gathering a hub's edges in one task."""
+    return with_group_totals(edges, "node", "min(other) AS least")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
