@@ -61,7 +61,9 @@ def drop_near_duplicates(
     name = unused_name(docs, "_row")
     labelled = _with_leaders(docs, minhash, id_column, text_column, BLOCK_SHINGLES)
     leaders = spill(labelled.where("row = leader").select(F.col("row").alias(name)).distinct())
-    rows = docs.withColumn(name, _row_identity(id_column, text_column)).dropDuplicates([name])
+    # Unless both sides have the very same type, nullability included, the join would shuffle the texts again.
+    identity = _row_identity(id_column, text_column).cast(leaders.schema[name].dataType)
+    rows = docs.withColumn(name, identity).dropDuplicates([name])
     return rows.join(leaders, name, "left_semi").drop(name)
 
 
