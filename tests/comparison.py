@@ -13,10 +13,10 @@ from tillmark.crosscheck import expected_sql, with_shared_relations
 from tillmark.sources.staging import TEXT_COLUMNS
 
 
-def run_sql(staging: str, sql: str) -> list[dict]:
-    """Run self-contained SQL over the staging tables of a folder."""
+def run_sql(staging: str, sql: str, tables: Iterable[str] = TEXT_COLUMNS) -> list[dict]:
+    """Run self-contained SQL over the tables of a folder, by default the staging tables."""
     with duckdb.connect() as connection:
-        for table in TEXT_COLUMNS:
+        for table in tables:
             connection.read_parquet(f"{staging}/{table}.parquet").create_view(table)
         result = connection.sql(sql)
         return [dict(zip(result.columns, row, strict=True)) for row in result.fetchall()]
