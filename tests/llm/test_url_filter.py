@@ -1,5 +1,6 @@
 """All hosts here are made up for the tests."""
 
+import posixpath
 import re
 
 import pytest
@@ -7,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import with_clashing_columns
+from tillmark.llm.canonical_urls import canonical_url
 from tillmark.llm.reports import CRAWL_RULES
 from tillmark.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from tillmark.llm.wildcards import WildcardAutomaton
@@ -39,8 +41,9 @@ def test_verdicts_on_odd_rows(spark):
         "http://example.org/en/15": ("example.org", "/en/15", "example.org/en/1", None, BLOCK),
         "http://example.org/EN/15": ("example.org", "/EN/15", "org/", None, ALLOW),
         "http://badexample.org/es/": ("badexample.org", "/es/", "org/", None, ALLOW),
-        "http://example.org?x=/es/": ("example.org", "", None, None, ALLOW),
-        "http://example.org:80/es/": ("example.org:80", "/es/", None, None, ALLOW),
+        "http://example.org?x=/es/": ("example.org", "", None, "org/", ALLOW),
+        "http://example.org:80/es/": ("example.org:80", "/es/", None, "example.org/es/", BLOCK),
+        "http://example.org/%65s/": ("example.org", "/%65s/", "org/", None, ALLOW),
         "http://example.net/a.com/de/": ("example.net", "/a.com/de/", None, None, ALLOW),
         "x://com/de/://É": ("com", "/de/://É", "com/de/", None, BLOCK),
         "http://É.casino-x.net#top": ("É.casino-x.net", "", None, "*casino*", BLOCK),
@@ -50,7 +53,8 @@ def test_verdicts_on_odd_rows(spark):
         **dict.fromkeys([None, "", "example.org/es/"], ("", "", None, None, ALLOW)),
     }
     pages = with_clashing_columns(literal_table(spark, [(url, 0) for url in expected] * 2, "url string, Verdict int"))
-    judged = judge_urls(pages, CRAWL_RULES).select("url", "host", "path", "rule", "fallback_rule", "verdict")
+    judged = judge_urls(pages, CRAWL_RULES, as_written=True)
+    judged = judged.select("url", "host", "path", "rule", "fallback_rule", "verdict")
     assert [tuple(row) for row in judged.collect()] == [(url, *verdict) for url, verdict in expected.items()] * 2
     assert judge_urls(pages.limit(0), CRAWL_RULES).collect() == []
 
@@ -62,3 +66,30 @@ def test_ties_and_defaults(spark):
     assert [row.verdict for row in judge_urls(pages, [], [], default=BLOCK).collect()] == [BLOCK, BLOCK]
     with pytest.raises(ValueError):
         UrlRule(BLOCK, "a.test/path")
+
+
+def test_no_other_spelling_gets_round_a_rule(spark):
+    hosts = ["example.org", "me:pw@EXAMPLE.org:8080", "example.org.", "ｅxample。org", "ex%61mple.org"]
+    paths = ["/es/a", "//es//a", "/fr/../es/./a", "/%65%73/a", "/../x/%2e%2E/es/a"]
+    pages = literal_table(spark, [(f"https://{host}{path}?q#f",) for host in hosts for path in paths], "url string")
+    judged = judge_urls(pages, CRAWL_RULES).select("canonical_url", "rule", "fallback_rule", "verdict")
+    assert judged.collect() == [("example.org/es/a", "example.org/es/", None, BLOCK)] * 25
+
+
+@pytest.mark.parametrize(
+    ("written", "canonical"),
+    [
+        (("", ""), ("", "")),
+        (("[::1]:80", ""), ("[::1]", "/")),
+        (("a.test", "/A%2fb%c3%a9%zz/.x/.."), ("a.test", "/A%2Fb%C3%A9%zz/")),
+        (("a.test%2F.b.test", "/"), ("a.test%2f.b.test", "/")),
+    ],
+)
+def test_what_tells_pages_apart_is_kept(written, canonical):
+    assert canonical_url(*written) == canonical == canonical_url(*canonical)
+
+
+@given(st.lists(st.sampled_from(["", ".", "..", "...", "a", ".b"]), max_size=8))
+def test_dot_segments_resolve_as_in_a_file_system(segments):
+    path = "/".join(["/top", *segments, "page"])
+    assert canonical_url("a.test", path)[1] == posixpath.normpath(path)

@@ -85,8 +85,8 @@ def repeated_passage_removal(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
-    """Whether each page may be used: by the crawl rules or, where none fits, by the list of unwanted hosts."""
-    judged = judge_urls(read_table(spark, corpus, "pages"), CRAWL_RULES)
+    """Whether each page may be used: by the crawl rule that fits its URL as written, or else by its canonical URL."""
+    judged = judge_urls(read_table(spark, corpus, "pages"), CRAWL_RULES, as_written=True)
     return judged.select("page_id", "host", "path", "rule", "verdict", "fallback_rule")
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.batches import with_computed
+from tillmark.llm.canonical_urls import canonical_url
 from tillmark.llm.texts import text_of
 from tillmark.llm.wildcards import WildcardAutomaton
 
@@ -70,8 +71,13 @@ def judge_urls(
     fallback: Sequence[UrlRule] = UNWANTED_HOSTS,
     default: str = ALLOW,
     url_column: str = "url",
+    as_written: bool = False,
 ) -> DataFrame:
-    """Add each URL's `host` and `path`, the `rule` or else the `fallback_rule` that fits it, and the `verdict`.
+    """Add each URL's `host`, `path` and `canonical_url`, its `rule` or else `fallback_rule`, and the `verdict`.
+
+    Rules are held against the canonical URL, so a port, an escape or a `..` doesn't get round them. With
+    `as_written`, a rule that fits the host and path as they stand comes first, and one that fits only the canonical
+    URL counts as a fallback.
 
     In either list the longest rule wins; between equals, a block wins, then the first in the alphabet. Where nothing
     fits, as for a null or malformed URL, both are null and the verdict is `default`. URLs of any length are read
@@ -85,12 +91,22 @@ def judge_urls(
     automaton = WildcardAutomaton([rule.glob() for rule in ordered])
     names = np.array([*map(str, ordered), None], object)
     verdicts = np.array([*(rule.verdict for rule in ordered), default], object)
-    is_fallback = np.arange(len(names)) >= len(rules)
+    is_listed = np.arange(len(names)) < len(rules)
 
-    def judge(hosts: pa.Array, paths: pa.Array) -> tuple:
-        winner = automaton.first_match([f".{host}/{path}" for host, path in zip(hosts.to_pylist(), paths.to_pylist())])
-        own, fallen_back = (np.where(is_fallback[winner] == side, names[winner], None) for side in (False, True))
-        return hosts, paths, own, fallen_back, verdicts[winner]
+    def best_rules(urls: Sequence[tuple[str, str]]) -> np.ndarray:
+        return automaton.first_match([f".{host}/{path}" for host, path in urls])
 
-    schema = "host string, path string, rule string, fallback_rule string, verdict string"
+    def judge(hosts: pa.Array, paths: pa.Array) -> tuple:
+        written = list(zip(hosts.to_pylist(), paths.to_pylist()))
+        canonical = [canonical_url(*url) for url in written]
+        best = best_rules(canonical)
+        own = best.copy()
+        if as_written:
+            respelled = [row for row, url in enumerate(written) if url != canonical[row]]
+            own[respelled] = best_rules([written[row] for row in respelled])
+        listed = is_listed[own]
+        rule, fallback_rule = np.where(listed, names[own], None), np.where(listed, None, names[best])
+        return hosts, paths, list(map("".join, canonical)), rule, fallback_rule, verdicts[np.where(listed, own, best)]
+
+    schema = "host string, path string, canonical_url string, rule string, fallback_rule string, verdict string"
     return with_computed(pages, judge, schema, *host_and_path(url_column))
