@@ -22,16 +22,28 @@ DISGUISED = [
     ("email", "ｊｏ＠ｅｘａｍｐｌｅ．ｃｏｍ"),
     ("email", "jo@exam\u200bple.com"),
     ("email", "\ufb01n{at}example.net"),
+    ("email", "&#106;o&#x40;example&period;com"),
+    ("email", "jo%40example%2Ecom"),
+    ("email", "jo_at_mail_dot_example_dot_com"),
+    ("email", "jo-AT-example-DOT-org"),
+    ("email", "j o @ e x a m p l e . c o m"),
+    ("ip", "l92.O.2.1O"),
     ("ip", "192[.]0[.]2[.]7"),
     ("ip", "192 dot 0 dot 2 dot seven"),
     ("ip", "one nine two dot zero dot two dot one two"),
     ("ip", "١٩٢.٠.٢.٧"),
     ("card", "four one one one 1111 1111 one one one one"),
     ("card", "４１１１-１１１１-１１１１-１１１１"),
+    ("card", "4lll 1111 I111 111l"),
+    ("phone", "+1 555 O1O o123"),
+    ("phone", "plus one triple five oh one double zero one two three"),
     ("phone", "plus one five five five zero one zero zero one two three"),
     ("phone", "+49 (drei null) 555 0100"),
 ]
 HARMLESS = ["look at example.com", "meet at the dot on the map", "one or two, un deux trois", "Он съел три яблока"]
+HARMLESS += ["look-at-the-dot-plot", "I.O.l.o", "oh, a double six", "up 5%40 times", "&#0;&#55296;&#9999999;"]
+CUE_PIECES = [*" .@(-1a)", "One", " six", " at ", " dot ", "plus ", "b.com", "org", "j_"]
+CUE_PIECES += [*"Olé", "_at_b", "_dot_", "j @", " e x", "Double", " oh", "&#64;", "%4", "0"]
 PIECES = [*"ab1 290.-+@_%()\n", "255", "256", "4111 1111 1111 1111", "x.org", "1.2.3.4", "+1 555"]
 
 
@@ -56,7 +68,7 @@ def plain_search(text: str) -> list[tuple[str, int, int]]:
 
 
 @settings(max_examples=1500)
-@given(st.lists(st.sampled_from([*PIECES, " dot ", "[at]", "one ", "\u200b"]), max_size=25).map("".join))
+@given(st.lists(st.sampled_from([*PIECES, " dot ", "[at]", "one ", "\u200b", "O", "%40"]), max_size=25).map("".join))
 def test_plain_spans_equal_a_plain_search(text):
     assert [span[:3] for span in spans_in(text) if not span.disguised] == plain_search(text)
 
@@ -70,7 +82,7 @@ def test_a_disguise_maps_back_to_its_source_characters(kind, written):
 
 
 @settings(max_examples=2000)
-@given(st.lists(st.sampled_from([*" .@(-1a)", "One", " six", " at ", " dot ", "plus ", "b.com", "org", "j_"])))
+@given(st.lists(st.sampled_from(CUE_PIECES)))
 def test_no_text_changes_without_a_cue(pieces):
     text = "".join(pieces)
     assert Normalised(text).text == text or pc.match_substring_regex(pa.array([text]), DISGUISE_CUE)[0].as_py()
@@ -94,7 +106,7 @@ def test_unchanged_characters_keep_their_place(pieces):
     assert origins == [found.span() for found in re.finditer("[qz]", source)]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "1.", "a@", "a.", "+1", "one ", "a dot ", "a at ", "( ", "a@a-", "0"])
+@pytest.mark.parametrize("unit", "a|1|1.|a@|a.|+1|one |a dot |a at |( |a@a-|0|O|1l-|a |_at_a|a-dot-|&#1".split("|"))
 def test_long_runs_take_linear_time(unit):
     assert spans_in(unit * 60_000 + ".1.1.1, jo@example.com")[0].kind == "email"
 

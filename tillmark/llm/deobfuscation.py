@@ -1,10 +1,12 @@
 """Transducers that undo the usual disguises of identifiers, and remember where every character came from."""
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters, and signs that Unicode normalisation leaves alone, by the ASCII character they imitate.
 _LOOK_ALIKES = {
@@ -23,11 +25,14 @@ _DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 
+# Latin letters that stand in for digits.
+_DIGIT_LOOK_ALIKES = {"O": "0", "o": "0", "I": "1", "l": "1"}
+
 # Without brackets, "at" and "dot" are ordinary words, so they only count before one of these endings.
 _COMMON_ENDINGS = "com org net edu gov info biz io co us uk ca au eu de fr es it nl ch"
 
 _IMITATED = {fake: real for real, fakes in _LOOK_ALIKES.items() for fake in fakes}
-_SPELLED = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())}
+_SPELLED = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
 
 _NAME = "|".join(sorted(_SPELLED, key=len, reverse=True))
 _NUMBER_GAP = r"[ ().-]{1,3}"
@@ -62,6 +67,10 @@ class Transducer:
         return "".join([*pieces, text[copied:]]), changes
 
 
+def _unescaped(escape: str) -> str:
+    return html.unescape(unquote(escape))
+
+
 def _plain_character(char: str) -> str:
     if unicodedata.category(char) == "Cf":
         return ""
@@ -71,6 +80,11 @@ def _plain_character(char: str) -> str:
     return plain if plain.isascii() else char
 
 
+def _said_in_full(shorthand: str) -> str:
+    times, digit = shorthand.lower().split()
+    return " ".join([digit] * (2 if times == "double" else 3))
+
+
 def _numeral(word: str) -> str:
     word = word.strip().lower()
     return _SPELLED.get(word, "+" if word == "plus" else ".")
@@ -95,16 +109,49 @@ _SPOKEN_ADDRESS = (
     rf"|(?<![\w.%+-])[a-z]++[\d._][\w.%+-]*+(?<!\.) (?:{_AT_WORDS}) {_DOMAIN}"
 )
 _BRACKETED = rf"[\[({{<] ?(?:{_AT_WORDS}|{_DOT_WORDS}|[@.]) ?[\])}}>]"
+_ESCAPED = "&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus|nbsp);|%(?:40|2[bde])"
+_SHORTHAND = rf"\b(?:double|triple) (?:{_NAME}|[0-9])\b"
+_FAKE_DIGITS = "".join(_DIGIT_LOOK_ALIKES)
+_FAKE_DIGIT, _ANY_DIGIT = f"[{_FAKE_DIGITS}]", f"[0-9{_FAKE_DIGITS}]"
 
 TRANSDUCERS = (
+    # jo&#64;example.com, jo%40example.com
+    Transducer(_caseless(_ESCAPED), _unescaped, cue=f"(?i:{_ESCAPED})"),
+    # Wide, invisible, Cyrillic and Greek characters
     Transducer(re.compile(_FOLDABLE), _plain_character, cue=_FOLDABLE),
+    # jo [at] example (dot) com
     Transducer(_caseless(rf" ?{_BRACKETED} ?"), _sign, cue=rf"(?i:{_BRACKETED})"),
+    # jo_at_example_dot_com
+    Transducer(
+        _caseless("[_-](?:at|dot)[_-]"),
+        _sign,
+        cue="(?i:[_-]dot[_-])",
+        scope=_caseless(rf"([_-])at\1(?:[a-z0-9]++\1dot\1){{1,8}}(?:{_ENDING})\b"),
+    ),
+    # j o @ e x a m p l e . c o m
+    Transducer(
+        re.compile(" "),
+        str.strip,
+        cue=" @ ",
+        scope=re.compile(r"(?<!\S)(?:[\w.%+-] ){1,64}+@(?: [\w.-](?!\w)){3,}+"),
+    ),
+    # l92.168.O.1
+    Transducer(
+        re.compile(_FAKE_DIGIT),
+        _DIGIT_LOOK_ALIKES.get,
+        cue=rf"(?:\b{_FAKE_DIGIT}+[0-9]|[0-9][.-]?{_FAKE_DIGIT}){_ANY_DIGIT}*\b",
+        scope=re.compile(rf"\b{_FAKE_DIGIT}*+[0-9]{_ANY_DIGIT}*+\b(?:[.-]{_ANY_DIGIT}++\b)*+"),
+    ),
+    # double five
+    Transducer(_caseless(_SHORTHAND), _said_in_full, cue=f"(?i:{_SHORTHAND})"),
+    # plus one five five five
     Transducer(
         _caseless(rf"\bplus |\b(?:{_NAME})\b(?: (?={_DIGITS}))?| (?:{_DOT_WORDS}) "),
         _numeral,
         cue=rf"(?i:\b(?:{_NAME}|plus){_NUMBER_GAP}(?:(?:{_NAME})\b|[0-9])|[0-9]{_NUMBER_GAP}(?:{_NAME})|{_SPOKEN_DOT})",
         scope=_caseless(rf"\b(?:plus )?{_DIGITS}(?:(?: (?:{_DOT_WORDS}) |{_NUMBER_GAP}){_DIGITS}){{2,}}+"),
     ),
+    # jo at example dot com
     Transducer(
         _caseless(rf" ?@ ?| (?:{_AT_WORDS}) |{_SPOKEN_DOT}"),
         _sign,
