@@ -78,6 +78,27 @@ def test_dropping_keeps_the_other_rows_whole(spark, planted):
     assert sorted(row.doc_id for row in kept.collect()) == [5, 6, 7, 8, *range(300, 600), 599]
 
 
+@pytest.mark.parametrize("questions", [17, 600])
+def test_a_passage_is_found_however_many_items_share_it(spark, questions):
+    # A made-up reading text with many questions.
+    rng = random.Random(2)
+    passage = prose(rng, 50)
+    benchmark = benchmark_of(spark, [(number, f"{passage} {prose(rng, 10)}") for number in range(questions)])
+    rows = [(1, f"{prose(rng, 30)} {passage}"), *((number, prose(rng, 100)) for number in range(2, 100))]
+    docs = documents(spark, rows)
+    found = sorted(map(tuple, find_leaks(docs, benchmark).collect()))
+    assert found == [(1, number, 100, 100 / 120, 30, 80) for number in range(questions)]
+    assert sorted(row.doc_id for row in drop_contaminated(docs, benchmark).collect()) == [*range(2, 100)]
+
+
+def test_a_question_of_common_words_keeps_seeds_beside_a_shared_passage(spark):
+    rng = random.Random(3)
+    passage, question = prose(rng, 40), prose(rng, 14)
+    items = [(0, f"{passage} {question}"), *((number, f"{passage} {prose(rng, 14)}") for number in range(1, 20))]
+    found = find_leaks(documents(spark, [(1, question)]), benchmark_of(spark, items)).collect()
+    assert [row[:3] for row in found] == [(1, 0, 28)]
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), benchmark_of(spark, [(1, "one small item")])).collect() == []
     assert drop_contaminated(documents(spark, [(1, "one small text")]), benchmark_of(spark, [])).count() == 1

@@ -34,14 +34,17 @@ _PASSAGE_STRIDE = 128
 _MARGIN_WORDS = _SEGMENT_WORDS * 3 // 2
 # The word id under which tasks report how many words they read in all.
 _ALL_WORDS = -1
+# The segments that share a seed are dealt into as many bundles of about this size as they need.
+_BUNDLE_SEGMENTS = 256
 
 
 @dataclass(frozen=True)
 class LeakCriteria:
     """Which n-grams are seeds, and which alignments are leaks.
 
-    A seed has odds against chance of at least `2 ** min_seed_bits`, and no more than `max_seed_segments` segments
-    have it, which excludes the stock phrases of a test set. Each segment keeps its `min_seeds` rarest regardless.
+    A seed has odds against chance of at least `2 ** min_seed_bits`, however many segments have it. Regardless of
+    that, each segment keeps its `min_seeds` rarest and its `min_seeds` least shared, so that a passage which it has
+    in common with others doesn't leave its own words without a seed.
 
     A matching word scores 2, and a changed, added or missing one -1. A leak either reaches `min_similarity` of the
     segment's perfect score and `min_score` (or is perfect), or reaches `sure_score`: 13 words in a row.
@@ -49,7 +52,6 @@ class LeakCriteria:
 
     seed_words: int = 3
     min_seed_bits: float = 20.0
-    max_seed_segments: int = 16
     min_seeds: int = 4
     min_similarity: float = 0.4
     min_score: int = 14
@@ -109,9 +111,7 @@ def _leaks(
         .select("id", "key", F.inline("passages"))
         .withColumn("passage", F.monotonically_increasing_id())
     )
-    pairs = passages.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed")
-    pairs = pairs.select("passage", "segment").distinct()
-    both = pairs.join(passages, "passage").join(distinct.drop("seeds"), "segment")
+    both = _pairs(passages, seeds).join(passages, "passage").join(distinct.drop("seeds"), "segment")
     aligned = with_computed(both, _align, "score int, start long, end long", F.col("item_words"), F.col("words"))
     perfect = F.size("item_words") * MATCH
     leaks = aligned.where(criteria.met_by(F.col("score"), perfect)).withColumn("similarity", F.col("score") / perfect)
@@ -127,6 +127,21 @@ def _leaks(
     ).join(segments.select("segment", "item_id").distinct(), "segment")
 
 
+def _pairs(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Every passage and segment that share a seed.
+
+    The seeds of a stretch that many segments share have the same bundles, so a passage meets those segments once
+    and not once per seed. Passages and bundles are spread over all tasks before the bundles are opened.
+    """
+    salt = F.pmod("segment", F.ceil(F.col("segments") / _BUNDLE_SEGMENTS)).alias("salt")
+    bundles = seeds.groupBy("seed", salt).agg(F.sort_array(F.collect_list("segment")).alias("members"))
+    bundles = spill(bundles.select("seed", F.xxhash64("members").alias("bundle"), "members"))
+    hits = passages.select("passage", F.explode("seeds").alias("seed")).join(bundles.drop("members"), "seed")
+    members = Lookup(spill(bundles.drop("seed").dropDuplicates(["bundle"])), ["bundle"])
+    opened = lookup(hits.select("passage", "bundle").distinct(), members)
+    return opened.select("passage", F.explode("members").alias("segment")).distinct()
+
+
 def _segments(benchmark: DataFrame, criteria: LeakCriteria) -> DataFrame:
     """Each item's segments, which overlap by half, with their `words` and the n-gram that starts at each word."""
 
@@ -164,12 +179,12 @@ def _rare_seeds(segments: DataFrame, texts: DataFrame, criteria: LeakCriteria) -
         .where("seed IS NOT NULL")
         .dropDuplicates(["segment", "seed"])
     )
-    is_stock = F.col("segments") > criteria.max_seed_segments
-    is_rare = (F.col("bits") >= criteria.min_seed_bits) & ~is_stock
-    rarest_first = Window.partitionBy("segment").orderBy(F.when(is_stock, F.col("segments")), F.desc("bits"), "seed")
+    is_rare = F.col("bits") >= criteria.min_seed_bits
+    rarest_first = Window.partitionBy("segment").orderBy(F.desc("bits"), "seed")
+    own_first = Window.partitionBy("segment").orderBy("segments", F.desc("bits"), "seed")
     shared = with_group_totals(seeds, "seed", "count(*) AS segments")
-    ranked = shared.withColumn("rank", F.row_number().over(rarest_first))
-    return ranked.where(is_rare | (F.col("rank") <= criteria.min_seeds)).select("seed", "segment")
+    ranked = shared.withColumn("rank", F.least(F.row_number().over(rarest_first), F.row_number().over(own_first)))
+    return ranked.where(is_rare | (F.col("rank") <= criteria.min_seeds)).select("seed", "segment", "segments")
 
 
 def _word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
