@@ -27,6 +27,15 @@ DISGUISED = [
     ("email", "jo_at_mail_dot_example_dot_com"),
     ("email", "jo-AT-example-DOT-org"),
     ("email", "j o @ e x a m p l e . c o m"),
+    ("email", "jo_at_example_dot_jp"),
+    ("email", "jo_at_example_dot_museum"),
+    ("email", "jo-at-example-dot-jp"),
+    ("email", "jo@example dot ru"),
+    ("email", "jo @example dot ru"),
+    ("email", "jo @ example . travel"),
+    ("email", "jo@example dot co dot jp"),
+    ("email", "jo [at] mail.example dot ru"),
+    ("email", "jo arroba example punto mx"),
     ("ip", "l92.O.2.1O"),
     ("ip", "192[.]0[.]2[.]7"),
     ("ip", "192 dot 0 dot 2 dot seven"),
@@ -42,6 +51,7 @@ DISGUISED = [
 ]
 HARMLESS = ["look at example.com", "meet at the dot on the map", "one or two, un deux trois", "Он съел три яблока"]
 HARMLESS += ["look-at-the-dot-plot", "I.O.l.o", "oh, a double six", "up 5%40 times", "&#0;&#55296;&#9999999;"]
+HARMLESS += ["look at the dot plot", "look-at-the-dot-on-the-map", "thanks @jo.lee"]
 CUE_PIECES = [*" .@(-1a)", "One", " six", " at ", " dot ", "plus ", "b.com", "org", "j_"]
 CUE_PIECES += [*"Olé", "_at_b", "_dot_", "j @", " e x", "Double", " oh", "&#64;", "%4", "0"]
 PIECES = [*"ab1 290.-+@_%()\n", "255", "256", "4111 1111 1111 1111", "x.org", "1.2.3.4", "+1 555"]
@@ -93,6 +103,12 @@ def test_ordinary_words_are_left_alone(text):
     assert spans_in(text) == []
 
 
+@pytest.mark.parametrize("after", [" . Then", " point taken"])
+@pytest.mark.parametrize("address", ["jo@example.com", "jo@example.jp", "jo@example dot ru"])
+def test_an_address_does_not_grow_into_the_next_sentence(address, after):
+    assert [span[:3] for span in spans_in(address + after)] == [("email", 0, len(address))]
+
+
 def test_a_partly_disguised_address_adds_to_the_plain_span():
     assert spans_in("j\u043ehn@example.com") == [("email", 0, 16, True), ("email", 2, 16, False)]
     assert spans_in("+1 555 010 0123 one day") == [("phone", 0, 15, False)]

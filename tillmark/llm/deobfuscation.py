@@ -28,7 +28,7 @@ _DIGIT_NAMES = (
 # Latin letters that stand in for digits.
 _DIGIT_LOOK_ALIKES = {"O": "0", "o": "0", "I": "1", "l": "1"}
 
-# Without brackets, "at" and "dot" are ordinary words, so they only count before one of these endings.
+# A form that may be ordinary prose, such as "look at the dot plot", only counts before one of these endings.
 _COMMON_ENDINGS = "com org net edu gov info biz io co us uk ca au eu de fr es it nl ch"
 
 _IMITATED = {fake: real for real, fakes in _LOOK_ALIKES.items() for fake in fakes}
@@ -36,7 +36,8 @@ _SPELLED = {name: str(digit) for names in _DIGIT_NAMES for digit, name in enumer
 
 _NAME = "|".join(sorted(_SPELLED, key=len, reverse=True))
 _NUMBER_GAP = r"[ ().-]{1,3}"
-_AT_WORDS, _DOT_WORDS = "at|arroba|arobase", "dot|punkt|punto|point"
+_SIGN_NAMES = "arroba|arobase"
+_AT_WORDS, _DOT_WORDS = f"at|{_SIGN_NAMES}", "dot|punkt|punto|point"
 _ENDING = "|".join(_COMMON_ENDINGS.split())
 # Everything but ASCII and the accented Latin letters, which imitate nothing.
 _FOLDABLE = "[^\\x00-\\x7fÀ-ɏ]"
@@ -102,11 +103,23 @@ _DIGITS = rf"(?:(?:{_NAME})\b|[0-9]++)"
 _SPOKEN_DOT = rf" (?:{_DOT_WORDS}|\.) "
 _ANY_DOT = rf"(?:{_SPOKEN_DOT}|\.)"
 _MAILBOX = rf"(?<![\w.%+-])[\w.%+-]++(?:{_SPOKEN_DOT}[\w.%+-]++){{0,4}}"
-_DOMAIN = rf"(?:[a-z0-9-]++{_ANY_DOT}){{1,8}}(?:{_ENDING})\b"
+_LABEL, _ANY_ENDING = "[a-z0-9-]++", "[a-z]{2,}+"
+_COMMON_DOMAIN = rf"(?:{_LABEL}{_ANY_DOT}){{1,8}}(?:{_ENDING})\b"
+# A finished address doesn't grow by " . Then" or " point taken", unless its first dot is written that way too.
+_LAST_DOT = rf"(?:(?P=first_dot)|\.| dot |{_SPOKEN_DOT}(?=(?:{_ENDING})\b))"
+_ANY_DOMAIN = rf"{_LABEL}(?P<first_dot>{_ANY_DOT})(?:(?:{_LABEL}{_ANY_DOT}){{0,6}}{_LABEL}{_LAST_DOT})?{_ANY_ENDING}\b"
+_BEFORE_SPOKEN_DOT = rf"(?=[\w.-]++{_SPOKEN_DOT})"
+# Any @ but that of a mention, as in "thanks @jo.lee".
+_SURE_AT = rf"(?:@ ?| @ | @{_BEFORE_SPOKEN_DOT}| (?:{_SIGN_NAMES}) )"
 # "Look at example.com" is no address: a plain "at" needs a spoken dot after it, or more than letters before it.
 _SPOKEN_ADDRESS = (
-    rf"{_MAILBOX}(?: ?@ ?| (?:{_AT_WORDS}) (?=[\w.-]++{_SPOKEN_DOT})){_DOMAIN}"
-    rf"|(?<![\w.%+-])[a-z]++[\d._][\w.%+-]*+(?<!\.) (?:{_AT_WORDS}) {_DOMAIN}"
+    rf"{_MAILBOX}(?:{_SURE_AT}{_ANY_DOMAIN}|(?: @| at {_BEFORE_SPOKEN_DOT}){_COMMON_DOMAIN})"
+    rf"|(?<![\w.%+-])[a-z]++[\d._][\w.%+-]*+(?<!\.) at {_COMMON_DOMAIN}"
+)
+# Hyphens also join ordinary words, so they need a common ending or a final country code.
+_JOINED_ADDRESS = (
+    rf"_at_(?:[a-z0-9]++_dot_){{1,8}}{_ANY_ENDING}\b"
+    rf"|-at-(?:[a-z0-9]++-dot-){{1,8}}(?:{_ENDING}|[a-z]{{2}}(?!-))\b"
 )
 _BRACKETED = rf"[\[({{<] ?(?:{_AT_WORDS}|{_DOT_WORDS}|[@.]) ?[\])}}>]"
 _ESCAPED = "&(?:#[0-9]{1,7}|#x[0-9a-f]{1,6}|commat|period|plus|nbsp);|%(?:40|2[bde])"
@@ -126,7 +139,7 @@ TRANSDUCERS = (
         _caseless("[_-](?:at|dot)[_-]"),
         _sign,
         cue="(?i:[_-]dot[_-])",
-        scope=_caseless(rf"([_-])at\1(?:[a-z0-9]++\1dot\1){{1,8}}(?:{_ENDING})\b"),
+        scope=_caseless(_JOINED_ADDRESS),
     ),
     # j o @ e x a m p l e . c o m
     Transducer(
