@@ -86,6 +86,34 @@ def test_a_large_file_of_one_line_records_is_read_by_many_tasks(spark, tmp_path,
     assert len({row.task for row in collected}) > 3
 
 
+def test_one_line_records_are_loaded_by_many_tasks_unasked(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "2k")
+    stage_returns(spark, tmp_path, "a,b\n" + 'a,b\n"x,""y""",24" screen\n' * 500)
+    assert Counter(staged_returns(spark, tmp_path)) == {("a", "b"): 500, ('x,"y"', '24" screen'): 500}
+    assert len(read_staged(spark, str(tmp_path / "root" / "staging"), RETURNS).inputFiles()) > 3
+
+
+def test_only_the_files_with_line_breaks_are_read_whole(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "2k")
+    files = {
+        "plain [é] 5%": [("plain", str(number)) for number in range(1000)],
+        "first [é] 5%": [("a\nb", "first")] * 400,
+        "last": [("last", "a\rb")] * 400,
+        "leading": [("leading", "\nb")] * 400,
+    }
+    for name, rows in files.items():
+        (tmp_path / f"{name}.csv").write_text("a,b\n" + "".join(f"{field(a)},{field(b)}\n" for a, b in rows))
+    loaded = read_csv(spark, str(tmp_path), "a string, b string")
+    collected = loaded.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert Counter(row[:2] for row in collected) == Counter(row for rows in files.values() for row in rows)
+    assert len({row.task for row in collected if row.a == "plain"}) > 3
+
+
+def test_a_line_of_spaces_is_still_a_record(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a\nx\n \ny\n")
+    assert [row.a for row in read_csv(spark, str(tmp_path / "one.csv"), "a string").collect()] == ["x", " ", "y"]
+
+
 def test_an_undeclared_line_break_stops_the_load(spark, tmp_path):
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
         stage_returns(spark, tmp_path, 'a,b\n"No\nway",B\n', line_breaks=False)

@@ -14,24 +14,39 @@ from tillmark.functions.measures import sums
 
 # A line whose last field opens a quote and doesn't close it.
 _LEAVES_QUOTE_OPEN = r'''^(?:(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+,)++"(?:[^"]++|"")++\z'''
+# A line that closes every quote that it opens, each at the end of its field.
+_FIELD = r'''(?:"(?:[^"]++|"")*+"|[^",][^,]*+)?+'''
+_WHOLE_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+# Spark skips such a line when it reads line by line, but takes it for a record when it reads a file whole.
+_ONLY_SPACE = r"^[\x00-\x20]++\z"
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, line_breaks: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: str, line_breaks: bool = True, tally: Row | None = None
+) -> DataFrame:
     """Read the files at `path` into the columns of a DDL schema, by position.
 
-    Where values may hold `line_breaks`, a record's start can't be told from the middle of a file, so each file is
-    one task and a large delivery should come as many. Otherwise every file is split among tasks.
+    A file whose every line is a whole record is split among tasks. In any other, a record's start can't be told from
+    the middle of the file, so it is one task. `tally_lines` tells them apart, and is run unless its `tally` is given
+    or no value may hold `line_breaks`.
     """
     # With the default null value of "", Spark would turn quoted empty text into null as well.
     dialect = {"escape": '"', "mode": "FAILFAST", "nullValue": uuid4().hex}
-    return spark.read.csv(path, schema=schema, header=True, multiLine=line_breaks, **dialect)
+    by_line = spark.read.csv(path, schema=schema, header=True, multiLine=False, **dialect)
+    unsplittable = (tally or tally_lines(spark, path)).unsplittable if line_breaks else []
+    if not unsplittable:
+        return by_line
+    by_file = spark.read.csv(path, schema=schema, header=True, multiLine=True, **dialect)
+    # Spark applies this filter to the list of files, so neither reader opens those of the other.
+    is_unsplittable = F.col("_metadata.file_path").isin(unsplittable)
+    return by_file.where(is_unsplittable).union(by_line.where(~is_unsplittable))
 
 
 def tally_lines(spark: SparkSession, path: str) -> Row:
     """Without any CSV parsing: the non-empty `lines` below the headers, and the files that end in an `open_quote`.
 
     Spark's reader would take the rest of such a file as one last value. It has an odd number of quotes, and the last
-    line that has any leaves one open.
+    line that has any leaves one open. `unsplittable` lists the files in which some line isn't a whole record.
     """
     lines = spark.read.text(path).where("value <> ''").selectExpr(
         "_metadata.file_path",
@@ -41,11 +56,15 @@ def tally_lines(spark: SparkSession, path: str) -> Row:
         """if(contains(value, '"'), octet_length(value) - octet_length(replace(value, '"')), 0) AS quotes""",
     )
     opens = (F.col("quotes") > 0) & F.col("value").rlike(_LEAVES_QUOTE_OPEN)
+    only_space = (F.col("value") < "!") & F.col("value").rlike(_ONLY_SPACE)
+    broken = ((F.col("quotes") > 0) & ~F.col("value").rlike(_WHOLE_RECORD)) | only_space
 
     def totals(order: str) -> list[Column]:
-        return [*sums("lines", "quotes"), F.expr(f"max_by(opens, if(quotes > 0, {order}, NULL)) AS opens")]
+        last_opens = F.expr(f"max_by(opens, if(quotes > 0, {order}, NULL)) AS opens")
+        return [*sums("lines", "quotes"), last_opens, F.expr("bool_or(broken) AS broken")]
 
-    blocks = lines.withColumns({"lines": F.lit(1), "opens": opens}).groupBy("file_path", "block").agg(*totals("place"))
+    marked = lines.withColumns({"lines": F.lit(1), "opens": opens, "broken": broken})
+    blocks = marked.groupBy("file_path", "block").agg(*totals("place"))
     files = blocks.groupBy("file_path").agg(*totals("block"))
     summary = ("coalesce(sum(lines - 1), 0) AS lines", "count_if(opens AND quotes % 2 = 1) AS open_quote")
-    return files.selectExpr(*summary).first()
+    return files.selectExpr(*summary, "collect_list(if(broken, file_path, NULL)) AS unsplittable").first()

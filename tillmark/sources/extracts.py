@@ -48,13 +48,14 @@ def default_region_map(spark: SparkSession) -> DataFrame:
 
 def _load(layer: Warehouse, line_breaks: bool, table: str, path: str) -> DataFrame:
     """Load one extract and tie it out: every line of its files must start a row or continue one inside a value."""
-    records = read_csv(layer.spark, path, staging_schema(table), line_breaks)
-    write = partial(layer.write, table, records, f"As delivered in {path}.")
-    loaded, (lines, open_quote) = together(layer.spark, [write, partial(tally_lines, layer.spark, path)])
-    require(not open_quote, f"a quoted value in {path} is never closed")
+    tally = tally_lines(layer.spark, path)
+    records = read_csv(layer.spark, path, staging_schema(table), line_breaks, tally)
+    loaded = layer.write(table, records, f"As delivered in {path}.")
+    require(not tally.open_quote, f"a quoted value in {path} is never closed")
     text = F.concat_ws(",", *loaded.columns)
     breaks = sum_if(text.contains("\n") | text.contains("\r"), F.regexp_count(text, F.lit(r"[\r\n]+")))
     rows, covered = loaded.agg(F.count("*"), F.count("*") + or_zero(breaks)).first()
+    lines = tally.lines
     require(covered == lines, f"{path} has {lines} lines, but the {rows} rows loaded from it cover {covered}")
     return loaded
 
@@ -76,8 +77,8 @@ def stage_extracts(spark: SparkSession, extracts: Mapping[str, str], root: str,
     """Load CSV extracts, given as a path per staging table, into the staging layer under `root`.
 
     The tables are replaced together, once each ties out to its files. Returns control totals per feed and column
-    for comparison with the sender's. If the sender keeps `line_breaks` out of values, say so, and each file will be
-    read by many tasks.
+    for comparison with the sender's. Each file of one-line records is read by many tasks. Without `line_breaks`,
+    a value that holds one is an error.
     """
     layer = Warehouse(spark, init_layers(spark, root).staging)
     loaded = together(spark, [partial(_load, layer, line_breaks, *extract) for extract in extracts.items()])
