@@ -1,6 +1,7 @@
 """The plans that are chosen for many rows, tried on few: they give the same answers, and move and keep less."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from tests.comparison import assert_same_rows, plan_of
 from tests.samples import order, write_staging
 from tillmark.operators import blocks
 from tillmark.plans.rebuild import build_star
+from tillmark.plans.reconciliation import reconcile
 from tillmark.session import setting
 from tillmark.sources.staging import ORDERS, read_staged
 from tillmark.sources.warehouse import Warehouse
@@ -56,3 +58,15 @@ def test_a_setting_holds_until_the_last_of_its_overlapping_users_is_done(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(name) == "1m"
     assert spark.conf.get(name) == before
+
+
+def shuffle_files(spark) -> set[Path]:
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).rglob("shuffle_*.data")}
+
+
+def test_the_gate_leaves_no_shuffle_files(spark, awkward, awkward_star):
+    candidate, before = Warehouse(spark), shuffle_files(spark)
+    candidate.tables = dict(Warehouse(spark, awkward_star).tables)
+    reconcile(candidate, read_staged(spark, awkward, ORDERS))
+    assert shuffle_files(spark) <= before
