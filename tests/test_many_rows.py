@@ -70,3 +70,10 @@ def test_the_gate_leaves_no_shuffle_files(spark, awkward, awkward_star):
     candidate.tables = dict(Warehouse(spark, awkward_star).tables)
     reconcile(candidate, read_staged(spark, awkward, ORDERS))
     assert shuffle_files(spark) <= before
+
+
+def test_a_written_table_is_compact_and_leaves_no_shuffle_files(spark):
+    before = shuffle_files(spark)
+    written = Warehouse(spark).write("numbers", spark.range(100).repartition(3), "Some numbers.")
+    assert shuffle_files(spark) <= before
+    assert {file.split(".")[-2] for file in written.inputFiles()} == {"zstd"}
