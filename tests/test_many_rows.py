@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, plan_of
 from tests.samples import order, write_staging
+from tillmark.analysis import sales
 from tillmark.operators import blocks
+from tillmark.plans import register
 from tillmark.plans.rebuild import build_star
 from tillmark.plans.reconciliation import reconcile
 from tillmark.session import setting
@@ -77,3 +79,11 @@ def test_a_written_table_is_compact_and_leaves_no_shuffle_files(spark):
     written = Warehouse(spark).write("numbers", spark.range(100).repartition(3), "Some numbers.")
     assert shuffle_files(spark) <= before
     assert {file.split(".")[-2] for file in written.inputFiles()} == {"zstd"}
+
+
+def test_answers_leave_no_shuffle_files(spark, awkward_star, monkeypatch):
+    monkeypatch.setattr(register, "QUESTIONS", {"sales": (sales.order_value_by_year, sales.sales_kpis)})
+    monkeypatch.setattr(register, "SHEET_REPORTS", {})
+    before = shuffle_files(spark)
+    register.run_question_register(spark, awkward_star)
+    assert shuffle_files(spark) <= before
