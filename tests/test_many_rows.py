@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, plan_of
-from tests.samples import order, write_staging
+from tests.samples import notice, order, write_staging
 from tillmark.analysis import sales
 from tillmark.operators import blocks
-from tillmark.plans import register
+from tillmark.operators.joins import HotKeys, aggregated_per_key
+from tillmark.plans import incremental, register
 from tillmark.plans.rebuild import build_star
 from tillmark.plans.reconciliation import reconcile
 from tillmark.session import setting
@@ -87,3 +88,25 @@ def test_answers_leave_no_shuffle_files(spark, awkward_star, monkeypatch):
     before = shuffle_files(spark)
     register.run_question_register(spark, awkward_star)
     assert shuffle_files(spark) <= before
+
+
+def test_an_increment_in_blocks_counts_an_order_of_two_customers_once(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 4)
+    rows = [order(order_id=f"O-{number % 5}", customer_id=f"C-{number % 2}") for number in range(20)]
+    staging = write_staging(tmp_path, rows, [notice("O-1")])
+    summary = incremental.incremental_star_refresh(spark, staging)
+    assert "Expand" not in plan_of(summary)
+    assert summary.select("lines", "orders", "customers", "returned_orders", "returned_revenue").collect() == [
+        (20, 5, 2, 1, 400)
+    ]
+
+
+def test_only_the_rows_of_rare_keys_are_dealt_out_before_they_are_aggregated(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 100)
+    rows = spark.range(1000).selectExpr("CASE WHEN id < 300 THEN -1 WHEN id >= 500 THEN id div 2 END AS key")
+    parts = []
+    counts = aggregated_per_key(
+        rows, "key", lambda part: parts.append(part.count()) or part.groupBy("key").count(), HotKeys(rows, 50)
+    )
+    assert parts == [500, 500]
+    assert_same_rows(counts, rows.groupBy("key").count())

@@ -25,6 +25,7 @@ class RegionScope(SalesModel):
     def __init__(self, model: SalesModel, regions: Sequence[str]):
         self.spark = model.spark
         self.window = model.window
+        self._hot_keys = model._hot_keys
         self._model = model
         self._regions = regions
 
