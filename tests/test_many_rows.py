@@ -14,10 +14,13 @@ from tillmark.operators.joins import HotKeys, aggregated_per_key
 from tillmark.plans import incremental, register
 from tillmark.plans.rebuild import build_star
 from tillmark.plans.reconciliation import reconcile
+from tillmark.reporting.access import RegionScope
+from tillmark.reporting.evaluation import evaluate
 from tillmark.session import setting
 from tillmark.sources.staging import ORDERS, read_staged
 from tillmark.sources.warehouse import Warehouse
 from tillmark.star.cleaning import classify_and_number
+from tillmark.star.model import open_model
 from tillmark.star.tables import STAR_TABLES
 
 
@@ -110,3 +113,15 @@ def test_only_the_rows_of_rare_keys_are_dealt_out_before_they_are_aggregated(spa
     )
     assert parts == [500, 500]
     assert_same_rows(counts, rows.groupBy("key").count())
+
+
+def test_measures_count_orders_and_customers_in_sized_tasks(spark, awkward_star, monkeypatch):
+    def measured():
+        model = RegionScope(open_model(spark, awkward_star), ["West", "East"])
+        return evaluate(model, ["orders", "returned_orders", "new_customers", "repeat_customers"], ["year", "category"])
+
+    plain = measured()
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", open_model(spark, awkward_star).lines().count() // 3)
+    sized = measured()
+    assert sum("REPARTITION_BY_NUM" in step for step in shuffles_in(sized)) == 2
+    assert_same_rows(sized, plain)

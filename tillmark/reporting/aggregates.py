@@ -49,7 +49,8 @@ def cell_amounts(selection: Selection, needed: set[str]) -> DataFrame:
     if not needed & _ORDER_COUNTS:
         return lines.groupBy(*selection.by).agg(*amounts)
     order = selection.keys("order_id", *flags)
-    orders = lines.groupBy(*order).agg(*amounts, F.max("discount").alias("deepest"))
+    deepest = F.max("discount").alias("deepest")
+    orders = selection.model.per("order_id", lines, lambda rows: rows.groupBy(*order).agg(*amounts, deepest))
     counts += [F.count("*").alias("orders"), orders_lost_profit(selection.discount_cap)]
     return orders.groupBy(*selection.by).agg(*sums(*orders.drop(*order, "deepest").columns), *counts)
 
@@ -59,12 +60,15 @@ def cell_customers(selection: Selection, needed: set[str]) -> DataFrame:
     ever, when = selection.without(DATES), selection.only(DATES)
     days_back = selection.model.window.days if "new_customers" in needed else 0
     lines = ever.lines(*when.keys(*when.filters)).where(selection.near_selected_days(days_back))
-    visits = lines.groupBy(*selection.by, "customer_key", when.passes().alias("is_selected")).agg(
-        F.expr("count(DISTINCT order_id) > 1 AS repeats"), F.min("date_key").alias("first_day")
-    )
     is_new = F.col("first_day") == F.min("first_day").over(Window.partitionBy(*ever.by, "customer_key"))
+
+    def visits(rows: DataFrame) -> DataFrame:
+        cells = rows.groupBy(*selection.by, "customer_key", when.passes().alias("is_selected"))
+        history = [F.expr("count(DISTINCT order_id) > 1 AS repeats"), F.min("date_key").alias("first_day")]
+        return cells.agg(*history).withColumn("is_new", is_new)
+
     return (
-        visits.withColumn("is_new", is_new)
+        selection.model.per("customer_key", lines, visits)
         .where("is_selected")
         .groupBy(*selection.by)
         .agg(
