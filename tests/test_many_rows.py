@@ -10,7 +10,8 @@ from tests.comparison import assert_same_rows, plan_of
 from tests.samples import notice, order, write_staging
 from tillmark.analysis import sales
 from tillmark.operators import blocks
-from tillmark.operators.joins import HotKeys, aggregated_per_key
+from tillmark.operators.frames import literal_table
+from tillmark.operators.joins import HotKeys, Lookup, aggregated_per_key, lookup, lookup_in_blocks
 from tillmark.plans import incremental, register
 from tillmark.plans.rebuild import build_star
 from tillmark.plans.reconciliation import reconcile
@@ -125,3 +126,14 @@ def test_measures_count_orders_and_customers_in_sized_tasks(spark, awkward_star,
     sized = measured()
     assert sum("REPARTITION_BY_NUM" in step for step in shuffles_in(sized)) == 2
     assert_same_rows(sized, plain)
+
+
+def test_a_lookup_in_blocks_matches_null_and_missing_keys_like_any_other(spark, as_if_large):
+    rows = spark.range(300).selectExpr("id", "nullif(id % 7, 0) AS key")
+    labels = Lookup(literal_table(spark, [(None, "none"), (1, "one"), (9, "nine")], "key long, label string"), ["key"])
+    stored = blocks.store_blocks(rows.withColumn(blocks.BLOCK, F.expr("id div 60")), 5)
+    with blocks.joining_in_blocks(spark):
+        labelled = lookup_in_blocks(stored, labels)
+        assert_same_rows(labelled, lookup(rows, labels))
+        tasks = labelled.groupBy(F.spark_partition_id()).agg(F.expr("max(id) - min(id)"), F.count("label"))
+        assert [span for _, span, _ in tasks.collect()] == [59] * 5
