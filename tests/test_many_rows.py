@@ -10,6 +10,7 @@ from tests.comparison import assert_same_rows, plan_of
 from tests.samples import notice, order, write_staging
 from tillmark.analysis import sales
 from tillmark.operators import blocks
+from tillmark.operators.checks import count_orphans
 from tillmark.operators.frames import literal_table
 from tillmark.operators.joins import HotKeys, Lookup, aggregated_per_key, lookup, lookup_in_blocks
 from tillmark.plans import incremental, register
@@ -137,3 +138,9 @@ def test_a_lookup_in_blocks_matches_null_and_missing_keys_like_any_other(spark,
         assert_same_rows(labelled, lookup(rows, labels))
         tasks = labelled.groupBy(F.spark_partition_id()).agg(F.expr("max(id) - min(id)"), F.count("label"))
         assert [span for _, span, _ in tasks.collect()] == [59] * 5
+
+
+def test_rows_are_not_joined_to_parents_that_have_all_their_keys(spark, monkeypatch):
+    monkeypatch.setattr("tillmark.operators.checks.lookup", lambda *arguments: pytest.fail("the rows were joined"))
+    rows = spark.range(100).selectExpr("id % 3 AS id")
+    assert count_orphans(rows, {"places": Lookup(spark.range(3), ["id"])}) == {"places": 0, "any": 0}
