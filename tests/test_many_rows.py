@@ -10,7 +10,7 @@ from tests.comparison import assert_same_rows, plan_of
 from tests.samples import notice, order, write_staging
 from tillmark.analysis import sales
 from tillmark.operators import blocks
-from tillmark.operators.checks import count_orphans
+from tillmark.operators.checks import by_runs_of_keys, count_orphans, excess_rows
 from tillmark.operators.frames import literal_table
 from tillmark.operators.joins import HotKeys, Lookup, aggregated_per_key, lookup, lookup_in_blocks
 from tillmark.plans import incremental, register
@@ -144,3 +144,11 @@ def test_rows_are_not_joined_to_parents_that_have_all_their_keys(spark, monkeypa
     monkeypatch.setattr("tillmark.operators.checks.lookup", lambda *arguments: pytest.fail("the rows were joined"))
     rows = spark.range(100).selectExpr("id % 3 AS id")
     assert count_orphans(rows, {"places": Lookup(spark.range(3), ["id"])}) == {"places": 0, "any": 0}
+
+
+def test_repeated_keys_are_counted_exactly_from_runs_of_keys(spark):
+    keys = [*range(-130, 130), -64, -1, 0, 63, 63, 64, 2**40, 2**40, None, None, None]
+    rows = literal_table(spark, [(key,) for key in keys], "key bigint")
+    runs = by_runs_of_keys(rows, "key")
+    assert runs.agg(F.sum("excess")).first()[0] == rows.agg(excess_rows(["key"])).first()[0] == 9
+    assert runs.count() == 8
