@@ -13,7 +13,7 @@ from tillmark.operators import blocks
 from tillmark.operators.checks import by_runs_of_keys, count_orphans, excess_rows
 from tillmark.operators.frames import literal_table
 from tillmark.operators.joins import HotKeys, Lookup, aggregated_per_key, lookup, lookup_in_blocks
-from tillmark.plans import incremental, register
+from tillmark.plans import incremental, register, stages
 from tillmark.plans.rebuild import build_star
 from tillmark.plans.reconciliation import reconcile
 from tillmark.reporting.access import RegionScope
@@ -152,3 +152,11 @@ def test_repeated_keys_are_counted_exactly_from_runs_of_keys(spark):
     runs = by_runs_of_keys(rows, "key")
     assert runs.agg(F.sum("excess")).first()[0] == rows.agg(excess_rows(["key"])).first()[0] == 9
     assert runs.count() == 8
+
+
+def test_lines_get_their_keys_without_being_shuffled(spark, awkward_star, as_if_many):
+    star = Warehouse(spark, awkward_star)
+    with blocks.joining_in_blocks(spark):
+        steps = shuffles_in(stages.line_facts(star, star.read("orders_clean")))
+    assert steps and not [step for step in steps if "_salt" in step or "date_key" in step]
+    assert all("REPARTITION_BY_NUM" in step for step in steps if blocks.BUCKET in step)
