@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, plan_of
+from tests.comparison import assert_same_rows, expected, plan_of
 from tests.samples import notice, order, write_staging
-from tillmark.analysis import sales
+from tillmark.analysis import returns, sales
 from tillmark.operators import blocks
 from tillmark.operators.checks import by_runs_of_keys, count_orphans, excess_rows
 from tillmark.operators.frames import literal_table
@@ -160,3 +160,16 @@ def test_lines_get_their_keys_without_being_shuffled(spark, awkward_star, as_if_
         steps = shuffles_in(stages.line_facts(star, star.read("orders_clean")))
     assert steps and not [step for step in steps if "_salt" in step or "date_key" in step]
     assert all("REPARTITION_BY_NUM" in step for step in steps if blocks.BUCKET in step)
+
+
+IN_SIZED_TASKS = [
+    returns.return_rate_by_cut,
+]
+
+
+@pytest.mark.parametrize("job", IN_SIZED_TASKS, ids=lambda job: job.__name__)
+def test_fine_groups_are_formed_in_tasks_sized_by_rows(spark, awkward, as_if_many, job):
+    answer = job(spark, awkward)
+    assert any("REPARTITION_BY_NUM" in step and "_salt" not in step for step in shuffles_in(answer))
+    assert "Expand" not in plan_of(answer)
+    assert_same_rows(answer, expected(awkward, job.__name__))

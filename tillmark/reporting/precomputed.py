@@ -107,6 +107,7 @@ def report_margin_recovery_page(
     model = open_model(spark, source)
     lines = model.lines("year", "region", "is_returned")
     selections = order_totals(
+        model,
         lines,
         _SLICER_CHOICES,
         per_order=[*discount_totals(discount_cap), F.max("discount").alias("deepest")],
