@@ -16,6 +16,7 @@ from tillmark.operators.joins import HotKeys, Lookup, aggregated_per_key, lookup
 from tillmark.plans import incremental, register, stages
 from tillmark.plans.rebuild import build_star
 from tillmark.plans.reconciliation import reconcile
+from tillmark.reporting import precomputed
 from tillmark.reporting.access import RegionScope
 from tillmark.reporting.evaluation import evaluate
 from tillmark.session import setting
@@ -174,3 +175,15 @@ def test_fine_groups_are_formed_in_tasks_sized_by_rows(spark, awkward, as_if_man
     assert any("REPARTITION_BY_NUM" in step and "_salt" not in step for step in shuffles_in(answer))
     assert "Expand" not in plan_of(answer)
     assert_same_rows(answer, expected(awkward, job.__name__))
+
+
+def test_the_cube_reads_lines_that_were_described_once(spark, awkward, as_if_many):
+    cube = precomputed.measure_cube(spark, awkward)
+    assert not [step for step in shuffles_in(cube) if "_salt" in step]
+    assert_same_rows(cube, expected(awkward, "measure_cube"))
+
+
+def test_lines_stored_for_reuse_can_still_be_flagged(spark, awkward, as_if_many):
+    model, asked = open_model(spark, awkward), ("year", "category", "customer_name_masked", "is_returned")
+    stored = model.for_reuse("category", "sub_category", "customer_name_masked")
+    assert_same_rows(*(each.lines(*asked).select("order_id", "sales", *asked) for each in (stored, model)))

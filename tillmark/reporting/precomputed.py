@@ -24,7 +24,7 @@ from tillmark.operators.joins import join_on
 from tillmark.policy import FLAT_CAP, SURVIVAL_RATE
 from tillmark.reporting.catalogue import FORMULAS
 from tillmark.star.calendar import month_label
-from tillmark.star.model import Source, open_model
+from tillmark.star.model import SalesModel, Source, open_model
 
 _CUBE = ("year", "region", "category", "segment")
 _SLICER_CHOICES = {"total": [], "year": ["year"], "region": ["region"], "year_region": ["year", "region"]}
@@ -35,10 +35,11 @@ def _cube_levels(*columns: str) -> Levels:
     return {",".join(subset) or "total": subset for subset in subsets}
 
 
-def _cube_customers(lines: DataFrame) -> DataFrame:
+def _cube_customers(model: SalesModel, lines: DataFrame) -> DataFrame:
     """A customer has one segment, so counts add up across segments and only half the levels need the customers."""
     others = [name for name in _CUBE if name != "segment"]
-    by_segment = customer_counts(lines, {level: [*cell, "segment"] for level, cell in _cube_levels(*others).items()})
+    levels = {level: [*cell, "segment"] for level, cell in _cube_levels(*others).items()}
+    by_segment = customer_counts(model, lines, levels)
     counts = sums("customers", "repeat_customers", "new_customers")
     by_segment = by_segment.withColumnRenamed("level", "rest")
     rolled = by_levels(by_segment, _cube_levels("segment"), *counts, each=["rest", *others])
@@ -52,10 +53,11 @@ def measure_cube(spark: SparkSession, source: Source) -> DataFrame:
     Amounts, orders and customers are each reduced to their own finest grain before the sixteen levels are formed.
     """
     levels, cell = _cube_levels(*_CUBE), ["level", *_CUBE]
-    lines = open_model(spark, source).for_reuse(*_CUBE).lines(*_CUBE, "is_returned")
+    model = open_model(spark, source).for_reuse(*_CUBE, "is_returned")
+    lines = model.lines(*_CUBE, "is_returned")
     finest = lines.groupBy(*_CUBE, "is_returned").agg(*line_totals())
     amounts = by_levels(finest, levels, *rolled_up(), *returned_totals())
-    cube = join_on(join_on(amounts, order_counts(lines, levels), cell), _cube_customers(lines), cell)
+    cube = join_on(join_on(amounts, order_counts(model, lines, levels), cell), _cube_customers(model, lines), cell)
     return conform(
         cube.withColumns(derived(*STANDARD_FORMULAS)).withColumnRenamed("level", "grouped_by"),
         """grouped_by string, year int, region string, category string, segment string, lines bigint, orders bigint,
