@@ -166,6 +166,7 @@ def test_lines_get_their_keys_without_being_shuffled(spark, awkward_star, as_if_
 IN_SIZED_TASKS = [
     returns.return_rate_by_cut,
     products.product_drillthrough,
+    precomputed.report_margin_recovery_page,
 ]
 
 
