@@ -25,6 +25,7 @@ from tillmark.sources.warehouse import Warehouse
 from tillmark.star.cleaning import classify_and_number
 from tillmark.star.model import open_model
 from tillmark.star.tables import STAR_TABLES
+from tillmark.streaming import jobs
 
 
 @pytest.fixture
@@ -188,3 +189,11 @@ def test_lines_stored_for_reuse_can_still_be_flagged(spark, awkward, as_if_many)
     model, asked = open_model(spark, awkward), ("year", "category", "customer_name_masked", "is_returned")
     stored = model.for_reuse("category", "sub_category", "customer_name_masked")
     assert_same_rows(*(each.lines(*asked).select("order_id", "sales", *asked) for each in (stored, model)))
+
+
+def test_lines_within_every_cap_are_dropped_before_the_join(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "deliver", lambda lines, *arguments: lines)
+    staging = write_staging(tmp_path, [order(order_id=rate, discount=rate) for rate in ("0.1", "0.2", "0.25", "0.5")])
+    caps = spark.sql("VALUES ('P-1', 'Tables', 0.4), ('P-2', 'Pens', 0.2) t(product_id, sub_category, breakeven_cap)")
+    joined = jobs.start_cap_breaches(read_staged(spark, staging, ORDERS), caps, str(tmp_path / "out"))
+    assert sorted(row.order_id for row in joined.collect()) == ["0.25", "0.5"]

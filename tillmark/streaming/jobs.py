@@ -168,8 +168,10 @@ def start_cap_breaches(
     """Record the arriving lines that are discounted beyond their product's cap, as given by `product_caps`.
 
     The caps stay fixed while the job runs. Each batch appends its own findings, so the job keeps no state.
+    Lines within the least of all caps can't breach any, and are spared the join.
     """
     by_product = pinned_lookup(caps, ["product_id"])
+    least_cap = by_product.table.agg(F.min("breakeven_cap")).first()[0] or 0
 
     def record(warehouse: Warehouse, lines: DataFrame) -> None:
         breaches = (
@@ -184,7 +186,7 @@ def start_cap_breaches(
         )
         warehouse.append(CAP_BREACHES, breaches, "The breaches found in each batch, by order and sub-category.")
 
-    discounted = clean_lines(classify(orders, window)).where("discount > 0")
+    discounted = clean_lines(classify(orders, window)).where(F.col("discount") > max(least_cap, 0))
     needed = ("order_id", "product_id", "discount", "discount_value", "gross_list_value")
     return deliver(discounted.select(*needed), output, record, every)
 
