@@ -197,3 +197,10 @@ def test_lines_within_every_cap_are_dropped_before_the_join(spark, tmp_path, mon
     caps = spark.sql("VALUES ('P-1', 'Tables', 0.4), ('P-2', 'Pens', 0.2) t(product_id, sub_category, breakeven_cap)")
     joined = jobs.start_cap_breaches(read_staged(spark, staging, ORDERS), caps, str(tmp_path / "out"))
     assert sorted(row.order_id for row in joined.collect()) == ["0.25", "0.5"]
+
+
+def test_measures_read_lines_that_were_described_once(spark, awkward, awkward_star, as_if_many):
+    asked = (["revenue", "returned_orders", "customers"], ["category"])
+    staged, stored = (evaluate(open_model(spark, source), *asked) for source in (awkward, awkward_star))
+    assert not [step for step in shuffles_in(staged) if "_salt" in step]
+    assert_same_rows(staged, stored)

@@ -27,11 +27,11 @@ _PRODUCT_LEVELS = (("product_id", "product_name"), ("sub_category",), ("category
 _A_YEAR = 366
 
 _ORDER_COUNTS = {"orders", "returned_orders", "recovery_lower"}
-_RETURNS = {"returned_orders", "returned_revenue", "returned_profit"}
+RETURN_TOTALS = {"returned_orders", "returned_revenue", "returned_profit"}
 CUSTOMER_COUNTS = {"customers", "repeat_customers", "new_customers"}
 
 # Aggregates that are 0, not null, for a cell that has no such lines.
-COUNTED_FROM_ZERO = {"lines", "recovery_upper", *_ORDER_COUNTS, *_RETURNS, *CUSTOMER_COUNTS}
+COUNTED_FROM_ZERO = {"lines", "recovery_upper", *_ORDER_COUNTS, *RETURN_TOTALS, *CUSTOMER_COUNTS}
 
 
 def cell_amounts(selection: Selection, needed: set[str]) -> DataFrame:
@@ -40,7 +40,7 @@ def cell_amounts(selection: Selection, needed: set[str]) -> DataFrame:
     Returns are counted on the flagged lines. The return fact has no product, and would ignore product filters.
     """
     flags, amounts, counts = [], [*line_totals(), *discount_totals(selection.discount_cap)], []
-    if needed & _RETURNS:
+    if needed & RETURN_TOTALS:
         flags = ["is_returned"]
         amounts += [sum_if("is_returned", "sales").alias("returned_revenue")]
         amounts += [sum_if("is_returned", "profit").alias("returned_profit")]

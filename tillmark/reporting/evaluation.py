@@ -16,6 +16,7 @@ from tillmark.reporting.aggregates import (
     COMPARISONS,
     COUNTED_FROM_ZERO,
     CUSTOMER_COUNTS,
+    RETURN_TOTALS,
     cell_amounts,
     cell_customers,
     summarised_for,
@@ -69,8 +70,9 @@ def evaluate(
     needed = set().union(*map(aggregates_behind, names))
     comparisons = [each for each in COMPARISONS if needed.intersection(each.columns)]
     own = [cell_amounts, cell_customers] if needed & CUSTOMER_COUNTS else [cell_amounts]
+    flags = ["is_returned"] if needed & RETURN_TOTALS else []
     selection = Selection(
-        model.for_reuse(*by, *filters, "region") if len(own) + len(comparisons) > 1 else model,
+        model.for_reuse(*by, *filters, "region", *flags) if len(own) + len(comparisons) > 1 else model,
         tuple(dict.fromkeys(by)),
         {name: _test(name, value) for name, value in filters.items()},
         Decimal(str(discount_cap)),
