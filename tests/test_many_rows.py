@@ -13,7 +13,7 @@ from tillmark.operators import blocks
 from tillmark.operators.checks import by_runs_of_keys, count_orphans, excess_rows
 from tillmark.operators.frames import literal_table
 from tillmark.operators.joins import HotKeys, Lookup, aggregated_per_key, lookup, lookup_in_blocks
-from tillmark.plans import incremental, register, stages
+from tillmark.plans import incremental, parity, register, stages
 from tillmark.plans.rebuild import build_star
 from tillmark.plans.reconciliation import reconcile
 from tillmark.reporting import precomputed
@@ -204,3 +204,9 @@ def test_measures_read_lines_that_were_described_once(spark, awkward, awkward_st
     staged, stored = (evaluate(open_model(spark, source), *asked) for source in (awkward, awkward_star))
     assert not [step for step in shuffles_in(staged) if "_salt" in step]
     assert_same_rows(staged, stored)
+
+
+def test_control_values_need_no_join_that_shuffles_the_lines(spark, awkward, tmp_path, as_if_many, monkeypatch):
+    monkeypatch.setattr("tillmark.star.model.lookup", lambda rows, *tables, **_: pytest.fail() if tables else rows)
+    controls = parity.measure_gate_values(spark, awkward, str(tmp_path))
+    assert_same_rows(controls, expected(awkward, "measure_gate_values"))

@@ -151,7 +151,7 @@ def _verdicts(model: SalesModel, controls: Row) -> DataFrame:
 
 
 def _tested(model: SalesModel, output: str | None) -> Warehouse:
-    model = model.for_reuse("region", "category", "sub_category")
+    model = model.for_reuse("region", "category", "sub_category", "is_returned")
     record = Warehouse(model.spark, output)
     controls = record.write(MEASURE_CONTROLS, _control_values(model), "Control values for the measure layer.")
     record.report(MEASURE_PARITY, _verdicts(model, controls.first()), "Measures against controls.")
