@@ -210,3 +210,6 @@ def test_control_values_need_no_join_that_shuffles_the_lines(spark, awkward, tmp
     monkeypatch.setattr("tillmark.star.model.lookup", lambda rows, *tables, **_: pytest.fail() if tables else rows)
     controls = parity.measure_gate_values(spark, awkward, str(tmp_path))
     assert_same_rows(controls, expected(awkward, "measure_gate_values"))
+    verdicts = Warehouse(spark, str(tmp_path)).read(parity.MEASURE_PARITY).collect()
+    assert len(verdicts) == 32
+    assert {row.verdict for row in verdicts if "target" not in row.check_name} == {"PASS"}
