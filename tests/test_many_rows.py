@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, expected, plan_of
 from tests.samples import notice, order, write_staging
-from tillmark.analysis import products, returns, sales
+from tillmark.analysis import customers, products, returns, sales
 from tillmark.operators import blocks
 from tillmark.operators.checks import by_runs_of_keys, count_orphans, excess_rows
 from tillmark.operators.frames import literal_table
@@ -169,6 +169,7 @@ IN_SIZED_TASKS = [
     products.product_drillthrough,
     precomputed.report_margin_recovery_page,
     returns.return_rank_overlap,
+    customers.segment_activity,
 ]
 
 
