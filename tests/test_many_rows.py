@@ -170,6 +170,7 @@ IN_SIZED_TASKS = [
     precomputed.report_margin_recovery_page,
     returns.return_rank_overlap,
     customers.segment_activity,
+    sales.sales_kpis,
 ]
 
 
