@@ -16,6 +16,7 @@ from tillmark.operators.joins import HotKeys, Lookup, aggregated_per_key, lookup
 from tillmark.plans import incremental, parity, register, stages
 from tillmark.plans.rebuild import build_star
 from tillmark.plans.reconciliation import reconcile
+from tillmark.profiling import feeds
 from tillmark.reporting import precomputed
 from tillmark.reporting.access import RegionScope
 from tillmark.reporting.evaluation import evaluate
@@ -173,6 +174,7 @@ IN_SIZED_TASKS = [
     sales.sales_kpis,
     returns.top_returned_products,
     returns.returns_net_bridge,
+    feeds.profile_key_conflicts,
 ]
 
 

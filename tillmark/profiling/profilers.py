@@ -5,14 +5,13 @@ Most start from value counts, so that a test runs once per distinct value and a
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.arithmetic import or_zero, sum_if
 from tillmark.functions.text import folded, is_non_ascii, is_padded, quoted
-from tillmark.operators.frames import literal_table, stacked
-from tillmark.operators.joins import lookup, pinned_lookup
-from tillmark.operators.lineage import spill
+from tillmark.operators.blocks import tasks_for
+from tillmark.operators.frames import literal_table, stacked, union_all
 from tillmark.policy import SKETCH_LOG2_BUCKETS
 
 _SKETCHES_PER_MERGE = 1000
@@ -141,14 +140,24 @@ def duplicate_kinds(rows: DataFrame, key: Sequence[str], amounts: Sequence[str])
 def key_conflicts(rows: DataFrame, attributes: Mapping[str, Sequence[str]]) -> DataFrame:
     """Find the keys that carry several values of an attribute which they should determine, and list the values.
 
-    Repeats are removed first, and keys are counted without a sort, so only those in conflict gather their values.
+    A key's attributes are deduplicated together, and the variants dealt out to tasks of a bounded size. Only keys
+    that are left with several are taken apart by attribute and gather their values.
     """
-    pairs = ", ".join(f"'{key}', '{name}', {key}, {name}" for key, names in attributes.items() for name in names)
-    count = sum(len(names) for names in attributes.values())
-    seen = rows.selectExpr(f"stack({count}, {pairs}) AS (key_column, attribute, key_value, value)").dropna().distinct()
-    described = ["key_column", "attribute", "key_value"]
-    seen = spill(seen)
-    conflicts = repeated_keys(seen, *described).withColumnRenamed("occurrences", "distinct_values")
-    conflicting = lookup(seen, pinned_lookup(conflicts, described)).where("distinct_values > 1")
-    listed = F.array_join(F.sort_array(F.collect_list("value")), " | ").alias("attribute_values")
-    return conflicting.groupBy(*described, "distinct_values").agg(listed)
+    tasks = tasks_for(rows.sparkSession, rows.count())
+
+    def conflicts(key: str, names: Sequence[str]) -> DataFrame:
+        variants = rows.selectExpr(f"{key} AS key_value", *names).dropna(subset="key_value").distinct()
+        size = F.count("*").over(Window.partitionBy("key_value"))
+        several = variants.repartition(tasks, "key_value").withColumn("_variants", size).where("_variants > 1")
+        pairs = ", ".join(f"'{name}', {name}" for name in names)
+        seen = several.selectExpr("key_value", f"stack({len(names)}, {pairs}) AS (attribute, value)")
+        gathered = seen.groupBy("attribute", "key_value").agg(F.sort_array(F.collect_set("value")).alias("found"))
+        return gathered.where("size(found) > 1").selectExpr(
+            f"'{key}' AS key_column",
+            "attribute",
+            "key_value",
+            "bigint(size(found)) AS distinct_values",
+            "array_join(found, ' | ') AS attribute_values",
+        )
+
+    return union_all(conflicts(key, names) for key, names in attributes.items() if names)
