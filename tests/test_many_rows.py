@@ -220,3 +220,13 @@ def test_control_values_need_no_join_that_shuffles_the_lines(spark, awkward, tmp
     verdicts = Warehouse(spark, str(tmp_path)).read(parity.MEASURE_PARITY).collect()
     assert len(verdicts) == 32
     assert {row.verdict for row in verdicts if "target" not in row.check_name} == {"PASS"}
+
+
+def test_a_resumed_build_keys_the_clean_lines_where_they_lie(spark, awkward, tmp_path, as_if_many, monkeypatch):
+    output = str(tmp_path / "the board's star")
+    monkeypatch.setattr(stages, "store_blocks", lambda *arguments: pytest.fail("the clean lines were copied"))
+    with monkeypatch.context() as stopped, pytest.raises(ZeroDivisionError):
+        stopped.setattr(stages, "write_line_fact", lambda *arguments: 1 / 0)
+        build_star(spark, awkward, output, with_targets=False)
+    checks = build_star(spark, awkward, output, with_targets=False).read("reconciliation")
+    assert {row.verdict for row in checks.collect()} == {"PASS", "INFO"}

@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.arithmetic import or_zero
-from tillmark.operators.blocks import BLOCK, are_many, joining_in_blocks, store_blocks, tasks_for
+from tillmark.operators.blocks import BLOCK, Blocks, are_many, joining_in_blocks, store_blocks, tasks_for
 from tillmark.operators.checks import by_runs_of_keys, count_orphans, excess_rows, require
 from tillmark.operators.concurrency import together
 from tillmark.operators.joins import Lookup, fits_broadcast, lookup, lookup_in_blocks
@@ -84,9 +84,21 @@ def _audit_totals(table: StarTable, written: DataFrame) -> DataFrame:
     return written.agg(rows.alias("row_count"), amount.cast("string").alias("amount"), repeats.alias("key_violations"))
 
 
-def store(warehouse: Warehouse, table: StarTable, rows: DataFrame) -> DataFrame:
-    """Write a table, audit what was written, and fail on a repeated key or an orphan. The audit goes in the notes."""
-    written = warehouse.write(table.name, rows, table.grain, in_parts=PART in rows.columns)
+def _line_blocks(spark: SparkSession, lines: int) -> tuple[Column, int]:
+    """The block of consecutive numbers that a line falls in, and how many blocks there are."""
+    count = tasks_for(spark, lines)
+    return F.expr(f"{LINE_KEY} div {lines // count + 1}"), count
+
+
+def store(warehouse: Warehouse, table: StarTable, rows: DataFrame, lines: int = 0) -> DataFrame:
+    """Write a table, audit what was written, and fail on a repeated key or an orphan. The audit goes in the notes.
+
+    For numbered lines that have yet to be joined, `lines` is about their number. Many are written in blocks.
+    """
+    if are_many(lines):
+        written = warehouse.write_in_blocks(table.name, rows, table.grain, *_line_blocks(warehouse.spark, lines))
+    else:
+        written = warehouse.write(table.name, rows, table.grain, in_parts=PART in rows.columns)
     totals = _audit_totals(table, written)
     audit, orphans = together(warehouse.spark, [totals.first, partial(orphans_of, warehouse, table)])
     require(audit.key_violations == 0, f"{table.name} has {audit.key_violations} rows that repeat a key")
@@ -101,15 +113,15 @@ def require_conserved(staged: int, clean: int, rejected: int) -> None:
 
 def write_clean_orders(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """Split the raw orders into keyed clean lines and the quarantine, from one classification of each row."""
-    classified = classify_and_number(staged, window_of(warehouse))
+    classified, size = classify_and_number(staged, window_of(warehouse)), staged.count()
     clean, rejected = together(
         warehouse.spark,
         [
-            partial(store, warehouse, ORDERS_CLEAN, clean_lines(classified, LINE_KEY)),
+            partial(store, warehouse, ORDERS_CLEAN, clean_lines(classified, LINE_KEY), size),
             partial(store, warehouse, REJECTED, rejected_rows(classified)),
         ],
     )
-    require_conserved(*together(warehouse.spark, [staged.count, clean.count, rejected.count]))
+    require_conserved(size, *together(warehouse.spark, [clean.count, rejected.count]))
     return clean
 
 
@@ -161,18 +173,22 @@ def with_keys(warehouse: Warehouse, clean: DataFrame, dimensions: Sequence[Dimen
     """Give clean lines their keys, the `is_returned` flag, and their members' settled `COPIED_ATTRIBUTES`.
 
     Numbered lines are in date order and must stay so, or else every task would write to every folder of the fact.
-    Where a table is too large to broadcast, many of them are joined in blocks of consecutive numbers. A few are
-    shuffled and put back by date.
+    Where a table is too large to broadcast, many of them are joined in blocks of consecutive numbers: those that
+    they are already stored in, or else new ones. A few are shuffled and put back by date.
     """
-    tables = _key_tables(warehouse, dimensions)
-    descriptions = (name for dimension in dimensions for name in dimension.descriptions)
-    lines = clean.drop("src_row_id", *descriptions).withColumnRenamed("order_date", "date_key")
+
+    def bare(rows: DataFrame) -> DataFrame:
+        descriptions = (name for dimension in dimensions for name in dimension.descriptions)
+        return rows.drop("src_row_id", *descriptions).withColumnRenamed("order_date", "date_key")
+
+    tables, lines = _key_tables(warehouse, dimensions), bare(clean)
     if LINE_KEY not in lines.columns or all(map(fits_broadcast, tables)):
         keyed = lookup(lines, *tables)
+    elif stored := warehouse.as_blocks(ORDERS_CLEAN.name, clean):
+        keyed = lookup_in_blocks(Blocks(bare(stored.rows), stored.count), *tables)
     elif are_many(size := clean.count()):
-        count = tasks_for(warehouse.spark, size)
-        blocks = store_blocks(lines.withColumn(BLOCK, F.expr(f"{LINE_KEY} div {size // count + 1}")), count)
-        keyed = lookup_in_blocks(blocks, *tables)
+        block, count = _line_blocks(warehouse.spark, size)
+        keyed = lookup_in_blocks(store_blocks(lines.withColumn(BLOCK, block), count), *tables)
     else:
         keyed = lookup(lines, *tables).hint("rebalance", "date_key")
     return keyed.fillna(False, "is_returned")
