@@ -13,7 +13,7 @@ from tillmark.operators import blocks
 from tillmark.operators.checks import by_runs_of_keys, count_orphans, excess_rows
 from tillmark.operators.frames import literal_table
 from tillmark.operators.joins import HotKeys, Lookup, aggregated_per_key, lookup, lookup_in_blocks
-from tillmark.plans import incremental, parity, register, stages
+from tillmark.plans import incremental, parity, register, roles, stages
 from tillmark.plans.rebuild import build_star
 from tillmark.plans.reconciliation import reconcile
 from tillmark.profiling import feeds
@@ -230,3 +230,11 @@ def test_a_resumed_build_keys_the_clean_lines_where_they_lie(spark, awkward, tmp
         build_star(spark, awkward, output, with_targets=False)
     checks = build_star(spark, awkward, output, with_targets=False).read("reconciliation")
     assert {row.verdict for row in checks.collect()} == {"PASS", "INFO"}
+
+
+def test_roles_that_see_the_same_table_share_its_files(spark, awkward_star, tmp_path):
+    roles.publish_role_models(spark, awkward_star, str(tmp_path))
+    commercial, restricted, west = (Warehouse(spark, str(tmp_path / role.name)).tables for role in roles.ROLES)
+    assert restricted["dim_customer"].paths == west["dim_customer"].paths != commercial["dim_customer"].paths
+    history = roles.PRODUCT_HISTORY.name
+    assert commercial[history].paths == restricted[history].paths != west[history].paths

@@ -1,8 +1,9 @@
 """Publish the star once per role.
 
 Hiding a column is not the same as filtering rows: dropping customers to protect their names would change every
-total. So a role gets its own copy of just the tables that differ for it, and its release points to the star's own
-files for the rest. Grant a role read access to the paths that its release lists, and to no others.
+total. So only the tables that differ for a role are copied, once for all roles that see the same, and its release
+points to the star's own files for the rest. Grant a role read access to the paths that its release lists, and to no
+others.
 """
 
 from collections.abc import Sequence
@@ -90,16 +91,29 @@ def _product_history(star: Warehouse, regions: Sequence[str] | None) -> DataFram
     return visible.groupBy(*lines.drop("order_date").columns).agg(F.max("order_date").alias("order_date"))
 
 
-def publish_role(star: Warehouse, role: Role, output: str) -> Warehouse:
+def _common_tables(star: Warehouse, roles: Sequence[Role], root: str) -> Warehouse:
+    """Write the tables that don't depend on a role's regions, if any of these roles needs them."""
+    common = Warehouse(star.spark, root)
+    if any(role.regions is None for role in roles):
+        common.write(PRODUCT_HISTORY.name, _product_history(star, None), PRODUCT_HISTORY.grain)
+    if not all(role.sees_names for role in roles):
+        common.write(DIM_CUSTOMER.name, star.read(DIM_CUSTOMER.name).drop("customer_name"), DIM_CUSTOMER.grain)
+    return common
+
+
+def publish_role(star: Warehouse, role: Role, output: str, common: Warehouse | None = None) -> Warehouse:
     """Check and release one role's view of the star at `<output>/<role>`. Any job can take it as its source."""
     model = Warehouse(star.spark, f"{output}/{role.name}")
+    common = common or _common_tables(star, [role], model.root)
     shared = [*(table.name for table in _PUBLISHED), *(SHEET_REPORTS if role.regions is None else ())]
     model.tables = {name: star.tables[name] for name in shared if name in star.tables}
     model.notes = {WINDOW: asdict(window_of(star)), RECONCILED_TOTALS: star.notes[RECONCILED_TOTALS]}
-    model.write(PRODUCT_HISTORY.name, _product_history(star, role.regions), PRODUCT_HISTORY.grain)
     if not role.sees_names:
-        model.write(DIM_CUSTOMER.name, star.read(DIM_CUSTOMER.name).drop("customer_name"), DIM_CUSTOMER.grain)
-    if role.regions is not None:
+        model.tables[DIM_CUSTOMER.name] = common.tables[DIM_CUSTOMER.name]
+    if role.regions is None:
+        model.tables[PRODUCT_HISTORY.name] = common.tables[PRODUCT_HISTORY.name]
+    else:
+        model.write(PRODUCT_HISTORY.name, _product_history(star, role.regions), PRODUCT_HISTORY.grain)
         _narrow_to_regions(model, role.regions)
         _reconcile_part(star, model, role.regions)
     _check(model, role)
@@ -127,5 +141,6 @@ def publish_role_models(
     """Publish a star for each role, building it first if `source` is staging, and measure what each role can read."""
     output = output or new_folder(spark, "roles")
     star = gated_star(spark, source, f"{output}/star", with_targets=False)
-    models = together(spark, [partial(publish_role, star, role, output) for role in roles])
+    common = _common_tables(star, roles, f"{output}/common")
+    models = together(spark, [partial(publish_role, star, role, output, common) for role in roles])
     return union_all(_summary(model, role) for model, role in zip(models, roles, strict=True))
