@@ -13,7 +13,7 @@ from tillmark.operators import blocks
 from tillmark.operators.checks import by_runs_of_keys, count_orphans, excess_rows
 from tillmark.operators.frames import literal_table
 from tillmark.operators.joins import HotKeys, Lookup, aggregated_per_key, lookup, lookup_in_blocks
-from tillmark.plans import incremental, parity, register, roles, stages
+from tillmark.plans import gates, incremental, parity, register, roles, stages
 from tillmark.plans.rebuild import build_star
 from tillmark.plans.reconciliation import reconcile
 from tillmark.profiling import feeds
@@ -238,3 +238,10 @@ def test_roles_that_see_the_same_table_share_its_files(spark, awkward_star, tmp_
     assert restricted["dim_customer"].paths == west["dim_customer"].paths != commercial["dim_customer"].paths
     history = roles.PRODUCT_HISTORY.name
     assert commercial[history].paths == restricted[history].paths != west[history].paths
+
+
+def test_the_gate_builds_its_star_without_copying_the_clean_lines(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 4)
+    monkeypatch.setattr(stages, "store_blocks", lambda *arguments: pytest.fail("the clean lines were copied"))
+    staging = write_staging(tmp_path, [order(order_id=f"O-{number % 5}") for number in range(20)], [notice("O-1")])
+    assert {row.verdict for row in gates.reconciliation_gate(spark, staging).collect()} == {"PASS", "INFO"}
