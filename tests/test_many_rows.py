@@ -20,10 +20,11 @@ from tillmark.profiling import feeds
 from tillmark.reporting import precomputed
 from tillmark.reporting.access import RegionScope
 from tillmark.reporting.evaluation import evaluate
-from tillmark.session import setting
+from tillmark.session import setting, size_setting
 from tillmark.sources.staging import ORDERS, read_staged
 from tillmark.sources.warehouse import Warehouse
 from tillmark.star.cleaning import classify_and_number
+from tillmark.star.dimensions import PRODUCT
 from tillmark.star.model import open_model
 from tillmark.star.tables import STAR_TABLES
 from tillmark.streaming import jobs
@@ -245,3 +246,27 @@ def test_the_gate_builds_its_star_without_copying_the_clean_lines(spark, tmp_pat
     monkeypatch.setattr(stages, "store_blocks", lambda *arguments: pytest.fail("the clean lines were copied"))
     staging = write_staging(tmp_path, [order(order_id=f"O-{number % 5}") for number in range(20)], [notice("O-1")])
     assert {row.verdict for row in gates.reconciliation_gate(spark, staging).collect()} == {"PASS", "INFO"}
+
+
+def test_blocks_stand_only_for_the_whole_table_as_it_was_written(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    written = warehouse.write_in_blocks("numbers", spark.range(90), "Some numbers.", F.expr("id div 30"), 3)
+    assert written.columns == ["id"]
+    tasks = warehouse.as_blocks("numbers", written).rows.groupBy(blocks.BUCKET).count()
+    assert not shuffles_in(tasks)
+    assert [row["count"] for row in tasks.collect()] == [30] * 3
+    assert warehouse.as_blocks("numbers", written.where("id > 5")) is None
+    warehouse.append("numbers", spark.range(5), "Some numbers.")
+    assert warehouse.as_blocks("numbers", warehouse.read("numbers")) is None
+    assert warehouse.read("numbers").count() == 95
+
+
+def stop_with_split_size(rows, *arguments):
+    raise InterruptedError(size_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes"))
+
+
+def test_a_dimension_is_settled_in_splits_that_a_task_can_sort(spark, awkward_star, monkeypatch):
+    monkeypatch.setattr(stages, "keyed_members", stop_with_split_size)
+    with pytest.raises(InterruptedError) as stopped:
+        stages.write_dimension(Warehouse(spark), Warehouse(spark, awkward_star).read("orders_clean"), PRODUCT)
+    assert stopped.value.args[0] <= 8 * 1024**2

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.arithmetic import or_zero
-from tillmark.operators.blocks import BLOCK, Blocks, are_many, joining_in_blocks, store_blocks, tasks_for
+from tillmark.operators.blocks import BLOCK, Blocks, are_many, joining_in_blocks, small_splits, store_blocks, tasks_for
 from tillmark.operators.checks import by_runs_of_keys, count_orphans, excess_rows, require
 from tillmark.operators.concurrency import together
 from tillmark.operators.joins import Lookup, fits_broadcast, lookup, lookup_in_blocks
@@ -149,7 +149,8 @@ def write_calendar(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
 
 
 def write_dimension(warehouse: Warehouse, clean: DataFrame, dimension: Dimension) -> DataFrame:
-    members = keyed_members(distinct_members(clean, dimension), dimension)
+    with small_splits(warehouse.spark):
+        members = keyed_members(distinct_members(clean, dimension), dimension)
     in_parts = members.withColumn(PART, F.expr(f"{dimension.key} div {_MEMBERS_PER_FOLDER}"))
     return store(warehouse, STAR_TABLES[dimension.table], in_parts)
 
