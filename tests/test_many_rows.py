@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same_rows, expected, plan_of
 from tests.samples import notice, order, write_staging
 from tillmark.analysis import customers, products, returns, sales
-from tillmark.operators import blocks
+from tillmark.operators import blocks, joins
 from tillmark.operators.checks import by_runs_of_keys, count_orphans, excess_rows
 from tillmark.operators.frames import literal_table
 from tillmark.operators.joins import HotKeys, Lookup, aggregated_per_key, lookup, lookup_in_blocks
@@ -270,3 +270,29 @@ def test_a_dimension_is_settled_in_splits_that_a_task_can_sort(spark, awkward_st
     with pytest.raises(InterruptedError) as stopped:
         stages.write_dimension(Warehouse(spark), Warehouse(spark, awkward_star).read("orders_clean"), PRODUCT)
     assert stopped.value.args[0] <= 8 * 1024**2
+
+
+@pytest.fixture
+def pinned_in(spark, tmp_path, as_if_large, monkeypatch):
+    """Runs a job on 20 tasks' worth of rows, and gives the shuffle partitions behind each table that it pins."""
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 2)
+    rows = [order(order_id=f"O-{number}", product_id=f"P-{number % 10}") for number in range(40)]
+    staging = write_staging(tmp_path, rows, [notice(f"O-{number % 20}") for number in range(40)])
+    partitions, pin, name = {}, joins.pin, "spark.sql.shuffle.partitions"
+
+    def noting(table):
+        partitions[tuple(table.columns)] = int(spark.conf.get(name))
+        return pin(table)
+
+    def run(job):
+        before = spark.conf.get(name)
+        job(spark, staging)
+        assert spark.conf.get(name) == before
+        return partitions
+
+    monkeypatch.setattr(joins, "pin", noting)
+    return run
+
+
+def test_product_names_are_settled_in_tasks_sized_by_rows(pinned_in):
+    assert pinned_in(products.product_drillthrough)["product_key", "product_name"] >= 20
