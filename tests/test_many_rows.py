@@ -296,3 +296,7 @@ def pinned_in(spark, tmp_path, as_if_large, monkeypatch):
 
 def test_product_names_are_settled_in_tasks_sized_by_rows(pinned_in):
     assert pinned_in(products.product_drillthrough)["product_key", "product_name"] >= 20
+
+
+def test_hot_orders_are_found_in_tasks_sized_by_rows(pinned_in):
+    assert pinned_in(precomputed.report_margin_recovery_page)["order_id", "_salts"] >= 20
