@@ -300,3 +300,10 @@ def test_product_names_are_settled_in_tasks_sized_by_rows(pinned_in):
 
 def test_hot_orders_are_found_in_tasks_sized_by_rows(pinned_in):
     assert pinned_in(precomputed.report_margin_recovery_page)["order_id", "_salts"] >= 20
+
+
+def test_capped_products_are_settled_in_splits_that_a_task_can_sort(spark, awkward, monkeypatch):
+    monkeypatch.setattr(jobs, "pin", stop_with_split_size)
+    with pytest.raises(InterruptedError) as stopped:
+        jobs.product_caps(spark, awkward)
+    assert stopped.value.args[0] <= 8 * 1024**2

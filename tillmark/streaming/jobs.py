@@ -15,6 +15,7 @@ from tillmark.analysis.discounts import breakeven_caps
 from tillmark.functions.arithmetic import or_zero
 from tillmark.functions.measures import derived, repricing_gain, sums
 from tillmark.functions.parsing import read_money
+from tillmark.operators.blocks import small_splits
 from tillmark.operators.concurrency import together
 from tillmark.operators.frames import conform, union_all
 from tillmark.operators.joins import lookup, pinned_lookup
@@ -159,7 +160,9 @@ def product_caps(spark: SparkSession, source: Source, breakeven: DataFrame | Non
     model = open_model(spark, source)
     caps = (breakeven_caps(spark, model) if breakeven is None else breakeven).select("sub_category", "breakeven_cap")
     products = model.members(PRODUCT, "product_id", "sub_category").drop(PRODUCT.key)
-    return lookup(*together(spark, [partial(pin, products), partial(pinned_lookup, caps, ["sub_category"])])).dropna()
+    with small_splits(spark):
+        settled = together(spark, [partial(pin, products), partial(pinned_lookup, caps, ["sub_category"])])
+    return lookup(*settled).dropna()
 
 
 def start_cap_breaches(
