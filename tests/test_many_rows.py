@@ -307,3 +307,13 @@ def test_capped_products_are_settled_in_splits_that_a_task_can_sort(spark, awkwa
     with pytest.raises(InterruptedError) as stopped:
         jobs.product_caps(spark, awkward)
     assert stopped.value.args[0] <= 8 * 1024**2
+
+
+def test_control_values_are_grouped_in_tasks_sized_by_rows(spark, pinned_in, monkeypatch):
+    def stop(model):
+        raise InterruptedError(int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    monkeypatch.setattr(parity, "_control_values", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        pinned_in(parity.measure_parity_gate)
+    assert stopped.value.args[0] >= 20

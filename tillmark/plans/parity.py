@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.arithmetic import growth_pct, margin_pct, or_zero, pct, ratio, sum_if
 from tillmark.functions.measures import derived, line_totals
+from tillmark.operators.blocks import sized_tasks
 from tillmark.operators.concurrency import together
 from tillmark.operators.frames import conform, literal_table
 from tillmark.operators.joins import with_scalars
@@ -153,7 +154,8 @@ def _verdicts(model: SalesModel, controls: Row) -> DataFrame:
 def _tested(model: SalesModel, output: str | None) -> Warehouse:
     model = model.for_reuse("region", "category", "sub_category", "is_returned")
     record = Warehouse(model.spark, output)
-    controls = record.write(MEASURE_CONTROLS, _control_values(model), "Control values for the measure layer.")
+    with sized_tasks(model.spark, model.size):
+        controls = record.write(MEASURE_CONTROLS, _control_values(model), "Control values for the measure layer.")
     record.report(MEASURE_PARITY, _verdicts(model, controls.first()), "Measures against controls.")
     record.publish()
     return record
