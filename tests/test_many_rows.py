@@ -317,3 +317,7 @@ def test_control_values_are_grouped_in_tasks_sized_by_rows(spark, pinned_in, mon
     with pytest.raises(InterruptedError) as stopped:
         pinned_in(parity.measure_parity_gate)
     assert stopped.value.args[0] >= 20
+
+
+def test_notices_are_deduplicated_in_tasks_sized_by_rows(pinned_in):
+    assert pinned_in(returns.return_rank_overlap)["order_id", "is_returned"] >= 20
