@@ -321,3 +321,19 @@ def test_control_values_are_grouped_in_tasks_sized_by_rows(spark, pinned_in, mon
 
 def test_notices_are_deduplicated_in_tasks_sized_by_rows(pinned_in):
     assert pinned_in(returns.return_rank_overlap)["order_id", "is_returned"] >= 20
+
+
+def test_hot_and_null_keys_are_counted_once_and_not_at_all(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 100)
+    key = "CASE WHEN id < 300 THEN -1 WHEN id >= 500 THEN id div 4 END AS key"
+    rows = spark.range(0, 1000, 1, 10).selectExpr("id", "nullif(id % 3, 0) AS kind", key)
+    plain = rows.groupBy("kind").agg(F.sum("id").alias("id"), F.count_distinct("key").alias("distinct"))
+    assert_same_rows(joins.sums_and_distinct(rows, ["kind"], ["id"], "key", HotKeys(rows, 50)), plain)
+
+
+def deals_out_customers(answer) -> bool:
+    return any("customer_key" in step and "_share" in step and "BY_NUM" in step for step in shuffles_in(answer))
+
+
+def test_the_customers_of_segments_are_counted_in_tasks_sized_by_rows(spark, awkward, as_if_many):
+    assert deals_out_customers(customers.segment_activity(spark, awkward))
