@@ -337,3 +337,7 @@ def deals_out_customers(answer) -> bool:
 
 def test_the_customers_of_segments_are_counted_in_tasks_sized_by_rows(spark, awkward, as_if_many):
     assert deals_out_customers(customers.segment_activity(spark, awkward))
+
+
+def test_the_customers_of_years_are_counted_in_tasks_sized_by_rows(spark, awkward, as_if_many):
+    assert deals_out_customers(sales.sales_kpis(spark, awkward))
