@@ -341,3 +341,7 @@ def test_the_customers_of_segments_are_counted_in_tasks_sized_by_rows(spark, awk
 
 def test_the_customers_of_years_are_counted_in_tasks_sized_by_rows(spark, awkward, as_if_many):
     assert deals_out_customers(sales.sales_kpis(spark, awkward))
+
+
+def test_listed_products_are_described_in_tasks_sized_by_rows(pinned_in):
+    assert pinned_in(returns.top_returned_products)["product_key", "product_id", "product_name", "sub_category"] >= 20
