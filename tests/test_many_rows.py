@@ -345,3 +345,7 @@ def test_the_customers_of_years_are_counted_in_tasks_sized_by_rows(spark, awkwar
 
 def test_listed_products_are_described_in_tasks_sized_by_rows(pinned_in):
     assert pinned_in(returns.top_returned_products)["product_key", "product_id", "product_name", "sub_category"] >= 20
+
+
+def test_the_net_bridge_prepares_all_its_tables_in_tasks_sized_by_rows(pinned_in):
+    assert min(pinned_in(returns.returns_net_bridge).values()) >= 20
