@@ -18,7 +18,6 @@ from math import ceil, log, log10
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +27,7 @@ from tillmark.llm.batches import Columns, computed, map_slices, map_tasks
 from tillmark.llm.hashing import mix
 from tillmark.llm.maxent import FAN_OUT, LEAVES, MaxEnt, Templates, gradient_step
 from tillmark.llm.texts import spaced_words, text_of
+from tillmark.llm.word_index import WordIndex
 from tillmark.operators.lineage import spill
 
 # A bigram, a trigram and a bigram that skips one token.
@@ -161,7 +161,7 @@ def _tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 def _ranks(words: pa.Array, head: Broadcast) -> np.ndarray:
     """Each word's place in the head of the vocabulary, or -1."""
-    return pc.index_in(words.cast(pa.large_binary()), value_set=head.value[0]).fill_null(-1).to_numpy()
+    return head.value[2].places(words)
 
 
 def _leaves(words: pa.Array, ranks: np.ndarray) -> np.ndarray:
@@ -199,7 +199,8 @@ def _count_words(texts: DataFrame, head_words: int) -> Vocabulary:
     fitting = [row.level for row, words in zip(levels, np.cumsum([row.words for row in levels])) if words <= head_words]
     head = counts.where(level.isin(fitting) & (F.octet_length("word") <= _LONGEST_HEAD_WORD)).toArrow()
     head = head.sort_by([("count", "descending"), ("word", "ascending")])
-    shipped = head["word"].combine_chunks().cast(pa.large_binary()), head["count"].to_numpy()
+    listed = head["word"].combine_chunks().cast(pa.large_binary())
+    shipped = listed, head["count"].to_numpy(), WordIndex(listed)
     tokens, distinct = sum(row.tokens for row in levels), sum(row.words for row in levels)
     return Vocabulary(counts, tokens, distinct, texts.sparkSession.sparkContext.broadcast(shipped))
 

@@ -5,7 +5,7 @@ one row of a weight table, whose entries are added to the scores of the choices.
 and normalises over `2 * FAN_OUT` scores, whatever the size of the vocabulary.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 
@@ -16,6 +16,9 @@ FAN_OUT = 32
 LEAVES = FAN_OUT * FAN_OUT
 
 _TOKENS_AT_ONCE = 1 << 11
+_WHOLE_ROW = np.dtype((np.void, FAN_OUT * np.float32().itemsize))
+_PAIRS = FAN_OUT // 2
+_PAIR_PLACES = np.tile(np.arange(_PAIRS), _TOKENS_AT_ONCE)
 # Every weight starts as if it had been right for this many tokens, so that a rare feature can't move it far.
 _PRIOR_CURVATURE = 12.0
 # The features of a token add at most this to a score, which keeps its exponential well within single precision.
@@ -34,7 +37,7 @@ class MaxEnt:
         self._templates, self._weights = templates, weights
         self._log_prior = np.log(np.maximum(prior, np.finfo(np.float32).tiny))
         by_class = np.exp(self._log_prior).reshape(FAN_OUT, FAN_OUT)
-        self._class_bias = np.log(by_class.sum(axis=1)).astype(np.float32)
+        self._class_bias = np.tile(np.log(by_class.sum(axis=1)).astype(np.float32), (_TOKENS_AT_ONCE, 1))
         self._slot_bias = np.log(by_class / by_class.sum(axis=1, keepdims=True)).astype(np.float32)
 
     def log_gains(self, leaves: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -46,44 +49,72 @@ class MaxEnt:
 
     def add_counts(self, leaves: np.ndarray, offsets: np.ndarray, observed: np.ndarray, expected: np.ndarray) -> None:
         """Add how often each weight's event happened and was predicted. Their difference is the gradient."""
-        # Scattered additions are the costliest step, and as complex numbers they take two values at a time.
-        expected_pairs, pairs = expected.view(np.complex64).ravel(), np.arange(FAN_OUT // 2)
+        firsts = np.empty(len(expected), np.int16)
         for _, features, chosen, scores in self._scores(leaves, offsets):
             np.add.at(observed.ravel(), (features * FAN_OUT + chosen).ravel(), np.float32(1))
             predicted = np.exp(scores, out=scores)
             predicted /= np.einsum("ij->i", predicted)[:, None]
-            for rows in features * len(pairs):
-                np.add.at(expected_pairs, (rows[:, None] + pairs).ravel(), predicted.view(np.complex64).ravel())
+            for rows in features:
+                _add_rows(expected, rows, predicted, firsts)
 
     def _scores(self, leaves: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """For each stretch of tokens and both levels: the weight rows, the true choices and the scores of all."""
-        depth = ragged.ranges(0, np.diff(offsets))
+        history = {back: _earlier(leaves, offsets, back) for back in set().union(*self._templates)}
         for start in range(0, len(leaves), _TOKENS_AT_ONCE):
             tokens = slice(start, min(start + _TOKENS_AT_ONCE, len(leaves)))
-            contexts = self._contexts(leaves, depth, tokens)
-            classes, slots = np.divmod(leaves[tokens].astype(np.intp), FAN_OUT)
+            contexts = self._contexts(history, tokens)
+            classes = (leaves[tokens] // FAN_OUT).astype(np.intp)
+            slots = leaves[tokens] - classes * FAN_OUT
             levels = [
-                (contexts, classes, np.tile(self._class_bias, (len(classes), 1))),
+                (contexts, classes, self._class_bias[: len(classes)]),
                 (contexts + (classes + 1).astype(np.uint64), slots, self._slot_bias.take(classes, axis=0)),
             ]
-            for keys, chosen, scores in levels:
+            for keys, chosen, bias in levels:
                 features = ((keys * GOLDEN >> 32) * len(self._weights) >> 32).astype(np.intp)
+                scores = bias if len(features) else bias.copy()
                 for rows in features:
-                    scores += self._weights.take(rows, axis=0)
+                    weights = self._weights.take(rows, axis=0)
+                    scores = np.add(scores, weights, out=weights)
                 yield tokens, features, chosen, scores
 
-    def _contexts(self, leaves: np.ndarray, depth: np.ndarray, tokens: slice) -> np.ndarray:
-        """A hash per template and token. Places before the start of a text count as one more leaf."""
-        places = np.arange(tokens.start, tokens.stop)
-        contexts = np.empty((len(self._templates), len(places)), np.uint64)
-        for index, template in enumerate(self._templates):
-            contexts[index] = index + 1
+    def _contexts(self, history: Mapping[int, np.ndarray], tokens: slice) -> np.ndarray:
+        """A hash per template and token."""
+        contexts = np.empty((len(self._templates), tokens.stop - tokens.start), np.uint64)
+        for index, (context, template) in enumerate(zip(contexts, self._templates)):
+            context.fill(index + 1)
             for back in template:
-                earlier = np.where(depth[tokens] >= back, leaves.take(places - back, mode="clip"), LEAVES)
-                contexts[index] = contexts[index] * (LEAVES + 1) + earlier.astype(np.uint64)
+                context *= LEAVES + 1
+                context += history[back][tokens]
         return mix(contexts)
 
 
+def _earlier(leaves: np.ndarray, offsets: np.ndarray, back: int) -> np.ndarray:
+    """The leaf `back` places before each token. Places before the start of a text count as one more leaf."""
+    earlier = np.roll(leaves.astype(np.uint16), back)
+    earlier[ragged.ranges(offsets[:-1], np.minimum(np.diff(offsets), back))] = LEAVES
+    return earlier
+
+
+def _add_rows(totals: np.ndarray, rows: np.ndarray, values: np.ndarray, firsts: np.ndarray) -> None:
+    """What `np.add.at(totals, rows, values)` does, in the same order. `firsts` is working space, one for each total.
+
+    Scattered additions are the costliest step, so a row's first values are added whole. Only its further ones are
+    scattered, and as complex numbers they take two values at a time.
+    """
+    places = np.arange(len(rows), dtype=firsts.dtype)
+    firsts[rows] = len(rows)
+    np.minimum.at(firsts, rows, places)
+    is_first = firsts.take(rows) == places
+    first, further = is_first.nonzero()[0], (~is_first).nonzero()[0]
+    distinct = rows.take(first)
+    summed = totals.take(distinct, axis=0)
+    summed += values.take(first, axis=0)
+    totals.view(_WHOLE_ROW).put(distinct, summed.view(_WHOLE_ROW))
+    pairs = (rows.take(further) * _PAIRS).repeat(_PAIRS)
+    pairs += _PAIR_PLACES[: len(pairs)]
+    np.add.at(totals.view(np.complex64).ravel(), pairs, values.take(further, axis=0).view(np.complex64).ravel())
+
+
 def gradient_step(weights: np.ndarray, curvature: np.ndarray, counts: np.ndarray, templates: Templates) -> None:
     """Move the weights up the gradient, each scaled by all the curvature that it has met so far.
 
