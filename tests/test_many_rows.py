@@ -13,7 +13,7 @@ from tillmark.operators import blocks, joins
 from tillmark.operators.checks import by_runs_of_keys, count_orphans, excess_rows
 from tillmark.operators.frames import literal_table
 from tillmark.operators.joins import HotKeys, Lookup, aggregated_per_key, lookup, lookup_in_blocks
-from tillmark.plans import gates, incremental, parity, register, roles, stages
+from tillmark.plans import gates, incremental, parity, reconciliation, register, roles, stages
 from tillmark.plans.rebuild import build_star
 from tillmark.plans.reconciliation import reconcile
 from tillmark.profiling import feeds
@@ -349,3 +349,33 @@ def test_listed_products_are_described_in_tasks_sized_by_rows(pinned_in):
 
 def test_the_net_bridge_prepares_all_its_tables_in_tasks_sized_by_rows(pinned_in):
     assert min(pinned_in(returns.returns_net_bridge).values()) >= 20
+
+
+def test_the_gate_measures_in_tasks_sized_by_rows(spark, awkward, awkward_star, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError(int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+    staged = read_staged(spark, awkward, ORDERS)
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", staged.count() // 20)
+    monkeypatch.setattr(reconciliation, "together", stop)
+    with pytest.raises(InterruptedError) as stopped:
+        reconcile(Warehouse(spark, awkward_star), staged)
+    assert stopped.value.args[0] >= 20
+
+
+def test_the_pass_that_ties_returns_also_counts_each_order_once(spark):
+    star = Warehouse(spark)
+    lines = [(name, 10) for name in ("kept", "kept", "noticed", "stored", "both", "both", None)]
+    notices = [(name,) for name in ("noticed", "noticed", "both", "both", "unknown", None)]
+    facts = [("stored", 10), ("stored", 10), ("both", 20), ("both", 30), ("stray", 10), (None, 10)]
+    star.write("fact_order_line", literal_table(spark, lines, "order_id string, sales int"), "Some lines.")
+    star.write("returns_clean", literal_table(spark, notices, "order_id string"), "Repeated notices.")
+    star.write("fact_return", literal_table(spark, facts, "order_id string, order_sales int"), "Repeated facts.")
+    assert reconciliation._order_controls(star).asDict() == {
+        "orders": 4,
+        "noticed_with_lines": 2,
+        "noticed_without_lines": 2,
+        "facts": 8,
+        "facts_without_lines": 2,
+        "facts_with_other_sales": 2,
+    }
