@@ -379,3 +379,19 @@ def test_the_pass_that_ties_returns_also_counts_each_order_once(spark):
         "facts_without_lines": 2,
         "facts_with_other_sales": 2,
     }
+
+
+def test_a_large_catalogue_with_few_disputes_has_no_lines_sorted_by_product(spark, tmp_path, configure, monkeypatch):
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 100)
+    configure("spark.sql.autoBroadcastJoinThreshold", "2k")
+    rows = [order(order_id=f"O-{number % 50}", product_id=f"P-{number}") for number in range(300)]
+    rows += [
+        order(product_id="P-1", category="Art", sub_category="Vases"),
+        order(product_id="P-2", category=None),
+        order(product_id="P-300", category=None, sub_category=None),
+        *(order(product_id="P-301", category=None, sub_category=name) for name in ("Pens", None)),
+    ]
+    staging = write_staging(tmp_path, rows, [notice("O-1")])
+    answer = returns.return_rank_overlap(spark, staging)
+    assert not [step for step in shuffles_in(answer) if "product_key" in step]
+    assert_same_rows(answer, expected(staging, "return_rank_overlap"))
