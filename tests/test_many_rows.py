@@ -395,3 +395,15 @@ def test_a_large_catalogue_with_few_disputes_has_no_lines_sorted_by_product(spar
     answer = returns.return_rank_overlap(spark, staging)
     assert not [step for step in shuffles_in(answer) if "product_key" in step]
     assert_same_rows(answer, expected(staging, "return_rank_overlap"))
+
+
+def test_many_lines_are_read_in_small_splits_by_the_callers_own_action(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(blocks, "_SPLIT_BYTES", 1024)
+    staging = write_staging(tmp_path, [order(order_id=f"O-{number}") for number in range(1000)])
+    before = size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    lines = open_model(spark, staging).lines("year")
+    assert lines.sparkSession is spark
+    assert size_setting(spark, "spark.sql.files.maxPartitionBytes") == before
+    assert lines.rdd.getNumPartitions() > 4 * read_staged(spark, staging, ORDERS).rdd.getNumPartitions()
+    assert_same_rows(sales.sales_kpis(spark, staging), expected(staging, "sales_kpis"))
