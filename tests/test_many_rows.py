@@ -407,3 +407,15 @@ def test_many_lines_are_read_in_small_splits_by_the_callers_own_action(spark, tm
     assert size_setting(spark, "spark.sql.files.maxPartitionBytes") == before
     assert lines.rdd.getNumPartitions() > 4 * read_staged(spark, staging, ORDERS).rdd.getNumPartitions()
     assert_same_rows(sales.sales_kpis(spark, staging), expected(staging, "sales_kpis"))
+
+
+@pytest.mark.parametrize("repeats", [1, 2500], ids=["even", "one hot order"])
+def test_returns_are_flagged_where_the_orders_already_are(spark, tmp_path, as_if_large, monkeypatch, repeats):
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 140)
+    rows = [order(order_id=f"O-{number % 100}", order_date=f"3/1/{2019 + number % 3}") for number in range(300)]
+    rows += [order(order_id=" O-2")] + [order()] * repeats
+    staging = write_staging(tmp_path, rows, [notice(name) for name in ("O-1", "O-1", " O-2", "O-999", None)])
+    answer = returns.returns_net_bridge(spark, staging)
+    assert not [step for step in shuffles_in(answer) if "_salt" in step]
+    assert sum("REPARTITION_BY_NUM" in step for step in shuffles_in(answer)) == 1
+    assert_same_rows(answer, expected(staging, "returns_net_bridge"))

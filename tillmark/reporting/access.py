@@ -42,6 +42,9 @@ class RegionScope(SalesModel):
         visible = known.join(self.lines().select(dimension.key).distinct(), dimension.key, "semi")
         return visible.select(dimension.key, *attributes)
 
+    def flag_returns(self, orders: DataFrame) -> DataFrame:
+        return self._model.flag_returns(orders)
+
     def product_history(self) -> DataFrame:
         return self._model.product_history().where(self._is_visible())
 

@@ -107,7 +107,7 @@ def report_margin_recovery_page(
 ) -> DataFrame:
     """The headline cards and the range of what a cap is worth, for each choice of year and region."""
     model = open_model(spark, source)
-    lines = model.lines("year", "region", "is_returned")
+    lines = model.lines("year", "region")
     selections = order_totals(
         model,
         lines,
